@@ -11,6 +11,9 @@ from patronlake.operators.frames import union_all
 
 SALT = "_salt"
 
+# The number of pieces that each hot key is cut into, by the hash of the key.
+HotKeys = dict[int, int]
+
 # The sample only decides how rows are spread over tasks. Every row takes part in the join.
 _SAMPLED_SHARE = 0.01
 _FEWEST_SIGHTINGS = 10
@@ -20,16 +23,18 @@ _MOST_HOT_KEYS = 500
 _PIECES_PER_TASK = 4
 
 
-def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, hot: HotKeys | None = None
+) -> DataFrame:
     """Join `facts` to a `table` that has one row, or a few, per key.
 
     `how` is left, inner, left_semi or left_anti. Hot keys are salted, since Spark's adaptive skew
     handling does not apply when the table comes straight out of an aggregation. Finding them reads
-    the keys of `facts` once more, so pass a stored table where that is costly.
+    the keys of `facts` once more; where that is costly, pass the `hot_keys` of a cheaper frame.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join, as salting copies the table's rows.")
-    facts, table, join_keys = spread_hot_keys(facts, table, keys)
+    facts, table, join_keys = spread_hot_keys(facts, table, keys, hot)
     return facts.join(table, join_keys, how).drop(SALT)
 
 
@@ -86,7 +91,7 @@ def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> D
 
 
 def spread_hot_keys(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str]
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotKeys | None = None
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Cut the facts of each hot key into pieces, and copy the key's table rows to every piece.
 
@@ -94,7 +99,7 @@ def spread_hot_keys(
     unlike a hash that separates identical rows, and unlike a random number it comes out the same
     when a lost task runs again.
     """
-    hot = hot_keys(facts, keys)
+    hot = hot_keys(facts, keys) if hot is None else hot
     if not hot:
         return facts, table, list(keys)
     key = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType) for name in keys))
@@ -107,8 +112,8 @@ def spread_hot_keys(
     )
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hashes of the keys that are too frequent for one task, with the pieces that each needs."""
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The keys that are too frequent for one task."""
     busiest = (
         rows.select(F.xxhash64(*keys).alias("key"))
         .sample(_SAMPLED_SHARE, seed=1)

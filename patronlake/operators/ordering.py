@@ -93,3 +93,23 @@ def number_within(rows: DataFrame, group: Sequence[str], order: Sequence[Column]
     """Add the position of each row within its group, from 1."""
     counted = running_totals(rows, group, order, **{name: preceding_count()})
     return counted.withColumn(name, F.col(name) + 1)
+
+
+def exact_cut_points(rows: DataFrame, measures: Sequence[str], parts: int) -> dict[str, list[float]]:
+    """For each numeric column, the `parts - 1` values that cut its sorted rows into equal parts.
+
+    Cut k is the smallest value with at least k / parts of the rows at or below it. So a value has
+    that share of rows strictly below it exactly when it exceeds the cut. No rows give no cuts.
+    """
+    values = rows.select(*(F.col(name).cast("double") for name in measures))
+    histogram = values.unpivot([], list(measures), "measure", "value").dropna().groupBy("measure", "value").count()
+    counted = running_totals(histogram, ["measure"], [F.asc("value")], below=preceding_sum(F.col("count")))
+    sizes = counted.groupBy("measure").agg(F.sum("count").alias("size"))
+    wanted = F.col("cut_no") * F.col("size")
+    cuts = (
+        counted.join(F.broadcast(sizes), "measure")
+        .withColumn("cut_no", F.explode(F.sequence(F.lit(1), F.lit(parts - 1))))
+        .where((F.col("below") * parts < wanted) & (wanted <= (F.col("below") + F.col("count")) * parts))
+        .collect()
+    )
+    return {name: sorted(cut.value for cut in cuts if cut.measure == name) for name in measures}

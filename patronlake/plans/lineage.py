@@ -62,7 +62,7 @@ class PlannedTables:
 
     def __init__(self, archive: Archive, as_of: date | None = None):
         self.archive = archive
-        self.as_of = as_of
+        self.as_of = as_of or date.today()
         self._plans: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
@@ -72,9 +72,9 @@ class PlannedTables:
             self._plans[name] = self.archive.rows(feed) if feed else derive(name, self.read, self.as_of)
         return self._plans[name]
 
-    def keep(self, name: str) -> DataFrame:
-        """Compute a table now, for a job that reads it more than once. Later plans build on it."""
-        self._plans[name] = materialize(self.read(name))
+    def keep(self, name: str, store: Step = materialize) -> DataFrame:
+        """Compute and store a table now, by default in scratch space. Later plans build on it."""
+        self._plans[name] = store(self.read(name))
         return self._plans[name]
 
     def customer_value(self) -> DataFrame:

@@ -53,14 +53,19 @@ def build_tables(
     warehouse: Warehouse, names: Collection[str], source: Source | None = None, as_of: date | None = None
 ) -> None:
     """Replace some core tables in one change. Only bronze tables need a `source`."""
+    as_of = as_of or date.today()
     with warehouse.change() as change:
         _in_build_order(warehouse.spark, names, lambda name: _store(change, name, source, as_of))
 
 
 def store_planned(warehouse: Warehouse, tables: lineage.PlannedTables, names: Collection[str]) -> None:
-    """Replace some core tables straight from an archive, without storing the tables before them."""
+    """Replace some core tables straight from an archive. The tables in between are not stored."""
     with warehouse.change() as change:
-        run_together(warehouse.spark, [partial(change.replace, name, tables.read(name)) for name in names])
+
+        def store(name: str) -> None:
+            tables.keep(name, lambda rows: _replace(change, name, rows, tables.as_of))
+
+        _in_build_order(warehouse.spark, names, store)
 
 
 def full_refresh(warehouse: Warehouse, source: CsvFeeds, as_of: date | None = None) -> None:
@@ -119,18 +124,21 @@ def _in_build_order(spark: SparkSession, names: Collection[str], store: Callable
         store(T.PROFILE)
 
 
-def _store(change: Change, name: str, source: Source | None, as_of: date | None) -> None:
+def _store(change: Change, name: str, source: Source | None, as_of: date) -> None:
     if name in lineage.FEED_OF_BRONZE:
         _load_feed(change, source, lineage.FEED_OF_BRONZE[name])
-    elif name == T.PROFILE:
-        as_of = as_of or date.today()
-        change.replace(name, profile.for_storage(lineage.derive(name, change.read, as_of)))
-        change.marks[AS_OF] = as_of.isoformat()
     else:
-        change.replace(name, lineage.derive(name, change.read))
+        _replace(change, name, lineage.derive(name, change.read, as_of), as_of)
     log.info("Stored %s", name)
 
 
+def _replace(change: Change, name: str, rows: DataFrame, as_of: date) -> DataFrame:
+    if name == T.PROFILE:
+        rows = profile.for_storage(rows)
+        change.marks[AS_OF] = as_of.isoformat()
+    return change.replace(name, rows)
+
+
 def _load_feed(change: Change, source: Source, feed: Feed) -> None:
     rows = source.rows(feed)
     stored, delivered = run_together(

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from patronlake import tables as T
-from patronlake.plans import profile, refresh
+from patronlake.plans import refresh
 from patronlake.plans.lineage import PlannedTables, planned
 from patronlake.sources.archive import Archive
 from patronlake.sources.csv_files import CsvFeeds, deliver_as_csv
@@ -27,7 +27,7 @@ def refreshed_warehouse(archive: Archive, as_of: date) -> tuple[Warehouse, CsvFe
 
 
 def warehouse_with(spark: SparkSession, data_dir: str, names: Collection[str]) -> Warehouse:
-    """A warehouse that holds just the named bronze, silver or gold tables."""
+    """A warehouse that holds just the named core tables."""
     warehouse = scratch_warehouse(spark)
     refresh.store_planned(warehouse, planned(spark, data_dir), names)
     return warehouse
@@ -36,7 +36,7 @@ def warehouse_with(spark: SparkSession, data_dir: str, names: Collection[str]) -
 def product_warehouse(archive: Archive, as_of: date | None = None) -> Warehouse:
     """A warehouse that holds just the product, computed in one pass over the archive."""
     warehouse = scratch_warehouse(archive.spark)
-    warehouse.replace(T.PROFILE, profile.for_storage(PlannedTables(archive, as_of).read(T.PROFILE)))
+    refresh.store_planned(warehouse, PlannedTables(archive, as_of), [T.PROFILE])
     return warehouse
 
 

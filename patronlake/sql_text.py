@@ -4,11 +4,12 @@ Each package keeps such statements in its `sql` folder. They are written for Duc
 way and without regard for speed, so that the tests can hold the Spark jobs against them.
 
 In a file, `{{name}}` stands for a parameter or for the statement of that name as a subquery.
-`{{name as_of=2026-05-31}}` sets parameters for the subquery, and `{{*rows}}` is the statement that
-the parameter `rows` names.
+`{{name as_of=2026-05-31}}` sets parameters for the subquery, to a text or to another parameter, and
+`{{*rows}}` is the statement that the parameter `rows` names.
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 from patronlake.period import REPORT_DATE
@@ -19,10 +20,14 @@ DEFAULTS = {"as_of": REPORT_DATE.isoformat(), "delivered_by": "infinity", "missi
 _PLACEHOLDER = re.compile(r"\{\{(.+?)\}\}")
 
 
+def has_statement(name: str) -> bool:
+    """Whether some package has a statement of this name."""
+    return name in _files()
+
+
 def statement(name: str, /, **parameters: str) -> str:
     """The complete SQL text of `name`, over views named like the archive's tables."""
-    path = next(Path(__file__).parent.glob(f"*/sql/{name}.sql"), None)
-    if path is None:
+    if not has_statement(name):
         raise LookupError(f"There is no SQL statement called {name}.")
     values = DEFAULTS | parameters
 
@@ -31,6 +36,12 @@ def statement(name: str, /, **parameters: str) -> str:
         if target in values:
             return values[target]
         included = values[target[1:]] if target.startswith("*") else target
-        return f"(\n{statement(included, **values | dict(pair.split('=') for pair in overrides))})"
+        pairs = (pair.split("=") for pair in overrides)
+        return f"(\n{statement(included, **values | {key: values.get(text, text) for key, text in pairs})})"
+
+    return _PLACEHOLDER.sub(fill, _files()[name].read_text(encoding="utf-8"))
+
 
-    return _PLACEHOLDER.sub(fill, path.read_text(encoding="utf-8"))
+@cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
