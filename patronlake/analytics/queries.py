@@ -13,7 +13,7 @@ from patronlake.plans import silver
 from patronlake.plans.lineage import planned
 from patronlake.sources.archive import Archive
 from patronlake.sources.scratch import materialize
-from patronlake.sources.warehouse import scratch_warehouse
+from patronlake.sources.warehouse import open_warehouse
 
 
 def order_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +51,12 @@ def customer_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def campaign_audiences(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def campaign_audiences(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, warehouse_dir: str | None = None
+) -> DataFrame:
     """The mailing lists for re-engaging dormant customers and for rewarding VIPs."""
-    return marketing.write_audiences(scratch_warehouse(spark), planned(spark, data_dir, as_of).read(T.PROFILE))
+    profile = planned(spark, data_dir, as_of).read(T.PROFILE)
+    return marketing.write_audiences(open_warehouse(spark, warehouse_dir), profile)
 
 
 def rfm_scores(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -100,19 +103,19 @@ def rolling_active_customers(
     return activity.rolling_active_customers(days, month_start(as_of, months - 1), as_of)
 
 
-def discovered_event_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def discovered_event_pivot(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The cells of a stored table with a count column for every event type and channel in the data."""
     events = planned(spark, data_dir).read(T.SILVER_WEB_EVENTS)
     wide, legend = pivot_distinct(events, "customer_id", "event_id", ["event_type", "channel"])
-    with scratch_warehouse(spark).change() as change:
+    with open_warehouse(spark, warehouse_dir).change() as change:
         stored = change.replace("event_pivot", wide), change.replace("event_pivot_legend", legend)
     return pivot_cells(*stored, "event_count")
 
 
-def approx_monthly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_monthly_reach(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Estimated customers per month and channel, from stored daily sketches."""
     daily = sketches.daily_reach(planned(spark, data_dir).read(T.SILVER_WEB_EVENTS))
-    return sketches.monthly_reach(scratch_warehouse(spark).replace(sketches.DAILY_REACH, daily))
+    return sketches.monthly_reach(open_warehouse(spark, warehouse_dir).replace(sketches.DAILY_REACH, daily))
 
 
 def approx_order_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

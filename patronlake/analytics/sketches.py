@@ -34,7 +34,7 @@ def monthly_reach(daily: DataFrame) -> DataFrame:
         .groupingSets([["event_month", "channel"], ["event_month"]], "event_month", "channel")
         .agg(
             F.when(F.grouping("channel") == 1, "MONTH").otherwise("CHANNEL").alias("grain"),
-            F.bit_count(F.bit_or(F.expr("shiftleft(1L, day(event_date))"))).cast("long").alias("active_days"),
+            F.count_distinct("event_date").alias("active_days"),
             F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
         )
         .select("grain", "event_month", "channel", "active_days", "approx_customers")

@@ -8,7 +8,7 @@ from patronlake import tables as T
 from patronlake.identity import clusters, linkage
 from patronlake.period import REPORT_DATE
 from patronlake.plans.lineage import planned
-from patronlake.sources.warehouse import scratch_warehouse
+from patronlake.sources.warehouse import open_warehouse
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,9 @@ def similar_name_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.similar_name_customers(planned(spark, data_dir).read(T.SILVER_CUSTOMERS_DEDUP))
 
 
-def probabilistic_customer_match(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+def probabilistic_customer_match(
+    spark: SparkSession, data_dir: str, threshold: float = 0.5, warehouse_dir: str | None = None
+) -> DataFrame:
     """Pairs of accounts that are likely one person, scored by a model learned without labels."""
     customers = planned(spark, data_dir).read(T.SILVER_CUSTOMERS_DEDUP)
-    return linkage.match_customers(scratch_warehouse(spark), customers, threshold)
+    return linkage.match_customers(open_warehouse(spark, warehouse_dir), customers, threshold)

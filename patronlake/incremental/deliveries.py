@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from patronlake import tables as T
 from patronlake.feeds import CUSTOMERS, FEEDS, LOAD_DATE, ORDERS, PAYMENTS, TICKETS, WEB_EVENTS
 from patronlake.incremental import merges
+from patronlake.operators.changes import change_log
 from patronlake.plans import silver
 from patronlake.plans.gold import EVENT_TALLY, TICKET_TALLY
 from patronlake.plans.refresh import Source
@@ -45,9 +46,8 @@ def upsert_customers(warehouse: Warehouse, delivered: DataFrame) -> None:
 
 def merge_orders(warehouse: Warehouse, raw_orders: DataFrame, batch_no: int) -> None:
     """Apply a batch to the active orders as inserts, updates and deletes, and log each of them."""
-    with warehouse.change() as change:
-        logged = merges.order_log(merges.merge_orders(change, raw_orders))
-        change.append(ORDER_CHANGE_LOG, logged.select(F.lit(batch_no).alias("batch_no"), "*"))
+    with warehouse.change() as change, merges.merged_orders(change, raw_orders) as changes:
+        change.append(ORDER_CHANGE_LOG, change_log(changes).select(F.lit(batch_no).alias("batch_no"), "*"))
 
 
 def apply_delivery(warehouse: Warehouse, delivery: Source, name: str, as_of: date | None = None) -> bool:
@@ -74,7 +74,7 @@ def _customers(change: Change, delivery: Source) -> DataFrame:
 
 
 def _orders(change: Change, delivery: Source) -> DataFrame:
-    return merges.merge_order_metrics(change, merges.merge_orders(change, delivery.rows(ORDERS)))
+    return merges.merge_order_metrics(change, delivery.rows(ORDERS))
 
 
 def _tickets(change: Change, delivery: Source) -> DataFrame:

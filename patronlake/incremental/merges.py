@@ -5,63 +5,70 @@ stored for the next step to start from. A missing table counts as empty. Batch j
 share these steps.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlake import tables as T
+from patronlake.feeds import ORDERS
 from patronlake.functions.dates import days_before
 from patronlake.functions.labels import activity_status
-from patronlake.operators.changes import DELETE, diff_rows
+from patronlake.functions.text import upper_trimmed
+from patronlake.operators.changes import DELETE, change_log, classify_changes
 from patronlake.operators.frames import union_all
 from patronlake.operators.joins import lookup, with_keys
 from patronlake.operators.tally import Tally
 from patronlake.plans import gold, profile, silver
-from patronlake.plans.lineage import PROFILE_INPUTS, Step
+from patronlake.plans.lineage import PROFILE_INPUTS
 from patronlake.plans.refresh import AS_OF
+from patronlake.session import run_together
+from patronlake.sources.scratch import staged
 from patronlake.sources.warehouse import Change
 
 
 def merge_customers(change: Change, cleaned: DataFrame) -> DataFrame:
     """Upsert cleaned customer rows into the deduplicated table, and return those that won."""
-    return _upsert_winners(change, T.SILVER_CUSTOMERS_DEDUP, cleaned, "customer_id", silver.dedup_customers)
+    entrants = _with_incumbents(change, T.SILVER_CUSTOMERS_DEDUP, cleaned, "customer_id")
+    winners = silver.dedup_customers(entrants).where("is_new").drop("is_new")
+    return change.upsert(T.SILVER_CUSTOMERS_DEDUP, winners, ["customer_id"])
 
 
-def merge_orders(change: Change, raw_orders: DataFrame) -> DataFrame:
-    """Merge raw order rows into both order tables, and return the `diff_rows` of the active orders.
+@contextmanager
+def merged_orders(change: Change, raw_orders: DataFrame) -> Iterator[DataFrame]:
+    """Merge raw order rows into both order tables, and offer the changes to the active orders.
 
-    Cancelled orders stay in the deduplicated table, where they keep an older version that arrives
-    late from becoming active again.
+    The changes have the columns of `diff_rows` and can be read until the block ends. Cancelled orders
+    stay in the deduplicated table, where they keep a late older version from becoming active again.
     """
-    winners = _upsert_winners(change, T.SILVER_ORDERS, raw_orders, "order_id", silver.dedup_orders)
-    now_active = silver.active_orders(winners)
-    were_active = with_keys(change.read_or_empty(T.SILVER_ORDERS_ACTIVE, now_active), winners, ["order_id"])
-
-    versions = silver.standardize(winners, "order_status")
-    is_gone = ~F.coalesce(silver.counts_as_spend(F.col("order_status")), F.lit(False))
-    change.upsert(T.SILVER_ORDERS_ACTIVE, versions.withColumn("gone", is_gone), ["order_id"], delete_if="gone")
-    return diff_rows(were_active, now_active, ["order_id"])
-
-
-def order_log(order_changes: DataFrame) -> DataFrame:
-    """The result of `merge_orders` as flat rows: the new order, or the old one for a delete."""
-    row = F.when(F.col("change_type") == DELETE, F.col("old")).otherwise(F.col("new"))
-    return order_changes.withColumn("row", row).select("change_type", "row.*")
+    row = F.struct(*ORDERS.columns)
+    entrants = _with_incumbents(change, T.SILVER_ORDERS, raw_orders, "order_id")
+    winners = silver.dedup_orders(entrants, old=F.any_value(F.when(~F.col("is_new"), row), ignoreNulls=True))
+    with staged(change.spark, winners.where("is_new").select("old", row.alias("new"))) as versions:
+        changes = classify_changes(versions.withColumns({side: _if_active(side) for side in ("old", "new")}))
+        applied = change_log(changes).withColumn("gone", F.col("change_type") == DELETE).drop("change_type")
+        upserts = [
+            lambda: change.upsert(T.SILVER_ORDERS, versions.select("new.*"), ["order_id"]),
+            lambda: change.upsert(T.SILVER_ORDERS_ACTIVE, applied, ["order_id"], delete_if="gone"),
+        ]
+        run_together(change.spark, upserts)
+        yield changes
 
 
-def merge_order_metrics(change: Change, order_changes: DataFrame) -> DataFrame:
-    """Recompute the order metrics of the customers who gained or lost an order, and return their ids.
+def merge_order_metrics(change: Change, raw_orders: DataFrame) -> DataFrame:
+    """Merge raw order rows up to the gold table, and return the customers who gained or lost an order.
 
     A first or last date cannot be taken back by arithmetic, so these customers' orders are read again.
     """
-    owners = F.explode(F.array("old.customer_id", "new.customer_id")).alias("customer_id")
-    affected = order_changes.select(owners).dropna().distinct()
-    their_orders = lookup(change.read(T.SILVER_ORDERS_ACTIVE), affected, ["customer_id"], "left_semi")
-    metrics = affected.join(gold.order_metrics(their_orders), "customer_id", "left")
-    marked = metrics.withColumn("gone", F.isnull("total_orders"))
-    return change.upsert(T.GOLD_ORDERS, marked, ["customer_id"], delete_if="gone").select("customer_id")
+    with merged_orders(change, raw_orders) as changes:
+        owners = F.explode(F.array("old.customer_id", "new.customer_id")).alias("customer_id")
+        affected = changes.select(owners).dropna().distinct()
+        their_orders = lookup(change.read(T.SILVER_ORDERS_ACTIVE), affected, ["customer_id"], "left_semi")
+        metrics = affected.join(gold.order_metrics(their_orders), "customer_id", "left")
+        marked = metrics.withColumn("gone", F.isnull("total_orders"))
+        return change.upsert(T.GOLD_ORDERS, marked, ["customer_id"], delete_if="gone").select("customer_id")
 
 
 def append_facts(change: Change, table: str, tally: Tally, cleaned: DataFrame) -> DataFrame:
@@ -99,11 +106,15 @@ def merge_profiles(change: Change, touched: Sequence[DataFrame], as_of: date) ->
     return change.upsert(T.PROFILE, rows, ["customer_id"])
 
 
-def _upsert_winners(change: Change, table: str, rows: DataFrame, key: str, dedup: Step) -> DataFrame:
-    """Let new rows compete with the stored rows of their keys. The last column settles a tie for those."""
+def _with_incumbents(change: Change, table: str, rows: DataFrame, key: str) -> DataFrame:
+    """New rows and the stored rows of their keys. As the last column, `is_new` makes a resent row lose."""
     stored = with_keys(change.read_or_empty(table, rows), rows.select(key).distinct(), [key])
-    entrants = stored.withColumn("is_new", F.lit(False)).unionByName(rows.withColumn("is_new", F.lit(True)))
-    return change.upsert(table, dedup(entrants).where("is_new").drop("is_new"), [key])
+    return stored.withColumn("is_new", F.lit(False)).unionByName(rows.withColumn("is_new", F.lit(True)))
+
+
+def _if_active(order: str) -> Column:
+    status = upper_trimmed(f"{order}.order_status")
+    return F.when(silver.counts_as_spend(status), F.col(order).withField("order_status", status))
 
 
 def _crosses_a_limit(last_date: str, before: date, after: date) -> Column:

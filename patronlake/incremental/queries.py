@@ -11,12 +11,12 @@ from patronlake.period import REPORT_DATE, month_ends, previous_month_end
 from patronlake.plans import refresh
 from patronlake.plans.lineage import PlannedTables, planned
 from patronlake.sources.archive import Archive
-from patronlake.sources.warehouse import scratch_warehouse
+from patronlake.sources.warehouse import open_warehouse
 
 
 def upsert_customers(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The deduplicated customers after the last three months were upserted, the first of them twice."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = open_warehouse(spark)
     start, *months = _last_three_months(spark, data_dir, as_of)
     for batch in (start, *months, months[0]):
         deliveries.upsert_customers(warehouse, batch.deliveries(CUSTOMERS))
@@ -25,7 +25,7 @@ def upsert_customers(spark: SparkSession, data_dir: str, as_of: date = REPORT_DA
 
 def merge_orders(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The log of merging the last three months into the active orders, the first of them twice."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = open_warehouse(spark)
     start, *months = _last_three_months(spark, data_dir, as_of)
     refresh.store_planned(warehouse, PlannedTables(start), [T.SILVER_ORDERS, T.SILVER_ORDERS_ACTIVE])
     batches = list(enumerate(months, 1))
@@ -36,32 +36,38 @@ def merge_orders(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE)
 
 def incremental_profile_refresh(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The product after the last week's deliveries were merged into a week-old warehouse."""
-    archive, warehouse = Archive(spark, data_dir), scratch_warehouse(spark)
+    archive, warehouse = Archive(spark, data_dir), open_warehouse(spark)
     last_week = as_of - timedelta(days=7)
     refresh.store_planned(warehouse, PlannedTables(archive.until(last_week), last_week), deliveries.STATE_TABLES)
     deliveries.apply_delivery(warehouse, archive.after(last_week), f"after {last_week}", as_of)
     return warehouse.read(T.PROFILE)
 
 
-def profile_change_feed(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def profile_change_feed(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, warehouse_dir: str | None = None
+) -> DataFrame:
     """The customers who are new or changed since the end of last month, and in which columns."""
     archive, last_month = Archive(spark, data_dir), previous_month_end(as_of)
     old = PlannedTables(archive.until(last_month), last_month).read(T.PROFILE)
     changes = history.profile_changes(old, PlannedTables(archive, as_of).read(T.PROFILE))
-    return scratch_warehouse(spark).replace(history.PROFILE_CHANGE_FEED, changes)
+    return open_warehouse(spark, warehouse_dir).replace(history.PROFILE_CHANGE_FEED, changes)
 
 
-def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every version of each customer's details, with the dates between which it was valid."""
     versions = history.customer_history(planned(spark, data_dir).read(T.SILVER_CUSTOMERS))
-    return scratch_warehouse(spark).replace(history.CUSTOMER_HISTORY, versions)
+    return open_warehouse(spark, warehouse_dir).replace(history.CUSTOMER_HISTORY, versions)
 
 
 def monthly_profile_backfill(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, months: int = 12
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = REPORT_DATE,
+    months: int = 12,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """The product as it stood at each of the last month ends, from what had arrived by then."""
-    return snapshots.backfill(scratch_warehouse(spark), Archive(spark, data_dir), month_ends(as_of, months))
+    return snapshots.backfill(open_warehouse(spark, warehouse_dir), Archive(spark, data_dir), month_ends(as_of, months))
 
 
 def segment_migration(

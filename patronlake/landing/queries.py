@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronlake.landing import ingest, layout
 from patronlake.sources.archive import Archive
-from patronlake.sources.warehouse import scratch_warehouse
+from patronlake.sources.warehouse import open_warehouse
 
 
-def landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the delivery into bronze tables and a quarantine, and tell what became of each line."""
-    return ingest.ingest(scratch_warehouse(spark), Archive(spark, data_dir).landing_lines())
+    return ingest.ingest(open_warehouse(spark, warehouse_dir), Archive(spark, data_dir).landing_lines())
 
 
 def landing_header_check(spark: SparkSession, data_dir: str) -> DataFrame:

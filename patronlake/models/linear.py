@@ -40,5 +40,5 @@ class LinearModel:
         return literal_frame(spark, rows, "feature string, coefficient double")
 
     def score(self, features: Mapping[str, Column]) -> Column:
-        """The weighted sum of the features."""
-        return sum((weight * features[name] for name, weight in self.weights.items()), F.lit(self.intercept))
+        """The weighted sum of the features, added in a fixed order so that a stored model scores alike."""
+        return sum((self.weights[name] * features[name] for name in sorted(self.weights)), F.lit(self.intercept))

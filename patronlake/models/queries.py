@@ -10,29 +10,33 @@ from patronlake.models import churn, groups, lookalikes, spend
 from patronlake.models.features import HORIZON_DAYS, examples
 from patronlake.period import REPORT_DATE
 from patronlake.plans.lineage import planned
-from patronlake.sources.warehouse import scratch_warehouse
+from patronlake.sources.warehouse import open_warehouse
 
 # The latest cut-off whose outcomes are fully known on the reporting date.
 LATEST_CUTOFF = REPORT_DATE - timedelta(days=HORIZON_DAYS)
 
 
-def churn_model(spark: SparkSession, data_dir: str, cutoff: date = LATEST_CUTOFF) -> DataFrame:
+def churn_model(
+    spark: SparkSession, data_dir: str, cutoff: date = LATEST_CUTOFF, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each active customer's predicted chance of lapsing within 90 days, beside whether they did."""
     tables = planned(spark, data_dir)
     days = activity_days(*map(tables.read, ACTIVITY_INPUTS))
-    return churn.backtest(scratch_warehouse(spark), examples(tables.archive, cutoff), days, cutoff)
+    return churn.backtest(open_warehouse(spark, warehouse_dir), examples(tables.archive, cutoff), days, cutoff)
 
 
-def spend_forecast(spark: SparkSession, data_dir: str, cutoff: date = LATEST_CUTOFF) -> DataFrame:
+def spend_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date = LATEST_CUTOFF, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each buyer's forecast spend for the next 90 days, beside their previous and actual spend."""
-    tables = planned(spark, data_dir)
+    tables, warehouse = planned(spark, data_dir), open_warehouse(spark, warehouse_dir)
     customers, orders = tables.read(T.SILVER_CUSTOMERS_DEDUP), tables.read(T.SILVER_ORDERS_ACTIVE)
-    return spend.backtest(scratch_warehouse(spark), examples(tables.archive, cutoff), customers, orders, cutoff)
+    return spend.backtest(warehouse, examples(tables.archive, cutoff), customers, orders, cutoff)
 
 
-def behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def behaviour_clusters(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Five customer groups learned from orders, spend, tickets and web activity."""
-    return groups.behaviour_clusters(scratch_warehouse(spark), planned(spark, data_dir).read(T.PROFILE))
+    return groups.behaviour_clusters(open_warehouse(spark, warehouse_dir), planned(spark, data_dir).read(T.PROFILE))
 
 
 def vip_lookalikes(spark: SparkSession, data_dir: str, prospects: int = 5) -> DataFrame:

@@ -20,7 +20,7 @@ MODEL, FORECASTS, QUALITY = "spend_model", "spend_forecasts", "spend_quality"
 FEWEST_SPENDERS = 30
 
 # A customer's past counts for half after this many days without any sign of them.
-HALF_LIFE_DAYS = 30
+HALF_LIFE_DAYS = 60
 
 
 def backtest(

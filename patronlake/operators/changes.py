@@ -15,12 +15,19 @@ def diff_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     before = old.select(F.struct(*new.columns).alias("old"))
     after = new.select(F.struct(*new.columns).alias("new"))
+    same_key = [F.equal_null(f"old.{name}", f"new.{name}") for name in keys]
+    return classify_changes(before.join(after, same_key, "full"))
+
+
+def classify_changes(pairs: DataFrame) -> DataFrame:
+    """The pairs of `old` and `new` structs that differ, with their `change_type`. Null means no row."""
     change_type = F.when(F.isnull("old"), INSERT).when(F.isnull("new"), DELETE).otherwise(UPDATE)
-    return (
-        before.join(after, [F.equal_null(f"old.{name}", f"new.{name}") for name in keys], "full")
-        .where(~F.equal_null("old", "new"))
-        .select(change_type.alias("change_type"), "old", "new")
-    )
+    return pairs.where(~F.equal_null("old", "new")).select(change_type.alias("change_type"), "old", "new")
+
+
+def change_log(changes: DataFrame) -> DataFrame:
+    """Changes as flat rows: the change type and the new row, or the old one for a delete."""
+    return changes.withColumn("row", F.coalesce("new", "old")).select("change_type", "row.*")
 
 
 def changed_columns(names: Sequence[str]) -> Column:

@@ -1,13 +1,14 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlake.operators.joins import HotKeys, hot_keys, lookup
 from patronlake.sources.scratch import materialize
 
+# No hub can overload a task in a graph of this size.
+_FEW_LINKS = 20_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` that a two-column frame links to another, with a member of its `component` as label.
@@ -19,15 +20,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = materialize(_both_ways(edges.toDF("node", "neighbour")))
     passes: list[tuple[DataFrame, HotKeys]] = []
-    for seed in count():
-        if links.isEmpty():
-            break
-        hubs = hot_keys(links, ["node"])
-        leaders = materialize(_leaders(links, seed))
-        for _ in ("one end", "the other"):
-            followed = lookup(links, leaders, ["node"], "inner", hot=hubs)
-            links = followed.select("neighbour", "leader").toDF("node", "neighbour")
-        links = materialize(links.where(F.col("node") != F.col("neighbour")).distinct())
+    while remaining := links.count():
+        hubs = hot_keys(links, ["node"]) if remaining > _FEW_LINKS else {}
+        leaders = materialize(_leaders(links, seed=len(passes)))
+        merged = _follow_and_turn(_follow_and_turn(links, leaders, hubs), leaders, hubs)
+        links = materialize(merged.where(F.col("node") != F.col("neighbour")).distinct())
         passes.append((leaders, hubs))
 
     labels = links.toDF("node", "component")
@@ -43,6 +40,12 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return proper.select(F.inline(F.array(F.struct("node", "neighbour"), turned))).distinct()
 
 
+def _follow_and_turn(links: DataFrame, leaders: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Move one end of every link to its leader and swap the ends, ready for moving the other."""
+    followed = lookup(links, leaders, ["node"], "inner", hot=hubs)
+    return followed.select("neighbour", "leader").toDF("node", "neighbour")
+
+
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
     def ranked(name: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("id"))

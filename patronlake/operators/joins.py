@@ -95,9 +95,9 @@ def spread_hot_keys(
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Cut the facts of each hot key into pieces, and copy the key's table rows to every piece.
 
-    Returns both frames and the columns to join them on. The salt follows a row's input partition:
-    unlike a hash that separates identical rows, and unlike a random number it comes out the same
-    when a lost task runs again.
+    Returns both frames and the columns to join them on. The salt hashes a row together with its
+    input partition. That separates even identical rows, and unlike a random number it comes out the
+    same when a lost task runs again.
     """
     hot = hot_keys(facts, keys) if hot is None else hot
     if not hot:
@@ -105,8 +105,9 @@ def spread_hot_keys(
     key = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType) for name in keys))
     pieces_by_key = F.create_map(*(F.lit(number).cast("long") for number in chain(*hot.items())))
     pieces = F.when(key.isin(*hot), pieces_by_key[key]).otherwise(1).cast("int")
+    piece = F.when(pieces > 1, F.pmod(F.hash(F.spark_partition_id(), *facts.columns), pieces)).otherwise(0)
     return (
-        facts.withColumn(SALT, F.spark_partition_id() % pieces),
+        facts.withColumn(SALT, piece),
         table.withColumn(SALT, F.explode(F.sequence(F.lit(0), pieces - 1))),
         [*keys, SALT],
     )

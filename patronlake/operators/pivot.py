@@ -47,7 +47,8 @@ def pivot_cells(wide: DataFrame, legend: DataFrame, count: str) -> DataFrame:
         cells = wide.unpivot(key, names, "column_name", count)
     else:
         cells = wide.limit(0).withColumns({"column_name": F.lit(""), count: F.lit(0).cast("long")})
-    return cells.join(F.broadcast(legend.limit(len(names))), "column_name").select(key, *_VALUE, count)
+    # The legend has one row for each column of the table.
+    return cells.join(F.broadcast(legend), "column_name").select(key, *_VALUE, count)
 
 
 def _column_name(label: str, number: int, value: str) -> str:

@@ -1,6 +1,6 @@
 """Ready-made queries that build core tables from the archive in `data_dir`.
 
-Each stores its tables in a scratch warehouse and answers from what it stored.
+Each stores its tables, in `warehouse_dir` or else in scratch space, and answers from what it stored.
 """
 
 from datetime import date
@@ -11,19 +11,19 @@ from patronlake import tables as T
 from patronlake.period import REPORT_DATE, previous_month_end
 from patronlake.plans import profile, refresh, reports, silver
 from patronlake.plans.lineage import PROFILE_INPUTS, planned
-from patronlake.plans.trial import csv_delivery, refreshed_warehouse, stored_profile, warehouse_with
+from patronlake.plans.trial import csv_delivery, refreshed_warehouse, warehouse_with
 from patronlake.sources.archive import Archive
-from patronlake.sources.warehouse import scratch_warehouse
+from patronlake.sources.warehouse import open_warehouse
 
 
-def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every customer row with trimmed id and names, standard email, state and status, and a phone."""
-    return _stored(spark, data_dir, T.SILVER_CUSTOMERS)
+    return _stored(spark, data_dir, warehouse_dir, T.SILVER_CUSTOMERS)
 
 
-def dedup_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """One cleaned row per customer id: its most recent registration."""
-    return _stored(spark, data_dir, T.SILVER_CUSTOMERS_DEDUP)
+    return _stored(spark, data_dir, warehouse_dir, T.SILVER_CUSTOMERS_DEDUP)
 
 
 def normalize_phones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,55 +31,59 @@ def normalize_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.phone_digits(planned(spark, data_dir).read(T.SILVER_CUSTOMERS_DEDUP))
 
 
-def dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """One row per order: its most recent version with a valid amount."""
-    return _stored(spark, data_dir, T.SILVER_ORDERS)
+    return _stored(spark, data_dir, warehouse_dir, T.SILVER_ORDERS)
 
 
-def active_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The deduplicated orders that count as spend."""
-    return _stored(spark, data_dir, T.SILVER_ORDERS_ACTIVE)
+    return _stored(spark, data_dir, warehouse_dir, T.SILVER_ORDERS_ACTIVE)
 
 
-def clean_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_payments(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every payment row with a standard status."""
-    return _stored(spark, data_dir, T.SILVER_PAYMENTS)
+    return _stored(spark, data_dir, warehouse_dir, T.SILVER_PAYMENTS)
 
 
-def clean_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_tickets(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every ticket row with a standard category and status."""
-    return _stored(spark, data_dir, T.SILVER_TICKETS)
+    return _stored(spark, data_dir, warehouse_dir, T.SILVER_TICKETS)
 
 
-def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_events(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every web event row with a standard type and channel."""
-    return _stored(spark, data_dir, T.SILVER_WEB_EVENTS)
+    return _stored(spark, data_dir, warehouse_dir, T.SILVER_WEB_EVENTS)
 
 
-def order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Order count, spend, mean value and first and last order date per customer."""
-    return _stored(spark, data_dir, T.GOLD_ORDERS)
+    return _stored(spark, data_dir, warehouse_dir, T.GOLD_ORDERS)
 
 
-def ticket_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticket_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Tickets per customer, in total and by status."""
-    return _stored(spark, data_dir, T.GOLD_TICKETS)
+    return _stored(spark, data_dir, warehouse_dir, T.GOLD_TICKETS)
 
 
-def engagement_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Web events per customer, in total, by type and by channel."""
-    return _stored(spark, data_dir, T.GOLD_ENGAGEMENT)
+    return _stored(spark, data_dir, warehouse_dir, T.GOLD_ENGAGEMENT)
 
 
-def customer_profile(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def customer_profile(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, warehouse_dir: str | None = None
+) -> DataFrame:
     """The product: one row per customer with identity, metrics, spend segment and activity status."""
-    return stored_profile(spark, data_dir, as_of)
+    return _stored(spark, data_dir, warehouse_dir, T.PROFILE, as_of)
 
 
-def customer_profile_coded(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def customer_profile_coded(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, warehouse_dir: str | None = None
+) -> DataFrame:
     """The 16-column product, with a 30/90-day activity label in place of the account status."""
     strict = profile.strict_profile(*map(planned(spark, data_dir).read, PROFILE_INPUTS), as_of)
-    return scratch_warehouse(spark).replace(T.STRICT_PROFILE, profile.for_storage(strict))
+    return open_warehouse(spark, warehouse_dir).replace(T.STRICT_PROFILE, profile.for_storage(strict))
 
 
 def activity_recency(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -87,9 +91,9 @@ def activity_recency(spark: SparkSession, data_dir: str, as_of: date = REPORT_DA
     return profile.activity_recency(*map(planned(spark, data_dir).read, PROFILE_INPUTS), as_of)
 
 
-def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the feeds from CSV files into bronze tables, and measure every stored column."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = open_warehouse(spark, warehouse_dir)
     refresh.load_bronze(warehouse, csv_delivery(Archive(spark, data_dir)))
     return reports.bronze_report(warehouse.snapshot())
 
@@ -109,9 +113,12 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.gold_report(warehouse.snapshot())
 
 
-def full_refresh(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def full_refresh(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, warehouse_dir: str | None = None
+) -> DataFrame:
     """Rebuild all sixteen tables from CSV files, and report their sizes and totals."""
-    warehouse, _ = refreshed_warehouse(Archive(spark, data_dir), as_of)
+    warehouse = open_warehouse(spark, warehouse_dir)
+    refresh.full_refresh(warehouse, csv_delivery(Archive(spark, data_dir)), as_of)
     return reports.refresh_report(warehouse.snapshot())
 
 
@@ -126,5 +133,9 @@ def full_refresh_resume(spark: SparkSession, data_dir: str, as_of: date = REPORT
     return warehouse.read(T.PROFILE)
 
 
-def _stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return scratch_warehouse(spark).replace(name, planned(spark, data_dir).read(name))
+def _stored(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, name: str, as_of: date = REPORT_DATE
+) -> DataFrame:
+    warehouse = open_warehouse(spark, warehouse_dir)
+    refresh.store_planned(warehouse, planned(spark, data_dir, as_of), [name])
+    return warehouse.read(name)

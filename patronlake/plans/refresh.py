@@ -49,6 +49,13 @@ def build_product(warehouse: Warehouse, as_of: date | None = None) -> None:
     build_tables(warehouse, [T.PROFILE], as_of=as_of)
 
 
+def build_strict_product(warehouse: Warehouse, as_of: date | None = None) -> None:
+    """Replace the 16-column variant of the product from the same tables."""
+    with warehouse.change() as change:
+        strict = profile.strict_profile(*map(change.read, lineage.PROFILE_INPUTS), as_of)
+        change.replace(T.STRICT_PROFILE, profile.for_storage(strict))
+
+
 def build_tables(
     warehouse: Warehouse, names: Collection[str], source: Source | None = None, as_of: date | None = None
 ) -> None:
@@ -140,9 +147,7 @@ def _replace(change: Change, name: str, rows: DataFrame, as_of: date) -> DataFra
 
 
 def _load_feed(change: Change, source: Source, feed: Feed) -> None:
-    rows = source.rows(feed)
-    stored, delivered = run_together(
-        change.spark, [lambda: change.replace(feed.bronze_table, rows).count(), rows.count]
-    )
+    counts = [lambda: change.replace(feed.bronze_table, source.rows(feed)).count(), lambda: source.count_records(feed)]
+    stored, delivered = run_together(change.spark, counts)
     if stored != delivered:
         raise IncompleteLoadError(f"{feed.bronze_table} has {stored} rows for {delivered} delivered records.")

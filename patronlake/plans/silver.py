@@ -42,12 +42,12 @@ def has_valid_amount() -> Column:
     return F.col("order_amount") >= 0
 
 
-def dedup_orders(orders: DataFrame) -> DataFrame:
-    """The most recent valid row of each order, its values untouched.
+def dedup_orders(orders: DataFrame, **totals: Column) -> DataFrame:
+    """The most recent valid row of each order, its values untouched, plus any aggregates of its valid rows.
 
     Invalid amounts go first, so that a negative correction cannot displace a valid row.
     """
-    return best_per_key(orders.where(has_valid_amount()), ["order_id"], newest_first("order_date"))
+    return best_per_key(orders.where(has_valid_amount()), ["order_id"], newest_first("order_date"), **totals)
 
 
 def counts_as_spend(status: Column) -> Column:

@@ -11,7 +11,7 @@ from patronlake.plans.lineage import PlannedTables, planned
 from patronlake.sources.archive import Archive
 from patronlake.sources.csv_files import CsvFeeds, deliver_as_csv
 from patronlake.sources.scratch import scratch_folder
-from patronlake.sources.warehouse import Warehouse, scratch_warehouse
+from patronlake.sources.warehouse import Warehouse, open_warehouse
 
 
 def csv_delivery(archive: Archive) -> CsvFeeds:
@@ -21,21 +21,21 @@ def csv_delivery(archive: Archive) -> CsvFeeds:
 
 def refreshed_warehouse(archive: Archive, as_of: date) -> tuple[Warehouse, CsvFeeds]:
     """A warehouse after a full refresh, and the CSV files that it was loaded from."""
-    warehouse, source = scratch_warehouse(archive.spark), csv_delivery(archive)
+    warehouse, source = open_warehouse(archive.spark), csv_delivery(archive)
     refresh.full_refresh(warehouse, source, as_of)
     return warehouse, source
 
 
 def warehouse_with(spark: SparkSession, data_dir: str, names: Collection[str]) -> Warehouse:
     """A warehouse that holds just the named core tables."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = open_warehouse(spark)
     refresh.store_planned(warehouse, planned(spark, data_dir), names)
     return warehouse
 
 
 def product_warehouse(archive: Archive, as_of: date | None = None) -> Warehouse:
     """A warehouse that holds just the product, computed in one pass over the archive."""
-    warehouse = scratch_warehouse(archive.spark)
+    warehouse = open_warehouse(archive.spark)
     refresh.store_planned(warehouse, PlannedTables(archive, as_of), [T.PROFILE])
     return warehouse
 

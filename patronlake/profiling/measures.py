@@ -122,9 +122,7 @@ def heavy_hitters(rows: DataFrame, key: str, share: float) -> DataFrame:
     """
     keys = rows.select(key).dropna()
     (candidates,) = keys.freqItems([key], share / 2).first()
-    counts = keys.groupBy(F.when(F.col(key).isin(candidates), F.col(key)).alias(key)).count()
-    return (
-        counts.agg(F.collect_list(F.struct(key, "count")).alias("counted"), F.sum("count").alias("total_rows"))
-        .select(F.inline("counted").alias(key, "approx_rows"), "total_rows")
-        .where(F.isnotnull(key) & (F.col("approx_rows") / F.col("total_rows") >= share))
-    )
+    candidate_or_null = F.when(F.col(key).isin(candidates), F.col(key)).alias(key)
+    counts = keys.groupBy(candidate_or_null).agg(F.count("*").alias("approx_rows"))
+    shares = counts.dropna().withColumn("total_rows", counts.agg(F.sum("approx_rows")).scalar())
+    return shares.where(F.col("approx_rows") / F.col("total_rows") >= share)

@@ -19,7 +19,7 @@ from patronlake.quality import diagnostics, gate, quarantine, suite
 from patronlake.quality.checks import Check
 from patronlake.sources.archive import Archive
 from patronlake.sources.scratch import materialize
-from patronlake.sources.warehouse import scratch_warehouse
+from patronlake.sources.warehouse import open_warehouse
 
 
 def quality_report(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -29,7 +29,7 @@ def quality_report(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
 
 def bronze_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the bronze tables hold every record and column of the CSV files."""
-    warehouse, source = scratch_warehouse(spark), csv_delivery(Archive(spark, data_dir))
+    warehouse, source = open_warehouse(spark), csv_delivery(Archive(spark, data_dir))
     refresh.load_bronze(warehouse, source)
     return suite.check_warehouse(warehouse, suite.bronze_checks(), source)
 
@@ -69,7 +69,7 @@ def gated_publish(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE)
 
 def quarantine_and_publish(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The product released after offending rows were set aside; no rows if a check still fails."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = open_warehouse(spark)
     release = quarantine.quarantine_and_release(warehouse, Archive(spark, data_dir), as_of)
     return warehouse.snapshot().read_or_empty(T.PROFILE, like=release.candidate.read(T.PROFILE))
 
@@ -92,12 +92,12 @@ def count_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.count_mismatches(tables.read(T.GOLD_TICKETS), tables.read(T.GOLD_ENGAGEMENT))
 
 
-def spend_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_reconciliation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Where the raw order feed's rows and money go on their way to the product's spend."""
     tables = planned(spark, data_dir)
     raw_orders, customers = tables.read(ORDERS.bronze_table), tables.read(T.SILVER_CUSTOMERS_DEDUP)
     fates = materialize(diagnostics.order_fates(raw_orders, customers))
-    scratch_warehouse(spark).replace("uncounted_orders", fates.where(F.col("fate") != "COUNTED"))
+    open_warehouse(spark, warehouse_dir).replace("uncounted_orders", fates.where(F.col("fate") != "COUNTED"))
     return diagnostics.fate_totals(fates)
 
 

@@ -58,6 +58,10 @@ class Archive:
         """The feed's rows with just the columns of its files."""
         return self.deliveries(feed).drop(LOAD_DATE)
 
+    def count_records(self, feed: Feed) -> int:
+        """The number of the feed's rows."""
+        return self.rows(feed).count()
+
     def landing_lines(self) -> DataFrame:
         """The text lines of delivered CSV files that are not loaded yet."""
         return self.spark.read.schema(LANDING_LINES).parquet(self._path("landing_lines"))

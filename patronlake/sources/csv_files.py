@@ -3,6 +3,7 @@
 The only thing that a CSV file cannot tell apart is null and the empty string: both come back null.
 """
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -13,26 +14,27 @@ from pyspark.sql.types import StructField, StructType
 
 from patronlake.feeds import DATE, FEEDS, MONEY, TEXT, Feed
 from patronlake.functions.fields import read_amount, read_date
-from patronlake.session import run_together
+from patronlake.session import run_together, session_with
 from patronlake.sources import files
 from patronlake.sources.archive import Archive
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
 # A file whose fields may hold line breaks is read by one task, so files are kept to about 100 MB.
-_ROWS_PER_FILE = 1_000_000
+_MOST_ROWS_PER_FILE = 1_000_000
+_FEWEST_ROWS_PER_FILE = 100_000
 
 _EXPORT_PREFIX = "export-"
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def write_csv(rows: DataFrame, folder: str, rows_per_file: int = _MOST_ROWS_PER_FILE) -> None:
     """Write a new folder of CSV files, each with a header."""
     rows.write.options(
         **_DIALECT,
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-        maxRecordsPerFile=_ROWS_PER_FILE,
+        maxRecordsPerFile=rows_per_file,
     ).csv(folder)
 
 
@@ -90,6 +92,11 @@ class CsvFeeds:
         """The feed's records under its declared schema."""
         return read_csv(self.spark, self.path(feed), feed.schema)
 
+    def count_records(self, feed: Feed) -> int:
+        """The number of the feed's records. Unlike `rows`, this also fails on a header in the wrong case."""
+        exact = session_with(self.spark, {"spark.sql.caseSensitive": "true"})
+        return read_csv(exact, self.path(feed), feed.schema).count()
+
     def fingerprint(self) -> str:
         """A text that changes when a file is added, removed or rewritten. No content is read."""
         listing = self.spark.read.format("binaryFile").load([self.path(feed) for feed in FEEDS])
@@ -99,7 +106,13 @@ class CsvFeeds:
 
 def deliver_as_csv(archive: Archive, folder: str) -> CsvFeeds:
     """Write the archive's feeds back out in the form in which the source systems deliver them."""
-    run_together(archive.spark, (partial(write_csv, archive.rows(f), f"{folder}/{f.name}") for f in FEEDS))
+
+    def deliver(feed: Feed) -> None:
+        per_core = math.ceil(archive.count_records(feed) / archive.spark.sparkContext.defaultParallelism)
+        per_file = min(max(per_core, _FEWEST_ROWS_PER_FILE), _MOST_ROWS_PER_FILE)
+        write_csv(archive.rows(feed), f"{folder}/{feed.name}", per_file)
+
+    run_together(archive.spark, (partial(deliver, feed) for feed in FEEDS))
     return CsvFeeds(archive.spark, folder)
 
 

@@ -272,6 +272,6 @@ class Warehouse:
         return latest
 
 
-def scratch_warehouse(spark: SparkSession) -> Warehouse:
-    """An empty warehouse that lasts as long as the application."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse"))
+def open_warehouse(spark: SparkSession, root: str | None = None) -> Warehouse:
+    """The warehouse at `root` or, without one, an empty one that lasts as long as the application."""
+    return Warehouse(spark, root or scratch_folder(spark, "warehouse"))

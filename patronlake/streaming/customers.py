@@ -13,6 +13,7 @@ from patronlake.incremental import merges
 from patronlake.operators.joins import lookup
 from patronlake.plans import silver
 from patronlake.plans.gold import EVENT_TALLY, TICKET_TALLY
+from patronlake.plans.lineage import PROFILE_INPUTS
 from patronlake.session import run_together
 from patronlake.sources.scratch import staged
 from patronlake.sources.warehouse import Change
@@ -43,7 +44,7 @@ def alert_on_tickets(
             alerts = lookup(opened, valued.select("customer_id", *details), ["customer_id"], "inner")
             change.append(TICKET_ALERTS, alerts.select("ticket_id", "customer_id", *details))
 
-    return sink.start("ticket_alerts", first_sightings(open_tickets), apply)
+    return sink.start(first_sightings(open_tickets), apply, [TICKET_ALERTS])
 
 
 def maintain_profile(inbox: Inbox, sink: Sink, as_of: date | None = None) -> StreamingQuery:
@@ -64,10 +65,10 @@ def maintain_profile(inbox: Inbox, sink: Sink, as_of: date | None = None) -> Str
             customers, orders, tickets, events = (unbundle(rows, name) for name in rows.columns)
             chains = [
                 lambda: merges.merge_customers(change, customers),
-                lambda: merges.merge_order_metrics(change, merges.merge_orders(change, orders)),
+                lambda: merges.merge_order_metrics(change, orders),
                 lambda: merges.merge_counts(change, T.GOLD_TICKETS, TICKET_TALLY, tickets),
                 lambda: merges.merge_counts(change, T.GOLD_ENGAGEMENT, EVENT_TALLY, events),
             ]
             merges.merge_profiles(change, run_together(change.spark, chains), as_of or date.today())
 
-    return sink.start("profile", feeds, apply)
+    return sink.start(feeds, apply, [T.PROFILE, *PROFILE_INPUTS, T.SILVER_ORDERS_ACTIVE, T.SILVER_ORDERS])

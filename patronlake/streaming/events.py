@@ -30,7 +30,7 @@ def ingest_events(inbox: Inbox, sink: Sink) -> StreamingQuery:
     A resend may come at any time, so there is no watermark and the state keeps every row.
     """
     new_rows = first_sightings(silver.clean_events(inbox.rows(WEB_EVENTS)))
-    return sink.start("event_ingest", new_rows, lambda change, batch: change.append(DISTINCT_EVENTS, batch))
+    return sink.start(new_rows, lambda change, batch: change.append(DISTINCT_EVENTS, batch), [DISTINCT_EVENTS])
 
 
 def event_news(inbox: Inbox) -> DataFrame:
@@ -45,7 +45,7 @@ def maintain_engagement(inbox: Inbox, sink: Sink) -> StreamingQuery:
         with staged(change.spark, batch) as news:
             merges.merge_counts(change, T.GOLD_ENGAGEMENT, EVENT_TALLY, news)
 
-    return sink.start("engagement", event_news(inbox), apply)
+    return sink.start(event_news(inbox), apply, [T.GOLD_ENGAGEMENT])
 
 
 def count_daily_traffic(inbox: Inbox, sink: Sink) -> StreamingQuery:
@@ -74,4 +74,5 @@ def count_daily_traffic(inbox: Inbox, sink: Sink) -> StreamingQuery:
             change.upsert(DAILY_TRAFFIC, totals, cell)
             change.append(OFF_TIME_EVENTS, unbundle(rows, "off_time"))
 
-    return sink.start("daily_traffic", bundle(ids=first_sightings(ids), off_time=events.where(~on_time)), apply)
+    both = bundle(ids=first_sightings(ids), off_time=events.where(~on_time))
+    return sink.start(both, apply, [DAILY_TRAFFIC, OFF_TIME_EVENTS])

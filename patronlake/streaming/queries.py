@@ -17,7 +17,7 @@ from patronlake.period import REPORT_DATE
 from patronlake.plans.lineage import planned
 from patronlake.sources.archive import Archive
 from patronlake.sources.scratch import materialize, scratch_folder
-from patronlake.sources.warehouse import Warehouse, scratch_warehouse
+from patronlake.sources.warehouse import Warehouse, open_warehouse
 from patronlake.streaming import customers, events, orders
 from patronlake.streaming.inbox import Inbox, replay
 from patronlake.streaming.runner import Sink
@@ -64,6 +64,6 @@ def stream_customer_profile(spark: SparkSession, data_dir: str, as_of: date = RE
 def _replayed(
     spark: SparkSession, data_dir: str, feeds: Sequence[Feed], job: Callable[[Inbox, Sink], StreamingQuery]
 ) -> Warehouse:
-    inbox, warehouse = Inbox(spark, scratch_folder(spark, "inbox")), scratch_warehouse(spark)
+    inbox, warehouse = Inbox(spark, scratch_folder(spark, "inbox")), open_warehouse(spark)
     replay(Archive(spark, data_dir), feeds, inbox, partial(job, inbox, Sink(warehouse)))
     return warehouse

@@ -1,6 +1,6 @@
 """Running a stream into the warehouse so that every batch takes effect exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -35,13 +35,21 @@ class Sink:
     warehouse: Warehouse
     every: str | None = None
 
-    def start(self, name: str, rows: DataFrame, apply: Callable[[Change, DataFrame], object]) -> StreamingQuery:
-        """Start or resume the stream `name`, and let `apply` write each batch of changed rows.
+    def start(
+        self, rows: DataFrame, apply: Callable[[Change, DataFrame], object], tables: Sequence[str]
+    ) -> StreamingQuery:
+        """Start or resume the stream that keeps `tables`, and let `apply` write each batch of changed rows.
 
         A batch's writes and its number are committed together. Readers never see half a batch, and
         one that Spark repeats after a failure is recognised and not applied again.
+
+        The stream is named after its first table. It has to build all of them from the start, since
+        it knows nothing of the rows that another job may have counted.
         """
+        name, stored = tables[0], self.warehouse.snapshot()
         progress = f"stream {name}"
+        if progress not in stored.marks and (taken := [table for table in tables if table in stored]):
+            raise ValueError(f"Another job has built {', '.join(taken)}; give the stream its own warehouse.")
 
         def write(batch: DataFrame, batch_no: int) -> None:
             with self.warehouse.change() as change:
@@ -53,18 +61,22 @@ class Sink:
                 change.marks[progress] = batch_no
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        checkpoint = f"{self.warehouse.root}/_streams/{self.warehouse.area_name}/{name}"
         with _default_settings(rows.sparkSession, STATE_SETTINGS):
             return (
                 rows.writeStream.outputMode("update")
                 .foreachBatch(write)
-                .option("checkpointLocation", f"{self.warehouse.root}/_streams/{self.warehouse.area_name}/{name}")
+                .option("checkpointLocation", checkpoint)
                 .trigger(**trigger)
                 .start()
             )
 
 
 def with_arrival(stream: DataFrame) -> DataFrame:
-    """Add the start time of each row's batch, which Spark logs and reuses when it repeats a batch."""
+    """Add the start time of each row's batch, which Spark logs and reuses when it repeats a batch.
+
+    It tells batches apart as long as the clock is not set back by more than the time between two.
+    """
     return stream.withColumn(ARRIVAL, F.current_timestamp())
 
 
