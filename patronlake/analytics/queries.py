@@ -33,6 +33,11 @@ def ticket_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.ticket_lifecycle(silver.clean_tickets(Archive(spark, data_dir).deliveries(TICKETS)))
 
 
+def ticket_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tickets of each category were raised, settled and left waiting, day by day."""
+    return service.ticket_backlog(ticket_lifecycle(spark, data_dir))
+
+
 def open_ticket_queue(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The open tickets of each category, ranked by the customer's value and then by age."""
     tables = planned(spark, data_dir)

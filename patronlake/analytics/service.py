@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronlake.feeds import LOAD_DATE, TICKETS
 from patronlake.functions import money
 from patronlake.functions.dates import days_before, newest_first
 from patronlake.operators.dedup import best_per_key
-from patronlake.operators.frames import labelled
+from patronlake.operators.frames import as_rows, labelled
 from patronlake.operators.joins import as_of_join, hot_keys, lookup
 from patronlake.operators.ordering import (
     number_within,
@@ -19,8 +19,10 @@ from patronlake.operators.ordering import (
     running_totals,
 )
 
+SETTLED = ("CLOSED", "RESOLVED")
+
 # Among the rows of one delivery, the status furthest along is the current one.
-STATUS_PRECEDENCE = ("CLOSED", "RESOLVED", "OPEN")
+STATUS_PRECEDENCE = (*SETTLED, "OPEN")
 
 # A ticket is taken to be about an order placed at most this many days before it.
 RELATED_ORDER_DAYS = 30
@@ -37,7 +39,7 @@ def ticket_lifecycle(delivered_tickets: DataFrame) -> DataFrame:
         ["ticket_id"],
         newest_first(loaded),
         F.nullifzero(F.array_position(F.lit(list(STATUS_PRECEDENCE)), status)),
-        resolved_date=F.min(F.when(status.isin("RESOLVED", "CLOSED"), loaded)),
+        resolved_date=F.min(F.when(status.isin(*SETTLED), loaded)),
         last_open=F.max(F.when(status == "OPEN", loaded)),
     )
     return current.select(
@@ -48,6 +50,27 @@ def ticket_lifecycle(delivered_tickets: DataFrame) -> DataFrame:
     )
 
 
+def ticket_backlog(lifecycle: DataFrame) -> DataFrame:
+    """Tickets raised, settled and still waiting in each category, on every day on which that changed.
+
+    A ticket is settled on the day of its first resolution, but only if it is not open again now, and
+    never before it was raised. Tickets without a date cannot be placed and are left out.
+    """
+    settled_on = F.when(F.col("ticket_status").isin(*SETTLED), F.greatest("ticket_date", "resolved_date"))
+    movements = as_rows(
+        [{"day": F.col("ticket_date"), "raised": 1, "settled": 0}, {"day": settled_on, "raised": 0, "settled": 1}]
+    )
+    so_far = Window.partitionBy("category").orderBy("day")
+    return (
+        lifecycle.where(F.isnotnull("ticket_date"))
+        .select("category", movements)
+        .where(F.isnotnull("day"))
+        .groupBy("category", "day")
+        .agg(F.sum("raised").alias("raised"), F.sum("settled").alias("settled"))
+        .withColumn("waiting", F.sum(F.col("raised") - F.col("settled")).over(so_far))
+    )
+
+
 def open_ticket_queue(
     lifecycle: DataFrame, active_orders: DataFrame, profile: DataFrame, as_of: date | None = None
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from patronlake import tables as T
 from patronlake.explorer import adhoc, catalog, search, views
 from patronlake.period import REPORT_DATE
 from patronlake.plans.lineage import planned
+from patronlake.plans.queries import customer_profile_coded
 from patronlake.plans.trial import refreshed_warehouse, stored_profile
 from patronlake.sources.archive import Archive
 from patronlake.sources.csv_files import current_export, export_csv, read_csv
@@ -27,6 +28,19 @@ def explore_customers(
     return search.explore(stored_profile(spark, data_dir, as_of), search.Search(term, segments, statuses))
 
 
+def explore_coded_profile(
+    spark: SparkSession,
+    data_dir: str,
+    term: str = "",
+    segments: Sequence[str] = (),
+    statuses: Sequence[str] = ("AT_RISK",),
+    as_of: date = REPORT_DATE,
+) -> DataFrame:
+    """The same search over the 16-column product; by default everyone who is about to lapse, by spend."""
+    request = search.Search(term, segments, statuses, status_column="customer_status")
+    return search.explore(customer_profile_coded(spark, data_dir, as_of), request)
+
+
 def saved_search_counts(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """How many customers each saved search finds."""
     saved = Archive(spark, data_dir).saved_searches()

@@ -86,9 +86,9 @@ def append_facts(change: Change, table: str, tally: Tally, cleaned: DataFrame) -
 
 def merge_counts(change: Change, table: str, tally: Tally, news: DataFrame) -> DataFrame:
     """Add the flagged sightings of `Tally.flag_news` to a gold table, and return the customers' ids."""
-    gains = tally.count_flags(news)
-    so_far = change.read_or_empty(table, gains).join(gains, tally.key, "left_semi")
-    return change.upsert(table, tally.add(so_far, gains), [tally.key]).select(tally.key)
+    with staged(change.spark, tally.count_flags(news)) as gains:
+        so_far = change.read_or_empty(table, gains).join(gains, tally.key, "left_semi")
+        return change.upsert(table, tally.add(so_far, gains), [tally.key]).select(tally.key)
 
 
 def merge_profiles(change: Change, touched: Sequence[DataFrame], as_of: date) -> DataFrame:

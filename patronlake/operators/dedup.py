@@ -54,3 +54,12 @@ def flag_best(rows: DataFrame, keys: Sequence[str], *ranks: Column, flag: str) -
         .withColumn(flag, wins & (F.col("_heat") == _FINAL))
         .drop("_heat")
     )
+
+
+def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The different rows that are not in `seen`, nulls being equal.
+
+    `subtract` joins first and removes copies afterwards. This folds them before its only shuffle.
+    """
+    both = rows.withColumn("_seen", F.lit(False)).unionByName(seen.withColumn("_seen", F.lit(True)))
+    return both.groupBy(*rows.columns).agg(F.bool_or("_seen").alias("_seen")).where("NOT _seen").drop("_seen")

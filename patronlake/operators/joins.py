@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronlake.operators.frames import union_all
+from patronlake.session import shuffle_partitions
 
 SALT = "_salt"
 
@@ -116,8 +117,8 @@ def spread_hot_keys(
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The keys that are too frequent for one task."""
     busiest = (
-        rows.select(F.xxhash64(*keys).alias("key"))
-        .sample(_SAMPLED_SHARE, seed=1)
+        rows.sample(_SAMPLED_SHARE, seed=1)
+        .select(F.xxhash64(*keys).alias("key"))
         .rollup("key")
         .count()
         .where(F.col("count") >= _FEWEST_SIGHTINGS)
@@ -126,7 +127,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     )
     sightings = dict(busiest.collect())
     sampled = sightings.pop(None, 0)
-    all_pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_TASK
+    all_pieces = shuffle_partitions(rows.sparkSession) * _PIECES_PER_TASK
     pieces = {key: math.ceil(all_pieces * seen / sampled) for key, seen in sightings.items()}
     return {key: count for key, count in pieces.items() if count > 1}
 

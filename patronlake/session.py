@@ -40,6 +40,11 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return sibling
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks into which the session divides a large shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent actions at once, so that small tables fill the slots that large ones leave.
 

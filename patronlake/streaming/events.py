@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from patronlake import tables as T
 from patronlake.feeds import LOAD_DATE, WEB_EVENTS
 from patronlake.incremental import merges
+from patronlake.operators.dedup import unseen_rows
 from patronlake.operators.frames import union_all
 from patronlake.operators.joins import with_keys
 from patronlake.plans import silver
@@ -25,12 +26,22 @@ _SECONDS_PER_DAY = 86_400
 
 
 def ingest_events(inbox: Inbox, sink: Sink) -> StreamingQuery:
-    """Append each different cleaned event row once.
+    """Append each different cleaned event row once, however late it is resent.
 
-    A resend may come at any time, so there is no watermark and the state keeps every row.
+    A state store would have to hold a second copy of the whole table, so the table itself is asked.
+    A copy has the same date as its original and files are sorted by date, which lets the scan skip
+    all days that do not occur in the batch.
     """
-    new_rows = first_sightings(silver.clean_events(inbox.rows(WEB_EVENTS)))
-    return sink.start(new_rows, lambda change, batch: change.append(DISTINCT_EVENTS, batch), [DISTINCT_EVENTS])
+
+    def apply(change: Change, batch: DataFrame) -> None:
+        days = [day for (day,) in batch.select("event_date").distinct().collect()]
+        same_day = F.col("event_date").isin([day for day in days if day])
+        if None in days:
+            same_day |= F.isnull("event_date")
+        stored = change.read_or_empty(DISTINCT_EVENTS, batch).where(same_day)
+        change.append(DISTINCT_EVENTS, unseen_rows(batch, stored).sortWithinPartitions("event_date"))
+
+    return sink.start(silver.clean_events(inbox.rows(WEB_EVENTS)), apply, [DISTINCT_EVENTS])
 
 
 def event_news(inbox: Inbox) -> DataFrame:
@@ -41,9 +52,8 @@ def event_news(inbox: Inbox) -> DataFrame:
 def maintain_engagement(inbox: Inbox, sink: Sink) -> StreamingQuery:
     """Keep the gold engagement table exact, by adding what is new in each batch."""
 
-    def apply(change: Change, batch: DataFrame) -> None:
-        with staged(change.spark, batch) as news:
-            merges.merge_counts(change, T.GOLD_ENGAGEMENT, EVENT_TALLY, news)
+    def apply(change: Change, news: DataFrame) -> None:
+        merges.merge_counts(change, T.GOLD_ENGAGEMENT, EVENT_TALLY, news)
 
     return sink.start(event_news(inbox), apply, [T.GOLD_ENGAGEMENT])
 

@@ -1,17 +1,10 @@
-"""The folders that streams read, and replaying an archive into them."""
+"""The folders that streams read."""
 
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from patronlake.feeds import LOAD_DATE, Feed
-from patronlake.operators.frames import union_all
-from patronlake.session import run_together
-from patronlake.sources.archive import Archive
 
 
 @dataclass(frozen=True)
@@ -39,19 +32,3 @@ class Inbox:
     def deliver(self, feed: Feed, delivered: DataFrame) -> None:
         """Drop rows with their load date into the feed's folder."""
         delivered.write.parquet(f"{self.folder}/{feed.name}", mode="append")
-
-
-def replay(
-    archive: Archive, feeds: Sequence[Feed], inbox: Inbox, start: Callable[[], StreamingQuery], waves: int = 3
-) -> None:
-    """Deliver an archive in waves of consecutive load dates, as a stream would have received it.
-
-    After each wave the stream is started anew, resumes from its checkpoint and runs until it has
-    caught up.
-    """
-    loaded = union_all(archive.deliveries(feed).select(LOAD_DATE) for feed in feeds)
-    first, last = loaded.agg(F.min(LOAD_DATE), F.max(LOAD_DATE)).first()
-    ends = {first + (last - first) * wave // waves for wave in range(1, waves)} if first else ()
-    for wave in archive.split(sorted(ends)):
-        run_together(archive.spark, (partial(inbox.deliver, feed, wave.deliveries(feed)) for feed in feeds))
-        start().awaitTermination()

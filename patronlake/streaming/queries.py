@@ -4,12 +4,11 @@ Each stream gets the archive in several waves and is restarted between them. The
 that it has built by the end.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from patronlake import tables as T
 from patronlake.feeds import ORDERS, PAYMENTS, PROFILE_FEEDS, TICKETS, WEB_EVENTS, Feed
@@ -19,8 +18,8 @@ from patronlake.sources.archive import Archive
 from patronlake.sources.scratch import materialize, scratch_folder
 from patronlake.sources.warehouse import Warehouse, open_warehouse
 from patronlake.streaming import customers, events, orders
-from patronlake.streaming.inbox import Inbox, replay
-from patronlake.streaming.runner import Sink
+from patronlake.streaming.inbox import Inbox
+from patronlake.streaming.replay import StreamJob, replay
 
 
 def stream_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +60,7 @@ def stream_customer_profile(spark: SparkSession, data_dir: str, as_of: date = RE
     return _replayed(spark, data_dir, PROFILE_FEEDS, job).read(T.PROFILE)
 
 
-def _replayed(
-    spark: SparkSession, data_dir: str, feeds: Sequence[Feed], job: Callable[[Inbox, Sink], StreamingQuery]
-) -> Warehouse:
-    inbox, warehouse = Inbox(spark, scratch_folder(spark, "inbox")), open_warehouse(spark)
-    replay(Archive(spark, data_dir), feeds, inbox, partial(job, inbox, Sink(warehouse)))
+def _replayed(spark: SparkSession, data_dir: str, feeds: Sequence[Feed], job: StreamJob) -> Warehouse:
+    warehouse = open_warehouse(spark)
+    replay(Archive(spark, data_dir), feeds, job, Inbox(spark, scratch_folder(spark, "inbox")), warehouse)
     return warehouse

@@ -1,6 +1,6 @@
 """Running a stream into the warehouse so that every batch takes effect exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -29,11 +29,13 @@ class Sink:
     """Where streams write, and how often.
 
     With `every`, such as "1 minute", a stream runs until it is stopped. Without, it stops once it
-    has caught up with its inbox.
+    has caught up with its inbox. `state_partitions` replaces the session's number of shuffle
+    partitions for a new stream; Spark keeps that number for the stream's whole life.
     """
 
     warehouse: Warehouse
     every: str | None = None
+    state_partitions: int | None = None
 
     def start(
         self, rows: DataFrame, apply: Callable[[Change, DataFrame], object], tables: Sequence[str]
@@ -62,7 +64,7 @@ class Sink:
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         checkpoint = f"{self.warehouse.root}/_streams/{self.warehouse.area_name}/{name}"
-        with _default_settings(rows.sparkSession, STATE_SETTINGS):
+        with _settings_for_start(rows.sparkSession, self.state_partitions):
             return (
                 rows.writeStream.outputMode("update")
                 .foreachBatch(write)
@@ -107,13 +109,19 @@ def unbundle(batch: DataFrame, name: str) -> DataFrame:
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they are only needed until then."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _settings_for_start(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so they are only changed until then."""
+    before = spark.conf.getAll
+    changed = {key: value for key, value in STATE_SETTINGS.items() if key not in before}
+    if state_partitions:
+        changed["spark.sql.shuffle.partitions"] = str(state_partitions)
+    for key, value in changed.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key in changed:
+            if key in before:
+                spark.conf.set(key, before[key])
+            else:
+                spark.conf.unset(key)

@@ -62,17 +62,21 @@ def test_a_batch_counts_once_whether_a_stop_comes_before_or_after_its_commit(
     assert_same_rows(sink.warehouse.read(T.GOLD_ENGAGEMENT), [("C1", 3, ago(50), ago(1), 0, 3, 0, 0, 0, 1, 0, 3)])
 
 
-def test_a_running_stream_keeps_its_state_on_disk_and_leaves_the_session_alone(inbox, sink, deliver):
-    deliver(WEB_EVENTS, event(None, event_date=None))
-    stream = events.ingest_events(inbox, Sink(sink.warehouse, every="100 milliseconds"))
+def test_running_streams_share_a_warehouse_and_keep_their_state_on_disk(inbox, sink, deliver):
+    deliver(WEB_EVENTS)
+    running = Sink(sink.warehouse, every="100 milliseconds")
+    streams = [events.ingest_events(inbox, running), events.maintain_engagement(inbox, running)]
     try:
-        stream.processAllAvailable()
-        deliver(WEB_EVENTS, event(None, event_date=None, channel=" web"), event())
-        stream.processAllAvailable()
-        metrics = stream.recentProgress[0].stateOperators[0].customMetrics
+        for rows in ([event(None, event_date=None)], [event(None, event_date=None, channel=" web"), event()]):
+            deliver(WEB_EVENTS, *rows)
+            for stream in streams:
+                stream.processAllAvailable()
+        metrics = streams[1].recentProgress[0].stateOperators[0].customMetrics
     finally:
-        stream.stop()
+        for stream in streams:
+            stream.stop()
     assert_same_rows(sink.warehouse.read(events.DISTINCT_EVENTS).select("event_id"), [(None,), ("E1",)])
+    assert sink.warehouse.read(T.GOLD_ENGAGEMENT).first().web_events == 1
     assert any(name.startswith("rocksdb") for name in metrics)
     assert not STATE_SETTINGS.keys() & inbox.spark.conf.getAll.keys()
 
@@ -80,10 +84,10 @@ def test_a_running_stream_keeps_its_state_on_disk_and_leaves_the_session_alone(i
 def test_a_backlog_is_cut_into_batches(inbox, sink, deliver):
     for event_id in ("E1", "E2", "E1"):
         deliver(WEB_EVENTS, event(event_id))
-    stream = events.ingest_events(Inbox(inbox.spark, inbox.folder, most_bytes_per_batch=1), sink)
+    stream = events.maintain_engagement(Inbox(inbox.spark, inbox.folder, most_bytes_per_batch=1), sink)
     stream.awaitTermination()
     assert [progress.numInputRows for progress in stream.recentProgress] == [1, 1, 1]
-    assert sink.warehouse.read(events.DISTINCT_EVENTS).count() == 2
+    assert sink.warehouse.read(T.GOLD_ENGAGEMENT).first().web_events == 2
 
 
 def test_a_stream_does_not_add_to_a_table_that_another_job_built(inbox, sink, deliver):
