@@ -24,7 +24,7 @@ from patronlake.quality.quarantine import quarantine_and_release
 from patronlake.registry import ready_made_queries
 from patronlake.session import build_session
 from patronlake.sources.archive import Archive
-from patronlake.sources.csv_files import CsvFeeds, export_csv
+from patronlake.sources.csv_files import CsvFeeds
 from patronlake.sources.scratch import materialize
 from patronlake.sources.warehouse import MissingTableError, Warehouse
 from patronlake.streaming import customers, events, orders
@@ -183,7 +183,7 @@ def _catalog(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write the product as CSV files."""
-    print(export_csv(_profile(spark, args), args.folder))
+    print(views.export_profile(_profile(spark, args), args.folder))
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -192,6 +192,15 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     return adhoc.run_sql(spark, args.text, {name: stored.read(name) for name in stored.tables})
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the named tables in one piece, and list the folders that nothing uses any more."""
+    warehouse = Warehouse(spark, args.warehouse)
+    with warehouse.change() as change:
+        for name in args.table:
+            change.compact(name)
+    print(*warehouse.unused_folders(), sep="\n")
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query over an archive."""
     query = ready_made_queries()[args.name]
@@ -282,6 +291,7 @@ def _parser() -> ArgumentParser:
     add(_catalog, "--warehouse", "--area").add_argument("table", nargs="*")
     add(_export, "--warehouse", "--strict").add_argument("folder", help="where numbered exports are kept")
     add(_sql, "--warehouse", "--area").add_argument("text")
+    add(_compact, "--warehouse").add_argument("table", nargs="*")
 
     query = add(_query, "--archive", "--as-of")
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="one of: %(choices)s")

@@ -12,7 +12,7 @@ from patronlake.plans.lineage import planned
 from patronlake.plans.queries import customer_profile_coded
 from patronlake.plans.trial import refreshed_warehouse, stored_profile
 from patronlake.sources.archive import Archive
-from patronlake.sources.csv_files import current_export, export_csv, read_csv
+from patronlake.sources.csv_files import current_export, read_csv
 from patronlake.sources.scratch import scratch_folder
 
 
@@ -87,7 +87,7 @@ def activity_distribution(spark: SparkSession, data_dir: str, as_of: date = REPO
 def profile_csv_export(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Export the product as CSV files, and return what a consumer reads back from them."""
     profile, folder = planned(spark, data_dir, as_of).read(T.PROFILE), scratch_folder(spark, "exports")
-    export_csv(profile, folder)
+    views.export_profile(profile, folder)
     return read_csv(spark, current_export(spark, folder), profile.schema)
 
 

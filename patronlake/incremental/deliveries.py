@@ -16,8 +16,8 @@ from patronlake.incremental import merges
 from patronlake.operators.changes import change_log
 from patronlake.plans import silver
 from patronlake.plans.gold import EVENT_TALLY, TICKET_TALLY
-from patronlake.plans.refresh import Source
 from patronlake.session import run_together
+from patronlake.sources import Source
 from patronlake.sources.warehouse import Change, MissingTableError, Warehouse
 
 ORDER_CHANGE_LOG = "order_change_log"

@@ -79,7 +79,8 @@ def append_facts(change: Change, table: str, tally: Tally, cleaned: DataFrame) -
     stored = change.read_or_empty(table, cleaned)
     arrived = change.append(table, cleaned)
     item = [tally.key, tally.item]
-    earlier = lookup(stored, arrived.select(*item).distinct(), item, "left_semi")
+    named_items = arrived.select(*item).dropna()
+    earlier = lookup(_within_id_range(stored, named_items, tally.item), named_items.distinct(), item, "left_semi")
     rows = union_all(frame.withColumn("arrival", F.lit(turn)) for turn, frame in enumerate([earlier, arrived]))
     return tally.flag_news(rows, "arrival")
 
@@ -108,10 +109,22 @@ def merge_profiles(change: Change, touched: Sequence[DataFrame], as_of: date) ->
 
 def _with_incumbents(change: Change, table: str, rows: DataFrame, key: str) -> DataFrame:
     """New rows and the stored rows of their keys. As the last column, `is_new` makes a resent row lose."""
-    stored = with_keys(change.read_or_empty(table, rows), rows.select(key).distinct(), [key])
+    nearby = _within_id_range(change.read_or_empty(table, rows), rows, key)
+    stored = with_keys(nearby, rows.select(key).distinct(), [key])
     return stored.withColumn("is_new", F.lit(False)).unionByName(rows.withColumn("is_new", F.lit(True)))
 
 
+def _within_id_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows that could share an id with the batch.
+
+    Source systems mostly hand out ascending ids, so a batch spans a narrow range. The bounds reach the
+    scan, and the rest of the history is skipped there instead of being shuffled into a join.
+    """
+    lowest, highest, has_null = batch.agg(F.min(key), F.max(key), F.bool_or(F.isnull(key))).first()
+    in_range = F.col(key).between(lowest, highest)
+    return stored.where(in_range | F.isnull(key) if has_null else in_range)
+
+
 def _if_active(order: str) -> Column:
     status = upper_trimmed(f"{order}.order_status")
     return F.when(silver.counts_as_spend(status), F.col(order).withField("order_status", status))

@@ -10,7 +10,7 @@ from patronlake.feeds import CUSTOMERS, ORDERS, TICKETS, WEB_EVENTS, Feed
 from patronlake.functions import money
 from patronlake.operators.frames import union_all
 from patronlake.plans import silver
-from patronlake.plans.refresh import Source
+from patronlake.sources import Source
 from patronlake.sources.scratch import materialize
 
 HORIZON_DAYS = 90

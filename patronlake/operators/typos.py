@@ -6,14 +6,16 @@ under itself and under each of its deletions, and counts are read off the files.
 different texts only, which bounds its size by the alphabet and the text's length.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronlake.operators.joins import lookup
 from patronlake.sources.scratch import materialize
 
-# A variant at least as long as its SHA-256 digest is shuffled as that digest.
-_DIGEST_LENGTH = 64
+# Two 64-bit hashes: among a trillion variants, the chance of any collision is about 1 in 10**15.
+_FINGERPRINT = ("first_hash", "second_hash")
 
 
 def within_one_edit(rows: DataFrame, id_column: str, block: str, text: str) -> DataFrame:
@@ -41,14 +43,14 @@ def within_one_edit(rows: DataFrame, id_column: str, block: str, text: str) -> D
 def _near_texts(texts: DataFrame) -> DataFrame:
     """The holders and smallest id of the texts exactly one edit from each text that has any."""
     holders, own_id, is_whole = F.col("holders"), F.col("first_id"), F.col("position") == 0
-    file = Window.partitionBy("block", "variant")
+    file = Window.partitionBy(*_FINGERPRINT)
     same_position = (
-        Window.partitionBy("block", "variant", "position")
+        Window.partitionBy(*_FINGERPRINT, "position")
         .orderBy("first_id")
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
 
-    def other_length(aggregate, value):
+    def other_length(aggregate: Callable[[Column], Column], value: Column) -> Column:
         """Over the longer texts for a whole one, and over the whole text for a longer one."""
         longer = aggregate(F.when(F.col("starts_run"), value)).over(file)
         shorter = aggregate(F.when(is_whole, value)).over(file)
@@ -73,20 +75,38 @@ def _near_texts(texts: DataFrame) -> DataFrame:
 
 
 def _variants(texts: DataFrame) -> DataFrame:
-    """Each text whole at position 0, and with each position deleted.
+    """The fingerprints of each text whole, at position 0, and with each of its positions deleted.
+
+    A fingerprint is the XOR of one hash per block, place and character. A deletion keeps the places
+    before it and lowers those after it by one, so all fingerprints of a text come from running XORs,
+    in time linear in its length. The row of an added end mark, which is not deleted, gives the whole text.
 
-    All deletions within a run of one character give the same variant. Only the one that `starts_run`
-    stands for the text when lengths are compared, so that no text counts twice.
+    All deletions within a run of one character are equal. Only the one that `starts_run` stands for
+    the text when lengths are compared, so that no text counts twice.
     """
-    text, position = F.col("text"), F.col("position")
-    variant = F.concat(F.left(text, position - 1), F.substr(text, position + 1))
-    differs_from_previous = F.substring(text, position, 1) != F.substring(text, position - 1, 1)
-    is_short = F.length(text) - F.least(position, F.lit(1)) < _DIGEST_LENGTH
-    return texts.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(text)))).select(
-        "block",
-        F.when(is_short, variant).otherwise(F.sha2(variant, 256)).alias("variant"),
-        "position",
-        ((position == 1) | ((position > 1) & differs_from_previous)).alias("starts_run"),
-        "holders",
-        "first_id",
+    place, character = F.col("place"), F.col("character")
+    is_end = place == F.col("length")
+    whole_text = Window.partitionBy("first_id").orderBy(place)
+    so_far = whole_text.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    throughout = whole_text.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def fingerprint(seed: str) -> Column:
+        kept, lowered = (F.xxhash64(F.lit(seed), "block", at, character) for at in (place, place - 1))
+        restored_so_far = F.bit_xor(kept.bitwiseXOR(lowered)).over(so_far)
+        deleted = F.when(is_end, 0).otherwise(kept)
+        return F.bit_xor(lowered).over(throughout).bitwiseXOR(restored_so_far).bitwiseXOR(deleted)
+
+    characters = F.posexplode(F.split(F.concat("text", F.lit("$")), "")).alias("place", "character")
+    return (
+        # Shuffling by text before the rows multiply lets the windows run in place.
+        texts.withColumn("length", F.length("text"))
+        .repartition("first_id")
+        .select("block", "holders", "first_id", "length", characters)
+        .select(
+            *(fingerprint(name).alias(name) for name in _FINGERPRINT),
+            F.when(is_end, 0).otherwise(place + 1).alias("position"),
+            (~is_end & ~F.equal_null(character, F.lag(character).over(whole_text))).alias("starts_run"),
+            "holders",
+            "first_id",
+        )
     )

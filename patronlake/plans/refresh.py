@@ -4,7 +4,6 @@ import logging
 from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,17 +11,14 @@ from patronlake import tables as T
 from patronlake.feeds import FEEDS, Feed
 from patronlake.plans import lineage, profile
 from patronlake.session import run_together
-from patronlake.sources.archive import Archive
+from patronlake.sources import Source
 from patronlake.sources.csv_files import CsvFeeds
 from patronlake.sources.warehouse import Change, Warehouse
 
 log = logging.getLogger(__name__)
 
-Source = CsvFeeds | Archive
-
-# Marks: the day that a warehouse's product describes, and that a draft was released or refused.
+# The warehouse mark that tells which day the stored product describes.
 AS_OF = "as_of"
-CLOSED = "closed"
 
 
 class IncompleteLoadError(RuntimeError):
@@ -80,9 +76,7 @@ def full_refresh(warehouse: Warehouse, source: CsvFeeds, as_of: date | None = No
 
     After a stop, call it again with the same arguments: it goes on where it was.
     """
-    draft = prepare_refresh(warehouse, source, as_of)
-    warehouse.release(draft)
-    close_draft(draft)
+    warehouse.release(prepare_refresh(warehouse, source, as_of))
 
 
 def prepare_refresh(
@@ -94,7 +88,7 @@ def prepare_refresh(
     it is complete. So a restart finds the finished tables, while changed input starts afresh.
     """
     as_of = as_of or date.today()
-    draft = open_draft(warehouse, f"{as_of}-{source.fingerprint()}")
+    draft = warehouse.draft(f"{as_of}-{source.fingerprint()}")
     finished = draft.snapshot()
     wanted = T.CORE[: T.CORE.index(stop_after) + 1]
     if finished.tables:
@@ -108,18 +102,6 @@ def prepare_refresh(
     return draft
 
 
-def open_draft(warehouse: Warehouse, label: str) -> Warehouse:
-    """The unfinished draft with this label, or a new one."""
-    drafts = (warehouse.area(f"draft-{label}-{attempt}") for attempt in count(1))
-    return next(draft for draft in drafts if CLOSED not in draft.snapshot().marks)
-
-
-def close_draft(draft: Warehouse) -> None:
-    """Keep later runs from resuming a draft that has been released or refused."""
-    with draft.change() as change:
-        change.marks[CLOSED] = True
-
-
 def _in_build_order(spark: SparkSession, names: Collection[str], store: Callable[[str], None]) -> None:
     def follow(feed: Feed) -> None:
         for name in lineage.chain(feed):

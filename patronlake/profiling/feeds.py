@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from patronlake.feeds import FEEDS, LOAD_DATE, RELATIONSHIPS, Feed
 from patronlake.functions.text import standard_label
 from patronlake.operators.frames import labelled, union_all
-from patronlake.plans.refresh import Source
 from patronlake.profiling import measures
 from patronlake.rules import DOMAINS, ON_TIME_DAYS
+from patronlake.sources import Source
 from patronlake.sources.archive import Archive
 
 # A day's volume is compared with the mean of this many days before it.

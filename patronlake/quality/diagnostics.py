@@ -15,6 +15,7 @@ from patronlake.operators.frames import as_rows, for_every_label, labelled
 from patronlake.operators.joins import lookup
 from patronlake.plans import silver
 from patronlake.plans.gold import CHANNEL_COUNTS, EVENT_TYPE_COUNTS, TICKET_TALLY
+from patronlake.sources.scratch import materialize
 
 FATES = ("INVALID_AMOUNT", "SUPERSEDED", "NO_STATUS", "CANCELLED", "UNKNOWN_CUSTOMER", "COUNTED")
 
@@ -23,7 +24,7 @@ def orphans(children: DataFrame, parent_keys: DataFrame, key: str) -> DataFrame:
     """The child rows whose key is not among the unique parent keys, each with a `reason`.
 
     The reason is NULL_KEY, PADDED_KEY if trimming would find the parent, or else UNKNOWN_KEY. It is
-    worked out once per different key.
+    worked out once per different key and stored, so that Spark knows if the list is small enough to broadcast.
     """
     parents = parent_keys.select(key)
     unmatched = children.select(key).dropna().distinct().join(parents, key, "left_anti")
@@ -31,7 +32,7 @@ def orphans(children: DataFrame, parent_keys: DataFrame, key: str) -> DataFrame:
         key, F.when(F.isnull("_parent"), "UNKNOWN_KEY").otherwise("PADDED_KEY").alias("reason")
     )
     reason = F.when(F.isnull(key), "NULL_KEY").otherwise(F.col("reason"))
-    explained = lookup(children, reasons, [key]).select(*children.columns, reason.alias("reason"))
+    explained = lookup(children, materialize(reasons), [key]).select(*children.columns, reason.alias("reason"))
     return explained.where(F.isnotnull("reason"))
 
 

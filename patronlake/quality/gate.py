@@ -10,6 +10,7 @@ from patronlake import tables as T
 from patronlake.functions import money
 from patronlake.plans import refresh
 from patronlake.quality.suite import write_quality_report
+from patronlake.sources import Source
 from patronlake.sources.csv_files import CsvFeeds
 from patronlake.sources.warehouse import Warehouse
 
@@ -28,13 +29,14 @@ def gated_refresh(warehouse: Warehouse, source: CsvFeeds, as_of: date | None = N
     return release_if_sound(warehouse, refresh.prepare_refresh(warehouse, source, as_of), source)
 
 
-def release_if_sound(warehouse: Warehouse, candidate: Warehouse, source: refresh.Source) -> Release:
+def release_if_sound(warehouse: Warehouse, candidate: Warehouse, source: Source) -> Release:
     """Check a finished draft, store the report, and switch readers to it only on a full pass."""
     report = write_quality_report(candidate, source)
     published = report.where(~F.col("passed")).isEmpty()
     if published:
         warehouse.release(candidate)
-    refresh.close_draft(candidate)
+    else:
+        candidate.close()
     return Release(published, candidate, report)
 
 

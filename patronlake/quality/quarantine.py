@@ -42,7 +42,7 @@ def quarantine_and_release(warehouse: Warehouse, archive: Archive, as_of: date |
     The other rows, and a balance of both per table, are stored in the reports area. This reads the
     archive, since only a load date tells which version of a ticket or event is the current one.
     """
-    draft = refresh.open_draft(warehouse, f"screened-{uuid4().hex}")
+    draft = warehouse.draft(f"screened-{uuid4().hex}")
     rebuilt = (T.SILVER_ORDERS_ACTIVE, *T.GOLD, T.PROFILE)
     refresh.build_tables(draft, [name for name in T.CORE if name not in rebuilt], archive)
     unscreened = draft.snapshot()

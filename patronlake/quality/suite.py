@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from patronlake import tables as T
 from patronlake.feeds import CUSTOMERS, FEEDS, ORDERS, PROFILE_FEEDS, TICKETS, WEB_EVENTS
 from patronlake.plans.gold import EVENT_TYPE_COUNTS, TICKET_TALLY
-from patronlake.plans.refresh import Source
 from patronlake.quality import checks as kinds
 from patronlake.quality.checks import Check, run_checks
 from patronlake.rules import DOMAINS, SEGMENTS, STANDARD_ACTIVITY
+from patronlake.sources import Source
 from patronlake.sources.warehouse import MissingTableError, Warehouse
 
 # Reports are kept in an area of their own, so that checking never changes what consumers see.

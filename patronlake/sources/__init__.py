@@ -1 +1,19 @@
 """Where rows come from and go to: the feed archive, CSV folders, the warehouse and scratch space."""
+
+from typing import Protocol
+
+from pyspark.sql import DataFrame, SparkSession
+
+from patronlake.feeds import Feed
+
+
+class Source(Protocol):
+    """Anything that holds the five feeds, such as an archive or a folder of CSV files."""
+
+    spark: SparkSession
+
+    def rows(self, feed: Feed) -> DataFrame:
+        """The feed's records under its declared schema."""
+
+    def count_records(self, feed: Feed) -> int:
+        """How many records the feed has, to verify a load against."""

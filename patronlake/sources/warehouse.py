@@ -19,9 +19,10 @@ from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from itertools import count
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,6 +35,7 @@ LIVE = "live"
 # Upserts are kept beside a table and applied on reading, until there are this many to fold in.
 MOST_PENDING_UPSERTS = 8
 
+_CLOSED = "closed"
 _COMMITTING = threading.Lock()
 
 
@@ -128,7 +130,7 @@ class Change(Snapshot):
         `delete_if` names an extra boolean column that marks the keys to remove. Returns the given
         rows as stored, without that column.
         """
-        deleted: Column = F.coalesce(delete_if, F.lit(False)) if delete_if else F.lit(False)
+        deleted = F.coalesce(delete_if, F.lit(False)) if delete_if else F.lit(False)
         values = rows.drop(delete_if) if delete_if else rows
         if name not in self:
             if not delete_if:
@@ -162,9 +164,10 @@ class Change(Snapshot):
         return self._scan(name, added, rows.schema, partitioned=True)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table that has grown by appends or upserts as one folder."""
+        """Rewrite a table that has grown by appends or upserts as one folder, sorted by its keys if any."""
+        rows = self.read(name)
         if not self.tables[name].partitioned:
-            self.replace(name, self.read(name))
+            self.replace(name, rows.sortWithinPartitions(*keys) if (keys := self.tables[name].keys) else rows)
 
     def _conforming(self, name: str, rows: DataFrame) -> DataFrame:
         table = self.tables[name]
@@ -230,21 +233,34 @@ class Warehouse:
             manifest = json.dumps({"tables": tables, "marks": current.marks | marked})
             files.create_text(self.spark, self._manifest_path(current.version + 1), manifest)
 
+    def draft(self, label: str) -> Warehouse:
+        """The area of the unfinished draft with this label, or of a new one."""
+        attempts = (self.area(f"draft-{label}-{attempt}") for attempt in count(1))
+        return next(draft for draft in attempts if _CLOSED not in draft.snapshot().marks)
+
     def release(self, draft: Warehouse) -> None:
-        """Take over all tables and marks of another area in one step. No data is copied."""
+        """Take over all tables and marks of a draft in one step, and close it. No data is copied."""
         if draft.root != self.root:
             raise ValueError("A draft can only be released within its own warehouse.")
         finished = draft.snapshot()
         with self.change() as change:
             change.tables.update(finished.tables)
-            change.marks.update(finished.marks)
+            change.marks.update({name: mark for name, mark in finished.marks.items() if name != _CLOSED})
+        draft.close()
+
+    def close(self) -> None:
+        """Keep later runs from resuming this draft. It can still be read."""
+        with self.change() as change:
+            change.marks[_CLOSED] = True
 
-    def unused_folders(self, areas: Sequence[str]) -> list[str]:
-        """The data folders that none of `areas` uses now: superseded or left by a stopped job."""
+    def unused_folders(self) -> list[str]:
+        """The data folders that no open area uses. Ask while no job is writing, or its own are among them."""
+        areas = (self.area(name).snapshot() for name in files.list_names(self.spark, f"{self.root}/_manifests"))
         used = {
             f"{name}/{folder.partition('/')[0]}"
             for area in areas
-            for name, table in self.area(area).snapshot().tables.items()
+            if _CLOSED not in area.marks
+            for name, table in area.tables.items()
             for folder in table.folders + table.upserts
         }
         present = (

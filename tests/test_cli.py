@@ -47,6 +47,8 @@ def test_building_layer_by_layer_and_using_the_product(run, tmp_path):
 
     late = write_feeds(tmp_path / "second", {"orders": [order("O2"), order("O3", customer_id="C9")]})
     assert "Applied day two" in run("apply", "day two", "--source", late, *as_of)
+    assert run("compact", "customer_profile").count("/customer_profile/write=") == 2
+    assert "|total_spend|8|double|Summed amount" in run("catalog", "customer_profile")
     assert "|200.0|" in run("sql", "SELECT total_spend FROM customer_profile")
     assert "|orphan_orders|1|false|" in run("check", "--only", "quick", code=1)
 

@@ -83,6 +83,8 @@ def test_hot_keys_are_split_even_when_their_rows_are_identical(spread_spark, ske
     facts, table, keys = joins.spread_hot_keys(skewed, spread_spark.range(500).toDF("key"), ["key"])
     assert facts.groupBy(*keys).count().agg(F.max("count")).first()[0] < 60_000 / 8
     assert 500 < table.count() < 540
+    first_run, second_run = (facts.agg(F.sum(F.hash(*facts.columns))).first() for _ in range(2))
+    assert first_run == second_run, "a task that runs again must salt its rows as it did before"
 
 
 def test_lookup_refuses_joins_that_salting_would_spoil(skewed):

@@ -54,6 +54,13 @@ def test_texts_within_one_edit_are_all_found_and_counted_once(spread_spark):
     assert_same_rows(within_one_edit(frame, "key", "region", "name"), expected)
 
 
+def test_very_long_texts_are_compared_whole(spark):
+    stem = "".join(random.Random(2).choices("abcé", k=100_000))
+    texts = [stem, stem[:70_000] + stem[70_001:], "z" + stem[1:-1] + "z"]
+    frame = literal_frame(spark, [(n, "x", text) for n, text in enumerate(texts)], "id int, block string, text string")
+    assert_same_rows(within_one_edit(frame, "id", "block", "text"), [(0, 1, 1, 1), (1, 1, 0, 1)])
+
+
 def test_reach_leaves_most_boxes_out():
     rng = np.random.default_rng(1)
     points = rng.normal(size=(4096, 3))

@@ -37,7 +37,7 @@ def test_readers_see_all_of_a_change_or_none(spark, warehouse, pairs):
     assert reopened.marks == {"done": 1}
     assert_same_rows(reopened.read("b"), [("old", 1), ("new", 3)])
     assert_same_rows(old, [("old", 1)])
-    (unused,) = warehouse.unused_folders(["live"])
+    (unused,) = warehouse.unused_folders()
     assert_same_rows(spark.read.parquet(unused), [("lost", 2)])
 
 
@@ -99,11 +99,17 @@ def test_partitions_are_replaced_one_by_one(spark, warehouse):
 
 def test_a_draft_is_hidden_until_it_is_released(warehouse, pairs):
     warehouse.replace("other", pairs())
-    draft = warehouse.area("draft")
+    draft, refused = warehouse.draft("good"), warehouse.draft("bad")
     draft.replace("table", pairs(("a", 1)))
-    assert "table" not in warehouse.snapshot()
+    refused.replace("unwanted", pairs())
+    assert "table" not in warehouse.snapshot() and "table" in warehouse.draft("good").snapshot()
+    assert warehouse.unused_folders() == []
+
     warehouse.release(draft)
+    refused.close()
     assert set(warehouse.snapshot().tables) == {"other", "table"}
+    assert not warehouse.draft("good").snapshot().tables
+    assert [Path(folder).parent.name for folder in warehouse.unused_folders()] == ["unwanted"]
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark, tmp_path):
