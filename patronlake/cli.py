@@ -201,6 +201,12 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     print(*warehouse.unused_folders(), sep="\n")
 
 
+def _queries(spark: SparkSession, args: Namespace) -> None:
+    """List the ready-made queries and what each returns."""
+    for name, query in ready_made_queries().items():
+        print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query over an archive."""
     query = ready_made_queries()[args.name]
@@ -293,7 +299,8 @@ def _parser() -> ArgumentParser:
     add(_sql, "--warehouse", "--area").add_argument("text")
     add(_compact, "--warehouse").add_argument("table", nargs="*")
 
+    add(_queries)
     query = add(_query, "--archive", "--as-of")
-    query.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="see the queries command")
     query.add_argument("--warehouse", help="keep the tables that the query stores in this warehouse")
     return parser

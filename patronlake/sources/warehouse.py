@@ -32,8 +32,10 @@ from patronlake.sources.scratch import scratch_folder
 
 LIVE = "live"
 
-# Upserts are kept beside a table and applied on reading, until there are this many to fold in.
+# Upserts are kept beside a table and applied on reading. Whenever there are this many they are merged
+# into one, or into the table itself if they have reached this share of its rows.
 MOST_PENDING_UPSERTS = 8
+LARGEST_PENDING_SHARE = 0.05
 
 _CLOSED = "closed"
 _COMMITTING = threading.Lock()
@@ -82,18 +84,23 @@ class Snapshot:
         rows = self._scan(name, table.folders, schema, table.partitioned)
         if not table.upserts:
             return rows
-        logged = StructType([*schema.fields]).add("_deleted", "boolean").add("_upsert_no", "integer")
-        upserts = latest = self._scan(name, table.upserts, logged)
-        if len(table.upserts) > 1:
-            last_version = F.max_by(F.struct(*logged.names), "_upsert_no")
-            latest = upserts.groupBy(*table.keys).agg(last_version.alias("_row")).select("_row.*")
-        present = latest.where(~F.col("_deleted")).select(*schema.names)
-        return without_keys(rows, upserts, table.keys).unionByName(present)
+        present = self._last_upserts(name).where(~F.col("_deleted")).select(*schema.names)
+        return without_keys(rows, self._scan(name, table.upserts, schema), table.keys).unionByName(present)
 
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """The rows of a table, or none with the columns of `like` if it does not exist yet."""
         return self.read(name) if name in self else like.limit(0)
 
+    def _last_upserts(self, name: str) -> DataFrame:
+        """The last pending version of each key, with whether it was `_deleted`."""
+        table = self.tables[name]
+        schema = StructType.fromJson(table.schema).add("_deleted", "boolean").add("_upsert_no", "integer")
+        versions = self._scan(name, table.upserts, schema)
+        if len(table.upserts) == 1:
+            return versions
+        last = F.max_by(F.struct(*versions.drop(*table.keys).columns), "_upsert_no")
+        return versions.groupBy(*table.keys).agg(last.alias("_last")).select(*table.keys, "_last.*")
+
     def _scan(self, name: str, folders: list[str], schema: StructType, partitioned: bool = False) -> DataFrame:
         base = f"{self.warehouse.root}/{name}"
         reader = self.spark.read.schema(schema)
@@ -137,8 +144,10 @@ class Change(Snapshot):
                 return self.replace(name, rows)
             self.tables[name] = StoredTable(values.schema.jsonValue(), [])
         pending = self.tables[name].upserts
-        if len(pending) >= MOST_PENDING_UPSERTS or (pending and self.tables[name].keys != list(keys)):
-            self.compact(name)
+        if pending and self.tables[name].keys != list(keys):
+            raise ValueError(f"{name} is keyed by {self.tables[name].keys}, not by {keys}.")
+        if len(pending) >= MOST_PENDING_UPSERTS:
+            self._merge_upserts(name)
         table, values = self.tables[name], self._conforming(name, values)
         number = F.lit(len(table.upserts))
         logged = rows.select(*values.columns, deleted.alias("_deleted"), number.alias("_upsert_no"))
@@ -169,6 +178,15 @@ class Change(Snapshot):
         if not self.tables[name].partitioned:
             self.replace(name, rows.sortWithinPartitions(*keys) if (keys := self.tables[name].keys) else rows)
 
+    def _merge_upserts(self, name: str) -> None:
+        table, pending = self.tables[name], self._last_upserts(name)
+        settled = self._scan(name, table.folders, StructType.fromJson(table.schema))
+        if pending.count() >= LARGEST_PENDING_SHARE * settled.count():
+            self.compact(name)
+        else:
+            folder = self._write(name, pending.withColumn("_upsert_no", F.lit(0)))
+            self.tables[name] = replace(table, upserts=[folder])
+
     def _conforming(self, name: str, rows: DataFrame) -> DataFrame:
         table = self.tables[name]
         if table.partitioned:

@@ -34,7 +34,7 @@ def ingest_events(inbox: Inbox, sink: Sink) -> StreamingQuery:
     """
 
     def apply(change: Change, batch: DataFrame) -> None:
-        days = [day for (day,) in batch.select("event_date").distinct().collect()]
+        days = [day for (day,) in batch.select(F.col("event_date").cast("string")).distinct().collect()]
         same_day = F.col("event_date").isin([day for day in days if day])
         if None in days:
             same_day |= F.isnull("event_date")

@@ -104,7 +104,9 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         edge = ago(pick(-3, 0, 6, 7, 8, 29, 30, 31, 89, 90, 91, 97, 180, 181, 365, 366, 372, 729, 800))
         day = pick(edge, edge, ago(rng.randrange(120)), ago(rng.randrange(500)))
         loaded = min(day + timedelta(days=pick(0, 0, 0, 1, 7, 8, 40, -2)), ago(-5))
-        return {column: pick(None, date(1970, 1, 1)) if rng.random() < 0.08 else day, "load_date": loaded}
+        if rng.random() < 0.08:
+            day = pick(None, None, date(1970, 1, 1), date(1, 1, 1))
+        return {column: day, "load_date": loaded}
 
     def amount():
         return pick(None, "-0.01", "0", "0.12", "0.13", "0.14", "100", "100", "24999.99", "25000", "25000", "50000")

@@ -6,6 +6,7 @@ import pytest
 
 from patronlake import cli
 from patronlake.feeds import FEEDS, ORDERS, WEB_EVENTS
+from patronlake.registry import ready_made_queries
 from patronlake.streaming.inbox import Inbox
 from tests.archives import event, feed_frame, order, sound_tables
 
@@ -74,6 +75,12 @@ def test_a_ready_made_query_keeps_its_tables_and_its_result(run, spark, warehous
     assert "takes no warehouse_dir" in run("query", "source_profile", "--archive", small_dir, code=2)
 
 
+def test_every_query_is_listed_with_its_purpose(spark, capsys):
+    assert cli.main(["queries"]) == 0
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert listed.keys() == ready_made_queries().keys()
+
+
 def test_inspecting_needs_no_warehouse(spark, tmp_path, capsys):
     assert cli.main(["inspect", "relationships", "--source", write_feeds(tmp_path, sound_tables())]) == 0
     assert "feed_payments" in capsys.readouterr().out

@@ -53,6 +53,13 @@ def test_lookup_and_preview_neither_shuffle_nor_sort_the_product(spark, warehous
     assert operators(plan_of(preview(stored)), "TakeOrderedAndProject") == 1
 
 
+def test_a_key_filter_reaches_the_pending_upserts(spark, warehouse, plan_of):
+    with warehouse.change() as change:
+        for _ in range(3):
+            change.upsert(T.PROFILE, spark.range(1).selectExpr("string(id) AS customer_id", "id"), ["customer_id"])
+    assert plan_of(lookup_customer(warehouse.read(T.PROFILE), "C7")).count("EqualTo(customer_id,C7)") >= 2
+
+
 @pytest.mark.parametrize(
     "name",
     [

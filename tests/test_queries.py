@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from patronlake.operators import joins
 from patronlake.registry import ready_made_queries
 from patronlake.session import session_with
 from patronlake.sql_text import has_statement, statement
@@ -15,7 +16,15 @@ ARCHIVES = {"small_dir": {}, "odd_dir": SPREAD_OUT, "empty_dir": {"spark.sql.shu
 
 
 @pytest.fixture(scope="module")
-def results(request, spark):
+def salting():
+    """Look for hot keys among all rows, so that joins are salted on small data too."""
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(joins, "_SAMPLED_SHARE", 1.0)
+        yield
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, salting):
     """The selected cases, run a few at a time: on small data a single query leaves most cores idle."""
 
     def run(name, data_dir, settings):

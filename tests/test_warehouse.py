@@ -64,10 +64,13 @@ def test_overlapping_changes_merge_unless_they_touch_the_same_table(warehouse, p
     assert_same_rows(warehouse.read("a"), [("first", 2)])
 
 
-def test_upserts_behave_like_a_dictionary_and_are_folded_in(spark, warehouse, monkeypatch):
+@pytest.mark.parametrize("size, is_rewritten", [(2, True), (500, False)])
+def test_upserts_behave_like_a_dictionary(spark, warehouse, pairs, monkeypatch, size, is_rewritten):
     monkeypatch.setattr(storage, "MOST_PENDING_UPSERTS", 3)
-    rng, expected = random.Random(1), {}
-    for value in range(7):
+    rng, expected = random.Random(1), dict.fromkeys(["a", "b", "c", None, *map(str, range(size))], -1)
+    warehouse.replace("table", pairs(*expected.items()))
+    first_folders = warehouse.snapshot().tables["table"].folders
+    for value in range(6):
         batch = [(key, value, rng.random() < 0.3) for key in rng.sample([*"abcde", None], 4)]
         with warehouse.change() as change:
             rows = literal_frame(spark, batch, "key string, value int, gone boolean").coalesce(1)
@@ -75,6 +78,7 @@ def test_upserts_behave_like_a_dictionary_and_are_folded_in(spark, warehouse, mo
         expected |= {key: None if gone else value for key, _, gone in batch}
         assert_same_rows(warehouse.read("table"), [pair for pair in expected.items() if pair[1] is not None])
         assert 0 < len(warehouse.snapshot().tables["table"].upserts) <= 3
+    assert (warehouse.snapshot().tables["table"].folders != first_folders) == is_rewritten
 
 
 def test_rows_of_another_shape_are_refused(spark, warehouse, pairs):
