@@ -23,6 +23,10 @@ MATCH_MODEL = "customer_match_model"
 MATCHES = "customer_matches"
 
 FIELDS = ("first_name", "last_name", "email", "phone", "state")
+CONTACTS = ("email", "phone")
+
+# Training ignores a contact with more holders, such as a shop counter's. Scoring weighs every value.
+MOST_HOLDERS_IF_PERSONAL = 10
 
 _PATTERNS = np.arange(2 ** len(FIELDS))
 _AGREES = (_PATTERNS[:, None] >> np.arange(len(FIELDS))) & 1
@@ -50,7 +54,7 @@ def match_customers(warehouse: Warehouse, customers: DataFrame, threshold: float
     accounts = materialize(comparable_fields(customers))
     size = accounts.count()
     shared = materialize(shared_values(accounts))
-    model = fit_model(count_patterns(shared, size))
+    model = fit_model(count_patterns(personal_contacts_only(shared), size))
     with warehouse.change() as change:
         change.replace(MATCH_MODEL, model.as_frame(warehouse.spark))
         return change.replace(MATCHES, likely_pairs(shared, size, model, threshold))
@@ -94,23 +98,42 @@ def count_patterns(shared: DataFrame, accounts: int) -> list[int]:
     ]
 
 
+def personal_contacts_only(shared: DataFrame) -> DataFrame:
+    """The shared values without the emails and phones that too many accounts hold to be one person's."""
+    return shared.withColumns(
+        {name: F.when(F.col(f"{name}.holders") <= MOST_HOLDERS_IF_PERSONAL, F.col(name)) for name in CONTACTS}
+    )
+
+
 def fit_model(pattern_counts: list[int]) -> MatchModel:
-    """Fit the two-class mixture to the pattern counts by expectation maximisation.
+    """Fit the model to the pattern counts by expectation maximisation, anchored on shared contacts.
 
-    It starts by taking pairs that agree on most fields for one person. Half a pair is added to
-    every count, so that no field is ever taken for proof.
+    Pairs of strangers grow with the square of the accounts, and true pairs only in step with them. On
+    large data a free mixture would therefore take any slight dependence, such as regional first names,
+    for the class of matches. So matches are only picked out among the pairs that share a contact;
+    those that share none are inferred from them. Half a pair is added to every count, so that no
+    field is ever taken for proof.
     """
+
+    def agreement_rates(counts: np.ndarray) -> np.ndarray:
+        return (counts @ _AGREES + 0.5) / (counts.sum() + 1)
+
+    def expected(total: float, rates: np.ndarray) -> np.ndarray:
+        return (total + 0.5) * np.where(_AGREES, rates, 1 - rates).prod(axis=1)
+
     pairs = np.array(pattern_counts, float)
-    belief = (_AGREES.mean(axis=1) > 0.5).astype(float)
+    is_contact = np.isin(FIELDS, CONTACTS)
+    is_anchored = _AGREES[:, is_contact].any(axis=1)
+    matches = pairs * is_anchored / 2
     for _ in range(_MOST_ITERATIONS):
-        classes = pairs * np.stack([belief, 1 - belief])
-        shares = (classes.sum(axis=1) + 0.5) / (pairs.sum() + 1)
-        rates = (classes @ _AGREES + 0.5) / (classes.sum(axis=1, keepdims=True) + 1)
-        joint = shares[:, None] * np.where(_AGREES, rates[:, None], 1 - rates[:, None]).prod(axis=2)
-        previous, belief = belief, joint[0] / joint.sum(axis=0)
-        if np.allclose(belief, previous, rtol=1e-9, atol=0):
+        if_same = np.where(is_contact, agreement_rates(matches), agreement_rates(matches * is_anchored))
+        if_different = agreement_rates(pairs - matches)
+        same, different = expected(matches.sum(), if_same), expected((pairs - matches).sum(), if_different)
+        previous, matches = matches, np.where(is_anchored, pairs * same / (same + different), np.minimum(same, pairs))
+        if np.allclose(matches, previous, rtol=1e-9):
             break
-    return MatchModel(float(shares[0]), tuple(rates[0].tolist()), tuple(rates[1].tolist()))
+    share = (matches.sum() + 0.5) / (pairs.sum() + 1)
+    return MatchModel(float(share), tuple(if_same.tolist()), tuple(if_different.tolist()))
 
 
 def likely_pairs(shared: DataFrame, accounts: int, model: MatchModel, threshold: float) -> DataFrame:

@@ -1,53 +1,54 @@
 """The NumPy side of the nearest-neighbour search: cutting space into boxes, and searching one tile."""
 
+from collections import deque
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 
+# A node of the tree of cuts. Points up to `at` on `axis` go to node `low`, and the others to the node
+# after that. A node whose `low` is 0 is not cut further: it is a box.
+_NODE = np.dtype([("axis", np.int64), ("at", np.float64), ("low", np.int64)])
 
-@dataclass(frozen=True)
-class Cut:
-    """Points up to `at` on `axis` go low and the others high. A side is a further cut or a box number."""
+# The most pairs of a point and a node that are followed at a time.
+_STEP = 100_000
 
-    axis: int
-    at: float
-    low: "Cut | int"
-    high: "Cut | int"
 
-
-def cut_space(sample: np.ndarray, fewest: int, numbers: Iterator[int] | None = None) -> Cut | int:
+def cut_space(sample: np.ndarray, fewest: int) -> np.ndarray:
     """Halve a sample along its widest axis for as long as both halves keep `fewest` points."""
-    numbers = numbers or count()
-    if len(sample) >= 2 * fewest:
-        for axis in np.argsort(-sample.var(axis=0)):
-            values = sample[:, axis]
-            median = np.median(values)
-            at = min(median, np.nextafter(median, -np.inf), key=lambda at: abs(np.mean(values <= at) - 0.5))
-            low, high = sample[values <= at], sample[values > at]
-            if min(len(low), len(high)) >= fewest:
-                return Cut(int(axis), float(at), cut_space(low, fewest, numbers), cut_space(high, fewest, numbers))
-    return next(numbers)
-
-
-def boxes_in_reach(space: Cut | int, points: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each box with the indexes of the points that lie in it or are nearer to it than their reach."""
-
-    def descend(part: Cut | int, indexes: np.ndarray, gaps: np.ndarray, inside: np.ndarray):
-        if not isinstance(part, Cut):
-            yield part, indexes
-            return
-        offset = points[indexes, part.axis] - part.at
-        for side, is_there in ((part.low, offset <= 0), (part.high, offset > 0)):
-            side_gaps = gaps.copy()
-            side_gaps[~is_there, part.axis] = offset[~is_there]
-            side_inside = inside & is_there
-            near = side_inside | (np.linalg.norm(side_gaps, axis=1) < reach[indexes])
-            if near.any():
-                yield from descend(side, indexes[near], side_gaps[near], side_inside[near])
-
-    return descend(space, np.arange(len(points)), np.zeros_like(points), np.ones(len(points), bool))
+    nodes, waiting = [], deque([sample])
+    while waiting:
+        next_node = len(nodes) + len(waiting)
+        points = waiting.popleft()
+        if cut := _even_cut(points, fewest):
+            axis, at = cut
+            nodes.append((axis, at, next_node))
+            waiting += [points[points[:, axis] <= at], points[points[:, axis] > at]]
+        else:
+            nodes.append((0, 0.0, 0))
+    return np.array(nodes, _NODE)
+
+
+def boxes_in_reach(space: np.ndarray, points: np.ndarray, reach: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Batches of point indexes and boxes: each point's own box, and all that are nearer than its reach."""
+    pending = [(np.arange(len(points)), np.zeros(len(points), np.int64), np.zeros_like(points))]
+    while pending:
+        indexes, nodes, gaps = paths = pending.pop()
+        if len(indexes) > _STEP:
+            pending += zip(*(np.array_split(values, 2) for values in paths))
+            continue
+        cuts = space[nodes]
+        if (is_box := cuts["low"] == 0).any():
+            yield indexes[is_box], nodes[is_box]
+
+        # Every other path goes on to its point's side of the cut, and across it if that is in reach.
+        offsets = points[indexes, cuts["axis"]] - cuts["at"]
+        gaps_across = gaps.copy()
+        gaps_across[np.arange(len(indexes)), cuts["axis"]] = offsets
+        same_side = (indexes, cuts["low"] + (offsets > 0), gaps)
+        across = (indexes, cuts["low"] + (offsets <= 0), gaps_across)
+        crosses = ~is_box & (np.linalg.norm(gaps_across, axis=1) < reach[indexes])
+        if not is_box.all():
+            pending.append([np.concatenate([a[~is_box], b[crosses]]) for a, b in zip(same_side, across)])
 
 
 def nearest_in_tile(queries: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
@@ -59,3 +60,16 @@ def nearest_in_tile(queries: np.ndarray, candidates: np.ndarray, k: int) -> tupl
     found = np.argpartition(ranking, k - 1, axis=1)[:, :k].ravel()
     asking = np.repeat(np.arange(len(queries)), k)
     return asking, found, np.linalg.norm(queries[asking] - candidates[found], axis=1)
+
+
+def _even_cut(points: np.ndarray, fewest: int) -> tuple[int, float] | None:
+    """The widest axis that can be cut at its median. Points on the median join the smaller side."""
+    if len(points) < 2 * fewest:
+        return None
+    for axis in np.argsort(-points.var(axis=0)):
+        values = points[:, axis]
+        median = np.median(values)
+        at = median if (values < median).sum() < (values > median).sum() else np.nextafter(median, -np.inf)
+        if fewest <= (values <= at).sum() <= len(values) - fewest:
+            return axis, at
+    return None

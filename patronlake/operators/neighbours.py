@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronlake.operators import boxes
-from patronlake.operators.boxes import Cut, boxes_in_reach, cut_space, nearest_in_tile
+from patronlake.operators.boxes import boxes_in_reach, cut_space, nearest_in_tile
 from patronlake.sources.scratch import materialize
 
 # Tasks receive this helper with their code, so executors need not have the library installed.
@@ -50,23 +50,21 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, box_si
     return _closest(at_home.drop("neighbour_no").unionByName(_search(visits, candidates, axes, k)), k)
 
 
-def _cut_by_sample(points: DataFrame, sampled_per_box: int, box_size: int) -> Cut | int:
+def _cut_by_sample(points: DataFrame, sampled_per_box: int, box_size: int) -> np.ndarray:
     share = min(1.0, sampled_per_box / box_size, _LARGEST_SAMPLE / max(points.count(), 1))
     sample = points.sample(share, seed=1).toArrow().to_pandas()
     return cut_space(sample.to_numpy(float), sampled_per_box)
 
 
-def _with_boxes(rows: DataFrame, axes: Sequence[str], space: Cut | int) -> DataFrame:
+def _with_boxes(rows: DataFrame, axes: Sequence[str], space: np.ndarray) -> DataFrame:
     """Each row once for its own `box` and, if it has a `reach`, once for every other box within that."""
-    shared_space = rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps(space))
+    shared_space = rows.sparkSession.sparkContext.broadcast(space)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cuts = cloudpickle.loads(shared_space.value)
         for batch in batches:
             reach = batch["reach"].to_numpy() if "reach" in batch else np.zeros(len(batch))
-            if visited := dict(boxes_in_reach(cuts, batch[axes].to_numpy(float), reach)):
-                numbers = np.repeat(list(visited), [len(indexes) for indexes in visited.values()])
-                yield batch.iloc[np.concatenate(list(visited.values()))].assign(box=numbers)
+            for indexes, found in boxes_in_reach(shared_space.value, batch[axes].to_numpy(float), reach):
+                yield batch.iloc[indexes].assign(box=found)
 
     return rows.mapInPandas(place, rows.withColumn("box", F.lit(None).cast("long")).schema)
 

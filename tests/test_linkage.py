@@ -56,13 +56,15 @@ def test_planted_second_accounts_are_found_without_labels(spark, warehouse):
     rng = random.Random(1)
 
     def person(number: int) -> dict:
+        # First names are regional, which a model must not mistake for a sign of one person.
+        first_name = int(rng.paretovariate(0.4)) % 400
         return customer(
             f"C{number:05d}",
-            first_name=f"first{int(rng.paretovariate(0.4)) % 400}",
+            first_name=f"first{first_name}",
             last_name=f"last{rng.randrange(3000)}",
             email="counter@shop.test" if rng.random() < 0.02 else f"user{number}@shop.test",
             phone=rng.choice([f"0{rng.randrange(10**9):09d}"] * 9 + ["0000000000"]),
-            state=f"state{rng.randrange(12)}",
+            state=f"state{rng.choice([first_name, rng.randrange(12)]) % 12}",
         )
 
     people = [person(number) for number in range(4000)]

@@ -1,13 +1,13 @@
 """Components, typos and nearest neighbours against brute force."""
 
 import random
+from collections import Counter
 from itertools import pairwise
 
 import numpy as np
 import pytest
 
-from patronlake.operators import components, neighbours
-from patronlake.operators.boxes import boxes_in_reach, cut_space
+from patronlake.operators import boxes, components, neighbours
 from patronlake.operators.frames import literal_frame
 from patronlake.operators.typos import within_one_edit
 from tests.compare import assert_same_rows
@@ -61,15 +61,18 @@ def test_very_long_texts_are_compared_whole(spark):
     assert_same_rows(within_one_edit(frame, "id", "block", "text"), [(0, 1, 1, 1), (1, 1, 0, 1)])
 
 
-def test_reach_leaves_most_boxes_out():
-    rng = np.random.default_rng(1)
-    points = rng.normal(size=(4096, 3))
-    space = cut_space(points, 16)
-    homes = dict(boxes_in_reach(space, points, np.zeros(len(points))))
-    assert sorted(np.concatenate(list(homes.values()))) == list(range(len(points)))
-    assert {len(members) for members in homes.values()} == {16}
-    visits = sum(len(indexes) for _, indexes in boxes_in_reach(space, points, np.full(len(points), 0.2)))
-    assert len(points) < visits < 0.05 * len(points) * len(homes)
+def test_boxes_are_even_and_a_reach_leaves_most_of_them_out(monkeypatch):
+    monkeypatch.setattr(boxes, "_STEP", 1000)
+    points = np.random.default_rng(1).normal(size=(4096, 3))
+    space = boxes.cut_space(points, 16)
+
+    def visits(reach: float) -> np.ndarray:
+        return np.hstack(list(boxes.boxes_in_reach(space, points, np.full(len(points), reach))))
+
+    indexes, homes = visits(0)
+    assert sorted(indexes) == list(range(len(points)))
+    assert Counter(Counter(homes).values()) == {16: 256}
+    assert len(points) < visits(0.2).shape[1] < 0.05 * 256 * len(points)
 
 
 @pytest.mark.parametrize("candidate_count", [3, 1500])
