@@ -11,7 +11,7 @@ from patronlake.functions.dates import days_before
 from patronlake.models.features import HORIZON_DAYS, Examples
 from patronlake.models.linear import LinearModel
 from patronlake.operators.frames import named
-from patronlake.operators.ordering import preceding_sum, running_totals
+from patronlake.operators.ordering import number_rows, preceding_sum, running_totals
 from patronlake.rules import STANDARD_ACTIVITY
 from patronlake.sources.scratch import materialize
 from patronlake.sources.warehouse import Warehouse
@@ -37,8 +37,7 @@ def train(training: DataFrame) -> LinearModel:
     """A logistic regression on the customers who were active at their cut-off."""
     features = _features()
     label = (F.col("next_active_days") == 0).cast("double").alias("label")
-    active = training.where(F.col("days_since_activity") <= STANDARD_ACTIVITY.active_days)
-    rows = materialize(active.select(label, *named(features)))
+    rows = materialize(_active(training).select(label, *named(features)))
     lapsed, stayed = rows.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     if min(lapsed, stayed) < FEWEST_PER_OUTCOME:
         return LinearModel(math.log((lapsed + 1) / (stayed + 1)))
@@ -47,8 +46,28 @@ def train(training: DataFrame) -> LinearModel:
 
 def predict(model: LinearModel, scoring: DataFrame) -> DataFrame:
     """Each customer's probability of lapsing."""
-    probability = 1 / (1 + F.exp(-model.score(_features())))
-    return scoring.select("customer_id", probability.alias("churn_probability"))
+    return scoring.select("customer_id", _probability(model).alias("churn_probability"))
+
+
+def retention_priorities(model: LinearModel, scoring: DataFrame, customers: DataFrame) -> DataFrame:
+    """The active customers who spent in the last year, ranked by the spend that is expected to lapse.
+
+    That is their chance of lapsing times what they spent in an average 90 days of that year.
+    """
+    at_stake = F.col("spend_365") * HORIZON_DAYS / 365
+    candidates = (
+        _active(scoring)
+        .where(F.col("spend_365") > 0)
+        .join(customers.select("customer_id", "email"), "customer_id")
+        .select(
+            "customer_id",
+            "email",
+            "days_since_activity",
+            _probability(model).alias("churn_probability"),
+            (_probability(model) * at_stake).alias("spend_at_risk"),
+        )
+    )
+    return number_rows(candidates, [F.desc("spend_at_risk"), F.asc("customer_id")], "priority")
 
 
 def outcomes(activity_days: DataFrame, cutoff: date) -> DataFrame:
@@ -91,6 +110,14 @@ def roc_areas(rows: DataFrame, outcome: str, predictors: list[str]) -> DataFrame
     return ranked.groupBy("predictor").agg(F.try_divide(wins, F.sum(true) * F.sum(false)).alias("area"))
 
 
+def _active(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("days_since_activity") <= STANDARD_ACTIVITY.active_days)
+
+
+def _probability(model: LinearModel) -> Column:
+    return 1 / (1 + F.exp(-model.score(_features())))
+
+
 def _features() -> dict[str, Column]:
     counts = ("active_days_14", "active_days_30", "active_days_90", "active_days_365", "orders_90", "ticket_days_90")
     silence = F.col("days_since_activity")

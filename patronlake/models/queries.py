@@ -34,6 +34,14 @@ def spend_forecast(
     return spend.backtest(warehouse, examples(tables.archive, cutoff), customers, orders, cutoff)
 
 
+def retention_priorities(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The buyers who are active now, ranked by their chance of lapsing times the spend at stake."""
+    tables = planned(spark, data_dir)
+    known = examples(tables.archive, as_of)
+    customers = tables.read(T.SILVER_CUSTOMERS_DEDUP)
+    return churn.retention_priorities(churn.train(known.training), known.scoring, customers)
+
+
 def behaviour_clusters(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Five customer groups learned from orders, spend, tickets and web activity."""
     return groups.behaviour_clusters(open_warehouse(spark, warehouse_dir), planned(spark, data_dir).read(T.PROFILE))

@@ -9,6 +9,7 @@ from patronlake import tables as T
 from patronlake.feeds import ORDERS, PAYMENTS, TICKETS, WEB_EVENTS, Feed
 from patronlake.functions import money
 from patronlake.functions.dates import newest_first
+from patronlake.functions.labels import spend_segment
 from patronlake.functions.text import trimmed, upper_trimmed
 from patronlake.operators.dedup import flag_best
 from patronlake.operators.frames import as_rows, for_every_label, labelled
@@ -104,3 +105,24 @@ def fate_totals(fates: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"), money.total("order_amount").alias("amount")
     )
     return for_every_label(totals, "fate", FATES)
+
+
+def recoverable_spend(profile: DataFrame, order_metrics: DataFrame) -> DataFrame:
+    """The orders and spend that customers would gain if the ids on orders were trimmed and upper-cased.
+
+    An id that already belongs to a customer is left with them. The work is done on the gold table,
+    which has a row for every spelling of an id.
+    """
+    strays = (
+        order_metrics.where(F.col("customer_id") != upper_trimmed("customer_id"))
+        .join(profile, "customer_id", "left_anti")
+        .groupBy(upper_trimmed("customer_id").alias("customer_id"))
+        .agg(F.sum("total_orders").alias("lost_orders"), F.sum(money.exact(F.col("total_spend"))).alias("lost"))
+    )
+    return strays.join(profile, "customer_id").select(
+        "customer_id",
+        "lost_orders",
+        money.published(F.col("lost")).alias("lost_spend"),
+        "customer_segment",
+        spend_segment(money.exact(F.col("total_spend")) + F.col("lost")).alias("repaired_segment"),
+    )

@@ -101,6 +101,13 @@ def spend_reconciliation(spark: SparkSession, data_dir: str, warehouse_dir: str
     return diagnostics.fate_totals(fates)
 
 
+def recoverable_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spend that each customer loses to misspelt ids on their orders, and the segment they are owed."""
+    tables = planned(spark, data_dir)
+    order_metrics = tables.keep(T.GOLD_ORDERS)
+    return diagnostics.recoverable_spend(tables.customer_value(), order_metrics)
+
+
 def _checked(spark: SparkSession, data_dir: str, checks: Sequence[Check]) -> DataFrame:
     needed = {table for check in checks for table in check.tables}
     return suite.check_warehouse(warehouse_with(spark, data_dir, needed), checks)

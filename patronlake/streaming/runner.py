@@ -1,5 +1,6 @@
 """Running a stream into the warehouse so that every batch takes effect exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Sink:
@@ -64,7 +67,7 @@ class Sink:
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         checkpoint = f"{self.warehouse.root}/_streams/{self.warehouse.area_name}/{name}"
-        with _settings_for_start(rows.sparkSession, self.state_partitions):
+        with _STARTING, _settings_for_start(rows.sparkSession, self.state_partitions):
             return (
                 rows.writeStream.outputMode("update")
                 .foreachBatch(write)

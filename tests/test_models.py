@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from patronlake.feeds import CUSTOMERS
 from patronlake.models import churn, groups, queries, spend
 from patronlake.models.features import examples
 from patronlake.models.linear import LinearModel
@@ -77,6 +78,17 @@ def test_examples_ignore_later_rows_resends_and_the_account_status(spark, tmp_pa
     assert not churn.train(plain.training).weights and spend.train(plain.training) == LinearModel(100.0)
 
 
+def test_retention_priorities_weigh_the_chance_of_lapsing_by_the_spend_at_stake(spark, tmp_path):
+    last_orders = {"quiet": (3, "365"), "big": (0, "730"), "small": (0, "365"), "gone": (91, "999"), "free": (0, "0")}
+    orders = [order(key, amount, customer_id=key, order_date=ago(days)) for key, (days, amount) in last_orders.items()]
+    archive = Archive(spark, write_archive(tmp_path, customers=list(map(customer, last_orders)), orders=orders))
+    model = LinearModel(0.0, {"log_days_since_activity": 1.0})
+    ranked = churn.retention_priorities(model, examples(archive, ago(0)).scoring, archive.rows(CUSTOMERS))
+    assert_same_rows(
+        ranked.drop("email"), [("big", 0, 0.5, 90.0, 1), ("quiet", 3, 0.8, 72.0, 2), ("small", 0, 0.5, 45.0, 3)]
+    )
+
+
 @pytest.mark.parametrize("archive", ["medium_dir", "odd_dir"])
 def test_behaviour_clusters_are_settled_and_tighter_than_segments(request, spark, warehouse, archive):
     data_dir = request.getfixturevalue(archive)
