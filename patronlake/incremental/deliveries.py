@@ -11,37 +11,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlake import tables as T
-from patronlake.feeds import CUSTOMERS, FEEDS, LOAD_DATE, ORDERS, PAYMENTS, TICKETS, WEB_EVENTS
+from patronlake.feeds import CUSTOMERS, FEEDS, LOAD_DATE, PAYMENTS
 from patronlake.incremental import merges
 from patronlake.operators.changes import change_log
 from patronlake.plans import silver
-from patronlake.plans.gold import EVENT_TALLY, TICKET_TALLY
 from patronlake.session import run_together
 from patronlake.sources import Source
-from patronlake.sources.warehouse import Change, MissingTableError, Warehouse
+from patronlake.sources.warehouse import Change, Warehouse
 
 ORDER_CHANGE_LOG = "order_change_log"
 
-# The tables from which the product's next version is worked out.
-STATE_TABLES = (
-    T.SILVER_CUSTOMERS_DEDUP,
-    T.SILVER_ORDERS,
-    T.SILVER_ORDERS_ACTIVE,
-    T.SILVER_TICKETS,
-    T.SILVER_WEB_EVENTS,
-    *T.GOLD,
-    T.PROFILE,
-)
-
 
 def upsert_customers(warehouse: Warehouse, delivered: DataFrame) -> None:
     """Keep a deduplicated customer table that also tells when each kept row was first delivered.
 
     That date is the last tie-break, so batches give the same table in whatever order they come.
     """
-    cleaned = silver.clean_customers(delivered).withColumnRenamed(LOAD_DATE, "first_load_date")
     with warehouse.change() as change:
-        merges.merge_customers(change, cleaned)
+        merges.merge_customers(change, delivered.withColumnRenamed(LOAD_DATE, "first_load_date"))
 
 
 def merge_orders(warehouse: Warehouse, raw_orders: DataFrame, batch_no: int) -> None:
@@ -59,37 +46,16 @@ def apply_delivery(warehouse: Warehouse, delivery: Source, name: str, as_of: dat
     with warehouse.change() as change:
         if change.marks.get(f"delivery {name}"):
             return False
-        missing = [table for table in STATE_TABLES if table not in change]
-        if 0 < len(missing) < len(STATE_TABLES):
-            raise MissingTableError(f"{warehouse.root} lacks {', '.join(missing)}. Run a full refresh first.")
-        chains = (_customers, _orders, _tickets, _events, _logs)
-        *touched, _ = run_together(warehouse.spark, (partial(chain, change, delivery) for chain in chains))
-        merges.merge_profiles(change, touched, as_of or date.today())
+        steps = [
+            partial(merges.merge_feeds, change, delivery.rows, as_of or date.today()),
+            partial(_extend_logs, change, delivery),
+        ]
+        run_together(warehouse.spark, steps)
         change.marks[f"delivery {name}"] = True
     return True
 
 
-def _customers(change: Change, delivery: Source) -> DataFrame:
-    return merges.merge_customers(change, silver.clean_customers(delivery.rows(CUSTOMERS)))
-
-
-def _orders(change: Change, delivery: Source) -> DataFrame:
-    return merges.merge_order_metrics(change, delivery.rows(ORDERS))
-
-
-def _tickets(change: Change, delivery: Source) -> DataFrame:
-    cleaned = silver.clean_tickets(delivery.rows(TICKETS))
-    news = merges.append_facts(change, T.SILVER_TICKETS, TICKET_TALLY, cleaned)
-    return merges.merge_counts(change, T.GOLD_TICKETS, TICKET_TALLY, news)
-
-
-def _events(change: Change, delivery: Source) -> DataFrame:
-    cleaned = silver.clean_events(delivery.rows(WEB_EVENTS))
-    news = merges.append_facts(change, T.SILVER_WEB_EVENTS, EVENT_TALLY, cleaned)
-    return merges.merge_counts(change, T.GOLD_ENGAGEMENT, EVENT_TALLY, news)
-
-
-def _logs(change: Change, delivery: Source) -> None:
+def _extend_logs(change: Change, delivery: Source) -> None:
     """Extend the row-for-row tables that the product does not depend on, where the warehouse has them."""
     additions = {f.bronze_table: delivery.rows(f) for f in FEEDS if f.bronze_table in change}
     if T.SILVER_CUSTOMERS in change:

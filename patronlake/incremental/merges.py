@@ -1,11 +1,11 @@
-"""Merging a batch of new rows into one stored table at a time.
+"""Merging a batch of new rows into stored tables.
 
-Each step works within a warehouse change, writes only the rows that differ, and returns them as
-stored for the next step to start from. A missing table counts as empty. Batch jobs and streams
-share these steps.
+Each step works within a warehouse change, writes only the rows that the batch touches, and tells the
+next step which customers those belong to. It starts from an empty warehouse as well as from a
+refreshed one. Batch jobs and streams share these steps.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlake import tables as T
-from patronlake.feeds import ORDERS
+from patronlake.feeds import CUSTOMERS, ORDERS, TICKETS, WEB_EVENTS, Feed
 from patronlake.functions.dates import days_before
 from patronlake.functions.labels import activity_status
 from patronlake.functions.text import upper_trimmed
@@ -26,11 +26,35 @@ from patronlake.plans.lineage import PROFILE_INPUTS
 from patronlake.plans.refresh import AS_OF
 from patronlake.session import run_together
 from patronlake.sources.scratch import staged
-from patronlake.sources.warehouse import Change
-
-
-def merge_customers(change: Change, cleaned: DataFrame) -> DataFrame:
-    """Upsert cleaned customer rows into the deduplicated table, and return those that won."""
+from patronlake.sources.warehouse import Change, MissingTableError
+
+# The tables from which the product's next version is worked out.
+STATE_TABLES = (
+    T.SILVER_CUSTOMERS_DEDUP,
+    T.SILVER_ORDERS,
+    T.SILVER_ORDERS_ACTIVE,
+    T.SILVER_TICKETS,
+    T.SILVER_WEB_EVENTS,
+    *T.GOLD,
+    T.PROFILE,
+)
+
+
+def merge_feeds(change: Change, raw_rows: Callable[[Feed], DataFrame], as_of: date) -> None:
+    """Merge new rows of the four feeds behind the product, side by side, and then update the product."""
+    _require_all_or_none(change, STATE_TABLES)
+    chains = [
+        lambda: merge_customers(change, raw_rows(CUSTOMERS)),
+        lambda: merge_order_metrics(change, raw_rows(ORDERS)),
+        lambda: merge_tickets(change, raw_rows(TICKETS)),
+        lambda: merge_events(change, raw_rows(WEB_EVENTS)),
+    ]
+    merge_profiles(change, run_together(change.spark, chains), as_of)
+
+
+def merge_customers(change: Change, raw_customers: DataFrame) -> DataFrame:
+    """Upsert raw customer rows into the deduplicated table, and return those that won."""
+    cleaned = silver.clean_customers(raw_customers)
     entrants = _with_incumbents(change, T.SILVER_CUSTOMERS_DEDUP, cleaned, "customer_id")
     winners = silver.dedup_customers(entrants).where("is_new").drop("is_new")
     return change.upsert(T.SILVER_CUSTOMERS_DEDUP, winners, ["customer_id"])
@@ -43,6 +67,7 @@ def merged_orders(change: Change, raw_orders: DataFrame) -> Iterator[DataFrame]:
     The changes have the columns of `diff_rows` and can be read until the block ends. Cancelled orders
     stay in the deduplicated table, where they keep a late older version from becoming active again.
     """
+    _require_all_or_none(change, [T.SILVER_ORDERS, T.SILVER_ORDERS_ACTIVE])
     row = F.struct(*ORDERS.columns)
     entrants = _with_incumbents(change, T.SILVER_ORDERS, raw_orders, "order_id")
     winners = silver.dedup_orders(entrants, old=F.any_value(F.when(~F.col("is_new"), row), ignoreNulls=True))
@@ -62,6 +87,7 @@ def merge_order_metrics(change: Change, raw_orders: DataFrame) -> DataFrame:
 
     A first or last date cannot be taken back by arithmetic, so these customers' orders are read again.
     """
+    _require_all_or_none(change, [T.SILVER_ORDERS_ACTIVE, T.GOLD_ORDERS])
     with merged_orders(change, raw_orders) as changes:
         owners = F.explode(F.array("old.customer_id", "new.customer_id")).alias("customer_id")
         affected = changes.select(owners).dropna().distinct()
@@ -71,25 +97,15 @@ def merge_order_metrics(change: Change, raw_orders: DataFrame) -> DataFrame:
         return change.upsert(T.GOLD_ORDERS, marked, ["customer_id"], delete_if="gone").select("customer_id")
 
 
-def append_facts(change: Change, table: str, tally: Tally, cleaned: DataFrame) -> DataFrame:
-    """Append tickets or events to their silver table, and flag the counts that they raise.
+def merge_tickets(change: Change, raw_tickets: DataFrame) -> DataFrame:
+    """Merge raw ticket rows up to the gold table, and return their customers."""
+    return _merge_tally(change, T.SILVER_TICKETS, T.GOLD_TICKETS, gold.TICKET_TALLY, silver.clean_tickets(raw_tickets))
 
-    Only the stored rows of the same items are looked at, to tell a resent item from a new one.
-    """
-    stored = change.read_or_empty(table, cleaned)
-    arrived = change.append(table, cleaned)
-    item = [tally.key, tally.item]
-    named_items = arrived.select(*item).dropna()
-    earlier = lookup(_within_id_range(stored, named_items, tally.item), named_items.distinct(), item, "left_semi")
-    rows = union_all(frame.withColumn("arrival", F.lit(turn)) for turn, frame in enumerate([earlier, arrived]))
-    return tally.flag_news(rows, "arrival")
 
-
-def merge_counts(change: Change, table: str, tally: Tally, news: DataFrame) -> DataFrame:
-    """Add the flagged sightings of `Tally.flag_news` to a gold table, and return the customers' ids."""
-    with staged(change.spark, tally.count_flags(news)) as gains:
-        so_far = change.read_or_empty(table, gains).join(gains, tally.key, "left_semi")
-        return change.upsert(table, tally.add(so_far, gains), [tally.key]).select(tally.key)
+def merge_events(change: Change, raw_events: DataFrame) -> DataFrame:
+    """Merge raw web event rows up to the gold table, and return their customers."""
+    cleaned = silver.clean_events(raw_events)
+    return _merge_tally(change, T.SILVER_WEB_EVENTS, T.GOLD_ENGAGEMENT, gold.EVENT_TALLY, cleaned)
 
 
 def merge_profiles(change: Change, touched: Sequence[DataFrame], as_of: date) -> DataFrame:
@@ -107,6 +123,28 @@ def merge_profiles(change: Change, touched: Sequence[DataFrame], as_of: date) ->
     return change.upsert(T.PROFILE, rows, ["customer_id"])
 
 
+def _merge_tally(change: Change, facts: str, metrics: str, tally: Tally, cleaned: DataFrame) -> DataFrame:
+    """Append rows to their silver table, and add what is new in them to the stored counts.
+
+    Only the stored rows of the same items are looked at, to tell a resent item from a new one.
+    """
+    _require_all_or_none(change, [facts, metrics])
+    stored = change.read_or_empty(facts, cleaned)
+    arrived = change.append(facts, cleaned)
+    item = [tally.key, tally.item]
+    named_items = arrived.select(*item).dropna()
+    earlier = lookup(_within_id_range(stored, named_items, tally.item), named_items.distinct(), item, "left_semi")
+    with staged(change.spark, tally.gains(arrived, earlier)) as gains:
+        so_far = change.read_or_empty(metrics, gains).join(gains, tally.key, "left_semi")
+        return change.upsert(metrics, tally.add(so_far, gains), [tally.key]).select(tally.key)
+
+
+def _require_all_or_none(change: Change, tables: Sequence[str]) -> None:
+    missing = [table for table in tables if table not in change]
+    if 0 < len(missing) < len(tables):
+        raise MissingTableError(f"{change.warehouse.root} lacks {', '.join(missing)}. Run a full refresh first.")
+
+
 def _with_incumbents(change: Change, table: str, rows: DataFrame, key: str) -> DataFrame:
     """New rows and the stored rows of their keys. As the last column, `is_new` makes a resent row lose."""
     nearby = _within_id_range(change.read_or_empty(table, rows), rows, key)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronlake import tables as T
 from patronlake.feeds import CUSTOMERS, ORDERS
-from patronlake.incremental import deliveries, history, snapshots
+from patronlake.incremental import deliveries, history, merges, snapshots
 from patronlake.period import REPORT_DATE, month_ends, previous_month_end
 from patronlake.plans import refresh
 from patronlake.plans.lineage import PlannedTables, planned
@@ -38,7 +38,7 @@ def incremental_profile_refresh(spark: SparkSession, data_dir: str, as_of: date
     """The product after the last week's deliveries were merged into a week-old warehouse."""
     archive, warehouse = Archive(spark, data_dir), open_warehouse(spark)
     last_week = as_of - timedelta(days=7)
-    refresh.store_planned(warehouse, PlannedTables(archive.until(last_week), last_week), deliveries.STATE_TABLES)
+    refresh.store_planned(warehouse, PlannedTables(archive.until(last_week), last_week), merges.STATE_TABLES)
     deliveries.apply_delivery(warehouse, archive.after(last_week), f"after {last_week}", as_of)
     return warehouse.read(T.PROFILE)
 

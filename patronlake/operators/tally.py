@@ -1,12 +1,12 @@
 """Exact counts of distinct items per key, in total and by label."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlake.operators.frames import named, union_all
+from patronlake.operators.frames import union_all
 
 
 @dataclass(frozen=True)
@@ -32,41 +32,43 @@ class Tally:
 
     def count(self, rows: DataFrame) -> DataFrame:
         """One row of counts and dates per key."""
-        return self.count_flags(self._flags(rows, F.bool_or))
+        return self._count_items(rows, F.lit(True), F.bit_or(self._label_bits()))
 
-    def flag_news(self, rows: DataFrame, arrival: str) -> DataFrame:
-        """One row per key and item, flagging the counts that its latest arrival is the first to raise.
-
-        `arrival` names a column that ascends from one batch of rows to the next. It works on a
-        stream in update mode as well as on new rows put together with their items' earlier rows.
-        """
-        return self._flags(rows, lambda counts: F.min(F.when(counts, F.col(arrival))) == F.max(arrival))
-
-    def count_flags(self, flags: DataFrame) -> DataFrame:
-        """Counts per key from the rows of `flag_news`."""
-        return self._per_key(flags, lambda name: F.count(F.when(F.col(name), F.col(self.item))))
+    def gains(self, new: DataFrame, earlier: DataFrame) -> DataFrame:
+        """What `new` rows add to the counts, given the `earlier` rows of the same keys and items."""
+        bits, is_new = self._label_bits(), F.col("_is_new")
+        rows = union_all([new.withColumn("_is_new", F.lit(True)), earlier.withColumn("_is_new", F.lit(False))])
+        counted_labels = F.bit_or(F.when(is_new, 0).otherwise(bits))
+        return self._count_items(rows, F.bool_and(is_new), F.bit_or(bits) - counted_labels)
 
     def add(self, *counts: DataFrame) -> DataFrame:
-        """Combine counts that have no sighting in common."""
-        return self._per_key(union_all(counts), F.sum)
+        """Combine counts with their later `gains`."""
+        return self._per_key(union_all(counts), *map(F.sum, (self.total, *self.by_label)))
+
+    def _label_bits(self) -> Column:
+        """One bit for each of up to 63 labels, since a flag of its own takes eight bytes in a shuffle."""
+        tests = (F.col(column) == value for column, value in self.by_label.values())
+        return sum((F.when(test, 1 << bit).otherwise(0) for bit, test in enumerate(tests)), F.lit(0))
 
-    def _flags(self, rows: DataFrame, flag: Callable[[Column], Column]) -> DataFrame:
-        flags = {name: flag(F.col(column) == value) for name, (column, value) in self.by_label.items()}
-        return (
+    def _count_items(self, rows: DataFrame, in_total: Column, label_bits: Column) -> DataFrame:
+        """Count each item where two aggregates over its rows say that it belongs."""
+        items = (
             rows.where(F.isnotnull(self.key))
             .groupBy(self.key, self.item)
             .agg(
-                flag(F.lit(True)).alias(self.total),
+                in_total.alias("_in_total"),
+                label_bits.alias("_labels"),
                 F.min(self.day).alias(self.first_day),
                 F.max(self.day).alias(self.last_day),
-                *named(flags),
             )
         )
+        flags = [F.col("_in_total"), *(F.getbit("_labels", F.lit(bit)) == 1 for bit in range(len(self.by_label)))]
+        return self._per_key(items, *(F.count(F.when(flag, F.col(self.item))) for flag in flags))
 
-    def _per_key(self, rows: DataFrame, count: Callable[[str], Column]) -> DataFrame:
+    def _per_key(self, rows: DataFrame, total: Column, *by_label: Column) -> DataFrame:
         return rows.groupBy(self.key).agg(
-            count(self.total).alias(self.total),
+            total.alias(self.total),
             F.min(self.first_day).alias(self.first_day),
             F.max(self.last_day).alias(self.last_day),
-            *(count(name).alias(name) for name in self.by_label),
+            *(count.alias(name) for name, count in zip(self.by_label, by_label, strict=True)),
         )

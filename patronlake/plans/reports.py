@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from patronlake import tables as T
 from patronlake.functions import money
-from patronlake.operators.frames import labelled, literal_frame
+from patronlake.operators.frames import labelled, literal_frame, union_all
 from patronlake.sources.warehouse import Snapshot
 
 _AMOUNT_COLUMNS = ("order_amount", "payment_amount", "total_spend")
@@ -20,13 +20,17 @@ _GOLD_MEASURES = {
 
 def bronze_report(stored: Snapshot) -> DataFrame:
     """Rows, nulls, different values and text length of every bronze column, to compare with the source."""
-    tables = {name: stored.read(name) for name in T.BRONZE}
-    cells = labelled("table_name", {name: _cells(rows) for name, rows in tables.items()})
+    columns, cells = [], []
+    for name in T.BRONZE:
+        rows = stored.read(name)
+        cells.append(_cells(rows, first_column_no=len(columns)))
+        columns += [(number, name, *column) for number, column in enumerate(rows.dtypes, len(columns))]
     copies = F.col("count")
     measured = (
-        cells.groupBy("table_name", "column_name", "value")
+        union_all(cells)
+        .groupBy("column_no", "value")
         .count()
-        .groupBy("table_name", "column_name")
+        .groupBy("column_no")
         .agg(
             F.sum(copies).alias("row_count"),
             F.sum(F.when(F.isnull("value"), copies)).alias("null_count"),
@@ -34,13 +38,10 @@ def bronze_report(stored: Snapshot) -> DataFrame:
             F.sum(F.length("value") * copies).alias("total_chars"),
         )
     )
-    columns = literal_frame(
-        stored.spark,
-        [(name, *column) for name, rows in tables.items() for column in rows.dtypes],
-        "table_name string, column_name string, data_type string",
-    )
     return (
-        columns.join(measured, ["table_name", "column_name"], "left")
+        literal_frame(stored.spark, columns, "column_no int, table_name string, column_name string, data_type string")
+        .join(measured, "column_no", "left")
+        .drop("column_no")
         .fillna(0)
         .withColumn("total_chars", F.when(F.col("data_type") == "string", F.col("total_chars")))
     )
@@ -97,6 +98,7 @@ def refresh_report(stored: Snapshot) -> DataFrame:
     return labelled("table_name", {name: totals(name) for name in T.CORE})
 
 
-def _cells(rows: DataFrame) -> DataFrame:
-    texts = rows.select(*(F.col(name).cast("string") for name in rows.columns))
-    return texts.unpivot([], rows.columns, "column_name", "value")
+def _cells(rows: DataFrame, first_column_no: int) -> DataFrame:
+    texts = F.array(*(F.col(name).cast("string") for name in rows.columns))
+    cells = rows.select(F.posexplode(texts).alias("place", "value"))
+    return cells.select((F.col("place") + first_column_no).alias("column_no"), "value")

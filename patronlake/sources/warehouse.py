@@ -8,17 +8,17 @@ write goes to a folder of its own, and a small numbered manifest says which fold
 
 Readers see all of a change or none of it, and a job that stops leaves the last complete state.
 Nothing is ever deleted; `unused_folders` lists what a retention policy may remove. One application
-writes to an area at a time, while any number may read.
+writes at a time, while any number may read.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import threading
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
 from itertools import count
 from uuid import uuid4
 
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from patronlake.operators.frames import literal_frame
 from patronlake.operators.joins import without_keys
 from patronlake.sources import files
 from patronlake.sources.scratch import scratch_folder
@@ -49,15 +50,15 @@ class ConcurrentChangeError(RuntimeError):
     """Another job changed a table while this one was preparing its own change to it."""
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class StoredTable:
     """A manifest's entry for one table. Folders are relative to the table's own."""
 
     schema: dict
     folders: list[str]
     partitioned: bool = False
-    keys: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
+    keys: list[str] = dataclasses.field(default_factory=list)
+    upserts: list[str] = dataclasses.field(default_factory=list)
 
 
 class Snapshot:
@@ -102,6 +103,8 @@ class Snapshot:
         return versions.groupBy(*table.keys).agg(last.alias("_last")).select(*table.keys, "_last.*")
 
     def _scan(self, name: str, folders: list[str], schema: StructType, partitioned: bool = False) -> DataFrame:
+        if not folders:
+            return literal_frame(self.spark, [], schema.toNullable())
         base = f"{self.warehouse.root}/{name}"
         reader = self.spark.read.schema(schema)
         paths = [f"{base}/{folder}" for folder in folders]
@@ -126,12 +129,10 @@ class Change(Snapshot):
             self.compact(name)
         table, rows = self.tables[name], self._conforming(name, rows)
         folder = self._write(name, rows)
-        self.tables[name] = replace(table, folders=[*table.folders, folder])
+        self.tables[name] = dataclasses.replace(table, folders=[*table.folders, folder])
         return self._scan(name, [folder], rows.schema)
 
-    def upsert(
-        self, name: str, rows: DataFrame, keys: Sequence[str], delete_if: str | None = None
-    ) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], delete_if: str | None = None) -> DataFrame:
         """Insert or replace one row per key, null being one key. Only these rows are written.
 
         `delete_if` names an extra boolean column that marks the keys to remove. Returns the given
@@ -152,7 +153,7 @@ class Change(Snapshot):
         number = F.lit(len(table.upserts))
         logged = rows.select(*values.columns, deleted.alias("_deleted"), number.alias("_upsert_no"))
         folder = self._write(name, logged)
-        self.tables[name] = replace(table, keys=list(keys), upserts=[*table.upserts, folder])
+        self.tables[name] = dataclasses.replace(table, keys=list(keys), upserts=[*table.upserts, folder])
         return self._scan(name, [folder], values.schema)
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Sequence) -> DataFrame:
@@ -174,9 +175,9 @@ class Change(Snapshot):
 
     def compact(self, name: str) -> None:
         """Rewrite a table that has grown by appends or upserts as one folder, sorted by its keys if any."""
-        rows = self.read(name)
-        if not self.tables[name].partitioned:
-            self.replace(name, rows.sortWithinPartitions(*keys) if (keys := self.tables[name].keys) else rows)
+        rows, table = self.read(name), self.tables[name]
+        if not table.partitioned:
+            self.replace(name, rows.sortWithinPartitions(*table.keys) if table.keys else rows)
 
     def _merge_upserts(self, name: str) -> None:
         table, pending = self.tables[name], self._last_upserts(name)
@@ -185,7 +186,7 @@ class Change(Snapshot):
             self.compact(name)
         else:
             folder = self._write(name, pending.withColumn("_upsert_no", F.lit(0)))
-            self.tables[name] = replace(table, upserts=[folder])
+            self.tables[name] = dataclasses.replace(table, upserts=[folder])
 
     def _conforming(self, name: str, rows: DataFrame) -> DataFrame:
         table = self.tables[name]
@@ -247,7 +248,7 @@ class Warehouse:
             current = self.snapshot()
             if clashes := [name for name in written if current.tables.get(name) != start.tables.get(name)]:
                 raise ConcurrentChangeError(f"Another job changed {', '.join(clashes)} meanwhile.")
-            tables = {name: asdict(table) for name, table in (current.tables | written).items()}
+            tables = {name: dataclasses.asdict(table) for name, table in (current.tables | written).items()}
             manifest = json.dumps({"tables": tables, "marks": current.marks | marked})
             files.create_text(self.spark, self._manifest_path(current.version + 1), manifest)
 

@@ -1 +1,6 @@
-"""Keeping tables current with Structured Streaming while deliveries come in."""
+"""Keeping tables current with Structured Streaming while deliveries come in.
+
+Streams that maintain warehouse tables use those tables as their memory. A state store would have to
+hold a second copy of every event, and could not pick up where a full refresh left off. Daily traffic,
+payment matching and alerts remember things that no table holds, and keep them in Spark's state store.
+"""

@@ -7,19 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from patronlake import tables as T
-from patronlake.feeds import CUSTOMERS, ORDERS, TICKETS
+from patronlake.feeds import PROFILE_FEEDS, TICKETS
 from patronlake.incremental import merges
 from patronlake.operators.joins import lookup
 from patronlake.plans import silver
-from patronlake.plans.gold import EVENT_TALLY, TICKET_TALLY
-from patronlake.plans.lineage import PROFILE_INPUTS
-from patronlake.session import run_together
 from patronlake.sources.scratch import staged
 from patronlake.sources.warehouse import Change
-from patronlake.streaming.events import event_news
 from patronlake.streaming.inbox import Inbox
-from patronlake.streaming.runner import ARRIVAL, Sink, bundle, first_sightings, unbundle, with_arrival
+from patronlake.streaming.runner import Sink, bundle, first_sightings, unbundle
 
 TICKET_ALERTS = "ticket_alerts"
 
@@ -44,31 +39,17 @@ def alert_on_tickets(
             alerts = lookup(opened, valued.select("customer_id", *details), ["customer_id"], "inner")
             change.append(TICKET_ALERTS, alerts.select("ticket_id", "customer_id", *details))
 
-    return sink.start(first_sightings(open_tickets), apply, [TICKET_ALERTS])
+    return sink.start("ticket_alerts", first_sightings(open_tickets), apply, owns=[TICKET_ALERTS])
 
 
 def maintain_profile(inbox: Inbox, sink: Sink, as_of: date | None = None) -> StreamingQuery:
     """Keep the product current from all four feeds, as of today by default.
 
-    Tickets and events are told from resends by the state store, so a batch never reads their
-    history. Metrics are kept for unknown ids too, and join the product when their customer arrives.
+    Metrics are kept for unknown ids too, and join the product when their customer arrives.
     """
-    feeds = bundle(
-        customers=silver.clean_customers(inbox.rows(CUSTOMERS)),
-        orders=inbox.rows(ORDERS),
-        tickets=TICKET_TALLY.flag_news(with_arrival(silver.clean_tickets(inbox.rows(TICKETS))), ARRIVAL),
-        events=event_news(inbox),
-    )
 
     def apply(change: Change, batch: DataFrame) -> None:
         with staged(change.spark, batch) as rows:
-            customers, orders, tickets, events = (unbundle(rows, name) for name in rows.columns)
-            chains = [
-                lambda: merges.merge_customers(change, customers),
-                lambda: merges.merge_order_metrics(change, orders),
-                lambda: merges.merge_counts(change, T.GOLD_TICKETS, TICKET_TALLY, tickets),
-                lambda: merges.merge_counts(change, T.GOLD_ENGAGEMENT, EVENT_TALLY, events),
-            ]
-            merges.merge_profiles(change, run_together(change.spark, chains), as_of or date.today())
+            merges.merge_feeds(change, lambda feed: unbundle(rows, feed.name), as_of or date.today())
 
-    return sink.start(feeds, apply, [T.PROFILE, *PROFILE_INPUTS, T.SILVER_ORDERS_ACTIVE, T.SILVER_ORDERS])
+    return sink.start("profile", bundle(**{feed.name: inbox.rows(feed) for feed in PROFILE_FEEDS}), apply)

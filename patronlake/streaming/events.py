@@ -4,19 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from patronlake import tables as T
 from patronlake.feeds import LOAD_DATE, WEB_EVENTS
 from patronlake.incremental import merges
 from patronlake.operators.dedup import unseen_rows
 from patronlake.operators.frames import union_all
 from patronlake.operators.joins import with_keys
 from patronlake.plans import silver
-from patronlake.plans.gold import EVENT_TALLY
 from patronlake.rules import ON_TIME_DAYS
 from patronlake.sources.scratch import staged
 from patronlake.sources.warehouse import Change
 from patronlake.streaming.inbox import Inbox
-from patronlake.streaming.runner import ARRIVAL, Sink, bundle, first_sightings, unbundle, with_arrival
+from patronlake.streaming.runner import Sink, bundle, first_sightings, unbundle
 
 DISTINCT_EVENTS = "silver_web_events_distinct"
 DAILY_TRAFFIC = "daily_traffic"
@@ -28,9 +26,8 @@ _SECONDS_PER_DAY = 86_400
 def ingest_events(inbox: Inbox, sink: Sink) -> StreamingQuery:
     """Append each different cleaned event row once, however late it is resent.
 
-    A state store would have to hold a second copy of the whole table, so the table itself is asked.
-    A copy has the same date as its original and files are sorted by date, which lets the scan skip
-    all days that do not occur in the batch.
+    A copy has the same date as its original and files are sorted by date, which lets the scan of the
+    stored table skip all days that do not occur in the batch. The calendar bounds the list of days.
     """
 
     def apply(change: Change, batch: DataFrame) -> None:
@@ -41,21 +38,12 @@ def ingest_events(inbox: Inbox, sink: Sink) -> StreamingQuery:
         stored = change.read_or_empty(DISTINCT_EVENTS, batch).where(same_day)
         change.append(DISTINCT_EVENTS, unseen_rows(batch, stored).sortWithinPartitions("event_date"))
 
-    return sink.start(silver.clean_events(inbox.rows(WEB_EVENTS)), apply, [DISTINCT_EVENTS])
-
-
-def event_news(inbox: Inbox) -> DataFrame:
-    """For each event in a batch, the engagement counts that it raises for the first time."""
-    return EVENT_TALLY.flag_news(with_arrival(silver.clean_events(inbox.rows(WEB_EVENTS))), ARRIVAL)
+    return sink.start("event_ingest", silver.clean_events(inbox.rows(WEB_EVENTS)), apply)
 
 
 def maintain_engagement(inbox: Inbox, sink: Sink) -> StreamingQuery:
-    """Keep the gold engagement table exact, by adding what is new in each batch."""
-
-    def apply(change: Change, news: DataFrame) -> None:
-        merges.merge_counts(change, T.GOLD_ENGAGEMENT, EVENT_TALLY, news)
-
-    return sink.start(event_news(inbox), apply, [T.GOLD_ENGAGEMENT])
+    """Keep the silver events and the gold engagement table current, by adding what is new in each batch."""
+    return sink.start("engagement", inbox.rows(WEB_EVENTS), merges.merge_events)
 
 
 def count_daily_traffic(inbox: Inbox, sink: Sink) -> StreamingQuery:
@@ -85,4 +73,4 @@ def count_daily_traffic(inbox: Inbox, sink: Sink) -> StreamingQuery:
             change.append(OFF_TIME_EVENTS, unbundle(rows, "off_time"))
 
     both = bundle(ids=first_sightings(ids), off_time=events.where(~on_time))
-    return sink.start(both, apply, [DAILY_TRAFFIC, OFF_TIME_EVENTS])
+    return sink.start("daily_traffic", both, apply, owns=[DAILY_TRAFFIC, OFF_TIME_EVENTS])

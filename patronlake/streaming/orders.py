@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from patronlake import tables as T
 from patronlake.feeds import ORDERS, PAYMENTS
 from patronlake.functions.dates import newest_first
 from patronlake.functions.text import upper_trimmed
@@ -30,8 +29,7 @@ def maintain_order_metrics(inbox: Inbox, sink: Sink) -> StreamingQuery:
 
     The stored orders are the state, since a correction has to be told what it replaces.
     """
-    tables = [T.GOLD_ORDERS, T.SILVER_ORDERS_ACTIVE, T.SILVER_ORDERS]
-    return sink.start(inbox.rows(ORDERS), merges.merge_order_metrics, tables)
+    return sink.start("order_metrics", inbox.rows(ORDERS), merges.merge_order_metrics)
 
 
 def match_payments(inbox: Inbox, sink: Sink, as_of: date | None = None) -> StreamingQuery:
@@ -72,7 +70,7 @@ def match_payments(inbox: Inbox, sink: Sink, as_of: date | None = None) -> Strea
         change.upsert(PAYMENT_STATES, batch.withColumn("payment_state", state), ["order_id"], delete_if="gone")
         change.marks[_STATES_AS_OF] = day.isoformat()
 
-    return sink.start(matches, apply, [PAYMENT_STATES])
+    return sink.start("payment_match", matches, apply, owns=[PAYMENT_STATES])
 
 
 def payment_state(as_of: date) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from patronlake.operators.frames import union_all
 from patronlake.sources.warehouse import Change, Warehouse
 
-ARRIVAL = "_arrival"
+Apply = Callable[[Change, DataFrame], object]
 
 # State that grows with the data belongs on disk. These apply unless the session has its own values.
 STATE_SETTINGS = {
@@ -40,20 +40,16 @@ class Sink:
     every: str | None = None
     state_partitions: int | None = None
 
-    def start(
-        self, rows: DataFrame, apply: Callable[[Change, DataFrame], object], tables: Sequence[str]
-    ) -> StreamingQuery:
-        """Start or resume the stream that keeps `tables`, and let `apply` write each batch of changed rows.
+    def start(self, name: str, rows: DataFrame, apply: Apply, owns: Sequence[str] = ()) -> StreamingQuery:
+        """Start or resume the stream `name`, and let `apply` write each batch of new or changed rows.
 
         A batch's writes and its number are committed together. Readers never see half a batch, and
         one that Spark repeats after a failure is recognised and not applied again.
 
-        The stream is named after its first table. It has to build all of them from the start, since
-        it knows nothing of the rows that another job may have counted.
+        A stream with a state store `owns` its tables: it cannot know what another job put into them.
         """
-        name, stored = tables[0], self.warehouse.snapshot()
-        progress = f"stream {name}"
-        if progress not in stored.marks and (taken := [table for table in tables if table in stored]):
+        progress, stored = f"stream {name}", self.warehouse.snapshot()
+        if progress not in stored.marks and (taken := [table for table in owns if table in stored]):
             raise ValueError(f"Another job has built {', '.join(taken)}; give the stream its own warehouse.")
 
         def write(batch: DataFrame, batch_no: int) -> None:
@@ -77,25 +73,18 @@ class Sink:
             )
 
 
-def with_arrival(stream: DataFrame) -> DataFrame:
-    """Add the start time of each row's batch, which Spark logs and reuses when it repeats a batch.
-
-    It tells batches apart as long as the clock is not set back by more than the time between two.
-    """
-    return stream.withColumn(ARRIVAL, F.current_timestamp())
-
-
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each different row of a stream once, in the batch that first brings it.
 
     Unlike `dropDuplicates`, this is an aggregation, which folds copies before the shuffle: a row
-    that is resent a billion times does not end up in one task. A watermark on one of the columns
-    lets old rows leave the state.
+    that is resent a billion times does not end up in one task. Batches are told apart by their start
+    time, which Spark logs and reuses when it repeats one. A watermark on one of the columns lets old
+    rows leave the state.
     """
     return (
-        with_arrival(stream)
+        stream.withColumn("_batch_time", F.current_timestamp())
         .groupBy(*stream.columns)
-        .agg((F.min(ARRIVAL) == F.max(ARRIVAL)).alias("_is_new"))
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
         .where("_is_new")
         .drop("_is_new")
     )

@@ -7,7 +7,7 @@ from datetime import date
 from decimal import ROUND_HALF_EVEN, Decimal
 
 import pytest
-from hypothesis import example, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -18,6 +18,9 @@ from patronlake.operators.frames import literal_frame
 from patronlake.period import month_ends, month_start, previous_month_end
 from patronlake.rules import STRICT_ACTIVITY, SpendBands
 
+# Every example costs a Spark job, so each holds many cases.
+FEW_LARGE_EXAMPLES = settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+
 
 @pytest.fixture(scope="module")
 def check(spark):
@@ -75,7 +78,7 @@ def test_display_texts(check):
     check(date_text, {date(987, 1, 2): "0987-01-02", None: "N/A"}, "date")
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@FEW_LARGE_EXAMPLES
 @given(st.lists(st.lists(st.integers(0, 10**11), min_size=1, max_size=4), min_size=40, max_size=60))
 @example([[12, 13], [13, 14], [267, 268], [100, 101], [1, 0, 0], [123456788, 123456789]])
 def test_mean_goes_to_the_even_cent(spark, groups):
@@ -107,7 +110,7 @@ def test_split_line(check):
     )
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@FEW_LARGE_EXAMPLES
 @given(st.lists(st.lists(st.text('a,"\\ é', max_size=5), min_size=2, max_size=4), min_size=30, max_size=50))
 def test_split_line_reads_what_a_csv_writer_writes(check, records):
     class Echo:

@@ -65,9 +65,9 @@ def test_tally_of_two_batches_adds_up_to_the_whole(spread_spark):
         return key, total, day(1), day(9), xs, ys
 
     assert_same_rows(tally.count(frame), map(expected, "ab"))
-    in_second = joins.with_keys(frame, frame.where("batch = 1"), ["key", "item"])
-    gains = tally.count_flags(tally.flag_news(in_second, "batch"))
-    assert_same_rows(tally.add(tally.count(frame.where("batch = 0")), gains), map(expected, "ab"))
+    first, second = frame.where("batch = 0"), frame.where("batch = 1")
+    gains = tally.gains(second, earlier=joins.with_keys(first, second, ["key", "item"]))
+    assert_same_rows(tally.add(tally.count(first), gains), map(expected, "ab"))
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])

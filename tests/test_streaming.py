@@ -6,16 +6,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from patronlake import tables as T
-from patronlake.feeds import CUSTOMERS, ORDERS, PAYMENTS, TICKETS, WEB_EVENTS
+from patronlake.feeds import CUSTOMERS, ORDERS, PAYMENTS, PROFILE_FEEDS, TICKETS, WEB_EVENTS
+from patronlake.incremental.merges import STATE_TABLES
 from patronlake.period import REPORT_DATE
+from patronlake.plans.lineage import PlannedTables
+from patronlake.plans.refresh import store_planned
 from patronlake.session import session_with
 from patronlake.sources import files
+from patronlake.sources.archive import Archive
 from patronlake.sources.warehouse import Warehouse
+from patronlake.sql_text import statement
 from patronlake.streaming import customers, events, orders
 from patronlake.streaming.inbox import Inbox
 from patronlake.streaming.runner import STATE_SETTINGS, Sink
 from tests.archives import ago, customer, event, feed_frame, order, payment, ticket
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -39,12 +44,20 @@ def deliver(inbox):
 
 
 @pytest.mark.parametrize("committed", [False, True])
+@pytest.mark.parametrize(
+    "job, table, expected",
+    [
+        (events.maintain_engagement, T.GOLD_ENGAGEMENT, [("C1", 3, ago(5), ago(1), 0, 3, 0, 0, 0, 1, 0, 3)]),
+        (events.count_daily_traffic, events.DAILY_TRAFFIC, [(ago(1), "WEB", 3, 1), (ago(5), "EMAIL", 1, 1)]),
+    ],
+    ids=["remembering in tables", "remembering in a state store"],
+)
 def test_a_batch_counts_once_whether_a_stop_comes_before_or_after_its_commit(
-    inbox, sink, deliver, monkeypatch, committed
+    inbox, sink, deliver, monkeypatch, job, table, expected, committed
 ):
     deliver(WEB_EVENTS, event())
-    events.maintain_engagement(inbox, sink).awaitTermination()
-    deliver(WEB_EVENTS, event(), event(channel="email", event_date=ago(50)), event("E2"))
+    job(inbox, sink).awaitTermination()
+    deliver(WEB_EVENTS, event(), event(channel="email", event_date=ago(5)), event("E2"))
     commit = files.create_text
 
     def stop(*arguments):
@@ -54,18 +67,18 @@ def test_a_batch_counts_once_whether_a_stop_comes_before_or_after_its_commit(
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
         patched.setattr(files, "create_text", stop)
-        events.maintain_engagement(inbox, sink).awaitTermination()
-    assert sink.warehouse.read(T.GOLD_ENGAGEMENT).first().web_events == 1 + committed
+        job(inbox, sink).awaitTermination()
+    assert sink.warehouse.snapshot().version == 1 + committed
 
     deliver(WEB_EVENTS, event("E2"), event("E3"))
-    events.maintain_engagement(inbox, sink).awaitTermination()
-    assert_same_rows(sink.warehouse.read(T.GOLD_ENGAGEMENT), [("C1", 3, ago(50), ago(1), 0, 3, 0, 0, 0, 1, 0, 3)])
+    job(inbox, sink).awaitTermination()
+    assert_same_rows(sink.warehouse.read(table), expected)
 
 
 def test_running_streams_share_a_warehouse_and_keep_their_state_on_disk(inbox, sink, deliver):
     deliver(WEB_EVENTS)
     running = Sink(sink.warehouse, every="100 milliseconds")
-    streams = [events.ingest_events(inbox, running), events.maintain_engagement(inbox, running)]
+    streams = [events.ingest_events(inbox, running), events.count_daily_traffic(inbox, running)]
     try:
         for rows in ([event(None, event_date=None)], [event(None, event_date=None, channel=" web"), event()]):
             deliver(WEB_EVENTS, *rows)
@@ -76,7 +89,7 @@ def test_running_streams_share_a_warehouse_and_keep_their_state_on_disk(inbox, s
         for stream in streams:
             stream.stop()
     assert_same_rows(sink.warehouse.read(events.DISTINCT_EVENTS).select("event_id"), [(None,), ("E1",)])
-    assert sink.warehouse.read(T.GOLD_ENGAGEMENT).first().web_events == 1
+    assert sink.warehouse.read(events.DAILY_TRAFFIC).first().event_count == 1
     assert any(name.startswith("rocksdb") for name in metrics)
     assert not STATE_SETTINGS.keys() & inbox.spark.conf.getAll.keys()
 
@@ -90,11 +103,23 @@ def test_a_backlog_is_cut_into_batches(inbox, sink, deliver):
     assert sink.warehouse.read(T.GOLD_ENGAGEMENT).first().web_events == 2
 
 
-def test_a_stream_does_not_add_to_a_table_that_another_job_built(inbox, sink, deliver):
+def test_a_stream_does_not_add_to_counts_whose_rows_it_cannot_know(inbox, sink, deliver):
     deliver(WEB_EVENTS, event())
-    sink.warehouse.replace(T.GOLD_ENGAGEMENT, inbox.spark.range(1))
+    for table in (events.DAILY_TRAFFIC, T.GOLD_ENGAGEMENT):
+        sink.warehouse.replace(table, inbox.spark.range(1))
     with pytest.raises(ValueError, match="own warehouse"):
-        events.maintain_engagement(inbox, sink)
+        events.count_daily_traffic(inbox, sink)
+    with pytest.raises(StreamingQueryException, match=f"lacks {T.SILVER_WEB_EVENTS}"):
+        events.maintain_engagement(inbox, sink).awaitTermination()
+
+
+def test_the_profile_stream_goes_on_from_a_refreshed_warehouse(inbox, sink, odd_dir):
+    earlier, later = Archive(inbox.spark, odd_dir).split([ago(40)])
+    store_planned(sink.warehouse, PlannedTables(earlier, ago(40)), STATE_TABLES)
+    for feed in PROFILE_FEEDS:
+        inbox.deliver(feed, later.deliveries(feed).union(earlier.after(ago(60)).deliveries(feed)))
+    customers.maintain_profile(inbox, sink, REPORT_DATE).awaitTermination()
+    assert_matches_sql(sink.warehouse.read(T.PROFILE), odd_dir, statement("customer_profile"))
 
 
 def test_daily_traffic_keeps_week_old_rows_and_forgets_older_state(inbox, sink, deliver):
