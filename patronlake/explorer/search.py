@@ -7,6 +7,7 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from patronlake.functions.text import lower
 from patronlake.operators.dedup import sortable
 from patronlake.operators.frames import as_rows, literal_frame, union_all
 from patronlake.operators.ordering import number_rows, number_within
@@ -52,7 +53,7 @@ class Search:
 
 def searched_text() -> Column:
     """The text in which a term is sought. Null fields are left out."""
-    return F.lower(F.concat_ws(" ", *SEARCHED_COLUMNS))
+    return lower(F.concat_ws(" ", *SEARCHED_COLUMNS))
 
 
 def find_customers(profile: DataFrame, search: Search) -> DataFrame:
@@ -129,7 +130,7 @@ def _count_searches(profile: DataFrame, saved: Sequence[Row]) -> DataFrame:
 
 
 def _normal_term(term: Column) -> Column:
-    return F.lower(F.regexp_replace(term, r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", ""))
+    return lower(F.regexp_replace(term, r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", ""))
 
 
 def _is_valid(term: Column, is_literal: Column) -> Column:

@@ -16,14 +16,24 @@ def trimmed(text: Column | str) -> Column:
     return F.btrim(text, F.lit(SPACE_SEPARATORS))
 
 
+def lower(text: Column | str) -> Column:
+    """The text in lower case. Beyond ASCII, `F.lower` alone would follow each executor's locale."""
+    return F.lower(F.collate(text, "UNICODE")).cast("string")
+
+
+def upper(text: Column | str) -> Column:
+    """The text in upper case, whatever the locale."""
+    return F.upper(F.collate(text, "UNICODE")).cast("string")
+
+
 def lower_trimmed(text: Column | str) -> Column:
     """The trimmed text in lower case."""
-    return F.lower(trimmed(text))
+    return lower(trimmed(text))
 
 
 def upper_trimmed(text: Column | str) -> Column:
     """The trimmed text in upper case."""
-    return F.upper(trimmed(text))
+    return upper(trimmed(text))
 
 
 def standard_label(label: Column, domain: Sequence[str]) -> Column:

@@ -7,7 +7,7 @@ from patronlake.functions import money
 from patronlake.functions.contacts import usable_email, usable_phone
 from patronlake.functions.dates import newest_first
 from patronlake.functions.labels import spend_segment
-from patronlake.functions.text import empty_as_null
+from patronlake.functions.text import empty_as_null, lower
 from patronlake.operators.components import connected_components
 from patronlake.operators.dedup import sortable
 from patronlake.operators.joins import lookup
@@ -75,6 +75,6 @@ def merged_profiles(clusters: DataFrame, customers: DataFrame, profile: DataFram
 
 def similar_name_customers(customers: DataFrame) -> DataFrame:
     """The customers who have someone in their state whose full name is at most one typo away."""
-    name = F.lower(F.concat(empty_as_null("first_name"), F.lit(" "), empty_as_null("last_name")))
+    name = lower(F.concat(empty_as_null("first_name"), F.lit(" "), empty_as_null("last_name")))
     names = materialize(customers.select("customer_id", empty_as_null("state").alias("state"), name.alias("name")))
     return within_one_edit(names, "customer_id", "state", "name").withColumnRenamed("similar", "similar_customers")

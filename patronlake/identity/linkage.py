@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlake.functions.contacts import usable_email, usable_phone
-from patronlake.functions.text import empty_as_null
+from patronlake.functions.text import empty_as_null, lower
 from patronlake.operators.frames import literal_frame
 from patronlake.operators.joins import lookup
 from patronlake.sources.scratch import materialize
@@ -64,8 +64,8 @@ def comparable_fields(customers: DataFrame) -> DataFrame:
     """Each account's fields in the form in which they are compared. A null agrees with nothing."""
     return customers.where(F.isnotnull("customer_id")).select(
         "customer_id",
-        empty_as_null(F.lower("first_name")).alias("first_name"),
-        empty_as_null(F.lower("last_name")).alias("last_name"),
+        empty_as_null(lower("first_name")).alias("first_name"),
+        empty_as_null(lower("last_name")).alias("last_name"),
         usable_email(F.col("email")).alias("email"),
         usable_phone("phone").alias("phone"),
         empty_as_null("state").alias("state"),

@@ -13,6 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronlake.functions.text import lower
 from patronlake.operators.frames import as_rows, literal_frame, union_all
 from patronlake.tables import layer_of
 
@@ -100,7 +101,7 @@ def not_null(table: str, name: str, column: str) -> Check:
 
 def lowercase(table: str, name: str, column: str) -> Check:
     """The rows whose text differs from its lower case."""
-    return no_rows_where(table, name, [column], F.col(column) != F.lower(column))
+    return no_rows_where(table, name, [column], F.col(column) != lower(column))
 
 
 def accepted_values(
