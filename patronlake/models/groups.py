@@ -93,6 +93,7 @@ def _best_clustering(points: DataFrame, groups: int) -> tuple[DataFrame, list[Ro
 
 
 def _summaries(points: DataFrame, label: str) -> list[Row]:
+    """Size, mean and summed squared distance of each of a handful of clusters or segments."""
     return (
         points.groupBy(F.col(label).alias("label"))
         .agg(

@@ -104,6 +104,7 @@ def exact_cut_points(rows: DataFrame, measures: Sequence[str], parts: int) -> di
     values = rows.select(*(F.col(name).cast("double") for name in measures))
     histogram = values.unpivot([], list(measures), "measure", "value").dropna().groupBy("measure", "value").count()
     counted = running_totals(histogram, ["measure"], [F.asc("value")], below=preceding_sum(F.col("count")))
+    # One row per measure.
     sizes = counted.groupBy("measure").agg(F.sum("count").alias("size"))
     wanted = F.col("cut_no") * F.col("size")
     cuts = (

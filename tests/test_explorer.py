@@ -1,5 +1,7 @@
 """Searching and SQL over a product of a few made-up customers."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -58,6 +60,13 @@ def test_lookup_is_exact(profile):
     assert [views.lookup_customer(profile, key).count() for key in ("C1", "c1", " C1")] == [1, 0, 0]
 
 
+def test_exported_money_has_two_decimals_and_no_exponent(spark, tmp_path):
+    schema = "first_name string, total_spend double, average_order_value double"
+    profile = literal_frame(spark, [('Bo "B", Jr.', 123456789.5, 0.0)], schema)
+    (file,) = Path(views.export_profile(profile, str(tmp_path))).glob("*.csv")
+    assert file.read_text().splitlines() == [",".join(profile.columns), '"Bo ""B"", Jr.",123456789.50,0.00']
+
+
 def test_sql_names_are_released_and_never_replace_a_view(spark):
     session = spark.newSession()
     answer = adhoc.run_sql(session, "SELECT '{x}', sum(id) FROM numbers", {"numbers": session.range(4)})
