@@ -47,7 +47,9 @@ _LARGEST_VALUE = 4.0
 # The G statistic that a feature needs, which chance gives one feature in a thousand.
 _LEAST_EVIDENCE = 10.8
 
-_SPARSITY = 30.0
+# The L1 penalty is 1 at this G statistic and falls steeply above it, so that chance features explain nothing
+# that well attested ones can.
+_DOUBTED_EVIDENCE = 12.0
 _RIDGE = 0.01
 _MOST_SWEEPS = 200
 _SETTLED = 2e-3
@@ -103,7 +105,7 @@ def train_toxicity_model(
     features, evidence = _telling_features(examples, toxic, total - toxic, most_features)
     encode = partial(_encode_examples, features=features, swapper=IdentitySwapper(identity_terms))
     encoded = examples.mapInArrow(encode, _EXAMPLES).toArrow().sort_by("doc_id")
-    weights, bias = _fit(encoded, _SPARSITY / evidence, pairing, prior)
+    weights, bias = _fit(encoded, (_DOUBTED_EVIDENCE / evidence) ** 5, pairing, prior)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
 
