@@ -9,7 +9,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlake.llm.selection import flag_possible_matches, without_documents
+from patronlake.llm.selection import without_documents
+from patronlake.operators.bloom import flag_possible_matches, possible_matches
 from patronlake.operators.joins import lookup
 from patronlake.sources.scratch import materialize
 
@@ -39,7 +40,7 @@ def exact_duplicates(docs: DataFrame, prefix_chars: int = 256) -> DataFrame:
         F.xxhash64(normalized_text(F.left(text, F.lit(prefix_chars)))).alias("prefix_hash"),
     )
     marks = materialize(marked.select("length", "prefix_hash"))
-    same_length = flag_possible_matches(marks, _shared(marks, "length"), ["length"], "survives").where("survives")
+    same_length = possible_matches(marks, _shared(marks, "length"), ["length"])
     same_start = _shared(same_length, "length", "prefix_hash")
 
     full_hash = F.when(F.col("survives"), F.unhex(F.sha2(normalized_text(F.col("text")), 256)))

@@ -33,7 +33,7 @@ def label_blocks(labelled_pages: DataFrame) -> DataFrame:
 
 
 def train_block_classifier(
-    labelled_pages: DataFrame, most_pages: int = 2000, depth: int = 8, smallest_leaf: int = 5
+    labelled_pages: DataFrame, most_pages: int = 2000, depth: int = 12, smallest_leaf: int = 10
 ) -> DecisionTree:
     """Learn which blocks are main text from at most `most_pages` rows of (html, main_text), chosen by hash.
 

@@ -17,6 +17,7 @@ FEATURES = (
     "content_mark",
     "mark_shortfall",
     "group_weight",
+    "group_share_of_blocks",
     "groups_after_title",
 )
 
@@ -90,7 +91,7 @@ def describe_blocks(html: str | None) -> tuple[list[str], list[tuple[float, ...]
 
     plain = [block for block in blocks if not block.element.furniture and block.link_density < 0.5]
     best_mark = max((block.element.mark for block in plain), default=0)
-    group_words = Counter()
+    group_words, group_blocks = Counter(), Counter(block.element.group for block in blocks)
     for block in plain:
         group_words[block.element.group] += block.words
     largest = max(group_words.values(), default=1)
@@ -107,6 +108,7 @@ def describe_blocks(html: str | None) -> tuple[list[str], list[tuple[float, ...]
             element.mark,
             best_mark - element.mark,
             group_words[element.group] / largest,
+            group_blocks[element.group] / len(blocks),
             after_title.get(element.group, -1),
         )
         for place, element in enumerate(block.element for block in blocks)

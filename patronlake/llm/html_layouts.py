@@ -1,54 +1,71 @@
 """Labelled pages from which the default block classifier learns.
 
-They are made up: common layouts, written with semantic tags, with telling class names, or with neither. The
-classifier sees only counts and markup, so the words are fillers.
+They are made up: common layouts, written with semantic tags, with telling class names, with bare boxes, or flat
+without any. The classifier sees only counts and markup, so the words are fillers.
 """
 
 import random
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patronlake.operators.frames import literal_frame
 
+BOXED_STYLES = ("tags", "names", "bare")
+STYLES = (*BOXED_STYLES, *BOXED_STYLES, "flat")
 
-def layout_examples(spark: SparkSession, pages: int = 450, seed: int = 0) -> DataFrame:
+
+def layout_examples(spark: SparkSession, pages: int = 1400, seed: int = 0, styles: Sequence[str] = STYLES) -> DataFrame:
     """A small table of pages: their `html`, and the `main_text` that a reader would want from it."""
     draw = random.Random(seed)
-    styles = ("tags", "names", "bare")
     rows = [_Page(draw, styles[number % len(styles)]).build() for number in range(pages)]
     return literal_frame(spark, rows, "html string, main_text string")
 
 
 class _Page:
     def __init__(self, draw: random.Random, style: str):
-        self._draw, self._style = draw, style
+        self._draw, self._style, self._is_marked = draw, style, style in ("tags", "names")
         self._serials = count()
         self._main: list[str] = []
 
     def build(self) -> tuple[str, str]:
         """The page and its main text."""
-        top = self._some((self._notice, 0.3), (self._masthead, 0.6), (self._menu, 0.9), (self._advert, 0.5))
-        middle = self._article() + self._some((self._related, 0.3), (self._comments, 0.5), (self._form, 0.2))
+        top = self._some((self._top, 0.75))
+        middle = self._article() + self._some((self._related, 0.25), (self._comments, 0.4), (self._form, 0.15))
         if self._draw.random() < 0.5:
             middle = self._box("main", "content", middle)
         columns = [middle, self._some((self._sidebar, 0.5))]
         self._draw.shuffle(columns)
-        if self._draw.random() < 0.15:
+        if self._style != "flat" and self._draw.random() < 0.15:
             columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
-        bottom = self._some((self._advert, 0.2), (self._footer, 0.9), (self._notice, 0.15))
+        bottom = self._some((self._bottom, 0.65))
         return f"<html><body>{top}{''.join(columns)}{bottom}</body></html>", "\n\n".join(self._main)
 
+    def _top(self) -> str:
+        return self._some((self._notice, 0.3), (self._masthead, 0.6), (self._menu, 0.9), (self._advert, 0.5))
+
+    def _bottom(self) -> str:
+        return self._some((self._advert, 0.2), (self._footer, 0.9), (self._notice, 0.15))
+
     def _article(self) -> str:
-        title = f"<h1>{self._content(1, 14)}</h1>" if self._draw.random() < 0.9 else ""
-        body = self._paragraph()
-        for _ in range(self._draw.choice([0, 1, 2, 3, 5, 8])):
-            body += self._some((self._subheading, 0.15), (self._list, 0.08), (self._insert, 0.1)) + self._paragraph()
-        body += self._some((self._related, 0.15))
-        if self._draw.random() < 0.3:
-            body = f"<div>{body}</div>"
+        title = f"<h1>{self._content(1, 14)}</h1>" if self._draw.random() < 0.8 else ""
+        title += self._some((self._insert, 0.2))
+        if self._is_marked:
+            title = self._draw.choice([title, f"<header>{title}</header>"])
+        sections = self._draw.choice([0, 0, 0, 1, 1, 2, 3] if self._is_marked else [0, 0, 1])
+        body = self._times(sections, sections, lambda: f"<div>{self._passage()}</div>") or self._passage()
+        body += self._some((self._related, 0.15), (self._insert, 0.1))
+        if self._is_marked:
+            body += self._some((lambda: f'<div class="comments">{self._comments()}</div>', 0.15))
         return self._box("article", "post", title + body)
 
+    def _passage(self) -> str:
+        passage = self._paragraph()
+        for _ in range(self._draw.choice([0, 1, 2, 3, 5, 8])):
+            passage += self._some((self._subheading, 0.15), (self._list, 0.08), (self._insert, 0.1)) + self._paragraph()
+        return passage
+
     def _paragraph(self) -> str:
         words = self._content(*self._draw.choice([(1, 4), (3, 20), (15, 60), (30, 150)])).split()
         if len(words) > 5 and self._draw.random() < 0.3:
@@ -63,7 +80,9 @@ class _Page:
         return f"<ul>{self._times(2, 4, lambda: f'<li>{self._content(1, 15)}</li>')}</ul>"
 
     def _insert(self) -> str:
-        return self._link(3, 12, "div") if self._style == "bare" else f'<div class="ad">{self._words(2, 25)}</div>'
+        if self._is_marked and self._draw.random() < 0.6:
+            return f'<div class="ad">{self._words(2, 25)}</div>'
+        return self._link(3, 12, "div")
 
     def _masthead(self) -> str:
         return self._box("header", "masthead", f"{self._link(1, 3, 'div')}<p>{self._words(2, 10)}</p>")
@@ -100,6 +119,8 @@ class _Page:
 
     def _box(self, tag: str, name: str, inside: str) -> str:
         """Even a site that marks its parts leaves some unmarked."""
+        if self._style == "flat":
+            return f"{inside}<hr>"
         if self._style == "bare" or (tag != "article" and self._draw.random() < 0.15):
             return f"<div>{inside}</div>"
         if self._style == "tags" and tag not in ("div", "section"):

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from patronlake.llm.arrays import as_binaries, flat_bytes, offsets_of, row_slabs
 from patronlake.llm.probes import find_probes
-from patronlake.llm.selection import flag_possible_matches, without_documents
+from patronlake.llm.selection import without_documents
 from patronlake.llm.shingles import overlap_counts, set_digests, shingle_sets
+from patronlake.operators.bloom import possible_matches
 from patronlake.operators.components import connected_components
 from patronlake.operators.joins import lookup
 from patronlake.sources.scratch import materialize
@@ -117,7 +118,7 @@ def _blocks_to_meet(members: DataFrame, percent: int) -> DataFrame:
 
 def _multiply_blocks(docs: DataFrame, meetings: DataFrame, width: int, percent: int) -> DataFrame:
     """Per linked set: its `links`, and as `anchors` the smallest id that it reaches within each product."""
-    needed = flag_possible_matches(docs, meetings, ["doc_id"], "needed").where("needed")
+    needed = possible_matches(docs, meetings, ["doc_id"])
     rows = needed.mapInArrow(partial(_matrix_rows, width=width), "doc_id long, digest long, grams binary")
     in_products = (
         rows.dropDuplicates(["doc_id", "digest"])

@@ -5,33 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A Bloom filter has at most this many rows of 16 bytes.
-_FILTER_WORDS = 1 << 21
-
 # Tables of a few numbers per row are broadcast up to this many rows.
 _BROADCAST_ROWS = 1_000_000
 
 _SAMPLED_PER_SLICE = 64
 
 
-def flag_possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """Add a `flag` that is true for all rows whose keys occur in `wanted`, and for a few others.
-
-    This is a blocked Bloom filter of fixed size, so `rows` is never shuffled. Beyond some ten million
-    wanted keys it flags more and more other rows, but it never misses one.
-    """
-    key = F.xxhash64(*keys)
-    word = F.pmod(key, F.lit(_FILTER_WORDS))
-    first, second, third = (
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(key, shift).bitwiseAND(63).cast("int"))
-        for shift in (40, 46, 52)
-    )
-    bits = first.bitwiseOR(second).bitwiseOR(third)
-    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    possible = F.equal_null(F.col("_bits").bitwiseAND(bits), bits)
-    return rows.join(F.broadcast(bloom), word == F.col("_word"), "left").select(*rows.columns, possible.alias(flag))
-
-
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """A stored table of a few numbers per row, marked for broadcast if a count shows it to be small."""
     return F.broadcast(stored) if stored.count() <= _BROADCAST_ROWS else stored
