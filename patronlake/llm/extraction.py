@@ -27,7 +27,8 @@ def label_blocks(labelled_pages: DataFrame) -> DataFrame:
                 texts, features = describe_blocks(page["html"])
                 rows += [list(map(float, row)) for row in features]
                 labels += [text in wanted for text in texts]
-            yield pa.record_batch({"features": pa.array(rows, pa.list_(pa.float64())), "is_main": pa.array(labels, pa.bool_())})
+            columns = [pa.array(rows, pa.list_(pa.float64())), pa.array(labels, pa.bool_())]
+            yield pa.record_batch(columns, ["features", "is_main"])
 
     return labelled_pages.select("html", "main_text").mapInArrow(label, "features array<double>, is_main boolean")
 

@@ -22,7 +22,8 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def rewrite_matches(text: Column, pattern: str, replacements: Column) -> Column:
     """The text with the matches of `pattern` replaced by the strings of an array, in order."""
-    return F.array_join(F.zip_with(F.split(text, pattern), replacements, lambda gap, new: F.concat_ws("", gap, new)), "")
+    pieces = F.zip_with(F.split(text, pattern), replacements, lambda gap, new: F.concat_ws("", gap, new))
+    return F.array_join(pieces, "")
 
 
 @dataclass(frozen=True, repr=False)
@@ -34,7 +35,8 @@ class Feistel:
 
     def permute(self, digits: Column, radices: Column) -> Column:
         """Map an array of digits to another with the same radices."""
-        steps, sign = (F.sequence(F.lit(_STEPS), F.lit(1)), -1) if self.inverse else (F.sequence(F.lit(1), F.lit(_STEPS)), 1)
+        forward = F.sequence(F.lit(1), F.lit(_STEPS))
+        steps, sign = (F.reverse(forward), -1) if self.inverse else (forward, 1)
 
         def advance(state: Column, step: Column) -> Column:
             resting = F.filter(state, lambda _, place: (place + step) % 2 == 0)
@@ -70,9 +72,8 @@ class Feistel:
                 F.transform(places, lambda place: place - first_of[place - 1]),
                 F.transform(places, lambda place: radix_of[place - 1]),
             )
-            return F.zip_with(
-                places, moved, lambda place, digit: F.substring(F.lit(symbols), first_of[place - 1] + digit.cast("int"), 1)
-            )
+            new_places = F.zip_with(places, moved, lambda place, digit: first_of[place - 1] + digit.cast("int"))
+            return F.transform(new_places, lambda place: F.substring(F.lit(symbols), place, 1))
 
         found = F.regexp_extract_all(text, F.lit(f"[{symbols}]"), 0)
         places = F.transform(found, lambda symbol: F.position(symbol, F.lit(symbols)))

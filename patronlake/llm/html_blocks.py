@@ -34,7 +34,14 @@ _CONTAINERS = frozenset("article aside body center div footer form header main n
 _FURNITURE = frozenset("aside dialog footer form menu nav".split())
 
 # The open elements that a start tag ends, besides a paragraph.
-_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDS = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Words in a class, id or role that mark the furniture of a site, an article, or the area around an article.
 _FURNITURE_NAMES = frozenset(

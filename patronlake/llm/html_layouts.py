@@ -115,7 +115,8 @@ class _Page:
         return f"<form><p>{self._words(3, 20)}</p><input><button>{self._words(1, 2)}</button></form>"
 
     def _footer(self) -> str:
-        return self._box("footer", "footer", f"<p>{self._words(3, 35)}</p>{self._times(0, 3, lambda: self._link(1, 3))}")
+        links = self._times(0, 3, lambda: self._link(1, 3))
+        return self._box("footer", "footer", f"<p>{self._words(3, 35)}</p>{links}")
 
     def _box(self, tag: str, name: str, inside: str) -> str:
         """Even a site that marks its parts leaves some unmarked."""

@@ -98,7 +98,7 @@ def _arrange_in_blocks(sets: DataFrame, block_rows: int) -> DataFrame:
     weight = F.sum(F.greatest("size", F.lit(_GRAMS_PER_ROW)))
     families = members.groupBy("family").agg(F.ceil(weight / (block_rows * _GRAMS_PER_ROW)).alias("blocks"))
     block = F.xxhash64("family", F.pmod(F.xxhash64("digest"), F.col("blocks")))
-    return lookup(members, families, ["family"], "inner").select("doc_id", *_SET, "copies", "circles", block.alias("block"))
+    return lookup(members, families, ["family"], "inner").withColumn("block", block).drop("family", "blocks")
 
 
 def _blocks_to_meet(members: DataFrame, percent: int) -> DataFrame:
@@ -107,7 +107,8 @@ def _blocks_to_meet(members: DataFrame, percent: int) -> DataFrame:
     reach = entries.groupBy("circle", F.col("block").alias("partner")).agg(
         F.min("size").alias("smallest"), F.max("size").alias("largest")
     )
-    size_fits = (100 * F.col("size") >= percent * F.col("smallest")) & (100 * F.col("largest") >= percent * F.col("size"))
+    size = F.col("size")
+    size_fits = (100 * size >= percent * F.col("smallest")) & (100 * F.col("largest") >= percent * size)
     return (
         lookup(entries, reach, ["circle"], "inner")
         .where(size_fits)

@@ -51,7 +51,8 @@ def train_language_model(
         raise ValueError(f"There are more than {most_languages} languages; use fewer bucket_bits.")
 
     count = partial(_count_grams, languages=list(documents), longest_gram=longest_gram, bucket_bits=bucket_bits)
-    totals = labelled.mapInArrow(count, "cell int, grams long").groupBy("cell").agg(F.sum("grams").alias("grams")).toArrow()
+    per_task = labelled.mapInArrow(count, "cell int, grams long")
+    totals = per_task.groupBy("cell").agg(F.sum("grams").alias("grams")).toArrow()
     counts = np.zeros((len(documents), 1 << bucket_bits), np.float32)
     counts.flat[totals["cell"].to_numpy()] = totals["grams"].to_numpy()
 

@@ -63,7 +63,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     # As a field of a struct, the null source joins like any other.
     keyed = F.struct("source").alias("source_key")
-    planned = lookup(lined_up.select("*", keyed), targets.select(keyed, "source_size", "target"), ["source_key"], "inner")
+    budgets = targets.select(keyed, "source_size", "target")
+    planned = lookup(lined_up.select("*", keyed), budgets, ["source_key"], "inner")
     budget = F.round("target").cast("long")
     epoch_size = F.greatest("source_size", F.lit(1))
     in_last_epoch = F.greatest(F.least(budget % epoch_size - F.col("words_before"), F.col("size")), F.lit(0))
@@ -84,7 +85,7 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
         docs = docs.groupBy("doc_id", "source").agg(whole_row.alias("row")).select("row.*")
 
     taken = plan_mix(docs, recipe).where(F.col("taken") > 0)
-    plan = broadcast_if_small(materialize(taken.select("doc_id", F.xxhash64("source").alias("source"), "size", "taken")))
+    plan = broadcast_if_small(materialize(taken.selectExpr("doc_id", "xxhash64(source) AS source", "size", "taken")))
     same_document = (docs["doc_id"] == plan["doc_id"]) & (F.xxhash64(docs["source"]) == plan["source"])
     copies = docs.join(plan, same_document).select(
         F.struct(docs["*"]).alias("row"),

@@ -154,9 +154,10 @@ def _choose_probes(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[
     wanted = np.clip(_prefix_lengths(sizes, percent) - (counted - shared), 0, shared)
     # The entries of rows with the same id cannot be told apart, so all of them are probes.
     _, same_id, rows_per_id = np.unique(ids, return_inverse=True, return_counts=True)
+    wanted = np.where(rows_per_id[same_id] > 1, shared, wanted)
     is_new = np.concatenate([[True], (owners[1:] != owners[:-1]) | (grams[1:] != grams[:-1])])[: len(grams)]
     distinct_before = offsets_of(is_new)
-    starts, stops = distinct_before[firsts], distinct_before[firsts + np.where(rows_per_id[same_id] > 1, shared, wanted)]
+    starts, stops = distinct_before[firsts], distinct_before[firsts + wanted]
 
     probes = pa.ListArray.from_arrays(offsets_of(stops - starts), grams[is_new][ranges(starts, stops - starts)])
     chosen = profiles.select(["doc_id", "size", "digest", "common_probes"]).append_column("rare_probes", probes)
@@ -173,7 +174,8 @@ def _home(doc_ids: np.ndarray, parts: int) -> np.ndarray:
 
 def _messages(**columns) -> pa.RecordBatch:
     absent = pa.nulls(len(columns["part"]))
-    return pa.record_batch([pa.array(columns.get(field.name, absent)).cast(field.type) for field in _MESSAGES], _MESSAGES)
+    arrays = [pa.array(columns.get(field.name, absent)).cast(field.type) for field in _MESSAGES]
+    return pa.record_batch(arrays, _MESSAGES)
 
 
 def _receive(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Table, pa.Table]:

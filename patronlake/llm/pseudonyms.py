@@ -77,8 +77,8 @@ def _iban(value: Column, cipher: Feistel) -> Column:
 
     def check_digits(number: Column) -> Column:
         symbols = F.regexp_extract_all(F.concat(number, country, F.lit("00")), F.lit(r"\w"), 0)
-        numbers = F.transform(symbols, lambda symbol: F.conv(symbol, 36, 10).cast("int"))
-        rest = F.aggregate(numbers, F.lit(0), lambda head, tail: (head * F.when(tail < 10, 10).otherwise(100) + tail) % 97)
+        numbers = F.transform(symbols, lambda symbol: F.conv(symbol, 36, 10))
+        rest = F.aggregate(numbers, F.lit(0), lambda head, tail: F.concat(head.cast("string"), tail).cast("int") % 97)
         return F.lpad((98 - rest).cast("string"), 2, "0")
 
     new = let(cipher.permute_text(account, _PLAIN), lambda moved: F.concat(country, check_digits(moved), moved))

@@ -4,7 +4,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from patronlake.llm.arrays import flat_bytes, hash_spans, offsets_of, ranges, scramble, sorted_sets, stretches, word_spans
+from patronlake.llm.arrays import (
+    flat_bytes,
+    hash_spans,
+    offsets_of,
+    ranges,
+    scramble,
+    sorted_sets,
+    stretches,
+    word_spans,
+)
 
 # A column is multiplied as a dense vector once it adds to this share of a product's cells.
 _DENSE_SHARE = 1 / 512

@@ -34,6 +34,7 @@ from patronlake.session import shuffle_partitions
 from patronlake.sources.files import hadoop_path
 
 _MANIFEST = "file string, first_doc_id long, last_doc_id long, documents long, tokens long"
+_DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 _FOOTER = "<QQQqB8s"
 _FOOTER_BYTES = struct.calcsize(_FOOTER)
 _MAGIC = b"PLTOKEF1"
@@ -99,13 +100,14 @@ def write_token_files(docs: DataFrame, encoder: DocumentEncoder, folder: str, sh
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored document: its doc_id, its `start` in the whole corpus, `n_tokens`, and 32-bit `ids`."""
     # One row per shard.
-    shards = sorted(spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest").collect(), key=lambda row: row.first_doc_id)
+    manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest").collect()
+    shards = sorted(manifest, key=lambda shard: shard.first_doc_id)
     starts = accumulate((shard.tokens for shard in shards), initial=0)
     work = [(number, shard.file, start) for number, (shard, start) in enumerate(zip(shards, starts))]
     return (
         literal_frame(spark, work, "number int, file string, start long")
         .repartitionById(max(len(work), 1), "number")
-        .mapInArrow(partial(_read_shards, folder=_uri(spark, folder)), "doc_id long, start long, n_tokens long, ids binary")
+        .mapInArrow(partial(_read_shards, folder=_uri(spark, folder)), _DOCUMENTS)
     )
 
 

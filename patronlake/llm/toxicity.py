@@ -189,7 +189,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             hashes, owners, _ = _features(texts)
             once_per_text, _ = sorted_sets(hashes[np.argsort(owners, kind="stable")], np.bincount(owners))
             features, counts = np.unique(once_per_text.view(np.int64), return_counts=True)
-            yield pa.record_batch({"feature": features, "toxic": np.full(len(counts), toxic, np.int32), "texts": counts})
+            labels = np.full(len(counts), toxic, np.int32)
+            yield pa.record_batch({"feature": features, "toxic": labels, "texts": counts})
 
 
 def _encode_examples(

@@ -18,7 +18,12 @@ from patronlake.operators.frames import literal_frame
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, read_table, with_clashing_columns
 
-PHRASES = [("en", "the cat and the hat"), ("en", "With THIS, that!"), ("de", "die Katze über dem Hut"), ("el", "η γάτα")]
+PHRASES = [
+    ("en", "the cat and the hat"),
+    ("en", "With THIS, that!"),
+    ("de", "die Katze über dem Hut"),
+    ("el", "η γάτα"),
+]
 
 
 def grams(text: str) -> list[str]:
@@ -33,7 +38,8 @@ def fold(doc_id: int, folds: int) -> int:
 @pytest.mark.parametrize("window", [5, 1 << 16])
 def test_posteriors_equal_those_of_plain_naive_bayes(session, monkeypatch, window):
     monkeypatch.setattr(language, "_WINDOW", window)
-    labelled = literal_frame(session, [*PHRASES, (None, "ignored"), ("xx", None)], "lang string, text string").coalesce(2)
+    rows = [*PHRASES, (None, "ignored"), ("xx", None)]
+    labelled = literal_frame(session, rows, "lang string, text string").coalesce(2)
     model = train_language_model(labelled, longest_gram=3, bucket_bits=20, smoothing=0.5)
     texts = ["a", "H", "  t, e ", "ü", "Γ", "hut 12 the"]
 
@@ -54,7 +60,8 @@ def test_odd_texts_ties_and_missing_languages_have_defined_results(session):
     texts = [*ODD_TEXTS, "same", "same", "same " * 30_000 + "zzz " * 300_000]
     docs = with_clashing_columns(documents(session, enumerate(texts)))
     found = sorted(identify_languages(docs, train_language_model(twins)).collect())
-    assert [(row.lang_pred, row.score) == ("und", 0) for row in found] == [not any(map(str.isalpha, text or "")) for text in texts]
+    has_no_letter = [not any(map(str.isalpha, text or "")) for text in texts]
+    assert [(row.lang_pred, row.score) == ("und", 0) for row in found] == has_no_letter
     assert [(row.lang_pred, round(row.score, 3)) for row in found[-3:]] == [("a", 0.5), ("a", 0.5), ("c", 1)]
     assert list(found[0].asDict()) == docs.columns
 
@@ -73,7 +80,11 @@ def test_languages_of_held_out_documents(spark, medium_dir):
 
 def test_counterfactuals_swap_whole_terms_within_sentences():
     pairs = list(IdentitySwapper().pairs("Many amendments. Muslim WOMEN wrote! People read"))
-    assert pairs == [(" muslim women wrote", " local people wrote"), (" muslim women wrote", " christian men wrote"), (" people read", " women read")]
+    assert pairs == [
+        (" muslim women wrote", " local people wrote"),
+        (" muslim women wrote", " christian men wrote"),
+        (" people read", " women read"),
+    ]
 
 
 def test_pairing_stops_neutral_mentions_from_being_flagged(session):

@@ -21,6 +21,7 @@ FIRST, SECOND, CHATTER = prose(1, 60), prose(2, 45), prose(3, 30)
 ARTICLE = f"Harbour reopens\n\n{FIRST}\n\nIt did.\n\n{SECOND}"
 BODY = f"<h1>Harbour reopens</h1><p>{FIRST}<p>It did.</p><p><a href=/x>{SECOND[:11]}</a>{SECOND[11:]}</p>"
 LINKS = "".join(f"<li><a href='/{name}'>{name}</a>" for name in ("Home", "World", "Sport"))
+MARKUP = "<p> </p> <li> <a> </a> <svg> </svg> <div> </div> <h1> <br> <td> <!-- <![ < & x".split()
 
 PAGES = {
     "semantic": (
@@ -39,7 +40,9 @@ PAGES = {
         "<div>All rights reserved by the owner</div>"
     ),
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td>All rights reserved by the owner</table>",
-    "wrapped in a form": f"<form><div class=with-sidebar><nav><ul>{LINKS}</ul></nav><article>{BODY}</article></div></form>",
+    "wrapped in a form": (
+        f"<form><div class=with-sidebar><nav><ul>{LINKS}</ul></nav><article>{BODY}</article></div></form>"
+    ),
     "header in the article": f"<article><header>{BODY.replace('</h1>', '</h1></header>')}</article>",
 }
 
@@ -72,7 +75,7 @@ def test_blocks_know_their_neighbours():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <li> <a> </a> <svg> </svg> <div> </div> <h1> <br> <td> <!-- <![ < & x".split())))
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_any_markup_can_be_read(parts):
     texts, features = describe_blocks(" ".join(parts))
     assert all(texts) and np.isfinite(np.array(features, float).reshape(len(texts), len(FEATURES))).all()
@@ -99,7 +102,8 @@ def test_held_out_blocks_are_classified_well(spark, classifier, styles, accuracy
 def test_odd_pages_have_defined_results(spark, extract):
     paragraphs = [prose(number, 50) for number in range(4000)]
     long, deep = "<article><p>" + "<p>".join(paragraphs), "<article>" + "<div>" * 20_000 + FIRST
-    assert extract(None, "", "<", f"<nav>{LINKS}</nav>", long, long, deep)[3:] == ["", *["\n\n".join(paragraphs)] * 2, FIRST]
+    found = extract(None, "", "<", f"<nav>{LINKS}</nav>", long, long, deep)
+    assert found[3:] == ["", *["\n\n".join(paragraphs)] * 2, FIRST]
     assert extract(None, "", " \n") == ["", "", ""] and extract() == []
     assert train_block_classifier(layout_examples(spark, 0)) == DecisionTree(True)
 
@@ -107,7 +111,9 @@ def test_odd_pages_have_defined_results(spark, extract):
 def test_the_query_returns_each_sample_pages_article(spark, medium_dir):
     def article(page: str) -> str:
         parts = re.split("<p>|<h1>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", "", part)).split()) for part in parts)))
+        blocks = (" ".join(html.unescape(re.sub("<[^>]*>", "", part)).split()) for part in parts)
+        return "\n\n".join(filter(None, blocks))
 
-    expected = {row["page_id"]: (row["url"], text := article(row["html"]), len(text)) for row in read_table(medium_dir, "pages")}
+    pages = read_table(medium_dir, "pages")
+    expected = {row["page_id"]: (row["url"], text := article(row["html"]), len(text)) for row in pages}
     assert {row.page_id: row[1:] for row in queries.html_extraction(spark, medium_dir).collect()} == expected

@@ -148,7 +148,8 @@ def test_token_files_give_back_what_was_written(session, library, tmp_path, end_
 
     # What a lost executor might leave: a file cut short, made up for this test.
     (folder / "from-0-lost.tokens").write_bytes(b"half a shard")
-    assert_same_rows([(*row[:3], id_list(row.ids)) for row in read_token_files(session, str(folder)).collect()], expected)
+    read_back = read_token_files(session, str(folder)).collect()
+    assert_same_rows([(*row[:3], id_list(row.ids)) for row in read_back], expected)
     with pytest.raises(ValueError, match="not a complete"):
         TokenShard(pa.memory_map(str(folder / "from-0-lost.tokens")))
 
