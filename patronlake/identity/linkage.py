@@ -1,11 +1,14 @@
 """Probabilistic record linkage after Fellegi and Sunter (1969), learned without labels.
 
 A pair of accounts has a pattern: the set of fields on which it agrees, written as a bit mask. The
-model needs only the number of pairs with each pattern. Those numbers follow from the sizes of the
-groups that agree on each set of fields, so all pairs are accounted for and none is ever formed.
+model needs only the number of pairs with each pattern, by how widely their contacts are shared. Those
+numbers follow from the sizes of the groups that agree on each set of fields, so all pairs are accounted
+for and none is ever formed.
 """
 
 import math
+from collections import Counter
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,13 +28,19 @@ MATCHES = "customer_matches"
 FIELDS = ("first_name", "last_name", "email", "phone", "state")
 CONTACTS = ("email", "phone")
 
-# Training ignores a contact with more holders, such as a shop counter's. Scoring weighs every value.
-MOST_HOLDERS_IF_PERSONAL = 10
+# A pattern, and the holders of its email and of its phone, 0 for one that it does not agree on.
+PairKind = tuple[int, int, int]
 
-_PATTERNS = np.arange(2 ** len(FIELDS))
-_AGREES = (_PATTERNS[:, None] >> np.arange(len(FIELDS))) & 1
+_PATTERNS = range(2 ** len(FIELDS))
 
-_MOST_ITERATIONS = 2000
+# Counts of holders are rounded down to this many binary digits, which bounds the kinds of pair.
+_HOLDER_DIGITS = 3
+
+_MOST_ITERATIONS = 50_000
+
+
+class UnsettledModelError(RuntimeError):
+    """Expectation maximisation did not converge."""
 
 
 @dataclass(frozen=True)
@@ -50,14 +59,14 @@ class MatchModel:
 
 
 def match_customers(warehouse: Warehouse, customers: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Learn the model from deduplicated customers, and store it with the likely pairs that it finds."""
+    """Learn the model from deduplicated customers, and store it with the matches that it finds."""
     accounts = materialize(comparable_fields(customers))
     size = accounts.count()
     shared = materialize(shared_values(accounts))
-    model = fit_model(count_patterns(personal_contacts_only(shared), size))
+    model = fit_model(count_pairs(shared, size), size)
     with warehouse.change() as change:
         change.replace(MATCH_MODEL, model.as_frame(warehouse.spark))
-        return change.replace(MATCHES, likely_pairs(shared, size, model, threshold))
+        return change.replace(MATCHES, best_matches(shared, size, model, threshold))
 
 
 def comparable_fields(customers: DataFrame) -> DataFrame:
@@ -80,68 +89,68 @@ def shared_values(accounts: DataFrame) -> DataFrame:
     return lookup(cells, shared, ["field", "value"], "inner").groupBy("customer_id").agg(*held)
 
 
-def count_patterns(shared: DataFrame, accounts: int) -> list[int]:
-    """The exact number of account pairs with each pattern."""
-    size = F.col("count").cast("decimal(18,0)")
-    groups = _under_patterns(shared).groupBy("pattern", "values").count()
-    doubled = dict(groups.groupBy("pattern").agg(F.sum(size * (size - 1))).collect())
-    at_least = [int(doubled.get(pattern, 0)) // 2 for pattern in range(len(_PATTERNS))]
-    at_least[0] = math.comb(accounts, 2)
-    # Inclusion and exclusion turns "agrees at least on these fields" into "on exactly these".
-    return [
-        sum(
-            (-1) ** (wider ^ pattern).bit_count() * pairs
-            for wider, pairs in enumerate(at_least)
-            if wider & pattern == pattern
-        )
-        for pattern in range(len(_PATTERNS))
-    ]
+def count_pairs(shared: DataFrame, accounts: int) -> dict[PairKind, int]:
+    """The exact number of account pairs of each kind that occurs."""
 
+    def rounded_holders(name: str) -> Column:
+        holders = F.col(f"{name}.holders")
+        unit = F.pow(2.0, F.greatest(F.length(F.bin(holders)) - _HOLDER_DIGITS, F.lit(0))).cast("long")
+        return F.when(_in_pattern(FIELDS.index(name)), holders - holders % unit).otherwise(0).alias(name)
 
-def personal_contacts_only(shared: DataFrame) -> DataFrame:
-    """The shared values without the emails and phones that too many accounts hold to be one person's."""
-    return shared.withColumns(
-        {name: F.when(F.col(f"{name}.holders") <= MOST_HOLDERS_IF_PERSONAL, F.col(name)) for name in CONTACTS}
-    )
+    size = F.col("count").cast("decimal(18,0)")
+    groups = _under_patterns(shared).groupBy("pattern", *map(rounded_holders, CONTACTS), "values").count()
+    doubled = groups.groupBy("pattern", *CONTACTS).agg(F.sum(size * (size - 1))).collect()
+
+    # Inclusion and exclusion turns "agrees at least on these fields" into "on exactly these".
+    exact = Counter({(0, 0, 0): math.comb(accounts, 2)})
+    for wider, *holders, twice in doubled:
+        for pattern in (pattern for pattern in _PATTERNS if wider & pattern == pattern):
+            kept = (count * (pattern >> FIELDS.index(name) & 1) for name, count in zip(CONTACTS, holders))
+            exact[pattern, *kept] += (-1) ** (wider ^ pattern).bit_count() * (int(twice) // 2)
+    return dict(+exact)
 
 
-def fit_model(pattern_counts: list[int]) -> MatchModel:
-    """Fit the model to the pattern counts by expectation maximisation, anchored on shared contacts.
+def fit_model(pair_counts: Mapping[PairKind, int], accounts: int) -> MatchModel:
+    """Fit the model to the pair counts by expectation maximisation, anchored on shared contacts.
 
     Pairs of strangers grow with the square of the accounts, and true pairs only in step with them. On
     large data a free mixture would therefore take any slight dependence, such as regional first names,
     for the class of matches. So matches are only picked out among the pairs that share a contact;
-    those that share none are inferred from them. Half a pair is added to every count, so that no
-    field is ever taken for proof.
+    those that share none are inferred from them. As in scoring, a contact weighs the less the more
+    accounts hold it, so a shop counter's email takes part without passing for a person's. Half a pair
+    is added to every count, so that no field is ever taken for proof.
     """
+    kinds = np.array(sorted(pair_counts), np.int64).reshape(-1, 1 + len(CONTACTS))
+    pairs = np.array([pair_counts[kind] for kind in sorted(pair_counts)], float)
+    agrees = (kinds[:, :1] >> np.arange(len(FIELDS))) & 1
+    is_contact = np.isin(FIELDS, CONTACTS)
+    is_anchored = agrees[:, is_contact].any(axis=1)
+    held_share = np.zeros(agrees.shape)
+    held_share[:, is_contact] = kinds[:, 1:] / max(accounts, 1)
 
     def agreement_rates(counts: np.ndarray) -> np.ndarray:
-        return (counts @ _AGREES + 0.5) / (counts.sum() + 1)
-
-    def expected(total: float, rates: np.ndarray) -> np.ndarray:
-        return (total + 0.5) * np.where(_AGREES, rates, 1 - rates).prod(axis=1)
+        return (counts @ agrees + 0.5) / (counts.sum() + 1)
 
-    pairs = np.array(pattern_counts, float)
-    is_contact = np.isin(FIELDS, CONTACTS)
-    is_anchored = _AGREES[:, is_contact].any(axis=1)
-    matches = pairs * is_anchored / 2
+    matches = pairs / np.where(kinds[:, 1:] > 0, kinds[:, 1:], np.inf).min(axis=1)
     for _ in range(_MOST_ITERATIONS):
         if_same = np.where(is_contact, agreement_rates(matches), agreement_rates(matches * is_anchored))
         if_different = agreement_rates(pairs - matches)
-        same, different = expected(matches.sum(), if_same), expected((pairs - matches).sum(), if_different)
+        by_chance = np.where(is_contact, held_share, if_different)
+        same = (matches.sum() + 0.5) * np.where(agrees, if_same, 1 - if_same).prod(axis=1)
+        different = ((pairs - matches).sum() + 0.5) * np.where(agrees, by_chance, 1 - if_different).prod(axis=1)
         previous, matches = matches, np.where(is_anchored, pairs * same / (same + different), np.minimum(same, pairs))
-        if np.allclose(matches, previous, rtol=1e-9):
-            break
-    share = (matches.sum() + 0.5) / (pairs.sum() + 1)
-    return MatchModel(float(share), tuple(if_same.tolist()), tuple(if_different.tolist()))
+        if np.allclose(matches, previous, rtol=1e-7):
+            share = (matches.sum() + 0.5) / (pairs.sum() + 1)
+            return MatchModel(float(share), tuple(if_same.tolist()), tuple(if_different.tolist()))
+    raise UnsettledModelError(f"The match model still moves after {_MOST_ITERATIONS} iterations.")
 
 
-def likely_pairs(shared: DataFrame, accounts: int, model: MatchModel, threshold: float) -> DataFrame:
-    """Pairs that are one person with at least the given probability, with the fields that agree.
+def best_matches(shared: DataFrame, accounts: int, model: MatchModel, threshold: float) -> DataFrame:
+    """Each account that is likely one person with another: its best match, and its number of `likely_matches`.
 
+    A pair is likely if it agrees on something and is one person with at least the given probability.
     Agreeing on a rare value weighs more than agreeing on a common one, so a shop counter's email
-    proves little. Accounts that agree on the same values are each paired with the smallest id among
-    them. Any likely pair is thus either listed or joined by two listed pairs that are as likely.
+    proves little. Among equally good matches the smallest id is named.
     """
 
     def evidence(place: int) -> Column:
@@ -157,19 +166,39 @@ def likely_pairs(shared: DataFrame, accounts: int, model: MatchModel, threshold:
         .select("customer_id", *group, sum(map(evidence, range(len(FIELDS))), prior).alias("match_weight"))
         .where(F.col("match_weight") >= math.log2(threshold / (1 - threshold)))
     )
-    anchors = candidates.groupBy(*group).agg(F.min("customer_id").alias("matched_id"))
+    groups = candidates.groupBy(*group).agg(
+        F.min("customer_id").alias("matched_id"), (F.count("*") - 1).alias("others")
+    )
+    later = materialize(lookup(candidates, groups, group, "inner").where("customer_id != matched_id").drop("values"))
+    firsts = later.groupBy(F.col("matched_id").alias("first"), "pattern", "match_weight", "others").agg(
+        F.min("customer_id").alias("matched_id")
+    )
+
+    def with_exactly(narrow: Column) -> Column:
+        """Agreeing on more is never less likely, so the groups at hand suffice for inclusion and exclusion."""
+
+        def add(total: Column, wide: Column) -> Column:
+            extra = wide["pattern"].bitwiseXOR(narrow["pattern"])
+            signed = wide["others"] * (1 - 2 * (F.bit_count(extra) % 2))
+            return total + F.when(extra.bitwiseAND(narrow["pattern"]) == 0, signed).otherwise(0)
+
+        return F.aggregate("groups", F.lit(0).cast("long"), add)
+
+    ranked = F.struct(-F.col("match_weight"), "matched_id", -F.col("pattern"), "pattern", "match_weight")
     agreeing = F.array(*(F.when(_in_pattern(place), name) for place, name in enumerate(FIELDS)))
+    likely = F.aggregate("groups", F.lit(0).cast("long"), lambda total, narrow: total + with_exactly(narrow))
     return (
-        lookup(candidates, anchors, group, "inner")
-        .where(F.col("customer_id") != F.col("matched_id"))
-        .groupBy("customer_id", "matched_id")
-        .agg(F.max("pattern").alias("pattern"), F.max("match_weight").alias("match_weight"))
+        later.unionByName(firsts.withColumnRenamed("first", "customer_id"))
+        .groupBy("customer_id")
+        .agg(F.min(ranked).alias("best"), F.collect_list(F.struct("pattern", "others")).alias("groups"))
+        .select("customer_id", "groups", "best.matched_id", "best.pattern", "best.match_weight")
         .select(
             "customer_id",
             "matched_id",
             F.array_compact(agreeing).alias("agreeing_fields"),
             "match_weight",
             (1 / (1 + F.pow(2.0, -F.col("match_weight")))).alias("match_probability"),
+            likely.alias("likely_matches"),
         )
     )
 

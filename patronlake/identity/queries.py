@@ -31,6 +31,6 @@ def similar_name_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def probabilistic_customer_match(
     spark: SparkSession, data_dir: str, threshold: float = 0.5, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Pairs of accounts that are likely one person, scored by a model learned without labels."""
+    """Each account that likely shares its owner with others, and its best match, learned without labels."""
     customers = planned(spark, data_dir).read(T.SILVER_CUSTOMERS_DEDUP)
     return linkage.match_customers(open_warehouse(spark, warehouse_dir), customers, threshold)

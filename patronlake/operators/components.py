@@ -6,9 +6,6 @@ from pyspark.sql import functions as F
 from patronlake.operators.joins import HotKeys, hot_keys, lookup
 from patronlake.sources.scratch import materialize
 
-# No hub can overload a task in a graph of this size.
-_FEW_LINKS = 20_000
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` that a two-column frame links to another, with a member of its `component` as label.
@@ -20,8 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = materialize(_both_ways(edges.toDF("node", "neighbour")))
     passes: list[tuple[DataFrame, HotKeys]] = []
-    while remaining := links.count():
-        hubs = hot_keys(links, ["node"]) if remaining > _FEW_LINKS else {}
+    while not links.isEmpty():
+        hubs = hot_keys(links, ["node"])
         leaders = materialize(_leaders(links, seed=len(passes)))
         merged = _follow_and_turn(_follow_and_turn(links, leaders, hubs), leaders, hubs)
         links = materialize(merged.where(F.col("node") != F.col("neighbour")).distinct())

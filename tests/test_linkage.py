@@ -3,13 +3,13 @@
 import math
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, permutations
 
 import pytest
 
 from patronlake import tables as T
 from patronlake.feeds import CUSTOMERS
-from patronlake.identity import linkage
+from patronlake.identity import linkage, queries
 from patronlake.plans.lineage import planned
 from patronlake.sources.scratch import materialize
 from tests.archives import customer, feed_frame
@@ -28,10 +28,20 @@ def odd_accounts(spark, odd_dir):
 def test_pattern_counts_equal_those_of_all_pairs(odd_accounts):
     accounts, shared = odd_accounts
     expected = Counter(pattern_of(*pair) for pair in combinations(accounts, 2))
-    assert linkage.count_patterns(shared, len(accounts)) == [expected[pattern] for pattern in range(32)]
+    counted = Counter()
+    for (pattern, *_), pairs in linkage.count_pairs(shared, len(accounts)).items():
+        counted[pattern] += pairs
+    assert counted == expected
 
 
-def test_every_likely_pair_is_listed_or_joined_through_one_account(odd_accounts):
+def test_a_fit_that_does_not_settle_is_reported(odd_accounts, monkeypatch):
+    accounts, shared = odd_accounts
+    monkeypatch.setattr(linkage, "_MOST_ITERATIONS", 2)
+    with pytest.raises(linkage.UnsettledModelError):
+        linkage.fit_model(linkage.count_pairs(shared, len(accounts)), len(accounts))
+
+
+def test_best_matches_and_their_numbers_equal_those_of_all_pairs(odd_accounts):
     accounts, shared = odd_accounts
     model = linkage.MatchModel(0.2, (0.8, 0.7, 0.5, 0.4, 0.9), (0.1,) * 5)
     holders = Counter((name, row[name]) for row in accounts for name in linkage.FIELDS)
@@ -43,13 +53,35 @@ def test_every_likely_pair_is_listed_or_joined_through_one_account(odd_accounts)
             odds *= max(agrees * same * len(accounts) / holders[name, one[name]], (1 - same) / 0.9)
         return math.log2(odds)
 
-    weights = {(b.customer_id, a.customer_id): weight(a, b) for a, b in combinations(sorted(accounts), 2)}
-    listed = {row[:2]: row.match_weight for row in linkage.likely_pairs(shared, len(accounts), model, 0.5).collect()}
-    likely = {pair for pair, value in weights.items() if value >= 0}
-    assert listed == pytest.approx({pair: weights[pair] for pair in listed})
-    assert set() < listed.keys() < likely
-    for a, b in likely - listed.keys():
-        assert any({(a, via.customer_id), (b, via.customer_id)} <= listed.keys() for via in accounts)
+    likely = {}
+    for one, other in permutations(accounts, 2):
+        if weight(one, other) >= 0:
+            fields = [name for place, name in enumerate(linkage.FIELDS) if pattern_of(one, other) >> place & 1]
+            likely.setdefault(one.customer_id, []).append((round(-weight(one, other), 9), other.customer_id, fields))
+    found = {
+        row.customer_id: ((round(-row.match_weight, 9), row.matched_id, row.agreeing_fields), row.likely_matches)
+        for row in linkage.best_matches(shared, len(accounts), model, 0.5).collect()
+    }
+    assert found == {name: (min(matches), len(matches)) for name, matches in likely.items()}
+    assert max(count for _, count in found.values()) > 2
+
+
+def test_a_contact_shared_by_thousands_is_counted_without_listing_its_pairs(spark):
+    crowd = [customer(f"C{number:04d}", last_name=f"last{number % 2}") for number in range(3000)]
+    shared = materialize(linkage.shared_values(linkage.comparable_fields(feed_frame(spark, CUSTOMERS, crowd))))
+    assert linkage.count_pairs(shared, 3000) == {(31, 2560, 2560): 1500 * 1499, (29, 2560, 2560): 1500 * 1500}
+    model = linkage.MatchModel(0.5, (0.9,) * 5, (0.1,) * 5)
+    found = linkage.best_matches(shared, 3000, model, 0.5)["matched_id", "likely_matches"].collect()
+    assert Counter(found) == {("C0000", 1499): 1499, ("C0001", 1499): 1499, ("C0002", 1499): 1, ("C0003", 1499): 1}
+
+
+def test_the_query_finds_second_accounts_in_the_sample_feeds(spark, medium_dir):
+    matches = {row.customer_id: row for row in queries.probabilistic_customer_match(spark, medium_dir).collect()}
+    accounts = planned(spark, medium_dir).read(T.SILVER_CUSTOMERS_DEDUP).count()
+    assert 0.03 * accounts < len(matches) < 0.15 * accounts
+    for row in matches.values():
+        assert row.match_probability >= 0.5 and row.likely_matches >= 1 and len(row.agreeing_fields) >= 2
+        assert matches[row.matched_id].match_weight >= row.match_weight
 
 
 def test_planted_second_accounts_are_found_without_labels(spark, warehouse):
@@ -74,7 +106,7 @@ def test_planted_second_accounts_are_found_without_labels(spark, warehouse):
         for number, row in enumerate(people[:400])
     ]
     matches = linkage.match_customers(warehouse, feed_frame(spark, CUSTOMERS, people + twins)).collect()
-    found = {(row.customer_id, row.matched_id) for row in matches}
+    found = {(max(row[:2]), min(row[:2])) for row in matches}
     planted = {(twin["customer_id"], row["customer_id"]) for twin, row in zip(twins, people)}
     assert len(found & planted) >= 0.95 * len(found)
     assert len(found & planted) >= 0.85 * len(planted)
