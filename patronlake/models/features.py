@@ -6,18 +6,15 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlake.feeds import CUSTOMERS, ORDERS, TICKETS, WEB_EVENTS, Feed
+from patronlake.feeds import CUSTOMERS, LOAD_DATE, ORDERS, TICKETS, WEB_EVENTS, Feed
 from patronlake.functions import money
 from patronlake.operators.frames import union_all
 from patronlake.plans import silver
-from patronlake.sources import Source
+from patronlake.sources.archive import Archive
 from patronlake.sources.scratch import materialize
 
 HORIZON_DAYS = 90
 
-# Models learn from this many earlier cut-offs, one horizon apart.
-TRAINING_CUTOFFS = 3
-
 
 @dataclass(frozen=True)
 class Examples:
@@ -27,19 +24,18 @@ class Examples:
     scoring: DataFrame
 
 
-def examples(source: Source, cutoff: date) -> Examples:
+def examples(archive: Archive, cutoff: date) -> Examples:
     """Training and scoring rows from nothing that is dated after `cutoff`.
 
     Rows are cut off before they are cleaned, so not even a later cancellation can leak in.
     """
 
     def known(feed: Feed) -> DataFrame:
-        return source.rows(feed).where(F.coalesce(F.col(feed.date_column) <= cutoff, F.lit(True)))
+        return archive.rows(feed).where(F.coalesce(F.col(feed.date_column) <= cutoff, F.lit(True)))
 
     orders = silver.active_orders(silver.dedup_orders(known(ORDERS)))
     daily = daily_activity(orders, known(TICKETS), silver.clean_events(known(WEB_EVENTS)))
-    cutoffs = [cutoff - timedelta(days=HORIZON_DAYS * back) for back in range(TRAINING_CUTOFFS + 1)]
-    rows = materialize(behaviour(daily, cutoffs))
+    rows = materialize(behaviour(daily, [*training_cutoffs(archive, cutoff), cutoff]))
     accounts = silver.clean_customers(known(CUSTOMERS)).select("customer_id").distinct()
     return Examples(
         training=rows.where(F.col("cutoff") < cutoff).join(accounts, "customer_id"),
@@ -47,6 +43,16 @@ def examples(source: Source, cutoff: date) -> Examples:
     )
 
 
+def training_cutoffs(archive: Archive, cutoff: date) -> list[date]:
+    """The days one horizon apart that lead back from `cutoff` to the first delivery of any activity.
+
+    What happened before that delivery was not recorded, so an earlier cut-off would teach nothing true.
+    """
+    loaded = union_all(archive.deliveries(feed).select(LOAD_DATE) for feed in (ORDERS, TICKETS, WEB_EVENTS))
+    first = loaded.agg(F.min(LOAD_DATE)).first()[0] or cutoff
+    return [cutoff - timedelta(days=back) for back in range(HORIZON_DAYS, (cutoff - first).days + 1, HORIZON_DAYS)]
+
+
 def daily_activity(active_orders: DataFrame, tickets: DataFrame, events: DataFrame) -> DataFrame:
     """One row per customer and active day. Tickets and carts are flags, so resent rows change nothing."""
     rows = union_all(

@@ -1,7 +1,7 @@
 """Customer groups learned from behaviour, as an alternative to the fixed spend segments."""
 
-import logging
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -13,18 +13,24 @@ from patronlake.plans.gold import TICKET_TALLY
 from patronlake.sources.scratch import materialize
 from patronlake.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 SCALING, MEANS, MEMBERS = "behaviour_scaling", "behaviour_means", "behaviour_clusters"
 
 MEASURES = ("total_orders", "total_spend", "web_events", "ticket_total")
 
-# K-means can settle badly, so it is tried from this many starts until it beats the segments.
-MOST_STARTS = 10
+# K-means can settle badly, so it is tried from this many random starts until it beats the segments.
+RANDOM_STARTS = 3
+
+# A clustering is settled when at most this share of the customers is nearer to another cluster's mean.
+LARGEST_STRAY_SHARE = 0.01
+_MOST_STEPS = 200
 
 _AXES = tuple(f"scaled_{name}" for name in MEASURES)
 
 
+class UnsettledClustersError(RuntimeError):
+    """No settled clustering was found that is at least as tight as the spend segments."""
+
+
 def behaviour_clusters(warehouse: Warehouse, profile: DataFrame, groups: int = 5) -> DataFrame:
     """Put each customer in one of `groups` clusters, and store the scaling, the means and the members.
 
@@ -78,18 +84,48 @@ def _best_clustering(points: DataFrame, groups: int) -> tuple[DataFrame, list[Ro
         labelled = points.withColumn("label", F.xxhash64(*_AXES))
         return labelled, _summaries(labelled, "label")
 
-    to_beat = _spread(_summaries(points, "customer_segment"))
-    vectors = VectorAssembler(inputCols=list(_AXES), outputCol="features")
-    attempts = []
-    for seed in range(MOST_STARTS):
-        kmeans = KMeans(k=groups, seed=seed, maxIter=100, tol=0.005, weightCol="count", predictionCol="label")
-        labelled = kmeans.fit(vectors.transform(different)).transform(vectors.transform(points))
-        clusters = _summaries(labelled, "label")
-        if len(clusters) == groups and _spread(clusters) <= to_beat:
+    segments = _summaries(points, "customer_segment")
+    to_beat = _spread(segments) * (1 + 1e-12) if len(segments) <= groups else math.inf
+    for means in _starts(different, segments, groups):
+        labelled, clusters = _settle(points, means, groups)
+        if _spread(clusters) <= to_beat:
+            return labelled, clusters
+    raise UnsettledClustersError(f"No start gave {groups} clusters that are as tight as the spend segments.")
+
+
+def _starts(different: DataFrame, segments: Sequence[Row], groups: int) -> Iterator[list[list[float]]]:
+    """Means from random starts and, last, those of the segments, from which no step can end up worse."""
+    vectors = VectorAssembler(inputCols=list(_AXES), outputCol="features").transform(different)
+    for seed in range(RANDOM_STARTS):
+        kmeans = KMeans(k=groups, seed=seed, maxIter=100, tol=0.005, weightCol="count")
+        yield [centre.tolist() for centre in kmeans.fit(vectors).clusterCenters()]
+    yield sorted(segment.mean for segment in segments)
+
+
+def _settle(points: DataFrame, means: list[list[float]], groups: int) -> tuple[DataFrame, list[Row]]:
+    """Take Lloyd steps until all clusters are in use and settled. An empty one restarts at the farthest point."""
+    for _ in range(_MOST_STEPS):
+        if len(means) < groups:
+            farthest = F.max(F.struct(_nearest(means)["distance"], F.array(*_AXES).alias("point")))
+            means = [*means, points.select(farthest["point"]).first()[0]]
+            continue
+        labelled = points.withColumn("label", _nearest(means)["label"])
+        clusters = sorted(_summaries(labelled, "label"))
+        means = [cluster.mean for cluster in clusters]
+        strays = F.avg((_nearest(means)["label"] != F.col("label")).cast("int"))
+        if len(clusters) == groups and labelled.select(strays).first()[0] <= LARGEST_STRAY_SHARE:
             return labelled, clusters
-        attempts.append((labelled, clusters))
-    log.warning("No start gave %d clusters that are tighter than the spend segments.", groups)
-    return min(attempts, key=lambda attempt: (-len(attempt[1]), _spread(attempt[1])))
+    raise UnsettledClustersError(f"The clusters still move after {_MOST_STEPS} steps.")
+
+
+def _nearest(means: Sequence[Sequence[float]]) -> Column:
+    """The squared `distance` to the nearest mean, and its place in the list as `label`."""
+
+    def option(label: int) -> Column:
+        distance = sum((F.col(axis) - centre) ** 2 for axis, centre in zip(_AXES, means[label]))
+        return F.struct(distance.alias("distance"), F.lit(label).alias("label"))
+
+    return F.array_min(F.array(*map(option, range(len(means)))))
 
 
 def _summaries(points: DataFrame, label: str) -> list[Row]:

@@ -6,7 +6,7 @@ import pytest
 
 from patronlake.feeds import CUSTOMERS
 from patronlake.models import churn, groups, queries, spend
-from patronlake.models.features import examples
+from patronlake.models.features import examples, training_cutoffs
 from patronlake.models.linear import LinearModel
 from patronlake.sources.archive import Archive
 from patronlake.sql_text import statement
@@ -78,6 +78,29 @@ def test_examples_ignore_later_rows_resends_and_the_account_status(spark, tmp_pa
     assert not churn.train(plain.training).weights and spend.train(plain.training) == LinearModel(100.0)
 
 
+def test_training_goes_back_to_the_first_delivery(spark, tmp_path):
+    tables = {"orders": [order(order_date=ago(9000), load_date=ago(300))], "tickets": [ticket(load_date=ago(630))]}
+    archive = Archive(spark, write_archive(tmp_path, **tables))
+    assert training_cutoffs(archive, ago(90)) == [ago(days) for days in (180, 270, 360, 450, 540, 630)]
+    assert training_cutoffs(archive, ago(541)) == []
+
+
+def test_retention_priorities_rank_the_sample_feeds_buyers(spark, small_dir):
+    rows = sorted(queries.retention_priorities(spark, small_dir).collect(), key=lambda row: row.priority)
+    assert [row.priority for row in rows] == list(range(1, len({row.customer_id for row in rows}) + 1))
+    assert [row.spend_at_risk for row in rows] == sorted((row.spend_at_risk for row in rows), reverse=True)
+    assert len(rows) > 50 and all(0 < row.churn_probability < 1 and row.days_since_activity <= 90 for row in rows)
+
+
+def test_the_segment_means_alone_lead_to_five_clusters_or_an_error(spark, warehouse, odd_dir, monkeypatch):
+    monkeypatch.setattr(groups, "RANDOM_STARTS", 0)
+    assert queries.behaviour_clusters(spark, odd_dir).select("cluster_no").distinct().count() == 5
+    monkeypatch.setattr(groups, "_MOST_STEPS", 1)
+    with pytest.raises(groups.UnsettledClustersError):
+        queries.behaviour_clusters(spark, odd_dir, warehouse.root)
+    assert not warehouse.snapshot().tables
+
+
 def test_retention_priorities_weigh_the_chance_of_lapsing_by_the_spend_at_stake(spark, tmp_path):
     last_orders = {"quiet": (3, "365"), "big": (0, "730"), "small": (0, "365"), "gone": (91, "999"), "free": (0, "0")}
     orders = [order(key, amount, customer_id=key, order_date=ago(days)) for key, (days, amount) in last_orders.items()]
