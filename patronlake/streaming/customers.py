@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from patronlake.feeds import PROFILE_FEEDS, TICKETS
 from patronlake.incremental import merges
+from patronlake.operators.bloom import possible_matches
 from patronlake.operators.joins import lookup
 from patronlake.plans import silver
 from patronlake.sources.scratch import staged
@@ -24,7 +25,10 @@ VALUED_SEGMENTS = ("VIP", "HIGH_VALUE")
 def alert_on_tickets(
     inbox: Inbox, sink: Sink, profile: DataFrame, segments: Sequence[str] = VALUED_SEGMENTS
 ) -> StreamingQuery:
-    """Append one alert for each ticket of a valued customer, the first time that it is seen open."""
+    """Append one alert for each ticket of a valued customer, the first time that it is seen open.
+
+    A Bloom filter of the valued customers keeps the other tickets out of the state.
+    """
     valued = profile.where(F.col("customer_segment").isin(*segments))
     details = ("email", "customer_segment", "total_spend")
     open_tickets = (
@@ -39,7 +43,8 @@ def alert_on_tickets(
             alerts = lookup(opened, valued.select("customer_id", *details), ["customer_id"], "inner")
             change.append(TICKET_ALERTS, alerts.select("ticket_id", "customer_id", *details))
 
-    return sink.start("ticket_alerts", first_sightings(open_tickets), apply, owns=[TICKET_ALERTS])
+    watched = possible_matches(open_tickets, valued, ["customer_id"])
+    return sink.start("ticket_alerts", first_sightings(watched), apply, owns=[TICKET_ALERTS])
 
 
 def maintain_profile(inbox: Inbox, sink: Sink, as_of: date | None = None) -> StreamingQuery:

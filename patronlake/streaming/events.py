@@ -11,32 +11,21 @@ from patronlake.operators.frames import union_all
 from patronlake.operators.joins import with_keys
 from patronlake.plans import silver
 from patronlake.rules import ON_TIME_DAYS
-from patronlake.sources.scratch import staged
 from patronlake.sources.warehouse import Change
 from patronlake.streaming.inbox import Inbox
-from patronlake.streaming.runner import Sink, bundle, first_sightings, unbundle
+from patronlake.streaming.runner import Sink
 
 DISTINCT_EVENTS = "silver_web_events_distinct"
 DAILY_TRAFFIC = "daily_traffic"
+DAILY_TRAFFIC_IDS = "daily_traffic_ids"
 OFF_TIME_EVENTS = "off_time_events"
 
-_SECONDS_PER_DAY = 86_400
-
 
 def ingest_events(inbox: Inbox, sink: Sink) -> StreamingQuery:
-    """Append each different cleaned event row once, however late it is resent.
-
-    A copy has the same date as its original and files are sorted by date, which lets the scan of the
-    stored table skip all days that do not occur in the batch. The calendar bounds the list of days.
-    """
+    """Append each different cleaned event row once, however late it is resent."""
 
     def apply(change: Change, batch: DataFrame) -> None:
-        days = [day for (day,) in batch.select(F.col("event_date").cast("string")).distinct().collect()]
-        same_day = F.col("event_date").isin([day for day in days if day])
-        if None in days:
-            same_day |= F.isnull("event_date")
-        stored = change.read_or_empty(DISTINCT_EVENTS, batch).where(same_day)
-        change.append(DISTINCT_EVENTS, unseen_rows(batch, stored).sortWithinPartitions("event_date"))
+        _append_unseen(change, DISTINCT_EVENTS, batch)
 
     return sink.start("event_ingest", silver.clean_events(inbox.rows(WEB_EVENTS)), apply)
 
@@ -49,28 +38,37 @@ def maintain_engagement(inbox: Inbox, sink: Sink) -> StreamingQuery:
 def count_daily_traffic(inbox: Inbox, sink: Sink) -> StreamingQuery:
     """Count different events and customers per day and channel, among rows at most a week late.
 
-    Other rows go to a side table before the watermark sees them, so a date in the future cannot
-    push it ahead. Deliveries must come in load date order; the state then holds about nine days.
+    Other rows go to a side table. Lateness is judged by a row's own load date, and ids are held against
+    those stored for their day. So files may arrive in any order and be cut into batches anywhere, which a
+    watermark would not allow.
     """
-    events = silver.clean_events(inbox.stream(WEB_EVENTS))
     on_time = F.coalesce(F.datediff(LOAD_DATE, "event_date").between(0, ON_TIME_DAYS), F.lit(False))
     cell = ["event_date", "channel"]
     counts = {"event_count": "event_id", "customers": "customer_id"}
-    ids = (
-        events.where(on_time)
-        .withColumn("event_time", F.timestamp_seconds(F.unix_date("event_date").cast("long") * _SECONDS_PER_DAY))
-        .unpivot(["event_time", *cell], list(counts.values()), "id_column", "id")
-        .withWatermark("event_time", f"{ON_TIME_DAYS + 1} days")
-    )
 
     def apply(change: Change, batch: DataFrame) -> None:
-        with staged(change.spark, batch) as rows:
-            new = {name: F.when(F.col("id_column") == column, F.col("id")) for name, column in counts.items()}
-            gains = unbundle(rows, "ids").groupBy(*cell).agg(*(F.count(new[name]).alias(name) for name in counts))
-            so_far = with_keys(change.read_or_empty(DAILY_TRAFFIC, gains), gains, cell)
-            totals = union_all([so_far, gains]).groupBy(*cell).agg(*(F.sum(name).alias(name) for name in counts))
-            change.upsert(DAILY_TRAFFIC, totals, cell)
-            change.append(OFF_TIME_EVENTS, unbundle(rows, "off_time"))
-
-    both = bundle(ids=first_sightings(ids), off_time=events.where(~on_time))
-    return sink.start("daily_traffic", both, apply, owns=[DAILY_TRAFFIC, OFF_TIME_EVENTS])
+        ids = batch.where(on_time).unpivot(cell, list(counts.values()), "id_column", "id")
+        new = {name: F.when(F.col("id_column") == column, F.col("id")) for name, column in counts.items()}
+        unseen = _append_unseen(change, DAILY_TRAFFIC_IDS, ids)
+        gains = unseen.groupBy(*cell).agg(*(F.count(new[name]).alias(name) for name in counts))
+        so_far = with_keys(change.read_or_empty(DAILY_TRAFFIC, gains), gains, cell)
+        totals = union_all([so_far, gains]).groupBy(*cell).agg(*(F.sum(name).alias(name) for name in counts))
+        change.upsert(DAILY_TRAFFIC, totals, cell)
+        change.append(OFF_TIME_EVENTS, batch.where(~on_time))
+
+    events = silver.clean_events(inbox.stream(WEB_EVENTS))
+    return sink.start("daily_traffic", events, apply, owns=[DAILY_TRAFFIC, DAILY_TRAFFIC_IDS, OFF_TIME_EVENTS])
+
+
+def _append_unseen(change: Change, table: str, rows: DataFrame) -> DataFrame:
+    """Add the different rows that a table does not hold yet, and return them.
+
+    A copy has the same event_date as its original and files are sorted by date, which lets the scan of the
+    stored table skip all days that do not occur in the batch. The calendar bounds the list of days.
+    """
+    days = [day for (day,) in rows.select(F.col("event_date").cast("string")).distinct().collect()]
+    same_day = F.col("event_date").isin([day for day in days if day])
+    if None in days:
+        same_day |= F.isnull("event_date")
+    stored = change.read_or_empty(table, rows).where(same_day)
+    return change.append(table, unseen_rows(rows, stored).sortWithinPartitions("event_date"))

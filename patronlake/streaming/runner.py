@@ -1,5 +1,6 @@
 """Running a stream into the warehouse so that every batch takes effect exactly once."""
 
+import json
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from patronlake.operators.frames import union_all
+from patronlake.sources import files
 from patronlake.sources.warehouse import Change, Warehouse
 
 Apply = Callable[[Change, DataFrame], object]
@@ -44,13 +46,21 @@ class Sink:
         """Start or resume the stream `name`, and let `apply` write each batch of new or changed rows.
 
         A batch's writes and its number are committed together. Readers never see half a batch, and
-        one that Spark repeats after a failure is recognised and not applied again.
+        one that Spark repeats after a failure is recognised and not applied again. Numbers restart with
+        every checkpoint, so a stream is refused if the one that wrote its earlier batches is gone.
 
-        A stream with a state store `owns` its tables: it cannot know what another job put into them.
+        A stream that adds to counts or alerts `owns` its tables: it cannot know what another job put into them.
         """
         progress, stored = f"stream {name}", self.warehouse.snapshot()
         if progress not in stored.marks and (taken := [table for table in owns if table in stored]):
             raise ValueError(f"Another job has built {', '.join(taken)}; give the stream its own warehouse.")
+        checkpoint = f"{self.warehouse.root}/_streams/{self.warehouse.area_name}/{name}"
+        writer, query_id = f"{progress} query", _query_id(rows.sparkSession, checkpoint)
+        if progress in stored.marks and (query_id is None or stored.marks.get(writer, query_id) != query_id):
+            raise ValueError(
+                f"{checkpoint} is not the checkpoint of the stream that wrote this warehouse. "
+                "Restore that one, or replay the inbox into a new warehouse."
+            )
 
         def write(batch: DataFrame, batch_no: int) -> None:
             with self.warehouse.change() as change:
@@ -60,9 +70,9 @@ class Sink:
                     return
                 apply(change, batch)
                 change.marks[progress] = batch_no
+                change.marks[writer] = query_id or _query_id(change.spark, checkpoint)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        checkpoint = f"{self.warehouse.root}/_streams/{self.warehouse.area_name}/{name}"
         with _STARTING, _settings_for_start(rows.sparkSession, self.state_partitions):
             return (
                 rows.writeStream.outputMode("update")
@@ -78,8 +88,7 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 
     Unlike `dropDuplicates`, this is an aggregation, which folds copies before the shuffle: a row
     that is resent a billion times does not end up in one task. Batches are told apart by their start
-    time, which Spark logs and reuses when it repeats one. A watermark on one of the columns lets old
-    rows leave the state.
+    time, which Spark logs and reuses when it repeats one.
     """
     return (
         stream.withColumn("_batch_time", F.current_timestamp())
@@ -100,6 +109,12 @@ def unbundle(batch: DataFrame, name: str) -> DataFrame:
     return batch.where(F.isnotnull(name)).select(f"{name}.*")
 
 
+def _query_id(spark: SparkSession, checkpoint: str) -> str | None:
+    """The id that Spark gave the stream of a checkpoint, if that has ever been started."""
+    metadata = f"{checkpoint}/metadata"
+    return json.loads(files.read_text(spark, metadata))["id"] if files.exists(spark, metadata) else None
+
+
 @contextmanager
 def _settings_for_start(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they are only changed until then."""

@@ -1,5 +1,6 @@
 """Streams under failures, restarts and awkward arrival orders, on a few made-up rows."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from patronlake import tables as T
 from patronlake.feeds import CUSTOMERS, ORDERS, PAYMENTS, PROFILE_FEEDS, TICKETS, WEB_EVENTS
 from patronlake.incremental.merges import STATE_TABLES
+from patronlake.operators.frames import literal_frame
 from patronlake.period import REPORT_DATE
 from patronlake.plans.lineage import PlannedTables
 from patronlake.plans.refresh import store_planned
@@ -43,20 +45,29 @@ def deliver(inbox):
     return lambda feed, *rows: inbox.deliver(feed, feed_frame(inbox.spark, feed, list(rows), True).coalesce(1))
 
 
+def alert_on_one_vip(inbox, sink):
+    rows = [("C1", "ana@shop.test", "VIP", 1e5), ("C2", "bo@shop.test", "REGULAR", 3e4)]
+    schema = "customer_id string, email string, customer_segment string, total_spend double"
+    return customers.alert_on_tickets(inbox, sink, literal_frame(inbox.spark, rows, schema))
+
+
 @pytest.mark.parametrize("committed", [False, True])
 @pytest.mark.parametrize(
     "job, table, expected",
     [
         (events.maintain_engagement, T.GOLD_ENGAGEMENT, [("C1", 3, ago(5), ago(1), 0, 3, 0, 0, 0, 1, 0, 3)]),
         (events.count_daily_traffic, events.DAILY_TRAFFIC, [(ago(1), "WEB", 3, 1), (ago(5), "EMAIL", 1, 1)]),
+        (alert_on_one_vip, customers.TICKET_ALERTS, [(f"T{n}", "C1", "ana@shop.test", "VIP", 1e5) for n in "123"]),
     ],
-    ids=["remembering in tables", "remembering in a state store"],
+    ids=["remembering in silver tables", "remembering in a table of ids", "remembering in a state store"],
 )
 def test_a_batch_counts_once_whether_a_stop_comes_before_or_after_its_commit(
     inbox, sink, deliver, monkeypatch, job, table, expected, committed
 ):
     deliver(WEB_EVENTS, event())
+    deliver(TICKETS, ticket())
     job(inbox, sink).awaitTermination()
+    deliver(TICKETS, ticket(), ticket("T2"))
     deliver(WEB_EVENTS, event(), event(channel="email", event_date=ago(5)), event("E2"))
     commit = files.create_text
 
@@ -71,14 +82,16 @@ def test_a_batch_counts_once_whether_a_stop_comes_before_or_after_its_commit(
     assert sink.warehouse.snapshot().version == 1 + committed
 
     deliver(WEB_EVENTS, event("E2"), event("E3"))
+    deliver(TICKETS, ticket("T2"), ticket("T3"))
     job(inbox, sink).awaitTermination()
     assert_same_rows(sink.warehouse.read(table), expected)
 
 
 def test_running_streams_share_a_warehouse_and_keep_their_state_on_disk(inbox, sink, deliver):
     deliver(WEB_EVENTS)
+    deliver(TICKETS, ticket())
     running = Sink(sink.warehouse, every="100 milliseconds")
-    streams = [events.ingest_events(inbox, running), events.count_daily_traffic(inbox, running)]
+    streams = [job(inbox, running) for job in (events.ingest_events, alert_on_one_vip, events.count_daily_traffic)]
     try:
         for rows in ([event(None, event_date=None)], [event(None, event_date=None, channel=" web"), event()]):
             deliver(WEB_EVENTS, *rows)
@@ -122,7 +135,7 @@ def test_the_profile_stream_goes_on_from_a_refreshed_warehouse(inbox, sink, odd_
     assert_matches_sql(sink.warehouse.read(T.PROFILE), odd_dir, statement("customer_profile"))
 
 
-def test_daily_traffic_keeps_week_old_rows_and_forgets_older_state(inbox, sink, deliver):
+def test_daily_traffic_counts_week_old_rows_whenever_their_file_arrives(inbox, sink, deliver):
     def visit(event_id, happened, loaded):
         return event(event_id, event_date=ago(happened), load_date=ago(loaded))
 
@@ -130,18 +143,45 @@ def test_daily_traffic_keeps_week_old_rows_and_forgets_older_state(inbox, sink,
         [visit("old", 60, 60), visit("first", 17, 17), visit("future", -300, 10), visit("today", 10, 10)],
         [visit("first", 17, 10), visit("stale", 18, 10)],
         [visit("first", 17, 10), visit("week late", 17, 10)],
+        [visit("old", 60, 55), visit("held up", 60, 53)],
     ]
     for rows in waves:
         deliver(WEB_EVENTS, *rows)
         events.count_daily_traffic(inbox, sink).awaitTermination()
     assert_same_rows(
         sink.warehouse.read(events.DAILY_TRAFFIC),
-        [(ago(60), "WEB", 1, 1), (ago(17), "WEB", 2, 1), (ago(10), "WEB", 1, 1)],
+        [(ago(60), "WEB", 2, 1), (ago(17), "WEB", 2, 1), (ago(10), "WEB", 1, 1)],
     )
     assert_same_rows(sink.warehouse.read(events.OFF_TIME_EVENTS).select("event_id"), [("future",), ("stale",)])
+
+
+def test_daily_traffic_is_the_same_with_one_unordered_file_per_batch(inbox, sink, small_dir):
+    inbox.deliver(WEB_EVENTS, Archive(inbox.spark, small_dir).deliveries(WEB_EVENTS).repartition(4))
+    stream = events.count_daily_traffic(Inbox(inbox.spark, inbox.folder, most_bytes_per_batch=1), sink)
+    stream.awaitTermination()
+    assert len(stream.recentProgress) == 4
+    assert_matches_sql(sink.warehouse.read(events.DAILY_TRAFFIC), small_dir, statement("stream_daily_traffic"))
+
+
+def test_a_warehouse_without_its_own_checkpoint_is_refused(inbox, sink, deliver, tmp_path):
+    deliver(WEB_EVENTS, event())
+    other, copy = (Sink(Warehouse(inbox.spark, str(tmp_path / name))) for name in ("other", "copy"))
+    for target in (sink, other):
+        events.ingest_events(inbox, target).awaitTermination()
+    shutil.copytree(sink.warehouse.root, copy.warehouse.root, ignore=shutil.ignore_patterns("_streams"))
+    with pytest.raises(ValueError, match="not the checkpoint"):
+        events.ingest_events(inbox, copy)
+    shutil.copytree(f"{other.warehouse.root}/_streams", f"{copy.warehouse.root}/_streams")
+    with pytest.raises(ValueError, match="not the checkpoint"):
+        events.ingest_events(inbox, copy)
+
+
+def test_alerts_keep_state_only_for_valued_customers(inbox, sink, deliver):
+    deliver(TICKETS, ticket(), ticket("T2", customer_id="C2"), ticket("T3", customer_id="C9"))
+    alert_on_one_vip(inbox, sink).awaitTermination()
     (checkpoint,) = Path(sink.warehouse.root).glob("_streams/*/*")
     state = inbox.spark.read.format("statestore").load(str(checkpoint))
-    assert {row.event_date for row in state.select("key.event_date").collect()} == {ago(17), ago(10)}
+    assert_same_rows(state.select("key.ticket_id"), [("T1",)])
 
 
 def test_payments_match_in_any_order_and_waiting_orders_fall_overdue(inbox, sink, deliver):
