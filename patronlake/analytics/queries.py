@@ -34,8 +34,8 @@ def ticket_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticket_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many tickets of each category were raised, settled and left waiting, day by day."""
-    return service.ticket_backlog(ticket_lifecycle(spark, data_dir))
+    """How many tickets of each category were raised, settled, reopened and left waiting, day by day."""
+    return service.ticket_backlog(silver.clean_tickets(Archive(spark, data_dir).deliveries(TICKETS)))
 
 
 def open_ticket_queue(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from patronlake.feeds import LOAD_DATE, TICKETS
 from patronlake.functions import money
 from patronlake.functions.dates import days_before, newest_first
-from patronlake.operators.dedup import best_per_key
+from patronlake.operators.dedup import best_per_key, sortable
 from patronlake.operators.frames import as_rows, labelled
 from patronlake.operators.joins import as_of_join, hot_keys, lookup
 from patronlake.operators.ordering import (
@@ -50,24 +50,50 @@ def ticket_lifecycle(delivered_tickets: DataFrame) -> DataFrame:
     )
 
 
-def ticket_backlog(lifecycle: DataFrame) -> DataFrame:
-    """Tickets raised, settled and still waiting in each category, on every day on which that changed.
+def ticket_backlog(delivered_tickets: DataFrame) -> DataFrame:
+    """Tickets raised, settled, reopened and still waiting in each category, on every day on which that changed.
 
-    A ticket is settled on the day of its first resolution, but only if it is not open again now, and
-    never before it was raised. Tickets without a date cannot be placed and are left out.
+    A ticket waits from its date. Every delivery that turns its status from open to settled, or back, moves
+    it on that day, but never before it was raised. Its date and category are those of its first dated row,
+    so a later status changes no earlier day. Tickets without a date cannot be placed and are left out.
     """
-    settled_on = F.when(F.col("ticket_status").isin(*SETTLED), F.greatest("ticket_date", "resolved_date"))
+    status, is_settled = F.col("ticket_status"), F.col("is_settled")
+    origin = F.when(F.isnotnull("ticket_date"), sortable([], [LOAD_DATE, "ticket_date", "category"]))
+    ticket = Window.partitionBy("ticket_id")
+    history = ticket.orderBy(LOAD_DATE)
+    before = history.rowsBetween(Window.unboundedPreceding, -1)
+    # One row per ticket and load date, which bounds the windows by the calendar.
+    deliveries = (
+        delivered_tickets.where(F.isnotnull("ticket_id"))
+        .groupBy("ticket_id", LOAD_DATE)
+        .agg(
+            F.bool_or(F.when(status.isin(*STATUS_PRECEDENCE), status.isin(*SETTLED))).alias("is_settled"),
+            F.min(origin).alias("origin"),
+        )
+        .withColumns(
+            {
+                "origin": F.min("origin").over(ticket),
+                "is_first": F.row_number().over(history) == 1,
+                "was_settled": F.coalesce(F.last(is_settled, ignorenulls=True).over(before), F.lit(False)),
+            }
+        )
+        .where(F.isnotnull("origin"))
+    )
+    raised_on = F.col("origin.ticket_date")
+    turn = F.when(is_settled != F.col("was_settled"), F.when(is_settled, "settled").otherwise("reopened"))
     movements = as_rows(
-        [{"day": F.col("ticket_date"), "raised": 1, "settled": 0}, {"day": settled_on, "raised": 0, "settled": 1}]
+        [
+            {"day": raised_on, "movement": F.when(F.col("is_first"), "raised")},
+            {"day": F.greatest(raised_on, F.col(LOAD_DATE)), "movement": turn},
+        ]
     )
     so_far = Window.partitionBy("category").orderBy("day")
     return (
-        lifecycle.where(F.isnotnull("ticket_date"))
-        .select("category", movements)
-        .where(F.isnotnull("day"))
+        deliveries.select("origin.category", movements)
+        .where(F.isnotnull("movement"))
         .groupBy("category", "day")
-        .agg(F.sum("raised").alias("raised"), F.sum("settled").alias("settled"))
-        .withColumn("waiting", F.sum(F.col("raised") - F.col("settled")).over(so_far))
+        .agg(*(F.count_if(F.col("movement") == name).alias(name) for name in ("raised", "settled", "reopened")))
+        .withColumn("waiting", F.sum(F.col("raised") + F.col("reopened") - F.col("settled")).over(so_far))
     )
 
 

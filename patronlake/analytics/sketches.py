@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from patronlake.feeds import MONEY
 from patronlake.functions.dates import month_of
-from patronlake.profiling.measures import distinct_sketch
+from patronlake.profiling.measures import distinct_sketch, merge_group
 
 DAILY_REACH = "daily_reach"
 
@@ -14,9 +14,6 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A KLL sketch of this size misplaces a value by under 0.04% of the rows, 99 times in 100.
 _QUANTILE_SKETCH_SIZE = 8192
 
-# A month's sketches are merged in this many groups first, so no task receives one from every task.
-_MERGE_GROUPS = 256
-
 
 def daily_reach(events: DataFrame) -> DataFrame:
     """A sketch of the customers seen on each day and channel, at most 16 KB each."""
@@ -53,7 +50,7 @@ def order_quantiles(active_orders: DataFrame) -> DataFrame:
 
     sketch = F.kll_sketch_agg_bigint((F.col("order_amount") * 100).cast("long"), _QUANTILE_SKETCH_SIZE)
     return (
-        active_orders.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        active_orders.withColumn("merge_group", merge_group())
         .groupBy(month_of("order_date").alias("order_month"), "merge_group")
         .agg(F.count("*").alias("order_count"), sketch.alias("amounts"))
         .groupBy("order_month")

@@ -10,6 +10,8 @@ from patronlake.operators.frames import as_rows, labelled, union_all
 # 2**14 registers give a standard error of 0.8% in a sketch of 16 KB.
 SKETCH_BITS = 14
 
+_MERGE_GROUPS = 256
+
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows and columns of each table."""
@@ -92,6 +94,11 @@ def profile_relationship(child: DataFrame, parent: DataFrame, key: str) -> DataF
     )
 
 
+def merge_group() -> Column:
+    """A key by which to merge sketches a first time, so that no task receives one from every task."""
+    return F.spark_partition_id() % _MERGE_GROUPS
+
+
 def distinct_sketch(name: str) -> Column:
     """Aggregate: a mergeable HyperLogLog sketch of a column's non-null values.
 
@@ -102,16 +109,17 @@ def distinct_sketch(name: str) -> Column:
 
 def estimate_cardinality(rows: DataFrame) -> DataFrame:
     """The exact number of values in each column, and an estimate of how many are different."""
-    return rows.select(
-        as_rows(
-            {
-                "column_name": name,
-                "value_count": F.count(name),
-                "approx_distinct": F.least(F.hll_sketch_estimate(distinct_sketch(name)), F.count(name)),
-            }
-            for name in rows.columns
-        )
-    )
+
+    def summary(name: str) -> Column:
+        return F.struct(F.count(name).alias("values"), distinct_sketch(name).alias("sketch")).alias(name)
+
+    def totals(name: str) -> dict:
+        values = F.zeroifnull(F.sum(F.col(name)["values"]))
+        estimate = F.hll_sketch_estimate(F.hll_union_agg(F.col(name)["sketch"]))
+        return {"column_name": name, "value_count": values, "approx_distinct": F.least(estimate, values)}
+
+    groups = rows.withColumn("_merge_group", merge_group()).groupBy("_merge_group").agg(*map(summary, rows.columns))
+    return groups.select(as_rows(map(totals, rows.columns)))
 
 
 def heavy_hitters(rows: DataFrame, key: str, share: float) -> DataFrame:
