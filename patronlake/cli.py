@@ -5,26 +5,31 @@ import logging
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from patronlake import tables as T
 from patronlake.explorer import adhoc, catalog, search, views
+from patronlake.explorer.overview import overview
 from patronlake.feeds import FEEDS
 from patronlake.incremental.deliveries import apply_delivery
+from patronlake.incremental.merges import LOOKUP_COLUMNS
+from patronlake.landing.archiving import add_deliveries
 from patronlake.landing.ingest import ingest
 from patronlake.landing.lines import read_delivery
-from patronlake.plans import refresh, reports
+from patronlake.plans import consumers, refresh, reports
+from patronlake.plans.erasure import erase_customers
 from patronlake.profiling import feeds as profiles
 from patronlake.profiling.measures import row_counts
 from patronlake.quality import gate, suite
 from patronlake.quality.quarantine import quarantine_and_release
 from patronlake.registry import ready_made_queries
 from patronlake.session import build_session
-from patronlake.sources.archive import Archive
-from patronlake.sources.csv_files import CsvFeeds
+from patronlake.sources.archive import ERASURE_REQUESTS, SAVED_SEARCHES, Archive
+from patronlake.sources.csv_files import CsvFeeds, read_csv
 from patronlake.sources.scratch import materialize
 from patronlake.sources.warehouse import MissingTableError, Warehouse
 from patronlake.streaming import customers, events, orders
@@ -113,22 +118,59 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild all sixteen tables, or resume a rebuild that stopped."""
     warehouse = Warehouse(spark, args.warehouse)
     refresh.full_refresh(warehouse, _source(spark, args), args.as_of)
+    consumers.open_to_consumers(warehouse, args.database)
     return reports.refresh_report(warehouse.snapshot())
 
 
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild all tables, and release them only if every check passes."""
     warehouse = Warehouse(spark, args.warehouse)
-    return gate.release_summary(warehouse, gate.gated_refresh(warehouse, _source(spark, args), args.as_of))
+    release = gate.gated_refresh(warehouse, _source(spark, args), args.as_of)
+    consumers.open_to_consumers(warehouse, args.database)
+    return gate.release_summary(warehouse, release)
 
 
 def _quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
     """Set aside the rows that would fail a check, and publish the rest."""
     warehouse = Warehouse(spark, args.warehouse)
     release = quarantine_and_release(warehouse, Archive(spark, args.archive), args.as_of)
+    consumers.open_to_consumers(warehouse, args.database)
     return gate.release_summary(warehouse, release)
 
 
+def _share(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the current tables as views of a database, and the products at fixed paths."""
+    database = consumers.open_to_consumers(Warehouse(spark, args.warehouse), args.database)
+    return spark.sql("SHOW VIEWS IN IDENTIFIER(:database)", {"database": f"`{database}`"})
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Stamp a delivery of CSV feeds with its load date, and add it to an archive and to any stream inbox."""
+    archive, source = Archive(spark, args.archive), _source(spark, args)
+    if args.inbox and not args.load_date:
+        raise ValueError("An inbox takes one delivery at a time; give --load-date.")
+    add_deliveries(archive, source, args.load_date)
+    if args.inbox:
+        added = archive.after(args.load_date - timedelta(days=1)).until(args.load_date)
+        for feed in filter(source.has, FEEDS):
+            Inbox(spark, args.inbox).deliver(feed, added.deliveries(feed))
+
+
+def _erase(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Remove the customers who asked for it. It fails while older folders or other tables may still hold them."""
+    if args.requests.endswith(".csv"):
+        requests = read_csv(spark, args.requests, StructType.fromDDL(ERASURE_REQUESTS))
+    else:
+        requests = spark.read.schema(ERASURE_REQUESTS).parquet(args.requests)
+    erasure = erase_customers(Warehouse(spark, args.warehouse), requests, args.as_of)
+    for folder in erasure.old_folders:
+        print(f"Still to delete: {folder}")
+    for table in erasure.other_tables:
+        print(f"Still to rebuild: {table}")
+    nothing_left = not erasure.old_folders and not erasure.other_tables
+    return erasure.report.withColumn("erased", (F.col("leftover_rows") == 0) & F.lit(nothing_left))
+
+
 def _check(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the quality checks on the stored tables."""
     if not args.source and args.only in (None, "bronze"):
@@ -169,6 +211,12 @@ def _explore(spark: SparkSession, args: Namespace) -> DataFrame:
     return search.explore(_profile(spark, args), request).orderBy("sort_position")
 
 
+def _overview(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count the customers of every filter option and saved search, and name the top spender of each."""
+    saved = spark.read.schema(SAVED_SEARCHES).parquet(args.searches) if args.searches else None
+    return overview(Warehouse(spark, args.warehouse).snapshot(), saved).orderBy("section", "item")
+
+
 def _lookup(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show one customer's profile and card."""
     row = views.lookup_customer(_profile(spark, args), args.customer_id)
@@ -193,11 +241,12 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the named tables in one piece, and list the folders that nothing uses any more."""
+    """Rewrite the named tables in one piece, clustered for merges, and list the folders that nothing uses."""
     warehouse = Warehouse(spark, args.warehouse)
     with warehouse.change() as change:
         for name in args.table:
-            change.compact(name)
+            change.compact(name, LOOKUP_COLUMNS.get(name))
+    consumers.renew(warehouse)
     print(*warehouse.unused_folders(), sep="\n")
 
 
@@ -246,6 +295,7 @@ _OPTIONS = {
     "--archive": {"required": True, "help": "folder that holds the feeds as Parquet, with load dates"},
     "--as-of": {"type": date.fromisoformat, "help": "the day on which activity is judged"},
     "--strict": {"action": "store_true", "help": "use the 16-column product with the 30/90-day status"},
+    "--database": {"help": "the catalog database for the views; at first patronlake, then the one last used"},
     "--area": {"default": "live", "help": "the set of tables to read, such as reports"},
 }
 
@@ -268,9 +318,17 @@ def _parser() -> ArgumentParser:
     add(_silver, "--warehouse")
     add(_gold, "--warehouse")
     add(_product, "--warehouse", "--as-of", "--strict")
-    add(_refresh, *loading, "--as-of")
-    add(_publish, *loading, "--as-of", verdict="published")
-    add(_quarantine, "--warehouse", "--archive", "--as-of", verdict="published")
+    add(_refresh, *loading, "--as-of", "--database")
+    add(_publish, *loading, "--as-of", "--database", verdict="published")
+    add(_quarantine, "--warehouse", "--archive", "--as-of", "--database", verdict="published")
+    add(_share, "--warehouse", "--database")
+
+    archive = add(_archive, "--source", "--feed-file", "--archive")
+    archive.add_argument("--load-date", type=date.fromisoformat, help="unless folders load_date=YYYY-MM-DD tell it")
+    archive.add_argument("--inbox", help="also drop the rows into this folder, for the streams")
+
+    erase = add(_erase, "--warehouse", "--as-of", verdict="erased")
+    erase.add_argument("requests", help="a .csv file or Parquet table of request_id, customer_id and request_date")
 
     check = add(_check, "--warehouse", "--feed-file", verdict="passed")
     check.add_argument("--source", help=_OPTIONS["--source"]["help"])
@@ -293,6 +351,7 @@ def _parser() -> ArgumentParser:
     explore.add_argument("--segment", action="append", help="keep this spend segment; may be repeated")
     explore.add_argument("--status", action="append", help="keep this activity status; may be repeated")
 
+    add(_overview, "--warehouse").add_argument("--searches", help="Parquet table of saved searches")
     add(_lookup, "--warehouse", "--strict", vertical=True).add_argument("customer_id")
     add(_catalog, "--warehouse", "--area").add_argument("table", nargs="*")
     add(_export, "--warehouse", "--strict").add_argument("folder", help="where numbered exports are kept")
@@ -302,5 +361,5 @@ def _parser() -> ArgumentParser:
     add(_queries)
     query = add(_query, "--archive", "--as-of")
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="see the queries command")
-    query.add_argument("--warehouse", help="keep the tables that the query stores in this warehouse")
+    query.add_argument("--warehouse", help="keep the query's tables here; explorer queries answer from it")
     return parser

@@ -1,4 +1,8 @@
-"""Ready-made consumer queries over the product of the archive in `data_dir`."""
+"""Ready-made consumer queries.
+
+Given `warehouse_dir`, each answers from the tables stored there and changes nothing. Otherwise it first builds what
+it needs from the archive in `data_dir`.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -7,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronlake import tables as T
 from patronlake.explorer import adhoc, catalog, search, views
-from patronlake.period import REPORT_DATE
-from patronlake.plans.lineage import planned
+from patronlake.explorer.overview import overview
+from patronlake.period import REPORT_DATE, previous_month_end
+from patronlake.plans.lineage import PlannedTables, planned
 from patronlake.plans.queries import customer_profile_coded
 from patronlake.plans.trial import refreshed_warehouse, stored_profile
 from patronlake.sources.archive import Archive
 from patronlake.sources.csv_files import current_export, read_csv
 from patronlake.sources.scratch import scratch_folder
+from patronlake.sources.warehouse import Snapshot, Warehouse
 
 
 def explore_customers(
@@ -23,9 +29,10 @@ def explore_customers(
     segments: Sequence[str] = ("VIP", "HIGH_VALUE", "REGULAR"),
     statuses: Sequence[str] = ("ACTIVE", "DORMANT"),
     as_of: date = REPORT_DATE,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """The customers whose id, name or email match a term, within segments and statuses, by spend."""
-    return search.explore(stored_profile(spark, data_dir, as_of), search.Search(term, segments, statuses))
+    return search.explore(_product(spark, data_dir, as_of, warehouse_dir), search.Search(term, segments, statuses))
 
 
 def explore_coded_profile(
@@ -35,75 +42,121 @@ def explore_coded_profile(
     segments: Sequence[str] = (),
     statuses: Sequence[str] = ("AT_RISK",),
     as_of: date = REPORT_DATE,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """The same search over the 16-column product; by default everyone who is about to lapse, by spend."""
     request = search.Search(term, segments, statuses, status_column="customer_status")
+    if warehouse_dir:
+        return search.explore(Warehouse(spark, warehouse_dir).read(T.STRICT_PROFILE), request)
     return search.explore(customer_profile_coded(spark, data_dir, as_of), request)
 
 
-def saved_search_counts(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def explore_stored_warehouse(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The tables, filter options and saved searches of a warehouse, by default one built at the last month end."""
+    archive, last_month = Archive(spark, data_dir), previous_month_end(as_of)
+    root = warehouse_dir or refreshed_warehouse(archive.until(last_month), last_month)[0].root
+    return overview(Warehouse(spark, root).snapshot(), archive.saved_searches())
+
+
+def saved_search_counts(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, warehouse_dir: str | None = None
+) -> DataFrame:
     """How many customers each saved search finds."""
     saved = Archive(spark, data_dir).saved_searches()
-    return search.count_saved_searches(stored_profile(spark, data_dir, as_of), saved)
+    return search.count_saved_searches(_product(spark, data_dir, as_of, warehouse_dir), saved)
 
 
-def facet_values(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def facet_values(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, warehouse_dir: str | None = None
+) -> DataFrame:
     """The sorted options of the explorer's segment and status filters."""
-    return search.facet_values(stored_profile(spark, data_dir, as_of))
+    return search.facet_values(_product(spark, data_dir, as_of, warehouse_dir))
 
 
-def rank_by_spend(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def rank_by_spend(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, warehouse_dir: str | None = None
+) -> DataFrame:
     """Every customer with their position by spend, highest first."""
-    return search.rank_by_spend(stored_profile(spark, data_dir, as_of))
+    return search.rank_by_spend(_product(spark, data_dir, as_of, warehouse_dir))
 
 
 def lookup_customer(
-    spark: SparkSession, data_dir: str, customer_id: str = "C00000042", as_of: date = REPORT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    customer_id: str = "C00000042",
+    as_of: date = REPORT_DATE,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """One customer's full row from the stored product."""
-    return views.lookup_customer(stored_profile(spark, data_dir, as_of), customer_id)
+    return views.lookup_customer(_product(spark, data_dir, as_of, warehouse_dir), customer_id)
 
 
-def preview_rows(spark: SparkSession, data_dir: str, count: int = 5, as_of: date = REPORT_DATE) -> DataFrame:
+def preview_rows(
+    spark: SparkSession, data_dir: str, count: int = 5, as_of: date = REPORT_DATE, warehouse_dir: str | None = None
+) -> DataFrame:
     """The stored product's rows with the smallest ids."""
-    return views.preview(stored_profile(spark, data_dir, as_of), count)
+    return views.preview(_product(spark, data_dir, as_of, warehouse_dir), count)
 
 
-def profile_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_cards(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The label, formatted money and formatted dates of every customer's card."""
-    return views.profile_cards(planned(spark, data_dir).read(T.PROFILE))
+    return views.profile_cards(_tables(spark, data_dir, REPORT_DATE, warehouse_dir).read(T.PROFILE))
 
 
-def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_distribution(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The number of customers in each spend segment."""
+    if warehouse_dir:
+        return views.segment_distribution(Warehouse(spark, warehouse_dir).read(T.PROFILE))
     return views.segment_distribution(planned(spark, data_dir).customer_value())
 
 
-def activity_distribution(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def activity_distribution(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, warehouse_dir: str | None = None
+) -> DataFrame:
     """The number of customers in each of the four activity statuses."""
-    return views.activity_distribution(planned(spark, data_dir, as_of).read(T.PROFILE))
+    return views.activity_distribution(_tables(spark, data_dir, as_of, warehouse_dir).read(T.PROFILE))
 
 
-def profile_csv_export(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def profile_csv_export(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, warehouse_dir: str | None = None
+) -> DataFrame:
     """Export the product as CSV files, and return what a consumer reads back from them."""
-    profile, folder = planned(spark, data_dir, as_of).read(T.PROFILE), scratch_folder(spark, "exports")
+    profile, folder = _tables(spark, data_dir, as_of, warehouse_dir).read(T.PROFILE), scratch_folder(spark, "exports")
     views.export_profile(profile, folder)
     return read_csv(spark, current_export(spark, folder), profile.schema)
 
 
-def warehouse_catalog(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def warehouse_catalog(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, warehouse_dir: str | None = None
+) -> DataFrame:
     """Every column of a refreshed warehouse, with its layer, type and description."""
-    warehouse, _ = refreshed_warehouse(Archive(spark, data_dir), as_of)
-    return catalog.describe_tables(warehouse.snapshot())
+    return catalog.describe_tables(_whole_warehouse(spark, data_dir, as_of, warehouse_dir))
 
 
-def table_lineage(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def table_lineage(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, warehouse_dir: str | None = None
+) -> DataFrame:
     """Every table of a refreshed warehouse, with its layer, what it is made from and its size."""
-    warehouse, _ = refreshed_warehouse(Archive(spark, data_dir), as_of)
-    return catalog.list_tables(warehouse.snapshot())
+    return catalog.list_tables(_whole_warehouse(spark, data_dir, as_of, warehouse_dir))
 
 
-def sql_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def sql_revenue_rollup(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Revenue by state and month with subtotals, answered from SQL text."""
-    tables = planned(spark, data_dir)
+    tables = _tables(spark, data_dir, REPORT_DATE, warehouse_dir)
     return adhoc.revenue_rollup(tables.read(T.SILVER_CUSTOMERS_DEDUP), tables.read(T.SILVER_ORDERS_ACTIVE))
+
+
+def _product(spark: SparkSession, data_dir: str, as_of: date, warehouse_dir: str | None) -> DataFrame:
+    return Warehouse(spark, warehouse_dir).read(T.PROFILE) if warehouse_dir else stored_profile(spark, data_dir, as_of)
+
+
+def _tables(spark: SparkSession, data_dir: str, as_of: date, warehouse_dir: str | None) -> Snapshot | PlannedTables:
+    return Warehouse(spark, warehouse_dir).snapshot() if warehouse_dir else planned(spark, data_dir, as_of)
+
+
+def _whole_warehouse(spark: SparkSession, data_dir: str, as_of: date, warehouse_dir: str | None) -> Snapshot:
+    if warehouse_dir:
+        return Warehouse(spark, warehouse_dir).snapshot()
+    return refreshed_warehouse(Archive(spark, data_dir), as_of)[0].snapshot()

@@ -14,7 +14,7 @@ from patronlake import tables as T
 from patronlake.feeds import CUSTOMERS, FEEDS, LOAD_DATE, PAYMENTS
 from patronlake.incremental import merges
 from patronlake.operators.changes import change_log
-from patronlake.plans import silver
+from patronlake.plans import consumers, silver
 from patronlake.session import run_together
 from patronlake.sources import Source
 from patronlake.sources.warehouse import Change, Warehouse
@@ -52,6 +52,7 @@ def apply_delivery(warehouse: Warehouse, delivery: Source, name: str, as_of: dat
         ]
         run_together(warehouse.spark, steps)
         change.marks[f"delivery {name}"] = True
+    consumers.renew(warehouse)
     return True
 
 

@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 from patronlake.functions import money
 from patronlake.operators.changes import changed_columns, diff_rows
 from patronlake.operators.dedup import best_per_key
+from patronlake.operators.frames import union_all
+from patronlake.operators.joins import as_of_join
+from patronlake.sources.warehouse import Warehouse
 
 CUSTOMER_HISTORY = "customer_history"
+ORDER_FACTS = "order_facts"
 PROFILE_CHANGE_FEED = "profile_change_feed"
 
 DETAILS = ("first_name", "last_name", "email", "phone", "state", "customer_status")
@@ -50,3 +54,28 @@ def profile_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         F.col("new.customer_activity_status").alias("new_activity_status"),
         money.published(new_spend - old_spend).alias("spend_change"),
     )
+
+
+def order_facts(active_orders: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each order with the version of its customer that was valid on its date, or the reason why none was."""
+    details = ("version_no", "state", "customer_status")
+    # An empty version before all days lets the same sort tell whether a customer has any history.
+    before_all_days = F.lit(-(2**40))
+    dated = versions.select("customer_id", F.unix_date("valid_from").cast("long").alias("since"), *details)
+    openers = versions.where(F.col("version_no") == 1).select("customer_id", before_all_days.alias("since"))
+    orders = active_orders.withColumn("day", F.coalesce(F.unix_date("order_date"), before_all_days))
+    outcome = (
+        F.when(F.isnull("since"), "NO_HISTORY")
+        .when(F.isnull("order_date"), "NO_DATE")
+        .when(F.isnull("version_no"), "BEFORE_FIRST_VERSION")
+        .otherwise("LINKED")
+    )
+    linked = as_of_join(orders, union_all([dated, openers]), ["customer_id"], "day", "since")
+    return linked.select("order_id", "customer_id", "order_date", "order_amount", *details, outcome.alias("outcome"))
+
+
+def build_sales_mart(warehouse: Warehouse, cleaned_customers: DataFrame, active_orders: DataFrame) -> DataFrame:
+    """Replace the customer history and the order facts that refer to it in one change, and return the facts."""
+    with warehouse.change() as change:
+        versions = change.replace(CUSTOMER_HISTORY, customer_history(cleaned_customers))
+        return change.replace(ORDER_FACTS, order_facts(active_orders, versions))

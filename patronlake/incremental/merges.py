@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 
 from patronlake import tables as T
 from patronlake.feeds import CUSTOMERS, ORDERS, TICKETS, WEB_EVENTS, Feed
+from patronlake.functions import money
 from patronlake.functions.dates import days_before
 from patronlake.functions.labels import activity_status
 from patronlake.functions.text import upper_trimmed
 from patronlake.operators.changes import DELETE, change_log, classify_changes
 from patronlake.operators.frames import union_all
 from patronlake.operators.joins import lookup, with_keys
+from patronlake.operators.narrowing import narrowing
 from patronlake.operators.tally import Tally
 from patronlake.plans import gold, profile, silver
 from patronlake.plans.lineage import PROFILE_INPUTS
 from patronlake.plans.refresh import AS_OF
+from patronlake.rules import STANDARD_ACTIVITY, STRICT_ACTIVITY, RecencyRule
 from patronlake.session import run_together
 from patronlake.sources.scratch import staged
 from patronlake.sources.warehouse import Change, MissingTableError
@@ -39,6 +42,17 @@ STATE_TABLES = (
     T.PROFILE,
 )
 
+# The column by which merges look rows up in each table. Compacted by it, a table is read only in small parts.
+LOOKUP_COLUMNS = {
+    **dict.fromkeys((T.SILVER_CUSTOMERS_DEDUP, T.SILVER_ORDERS_ACTIVE, *T.GOLD, *T.PRODUCTS), "customer_id"),
+    T.SILVER_ORDERS: "order_id",
+    T.SILVER_TICKETS: "ticket_id",
+    T.SILVER_WEB_EVENTS: "event_id",
+}
+
+# Up to this amount, a published double tells its exact cents.
+_LARGEST_EXACT_SPEND = 1e13
+
 
 def merge_feeds(change: Change, raw_rows: Callable[[Feed], DataFrame], as_of: date) -> None:
     """Merge new rows of the four feeds behind the product, side by side, and then update the product."""
@@ -85,16 +99,30 @@ def merged_orders(change: Change, raw_orders: DataFrame) -> Iterator[DataFrame]:
 def merge_order_metrics(change: Change, raw_orders: DataFrame) -> DataFrame:
     """Merge raw order rows up to the gold table, and return the customers who gained or lost an order.
 
-    A first or last date cannot be taken back by arithmetic, so these customers' orders are read again.
+    New orders are added to the stored metrics. A first or last date cannot be taken back by arithmetic, so the
+    orders of customers who had one changed or removed are read again. So are those of a customer who may hold the
+    order without an id, which counts in the average but not in total_orders.
     """
     _require_all_or_none(change, [T.SILVER_ORDERS_ACTIVE, T.GOLD_ORDERS])
     with merged_orders(change, raw_orders) as changes:
-        owners = F.explode(F.array("old.customer_id", "new.customer_id")).alias("customer_id")
-        affected = changes.select(owners).dropna().distinct()
-        their_orders = lookup(change.read(T.SILVER_ORDERS_ACTIVE), affected, ["customer_id"], "left_semi")
-        metrics = affected.join(gold.order_metrics(their_orders), "customer_id", "left")
-        marked = metrics.withColumn("gone", F.isnull("total_orders"))
-        return change.upsert(T.GOLD_ORDERS, marked, ["customer_id"], delete_if="gone").select("customer_id")
+        added = changes.where(F.isnotnull("new.customer_id")).select("new.*")
+        gains = gold.order_metrics(added)
+        stored = narrowing(added, "customer_id")(change.read_or_empty(T.GOLD_ORDERS, gains))
+        spend = F.col("total_spend")
+        is_sound = (spend > 0) & (spend < _LARGEST_EXACT_SPEND)
+        is_sound &= F.equal_null("average_order_value", _average(money.exact(spend), F.col("total_orders")))
+        parts = union_all(
+            [
+                gains.unionByName(stored.join(gains, "customer_id", "left_semi")).withColumn("adds_up", is_sound),
+                changes.select("old.customer_id", F.lit(False).alias("adds_up")).dropna(),
+            ]
+        )
+        with staged(change.spark, _added_up(parts)) as sums:
+            unsure = sums.where(~F.col("adds_up")).select("customer_id")
+            read_again = gold.order_metrics(narrowing(unsure, "customer_id")(change.read(T.SILVER_ORDERS_ACTIVE)))
+            metrics = sums.where("adds_up").drop("adds_up").unionByName(unsure.join(read_again, "customer_id", "left"))
+            marked = metrics.withColumn("gone", F.isnull("total_orders"))
+            return change.upsert(T.GOLD_ORDERS, marked, ["customer_id"], delete_if="gone").select("customer_id")
 
 
 def merge_tickets(change: Change, raw_tickets: DataFrame) -> DataFrame:
@@ -110,17 +138,41 @@ def merge_events(change: Change, raw_events: DataFrame) -> DataFrame:
 
 def merge_profiles(change: Change, touched: Sequence[DataFrame], as_of: date) -> DataFrame:
     """Rebuild the product rows of the touched customers and of those who have aged into a new status."""
+    products = {T.PROFILE: (profile.customer_profile, STANDARD_ACTIVITY)}
+    if T.STRICT_PROFILE in change:
+        products[T.STRICT_PROFILE] = (profile.strict_profile, STRICT_ACTIVITY)
     aged = []
     if (earlier := change.marks.get(AS_OF)) and earlier != as_of.isoformat():
+        before, rules = date.fromisoformat(earlier), [rule for _, rule in products.values()]
         aged = [
-            change.read(table).where(_crosses_a_limit(last_date, date.fromisoformat(earlier), as_of))
+            change.read(table).where(_statuses(last_date, before, rules) != _statuses(last_date, as_of, rules))
             for table, last_date in zip(T.GOLD, profile.LAST_DATES, strict=True)
         ]
-    affected = union_all(rows.select("customer_id") for rows in (*touched, *aged))
-    customers, *metrics = (with_keys(change.read(name), affected, ["customer_id"]) for name in PROFILE_INPUTS)
     change.marks[AS_OF] = as_of.isoformat()
-    rows = profile.for_storage(profile.customer_profile(customers, *metrics, as_of))
-    return change.upsert(T.PROFILE, rows, ["customer_id"])
+    ids = union_all(rows.select("customer_id") for rows in (*touched, *aged))
+    with staged(change.spark, ids.distinct()) as affected:
+        narrow = narrowing(affected, "customer_id")
+        inputs = [with_keys(narrow(change.read(name)), affected, ["customer_id"]) for name in PROFILE_INPUTS]
+        rebuilt = {name: build(*inputs, as_of) for name, (build, _) in products.items()}
+        upserted = {name: change.upsert(name, rows, ["customer_id"]) for name, rows in rebuilt.items()}
+    return upserted[T.PROFILE]
+
+
+def _added_up(parts: DataFrame) -> DataFrame:
+    """One row of order metrics per customer from several, and whether all of them could be added."""
+    orders, spend = F.sum("total_orders"), F.sum(money.exact(F.col("total_spend")))
+    return parts.groupBy("customer_id").agg(
+        orders.alias("total_orders"),
+        money.published(spend).alias("total_spend"),
+        _average(spend, orders).alias("average_order_value"),
+        F.min("first_order_date").alias("first_order_date"),
+        F.max("last_order_date").alias("last_order_date"),
+        F.bool_and("adds_up").alias("adds_up"),
+    )
+
+
+def _average(spend: Column, orders: Column) -> Column:
+    return F.try_divide((spend * 100).cast("double"), orders * 100)
 
 
 def _merge_tally(change: Change, facts: str, metrics: str, tally: Tally, cleaned: DataFrame) -> DataFrame:
@@ -133,9 +185,9 @@ def _merge_tally(change: Change, facts: str, metrics: str, tally: Tally, cleaned
     arrived = change.append(facts, cleaned)
     item = [tally.key, tally.item]
     named_items = arrived.select(*item).dropna()
-    earlier = lookup(_within_id_range(stored, named_items, tally.item), named_items.distinct(), item, "left_semi")
+    earlier = lookup(narrowing(named_items, tally.item)(stored), named_items.distinct(), item, "left_semi")
     with staged(change.spark, tally.gains(arrived, earlier)) as gains:
-        so_far = change.read_or_empty(metrics, gains).join(gains, tally.key, "left_semi")
+        so_far = narrowing(gains, tally.key)(change.read_or_empty(metrics, gains)).join(gains, tally.key, "left_semi")
         return change.upsert(metrics, tally.add(so_far, gains), [tally.key]).select(tally.key)
 
 
@@ -147,26 +199,15 @@ def _require_all_or_none(change: Change, tables: Sequence[str]) -> None:
 
 def _with_incumbents(change: Change, table: str, rows: DataFrame, key: str) -> DataFrame:
     """New rows and the stored rows of their keys. As the last column, `is_new` makes a resent row lose."""
-    nearby = _within_id_range(change.read_or_empty(table, rows), rows, key)
+    nearby = narrowing(rows, key)(change.read_or_empty(table, rows))
     stored = with_keys(nearby, rows.select(key).distinct(), [key])
     return stored.withColumn("is_new", F.lit(False)).unionByName(rows.withColumn("is_new", F.lit(True)))
 
 
-def _within_id_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows that could share an id with the batch.
-
-    Source systems mostly hand out ascending ids, so a batch spans a narrow range. The bounds reach the
-    scan, and the rest of the history is skipped there instead of being shuffled into a join.
-    """
-    lowest, highest, has_null = batch.agg(F.min(key), F.max(key), F.bool_or(F.isnull(key))).first()
-    in_range = F.col(key).between(lowest, highest)
-    return stored.where(in_range | F.isnull(key) if has_null else in_range)
-
-
 def _if_active(order: str) -> Column:
     status = upper_trimmed(f"{order}.order_status")
     return F.when(silver.counts_as_spend(status), F.col(order).withField("order_status", status))
 
 
-def _crosses_a_limit(last_date: str, before: date, after: date) -> Column:
-    return activity_status(days_before(before, last_date)) != activity_status(days_before(after, last_date))
+def _statuses(last_date: str, as_of: date, rules: Sequence[RecencyRule]) -> Column:
+    return F.array(*(activity_status(days_before(as_of, last_date), rule) for rule in rules))

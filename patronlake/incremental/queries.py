@@ -59,6 +59,12 @@ def customer_history(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     return open_warehouse(spark, warehouse_dir).replace(history.CUSTOMER_HISTORY, versions)
 
 
+def sales_mart_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Every active order with its customer's details as they stood on the order date."""
+    tables, warehouse = planned(spark, data_dir), open_warehouse(spark, warehouse_dir)
+    return history.build_sales_mart(warehouse, tables.read(T.SILVER_CUSTOMERS), tables.keep(T.SILVER_ORDERS_ACTIVE))
+
+
 def monthly_profile_backfill(
     spark: SparkSession,
     data_dir: str,

@@ -1,9 +1,14 @@
-"""Ready-made queries over the delivered lines in the archive in `data_dir`."""
+"""Ready-made queries over the deliveries in the archive in `data_dir`."""
+
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronlake.landing import ingest, layout
+from patronlake.landing import archiving, ingest, layout
+from patronlake.period import REPORT_DATE
+from patronlake.session import session_with
 from patronlake.sources.archive import Archive
+from patronlake.sources.scratch import materialize, scratch_folder
 from patronlake.sources.warehouse import open_warehouse
 
 
@@ -20,3 +25,18 @@ def landing_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of each delivered file, inferred from all of its values."""
     return layout.infer_column_types(Archive(spark, data_dir).landing_lines())
+
+
+def archive_deliveries(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The sizes of all deliveries after they were archived from CSV files, those from `as_of` on twice."""
+    # There is a folder per feed and day, and by default Spark would start a task to list each.
+    listers = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    session = session_with(spark, listers)
+    earlier, latest = (
+        archiving.deliver_by_day(span, scratch_folder(spark, "deliveries"))
+        for span in Archive(session, data_dir).split([as_of - timedelta(days=1)])
+    )
+    archive = Archive(session, scratch_folder(spark, "archive"))
+    for source in (earlier, latest, latest):
+        archiving.add_deliveries(archive, source)
+    return materialize(archiving.delivery_sizes(archive), spark)

@@ -15,7 +15,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+def labelled(column: str, frames: Mapping[str, DataFrame] | Mapping[int, DataFrame]) -> DataFrame:
     """All rows of all frames, with each frame's key in a new first column."""
     return union_all(frame.select(F.lit(label).alias(column), "*") for label, frame in frames.items())
 

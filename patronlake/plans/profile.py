@@ -102,11 +102,6 @@ def customer_value(customers: DataFrame, order_metrics: DataFrame) -> DataFrame:
     )
 
 
-def for_storage(profile: DataFrame) -> DataFrame:
-    """The profile sorted by id within each file, so that a lookup can skip all but a few pages."""
-    return profile.sortWithinPartitions("customer_id")
-
-
 def _enrich(customers: DataFrame, *metrics: DataFrame, as_of: date | None) -> DataFrame:
     for table in metrics:
         customers = customers.join(table, "customer_id", "left")

@@ -4,15 +4,18 @@ Each stores its tables, in `warehouse_dir` or else in scratch space, and answers
 """
 
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patronlake import tables as T
+from patronlake.operators.frames import labelled
 from patronlake.period import REPORT_DATE, previous_month_end
-from patronlake.plans import profile, refresh, reports, silver
+from patronlake.plans import consumers, erasure, profile, refresh, reports, silver
 from patronlake.plans.lineage import PROFILE_INPUTS, planned
 from patronlake.plans.trial import csv_delivery, refreshed_warehouse, warehouse_with
 from patronlake.sources.archive import Archive
+from patronlake.sources.scratch import materialize
 from patronlake.sources.warehouse import open_warehouse
 
 
@@ -83,7 +86,7 @@ def customer_profile_coded(
 ) -> DataFrame:
     """The 16-column product, with a 30/90-day activity label in place of the account status."""
     strict = profile.strict_profile(*map(planned(spark, data_dir).read, PROFILE_INPUTS), as_of)
-    return open_warehouse(spark, warehouse_dir).replace(T.STRICT_PROFILE, profile.for_storage(strict))
+    return open_warehouse(spark, warehouse_dir).replace(T.STRICT_PROFILE, strict, cluster_by="customer_id")
 
 
 def activity_recency(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -133,6 +136,28 @@ def full_refresh_resume(spark: SparkSession, data_dir: str, as_of: date = REPORT
     return warehouse.read(T.PROFILE)
 
 
+def publish_for_consumers(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """What outside readers get by name and by path after last month's release, and after this month's."""
+    archive, last_month, database = Archive(spark, data_dir), previous_month_end(as_of), f"trial_{uuid4().hex}"
+    warehouse, _ = refreshed_warehouse(archive.until(last_month), last_month)
+    refresh.build_strict_product(warehouse, last_month)
+    try:
+        consumers.open_to_consumers(warehouse, database)
+        first = materialize(reports.consumer_report(spark, warehouse.root, database))
+        refresh.full_refresh(warehouse, csv_delivery(archive), as_of)
+        second = materialize(reports.consumer_report(spark, warehouse.root, database))
+    finally:
+        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
+    return labelled("release_no", {1: first, 2: second})
+
+
+def erase_customers(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Each table of a refreshed warehouse before and after the customers who asked for it were erased."""
+    archive = Archive(spark, data_dir)
+    warehouse, _ = refreshed_warehouse(archive, as_of)
+    return erasure.erase_customers(warehouse, archive.erasure_requests(), as_of).report
+
+
 def _stored(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None, name: str, as_of: date = REPORT_DATE
 ) -> DataFrame:

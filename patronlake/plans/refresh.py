@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronlake import tables as T
 from patronlake.feeds import FEEDS, Feed
-from patronlake.plans import lineage, profile
+from patronlake.plans import consumers, lineage, profile
 from patronlake.session import run_together
 from patronlake.sources import Source
 from patronlake.sources.csv_files import CsvFeeds
@@ -48,8 +48,8 @@ def build_product(warehouse: Warehouse, as_of: date | None = None) -> None:
 def build_strict_product(warehouse: Warehouse, as_of: date | None = None) -> None:
     """Replace the 16-column variant of the product from the same tables."""
     with warehouse.change() as change:
-        strict = profile.strict_profile(*map(change.read, lineage.PROFILE_INPUTS), as_of)
-        change.replace(T.STRICT_PROFILE, profile.for_storage(strict))
+        _replace_strict(change, change.read, as_of)
+    consumers.renew(warehouse)
 
 
 def build_tables(
@@ -59,6 +59,9 @@ def build_tables(
     as_of = as_of or date.today()
     with warehouse.change() as change:
         _in_build_order(warehouse.spark, names, lambda name: _store(change, name, source, as_of))
+        if T.PROFILE in names and T.STRICT_PROFILE in change:
+            _replace_strict(change, change.read, as_of)
+    consumers.renew(warehouse)
 
 
 def store_planned(warehouse: Warehouse, tables: lineage.PlannedTables, names: Collection[str]) -> None:
@@ -69,6 +72,9 @@ def store_planned(warehouse: Warehouse, tables: lineage.PlannedTables, names: Co
             tables.keep(name, lambda rows: _replace(change, name, rows, tables.as_of))
 
         _in_build_order(warehouse.spark, names, store)
+        if T.PROFILE in names and T.STRICT_PROFILE in change:
+            _replace_strict(change, tables.read, tables.as_of)
+    consumers.renew(warehouse)
 
 
 def full_refresh(warehouse: Warehouse, source: CsvFeeds, as_of: date | None = None) -> None:
@@ -76,7 +82,16 @@ def full_refresh(warehouse: Warehouse, source: CsvFeeds, as_of: date | None = No
 
     After a stop, call it again with the same arguments: it goes on where it was.
     """
-    warehouse.release(prepare_refresh(warehouse, source, as_of))
+    release(warehouse, prepare_refresh(warehouse, source, as_of))
+
+
+def release(warehouse: Warehouse, draft: Warehouse) -> None:
+    """Switch all readers to a finished draft. If they have the 16-column product, that is renewed with it."""
+    if T.STRICT_PROFILE in warehouse.snapshot():
+        with draft.change() as change:
+            _replace_strict(change, change.read, date.fromisoformat(change.marks[AS_OF]))
+    warehouse.release(draft)
+    consumers.renew(warehouse)
 
 
 def prepare_refresh(
@@ -122,14 +137,19 @@ def _store(change: Change, name: str, source: Source | None, as_of: date) -> Non
 
 
 def _replace(change: Change, name: str, rows: DataFrame, as_of: date) -> DataFrame:
-    if name == T.PROFILE:
-        rows = profile.for_storage(rows)
-        change.marks[AS_OF] = as_of.isoformat()
-    return change.replace(name, rows)
+    if name != T.PROFILE:
+        return change.replace(name, rows)
+    change.marks[AS_OF] = as_of.isoformat()
+    return change.replace(name, rows, cluster_by="customer_id")
+
+
+def _replace_strict(change: Change, read: Callable[[str], DataFrame], as_of: date | None) -> None:
+    strict = profile.strict_profile(*map(read, lineage.PROFILE_INPUTS), as_of)
+    change.replace(T.STRICT_PROFILE, strict, cluster_by="customer_id")
 
 
 def _load_feed(change: Change, source: Source, feed: Feed) -> None:
-    counts = [lambda: change.replace(feed.bronze_table, source.rows(feed)).count(), lambda: source.count_records(feed)]
-    stored, delivered = run_together(change.spark, counts)
+    rows, delivered = source.counted_rows(feed)
+    stored = change.replace(feed.bronze_table, rows).count()
     if stored != delivered:
         raise IncompleteLoadError(f"{feed.bronze_table} has {stored} rows for {delivered} delivered records.")

@@ -1,6 +1,8 @@
 """What a build left in the warehouse, measured on the stored tables."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlake import tables as T
@@ -83,9 +85,13 @@ def gold_report(stored: Snapshot) -> DataFrame:
 
 def refresh_report(stored: Snapshot) -> DataFrame:
     """Rows, columns, null cells and the money total of all sixteen core tables."""
+    return table_totals({name: stored.read(name) for name in T.CORE})
 
-    def totals(name: str) -> DataFrame:
-        rows = stored.read(name)
+
+def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The layer, rows, columns, null cells and money total of each named table."""
+
+    def totals(name: str, rows: DataFrame) -> DataFrame:
         amount = next((F.col(column) for column in _AMOUNT_COLUMNS if column in rows.columns), F.lit(None))
         return rows.agg(
             F.lit(T.layer_of(name)).alias("layer"),
@@ -95,7 +101,14 @@ def refresh_report(stored: Snapshot) -> DataFrame:
             F.sum(money.exact(amount)).cast("double").alias("total_amount"),
         )
 
-    return labelled("table_name", {name: totals(name) for name in T.CORE})
+    return labelled("table_name", {name: totals(name, rows) for name, rows in tables.items()})
+
+
+def consumer_report(spark: SparkSession, root: str, database: str) -> DataFrame:
+    """The totals of what a reader gets who knows only the database's name and the warehouse's folder."""
+    by_name = {view.name: spark.table(f"`{database}`.{view.name}") for view in spark.catalog.listTables(database)}
+    by_path = {name: spark.read.parquet(f"{root}/{name}") for name in T.PRODUCTS if name in by_name}
+    return labelled("read_by", {"NAME": table_totals(by_name), "PATH": table_totals(by_path)}).drop("layer")
 
 
 def _cells(rows: DataFrame, first_column_no: int) -> DataFrame:

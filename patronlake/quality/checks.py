@@ -1,22 +1,27 @@
-"""Kinds of data-quality check, and their evaluation as one Spark query.
+"""Kinds of data-quality check, and their evaluation in a few Spark queries that run side by side.
 
 A check adds up counts of rows or keys into a number of violations. A row for which a condition is
 null does not offend, unless the kind says otherwise.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import batched
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlake.functions.text import lower
-from patronlake.operators.frames import as_rows, literal_frame, union_all
+from patronlake.operators.frames import literal_frame
+from patronlake.session import run_together
 from patronlake.tables import layer_of
 
+# This bounds the different sets of conditions that a scan can report.
+_CONDITIONS_PER_SCAN = 12
+
 
 @dataclass(frozen=True, eq=False)
 class Rows:
@@ -144,75 +149,98 @@ def implication(table: str, name: str, columns: Sequence[str], given: Column, th
     return no_rows_where(table, name, columns, given & ~then)
 
 
-def run_checks(spark: SparkSession, checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
+def run_checks(
+    spark: SparkSession,
+    checks: Sequence[Check],
+    tables: Mapping[str, DataFrame],
+    sizes: Mapping[str, Callable[[], int]] | None = None,
+) -> DataFrame:
     """One row per check: layer, table_name, check_name, violations and passed.
 
-    All row conditions on a table share one scan, and all key checks share one aggregation with no
-    join. A check that needs a missing table or column fails, and the others still run.
+    `sizes` counts the rows of further tables of which nothing else is needed. The row conditions of all
+    tables share one aggregation, and all checks on a key share one shuffle of it, with no join. A check
+    that needs a missing table or column fails, and the others still run.
     """
 
     def has(table: str, columns: Sequence[str]) -> bool:
         return table in tables and set(columns) <= set(tables[table].columns)
 
-    def is_possible(count: Rows | Keys) -> bool:
-        if isinstance(count, Rows):
-            return has(count.table, count.columns)
+    def has_key(count: Keys) -> bool:
         return has(count.table, [count.key]) and has(count.parent or count.table, [count.key])
 
-    described, row_counts, key_counts = [], [], []
+    row_counts, key_counts, size_counts, incomplete = defaultdict(list), defaultdict(list), defaultdict(list), set()
     for number, check in enumerate(checks):
-        possible = [count for count in check.counts if is_possible(count)]
-        row_counts += [(number, count) for count in possible if isinstance(count, Rows)]
-        key_counts += [(number, count) for count in possible if isinstance(count, Keys)]
-        start = check.start + sum(not has(check.table, [column]) for column in check.required)
-        fewest = int(len(possible) < len(check.counts))
-        layer = layer_of(check.table)
-        described.append((number, layer, check.table, check.name, start, check.two_sided, fewest))
-
-    listed = literal_frame(
-        spark,
-        described,
-        "check_no int, layer string, table_name string, check_name string, "
-        "amount long, two_sided boolean, fewest long",
-    )
-    starts = listed.select("check_no", "amount")
-    amounts = union_all([starts, *_count_rows(row_counts, tables), *_count_keys(key_counts, tables)])
-    totals = amounts.groupBy("check_no").agg(F.sum("amount").alias("total"))
-    violations = F.greatest(F.when(F.col("two_sided"), F.abs("total")).otherwise(F.col("total")), "fewest")
-    return listed.join(totals, "check_no").select(
-        "layer", "table_name", "check_name", violations.alias("violations"), (violations == 0).alias("passed")
-    )
-
-
-def _count_rows(counts: Sequence[tuple[int, Rows]], tables: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
-    by_table = defaultdict(list)
-    for number, count in counts:
-        rows = F.count("*") if count.where is None else F.count_if(count.where)
-        by_table[count.table].append({"check_no": number, "amount": rows * count.weight})
-    for table, records in by_table.items():
-        yield tables[table].select(as_rows(records))
-
-
-def _count_keys(counts: Sequence[tuple[int, Keys]], tables: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
-    def keys(count_no: int, check_no: int, count: Keys, of_parent: bool) -> DataFrame:
-        return tables[count.parent if of_parent else count.table].selectExpr(
-            f"{count_no} AS count_no",
-            f"{check_no} AS check_no",
-            f"{count.parent is not None} AS needs_parent",
-            f"{of_parent} AS of_parent",
-            f"CAST(`{count.key}` AS string) AS key",
-        )
-
-    if not counts:
-        return
-    own = [keys(place, *numbered, False) for place, numbered in enumerate(counts)]
-    parents = [keys(place, *numbered, True) for place, numbered in enumerate(counts) if numbered[1].parent]
-    rows = F.count_if(~F.col("of_parent"))
-    orphans = F.when(F.isnull("key") | ~F.bool_or("of_parent"), rows)
-    amount = F.when(F.col("needs_parent"), orphans).when(rows > 1, 1)
-    yield (
-        union_all(own + parents)
-        .groupBy("count_no", "check_no", "needs_parent", "key")
-        .agg(amount.alias("amount"))
-        .select("check_no", "amount")
+        for count in check.counts:
+            if isinstance(count, Keys) and has_key(count):
+                key_counts[count.key].append((number, count))
+            elif isinstance(count, Rows) and has(count.table, count.columns):
+                row_counts[count.table].append((number, count))
+            elif isinstance(count, Rows) and count.where is None and count.table in (sizes or ()):
+                size_counts[count.table].append((number, count))
+            else:
+                incomplete.add(number)
+
+    jobs = [
+        *(partial(_count_size, counts, sizes[table]) for table, counts in size_counts.items()),
+        *(partial(_count_keys, key, counts, tables) for key, counts in key_counts.items()),
+        partial(_count_rows, row_counts, tables),
+    ]
+    totals = Counter()
+    for amounts in run_together(spark, jobs):
+        for number, amount in amounts:
+            totals[number] += amount
+
+    def outcome(number: int, check: Check) -> tuple:
+        total = check.start + totals[number] + sum(not has(check.table, [column]) for column in check.required)
+        violations = max(abs(total) if check.two_sided else total, int(number in incomplete))
+        return layer_of(check.table), check.table, check.name, violations, violations == 0
+
+    schema = "layer string, table_name string, check_name string, violations long, passed boolean"
+    return literal_frame(spark, [outcome(*numbered) for numbered in enumerate(checks)], schema)
+
+
+def _count_size(counts: Sequence[tuple[int, Rows]], size: Callable[[], int]) -> list[tuple[int, int]]:
+    rows = size()
+    return [(number, rows * count.weight) for number, count in counts]
+
+
+def _count_rows(counts: Mapping[str, list[tuple[int, Rows]]], tables: Mapping[str, DataFrame]) -> list[tuple[int, int]]:
+    """Count each table's rows by the set of conditions that they meet, written as bits."""
+    scans = [(table, some) for table, numbered in counts.items() for some in batched(numbered, _CONDITIONS_PER_SCAN)]
+    if not scans:
+        return []
+
+    def marked(scan_no: int) -> DataFrame:
+        table, some = scans[scan_no]
+        conditions = ((bit, count.where) for bit, (_, count) in enumerate(some) if count.where is not None)
+        bits = (F.when(condition, 1 << bit).otherwise(0) for bit, condition in conditions)
+        return tables[table].select(sum(bits, F.lit(scan_no << _CONDITIONS_PER_SCAN)).alias("mark"))
+
+    found = reduce(lambda left, right: left.union(right), map(marked, range(len(scans)))).groupBy("mark").count()
+    return [
+        (number, rows * count.weight)
+        for mark, rows in found.collect()
+        for bit, (number, count) in enumerate(scans[mark >> _CONDITIONS_PER_SCAN][1])
+        if count.where is None or mark >> bit & 1
+    ]
+
+
+def _count_keys(key: str, counts: Sequence[tuple[int, Keys]], tables: Mapping[str, DataFrame]) -> list[tuple[int, int]]:
+    """Count the rows that each value of a key has in each table, and read all checks on the key off that."""
+    names = sorted({table for _, count in counts for table in (count.table, count.parent) if table})
+
+    def amount(count: Keys) -> str:
+        rows = f"rows_{names.index(count.table)}"
+        if count.parent is None:
+            return f"count_if({rows} > 1)"
+        return f"zeroifnull(sum({rows}) FILTER (WHERE key IS NULL OR rows_{names.index(count.parent)} = 0))"
+
+    keys = (tables[name].selectExpr(f"string(`{key}`) AS key", f"{place} AS place") for place, name in enumerate(names))
+    (found,) = (
+        reduce(lambda left, right: left.union(right), keys)
+        .groupBy("key")
+        .agg(*(F.expr(f"count_if(place = {place}) AS rows_{place}") for place in range(len(names))))
+        .selectExpr(*(amount(count) for _, count in counts))
+        .collect()
     )
+    return [(number, total) for (number, _), total in zip(counts, found, strict=True)]

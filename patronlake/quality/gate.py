@@ -34,7 +34,7 @@ def release_if_sound(warehouse: Warehouse, candidate: Warehouse, source: Source)
     report = write_quality_report(candidate, source)
     published = report.where(~F.col("passed")).isEmpty()
     if published:
-        warehouse.release(candidate)
+        refresh.release(warehouse, candidate)
     else:
         candidate.close()
     return Release(published, candidate, report)

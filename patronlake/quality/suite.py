@@ -1,7 +1,7 @@
 """The 41 checks that a warehouse has to pass, and two shorter lists made of the same rules."""
 
 from collections.abc import Sequence
-from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -115,17 +115,18 @@ def quick_checks() -> list[Check]:
 
 
 def check_warehouse(warehouse: Warehouse, checks: Sequence[Check], source: Source | None = None) -> DataFrame:
-    """Evaluate checks on the stored tables. The bronze checks also count the records of `source`."""
+    """Evaluate checks on the stored tables. The bronze checks also count the records of `source`.
+
+    A source file that is missing, or that could not be loaded, fails just the count check of its feed.
+    """
     stored = warehouse.snapshot()
     if not stored.tables:
         raise MissingTableError(f"There is no warehouse at {warehouse.root}. Run a refresh first.")
     wanted = {table for check in checks for table in check.tables}
     tables = {name: stored.read(name) for name in wanted if name in stored}
-    for feed in FEEDS:
-        if source and feed.source_table in wanted:
-            with suppress(FileNotFoundError):
-                tables[feed.source_table] = source.rows(feed)
-    return run_checks(warehouse.spark, checks, tables)
+    delivered = [feed for feed in FEEDS if source and feed.source_table in wanted and source.has(feed)]
+    sizes = {feed.source_table: partial(source.count_records, feed) for feed in delivered}
+    return run_checks(warehouse.spark, checks, tables, sizes)
 
 
 def check_source(source: Source) -> DataFrame:

@@ -12,8 +12,14 @@ class Source(Protocol):
 
     spark: SparkSession
 
+    def has(self, feed: Feed) -> bool:
+        """Whether the feed is there at all."""
+
     def rows(self, feed: Feed) -> DataFrame:
         """The feed's records under its declared schema."""
 
     def count_records(self, feed: Feed) -> int:
         """How many records the feed has, to verify a load against."""
+
+    def counted_rows(self, feed: Feed) -> tuple[DataFrame, int]:
+        """Both of these at once."""

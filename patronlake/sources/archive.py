@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlake.feeds import LOAD_DATE, Feed
+from patronlake.sources import files
 
 LANDING_LINES = "feed string, file_name string, line_no bigint, line string"
+ERASURE_REQUESTS = "request_id bigint, customer_id string, request_date date"
 SAVED_SEARCHES = (
     "search_id bigint, term string, is_literal boolean, segments array<string>, statuses array<string>"
 )
@@ -45,9 +47,13 @@ class Archive:
         between = [self.after(start).until(end) for start, end in pairwise(last_days)]
         return [self.until(last_days[0]), *between, self.after(last_days[-1])]
 
+    def has(self, feed: Feed) -> bool:
+        """Whether there is a table for the feed."""
+        return files.exists(self.spark, self.path(feed.source_table))
+
     def deliveries(self, feed: Feed) -> DataFrame:
         """The feed's rows with their load date."""
-        rows = self.spark.read.schema(feed.delivered_schema).parquet(self._path(feed.source_table))
+        rows = self.spark.read.schema(feed.delivered_schema).parquet(self.path(feed.source_table))
         if self.loaded_after:
             rows = rows.where(F.col(LOAD_DATE) > self.loaded_after)
         if self.loaded_until:
@@ -62,13 +68,22 @@ class Archive:
         """The number of the feed's rows."""
         return self.rows(feed).count()
 
+    def counted_rows(self, feed: Feed) -> tuple[DataFrame, int]:
+        """The feed's rows and their number."""
+        return self.rows(feed), self.count_records(feed)
+
+    def erasure_requests(self) -> DataFrame:
+        """The customers' requests to have their data removed."""
+        return self.spark.read.schema(ERASURE_REQUESTS).parquet(self.path("erasure_requests"))
+
     def landing_lines(self) -> DataFrame:
         """The text lines of delivered CSV files that are not loaded yet."""
-        return self.spark.read.schema(LANDING_LINES).parquet(self._path("landing_lines"))
+        return self.spark.read.schema(LANDING_LINES).parquet(self.path("landing_lines"))
 
     def saved_searches(self) -> DataFrame:
         """The requests that users of the explorer have saved."""
-        return self.spark.read.schema(SAVED_SEARCHES).parquet(self._path("saved_searches"))
+        return self.spark.read.schema(SAVED_SEARCHES).parquet(self.path("saved_searches"))
 
-    def _path(self, table: str) -> str:
+    def path(self, table: str) -> str:
+        """Where one of the archive's tables lies."""
         return f"{self.folder}/{table}.parquet"

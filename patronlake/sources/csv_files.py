@@ -3,49 +3,32 @@
 The only thing that a CSV file cannot tell apart is null and the empty string: both come back null.
 """
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from patronlake.feeds import DATE, FEEDS, MONEY, TEXT, Feed
-from patronlake.functions.fields import read_amount, read_date
-from patronlake.session import run_together, session_with
+from patronlake.feeds import FEEDS, Feed
+from patronlake.session import run_together
 from patronlake.sources import files
 from patronlake.sources.archive import Archive
-
-_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
-
-# A file whose fields may hold line breaks is read by one task, so files are kept to about 100 MB.
-_MOST_ROWS_PER_FILE = 1_000_000
-_FEWEST_ROWS_PER_FILE = 100_000
+from patronlake.sources.csv_scan import DIALECT, FILE, CsvScan, scan_csv
 
 _EXPORT_PREFIX = "export-"
 
 
-def write_csv(rows: DataFrame, folder: str, rows_per_file: int = _MOST_ROWS_PER_FILE) -> None:
-    """Write a new folder of CSV files, each with a header."""
-    rows.write.options(
-        **_DIALECT,
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        maxRecordsPerFile=rows_per_file,
-    ).csv(folder)
+def write_csv(rows: DataFrame, folder: str, *partition_by: str) -> None:
+    """Write a new folder of CSV files, each with a header, in subfolders by any given columns."""
+    options = {"emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    rows.write.options(**DIALECT, **options).partitionBy(*partition_by).csv(folder)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files under a schema. A wrong header, field count or value fails the job."""
-    texts = (
-        spark.read.schema(StructType([StructField(name, TEXT) for name in schema.names]))
-        .options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-        .csv(path)
-    )
-    return texts.withColumns({column.name: _typed(column) for column in schema if column.dataType != TEXT})
+    return scan_csv(spark, path, schema).rows().drop(FILE)
 
 
 def export_csv(rows: DataFrame, folder: str) -> str:
@@ -80,22 +63,34 @@ class CsvFeeds:
     folder: str
     locations: Mapping[str, str] = field(default_factory=dict)
 
+    def has(self, feed: Feed) -> bool:
+        """Whether there is a file or folder for the feed."""
+        return any(files.exists(self.spark, f"{self.folder}/{name}") for name in self._names(feed))
+
     def path(self, feed: Feed) -> str:
         """Where the feed's file or files lie."""
-        names = [self.locations[feed.name]] if feed.name in self.locations else [feed.name, f"{feed.name}.csv"]
-        for name in names:
+        for name in self._names(feed):
             if files.exists(self.spark, f"{self.folder}/{name}"):
                 return f"{self.folder}/{name}"
-        raise FileNotFoundError(f"{self.folder} has no {' or '.join(names)}.")
+        raise FileNotFoundError(f"{self.folder} has no {' or '.join(self._names(feed))}.")
+
+    def scan(self, feed: Feed) -> CsvScan:
+        """Look over the lines of the feed's files."""
+        return scan_csv(self.spark, self.path(feed), feed.schema)
 
     def rows(self, feed: Feed) -> DataFrame:
         """The feed's records under its declared schema."""
-        return read_csv(self.spark, self.path(feed), feed.schema)
+        return self.scan(feed).rows().drop(FILE)
 
     def count_records(self, feed: Feed) -> int:
-        """The number of the feed's records. Unlike `rows`, this also fails on a header in the wrong case."""
-        exact = session_with(self.spark, {"spark.sql.caseSensitive": "true"})
-        return read_csv(exact, self.path(feed), feed.schema).count()
+        """The number of the feed's records, including any that `rows` would refuse."""
+        return self.scan(feed).count_records().total()
+
+    def counted_rows(self, feed: Feed) -> tuple[DataFrame, int]:
+        """Both of these, from a single look over the lines."""
+        scan = self.scan(feed)
+        rows, records = run_together(self.spark, [scan.rows, scan.count_records])
+        return rows.drop(FILE), records.total()
 
     def fingerprint(self) -> str:
         """A text that changes when a file is added, removed or rewritten. No content is read."""
@@ -103,31 +98,16 @@ class CsvFeeds:
         (combined,) = listing.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()
         return combined or "0"
 
+    def _names(self, feed: Feed) -> list[str]:
+        return [self.locations[feed.name]] if feed.name in self.locations else [feed.name, f"{feed.name}.csv"]
+
 
 def deliver_as_csv(archive: Archive, folder: str) -> CsvFeeds:
     """Write the archive's feeds back out in the form in which the source systems deliver them."""
-
-    def deliver(feed: Feed) -> None:
-        per_core = math.ceil(archive.count_records(feed) / archive.spark.sparkContext.defaultParallelism)
-        per_file = min(max(per_core, _FEWEST_ROWS_PER_FILE), _MOST_ROWS_PER_FILE)
-        write_csv(archive.rows(feed), f"{folder}/{feed.name}", per_file)
-
-    run_together(archive.spark, (partial(deliver, feed) for feed in FEEDS))
+    run_together(archive.spark, (partial(write_csv, archive.rows(feed), f"{folder}/{feed.name}") for feed in FEEDS))
     return CsvFeeds(archive.spark, folder)
 
 
-def _typed(column: StructField) -> Column:
-    text = F.col(column.name)
-    if column.dataType == DATE:
-        value = read_date(text)
-    elif column.dataType == MONEY:
-        value = read_amount(text)
-    else:
-        value = text.try_cast(column.dataType)
-    complaint = F.concat(F.lit(f"Unreadable {column.name}: "), text)
-    return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(complaint)))
-
-
 def _exports(spark: SparkSession, folder: str) -> list[str]:
     names = files.list_names(spark, folder)
     return [n for n in names if n.startswith(_EXPORT_PREFIX) and n.removeprefix(_EXPORT_PREFIX).isdigit()]

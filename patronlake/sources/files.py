@@ -46,3 +46,25 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if system.exists(location) or not system.rename(unfinished, location):
         raise FileExistsError(path)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, which means the same in every process."""
+    system, location = hadoop_path(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    system, location = hadoop_path(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def swap_in(spark: SparkSession, new: str | None, target: str, aside: str) -> None:
+    """Move what is at `target` to `aside`, and a finished folder, if any, into its place. They are never mixed."""
+    moves = [(target, aside)] if exists(spark, target) else []
+    for origin, destination in [*moves, (new, target)] if new else moves:
+        system, place = hadoop_path(spark, destination)
+        system.mkdirs(place.getParent())
+        if not system.rename(hadoop_path(spark, origin)[1], place):
+            raise OSError(f"{origin} could not be moved to {destination}.")

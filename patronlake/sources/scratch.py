@@ -23,12 +23,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return them as a table in scratch space.
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once and return them as a table in scratch space, by default in their own session.
 
     That cuts the lineage in a way that outlives any executor, and tells Spark the true size.
     """
-    return _store(rows.sparkSession, rows, scratch_folder(rows.sparkSession, "rows"))
+    return _store(reader or rows.sparkSession, rows, scratch_folder(rows.sparkSession, "rows"))
 
 
 @contextmanager

@@ -3,12 +3,13 @@
 Spark's overwrite deletes a table before it writes, and cannot change two tables together. So every
 write goes to a folder of its own, and a small numbered manifest says which folders are current::
 
-    <root>/<table>/write=<id>/part-*.parquet
+    <root>/_versions/<table>/write=<id>/part-*.parquet
     <root>/_manifests/live/000000000042.json
 
 Readers see all of a change or none of it, and a job that stops leaves the last complete state.
-Nothing is ever deleted; `unused_folders` lists what a retention policy may remove. One application
-writes at a time, while any number may read.
+What earlier runs wrote is never deleted; `unused_folders` lists what a retention policy may remove.
+One application writes at a time, while any number may read. Readers without this library use the views
+and fixed paths of `plans.consumers`.
 """
 
 from __future__ import annotations
@@ -38,9 +39,15 @@ LIVE = "live"
 MOST_PENDING_UPSERTS = 8
 LARGEST_PENDING_SHARE = 0.05
 
+# When appends have brought a table to this many folders, the smaller half of them is folded into one.
+MOST_FOLDERS = 16
+
 _CLOSED = "closed"
 _COMMITTING = threading.Lock()
 
+# The data folders that this process has made, which are the only ones that it may remove.
+_OWN_FOLDERS: set[str] = set()
+
 
 class MissingTableError(LookupError):
     """A job needs a table that has not been built."""
@@ -59,6 +66,7 @@ class StoredTable:
     partitioned: bool = False
     keys: list[str] = dataclasses.field(default_factory=list)
     upserts: list[str] = dataclasses.field(default_factory=list)
+    clustered_by: str | None = None
 
 
 class Snapshot:
@@ -105,7 +113,7 @@ class Snapshot:
     def _scan(self, name: str, folders: list[str], schema: StructType, partitioned: bool = False) -> DataFrame:
         if not folders:
             return literal_frame(self.spark, [], schema.toNullable())
-        base = f"{self.warehouse.root}/{name}"
+        base = self.warehouse.versions_of(name)
         reader = self.spark.read.schema(schema)
         paths = [f"{base}/{folder}" for folder in folders]
         if partitioned:
@@ -116,9 +124,14 @@ class Snapshot:
 class Change(Snapshot):
     """Writes that readers will see together. Reading through it shows its own writes."""
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and return them as stored."""
-        self.tables[name] = StoredTable(rows.schema.jsonValue(), [self._write(name, rows)])
+    def replace(self, name: str, rows: DataFrame, cluster_by: str | None = None) -> DataFrame:
+        """Make `rows` the whole table, and return them as stored.
+
+        With `cluster_by`, each file holds its own sorted range of that column, so a lookup reads one file.
+        """
+        if cluster_by:
+            rows = rows.repartitionByRange(cluster_by).sortWithinPartitions(cluster_by)
+        self.tables[name] = StoredTable(rows.schema.jsonValue(), [self._write(name, rows)], clustered_by=cluster_by)
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -127,6 +140,8 @@ class Change(Snapshot):
             return self.replace(name, rows)
         if self.tables[name].upserts:
             self.compact(name)
+        elif len(self.tables[name].folders) >= MOST_FOLDERS and not self.tables[name].partitioned:
+            self._fold_small_folders(name)
         table, rows = self.tables[name], self._conforming(name, rows)
         folder = self._write(name, rows)
         self.tables[name] = dataclasses.replace(table, folders=[*table.folders, folder])
@@ -163,7 +178,7 @@ class Change(Snapshot):
         """
         folder = self._write(name, rows, column)
         wanted = {f"{column}={value}" for value in values}
-        names = files.list_names(self.spark, f"{self.warehouse.root}/{name}/{folder}")
+        names = files.list_names(self.spark, f"{self.warehouse.versions_of(name)}/{folder}")
         found = [partition for partition in names if partition.startswith(f"{column}=")]
         if strays := set(found) - wanted:
             raise ValueError(f"Rows for {name} fall outside the partitions to replace: {sorted(strays)}.")
@@ -173,11 +188,28 @@ class Change(Snapshot):
         self.tables[name] = StoredTable(rows.schema.jsonValue(), kept + added, partitioned=True)
         return self._scan(name, added, rows.schema, partitioned=True)
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that has grown by appends or upserts as one folder, sorted by its keys if any."""
+    def compact(self, name: str, cluster_by: str | None = None) -> None:
+        """Rewrite a table as one folder, clustered by the given column or as before, else sorted by its keys."""
         rows, table = self.read(name), self.tables[name]
         if not table.partitioned:
-            self.replace(name, rows.sortWithinPartitions(*table.keys) if table.keys else rows)
+            rows = rows.sortWithinPartitions(*table.keys) if table.keys else rows
+            self.replace(name, rows, cluster_by or table.clustered_by)
+
+    def copy_to_fixed_path(self, name: str) -> None:
+        """Put just the table's current rows at `<root>/<name>`. What was there becomes an unused folder."""
+        versions, target = self.warehouse.versions_of(name), f"{self.warehouse.root}/{name}"
+        rows, order = self.read(name), self.tables[name].clustered_by
+        copy = self._write(name, rows.sortWithinPartitions(order) if order else rows)
+        aside = f"{versions}/write=w{uuid4().hex}"
+        files.swap_in(self.spark, f"{versions}/{copy}", target, aside)
+        _OWN_FOLDERS.add(aside if target in _OWN_FOLDERS else target)
+
+    def _fold_small_folders(self, name: str) -> None:
+        table, versions = self.tables[name], self.warehouse.versions_of(name)
+        by_size = sorted(table.folders, key=lambda folder: files.total_bytes(self.spark, f"{versions}/{folder}"))
+        small, large = by_size[: len(by_size) // 2 + 1], by_size[len(by_size) // 2 + 1 :]
+        folded = self._write(name, self._scan(name, small, StructType.fromJson(table.schema)))
+        self.tables[name] = dataclasses.replace(table, folders=[*large, folded])
 
     def _merge_upserts(self, name: str) -> None:
         table, pending = self.tables[name], self._last_upserts(name)
@@ -199,7 +231,8 @@ class Change(Snapshot):
 
     def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
         folder = f"write=w{uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.warehouse.root}/{name}/{folder}")
+        _OWN_FOLDERS.add(f"{self.warehouse.versions_of(name)}/{folder}")
+        rows.write.partitionBy(*partition_by).parquet(f"{self.warehouse.versions_of(name)}/{folder}")
         return folder
 
 
@@ -229,10 +262,10 @@ class Warehouse:
         """The current rows of a table."""
         return self.snapshot().read(name)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, cluster_by: str | None = None) -> DataFrame:
         """Make `rows` the whole table as a change of its own, and return them as stored."""
         with self.change() as change:
-            return change.replace(name, rows)
+            return change.replace(name, rows, cluster_by)
 
     @contextmanager
     def change(self) -> Iterator[Change]:
@@ -274,21 +307,35 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """The data folders that no open area uses. Ask while no job is writing, or its own are among them."""
-        areas = (self.area(name).snapshot() for name in files.list_names(self.spark, f"{self.root}/_manifests"))
         used = {
             f"{name}/{folder.partition('/')[0]}"
-            for area in areas
-            if _CLOSED not in area.marks
+            for area in self.open_areas()
             for name, table in area.tables.items()
             for folder in table.folders + table.upserts
         }
         present = (
             f"{name}/{folder}"
-            for name in files.list_names(self.spark, self.root)
-            for folder in files.list_names(self.spark, f"{self.root}/{name}")
+            for name in files.list_names(self.spark, self.versions_of(""))
+            for folder in files.list_names(self.spark, self.versions_of(name))
             if folder.startswith("write=")
         )
-        return [f"{self.root}/{path}" for path in present if path not in used]
+        return [self.versions_of(path) for path in present if path not in used]
+
+    def remove_own_unused_folders(self) -> None:
+        """Remove the unused folders that this very process wrote. Those of other runs stay."""
+        for folder in _OWN_FOLDERS.intersection(self.unused_folders()):
+            system, location = files.hadoop_path(self.spark, folder)
+            system.delete(location, True)
+            _OWN_FOLDERS.discard(folder)
+
+    def open_areas(self) -> list[Snapshot]:
+        """The current tables of every area under this root, except for closed drafts."""
+        areas = (self.area(name).snapshot() for name in files.list_names(self.spark, f"{self.root}/_manifests"))
+        return [area for area in areas if _CLOSED not in area.marks]
+
+    def versions_of(self, name: str) -> str:
+        """The folder that holds all written folders of a table."""
+        return f"{self.root}/_versions/{name}"
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_manifests/{self.area_name}/{version:012d}.json"

@@ -34,9 +34,11 @@ PROFILE = "customer_profile"
 
 CORE = (*BRONZE, *SILVER, *GOLD, PROFILE)
 
-# The 16-column variant of the product, which is built on request only.
+# The 16-column variant of the product. It is built on request, and from then on renewed with the product.
 STRICT_PROFILE = "customer_profile_coded"
 
+PRODUCTS = (PROFILE, STRICT_PROFILE)
+
 PROFILE_DICTIONARY = {
     "customer_id": "Id of the account. The table has one row for each.",
     "first_name": "Given name on the most recent registration.",

@@ -18,6 +18,9 @@ _OTHER_SCHEMAS = {
     "landing_lines": pa.schema(
         [("feed", pa.string()), ("file_name", pa.string()), ("line_no", pa.int64()), ("line", pa.string())]
     ),
+    "erasure_requests": pa.schema(
+        [("request_id", pa.int64()), ("customer_id", pa.string()), ("request_date", pa.date32())]
+    ),
     "saved_searches": pa.schema(
         [
             ("search_id", pa.int64()),
@@ -178,6 +181,10 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     return {name: with_resends(rows) for name, rows in feeds.items()} | {
         "landing_lines": _odd_lines(rng),
         "saved_searches": _odd_searches(),
+        "erasure_requests": [
+            {"request_id": number, "customer_id": identifier("C", 100), "request_date": pick(None, ago(0), ago(-1))}
+            for number in range(40)
+        ],
     }
 
 

@@ -8,7 +8,7 @@ from patronlake import cli
 from patronlake.feeds import FEEDS, ORDERS, WEB_EVENTS
 from patronlake.registry import ready_made_queries
 from patronlake.streaming.inbox import Inbox
-from tests.archives import event, feed_frame, order, sound_tables
+from tests.archives import customer, event, feed_frame, order, sound_tables
 
 
 def write_feeds(folder, tables: dict[str, list[dict]]) -> str:
@@ -60,6 +60,31 @@ def test_a_refused_release_fails_the_command(run, warehouse, tmp_path):
     assert not warehouse.snapshot().tables
 
 
+def test_from_csv_files_through_the_archive_to_quarantine_facets_and_erasure(run, spark, warehouse, tmp_path):
+    feeds = sound_tables()
+    feeds["customers"].append(customer("C2"))
+    feeds["orders"].append(order("O2", customer_id="C9"))
+    archive, inbox, as_of = ("--archive", str(tmp_path / "archive")), str(tmp_path / "inbox"), ("--as-of", "2026-06-30")
+    source = ("--source", write_feeds(tmp_path / "feeds", feeds))
+    assert cli.main(["archive", *source, *archive, "--load-date", "2026-06-30", "--inbox", inbox]) == 0
+    assert "|41|0|0|true|2|2|100.0|" in run("quarantine", *archive, *as_of, "--database", "from_csv")
+    assert spark.table("from_csv.customer_profile").count() == 2
+    assert "|from_csv|customer_profile|" in run("share")
+
+    shown = run("overview")
+    assert "|customer_segment|OCCASIONAL|2|C1|C1 \N{EM DASH} Ana Lee|$100.00|" in shown
+    assert "|customer_activity_status|DORMANT|0|NULL|NULL|NULL|" in shown and "|table|bronze_orders|2|" in shown
+    assert "|customer_status|ACTIVE|1|" in run("query", "facet_values", "--archive", "unread")
+
+    requests = tmp_path / "requests.csv"
+    requests.write_text("request_id,customer_id,request_date\n1, c1,\n")
+    erased = run("erase", str(requests), code=1)
+    assert "|customer_profile|2|1|" in erased and "Still to rebuild: reports/" in erased
+    assert spark.table("from_csv.customer_profile").first().customer_id == "C2"
+    run("stream", "traffic", "--inbox", inbox)
+    assert warehouse.read("daily_traffic").count() == 1
+
+
 def test_ingesting_and_streaming(run, spark, warehouse, tmp_path):
     assert "|orders|LOADED|1|" in run("ingest", write_feeds(tmp_path / "delivery", sound_tables()))
     assert warehouse.read(ORDERS.bronze_table).count() == 1

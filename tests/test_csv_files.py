@@ -1,14 +1,18 @@
 """CSV reading and writing. The awkward and broken contents here are made up for the tests."""
 
+import csv
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from patronlake.feeds import CUSTOMERS, ORDERS, TICKETS
 from patronlake.operators.frames import literal_frame
 from patronlake.plans.refresh import build_tables
+from patronlake.session import session_with
 from patronlake.sources.csv_files import CsvFeeds, current_export, export_csv, read_csv, write_csv
 from tests.compare import assert_same_rows
 
@@ -23,6 +27,23 @@ def test_every_text_survives_writing_and_reading(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path / "out"), frame.schema), expected)
 
 
+@pytest.mark.parametrize("categories", [("a", '"b", c'), ("a", "b\n\nc", '"d"\r\ne,', "\r", "long\n" * 9000)])
+def test_one_large_file_loads_in_several_tasks_with_or_without_line_breaks(spread_spark, tmp_path, categories):
+    def category(number: int) -> str:
+        return categories[number % len(categories)] if number % 251 == 0 else categories[number % 2]
+
+    rows = [(f"T{number}", "C1", date(2026, 1, 2), category(number), "OPEN") for number in range(5000)]
+    with open(tmp_path / "tickets.csv", "w", newline="") as file:
+        csv.writer(file).writerows([TICKETS.columns, *rows[:9], [], *rows[9:]])
+    source = CsvFeeds(session_with(spread_spark, {"spark.sql.files.maxPartitionBytes": "16k"}), str(tmp_path))
+    loaded, records = source.counted_rows(TICKETS)
+    placed = loaded.select(F.struct("*"), F.spark_partition_id()).collect()
+    assert records == 5000
+    assert_same_rows([row for row, _ in placed], rows)
+    per_task = Counter(task for _, task in placed)
+    assert len(per_task) >= 8 and max(per_task.values()) < 1500
+
+
 def test_single_files_with_other_names_and_windows_line_ends(spark, tmp_path):
     (tmp_path / "orders.csv").write_bytes(f"{HEADER}\r\nO1,,2026-01-02,1.5,PENDING\r\n".encode("utf-8-sig"))
     (tmp_path / "helpdesk.csv").write_text(",".join(TICKETS.columns))
@@ -42,6 +63,8 @@ def test_single_files_with_other_names_and_windows_line_ends(spark, tmp_path):
         ("O1,C1,2026-01-02,1,X", "header"),
         (f"{HEADER}\nO1,C1,2026-01-02,1", "MALFORMED"),
         (f"{HEADER}\nO1,C1,2026-01-02,1,X,Y", "MALFORMED"),
+        (f'{HEADER}\nO1,"C\n1",2026-01-02,1', "MALFORMED"),
+        (f'{HEADER}\nO1,C1,2026-01-02,1,"X\nO2,C1,2026-01-02,1,X', "MALFORMED"),
         (f"{HEADER}\nO1,C1,2026-02-30,1,X", "Unreadable order_date: 2026-02-30"),
         (f"{HEADER}\nO1,C1,2026-01-02,1.005,X", "Unreadable order_amount: 1.005"),
     ],

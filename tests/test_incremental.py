@@ -7,12 +7,13 @@ import pytest
 from patronlake import tables as T
 from patronlake.feeds import CUSTOMERS, ORDERS
 from patronlake.incremental import deliveries, merges, snapshots
+from patronlake.operators.narrowing import narrowing
 from patronlake.period import REPORT_DATE
-from patronlake.plans import refresh
+from patronlake.plans import gold, refresh
 from patronlake.plans.lineage import PlannedTables
-from patronlake.session import run_together
+from patronlake.session import run_together, session_with
 from patronlake.sources.archive import Archive
-from patronlake.sources.warehouse import MissingTableError
+from patronlake.sources.warehouse import MissingTableError, Warehouse
 from patronlake.sql_text import statement
 from tests.archives import ago, customer, event, feed_frame, order, write_archive
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -44,6 +45,7 @@ def test_a_delivery_reaches_all_sixteen_tables_once_despite_a_stop(spark, wareho
     archive = Archive(spark, odd_dir)
     earlier, later = archive.split([ago(40)])
     refresh.store_planned(warehouse, PlannedTables(earlier, ago(40)), T.CORE)
+    refresh.build_strict_product(warehouse, ago(40))
     before = warehouse.snapshot().version
 
     def stop(*_):
@@ -60,6 +62,7 @@ def test_a_delivery_reaches_all_sixteen_tables_once_despite_a_stop(spark, wareho
     stored, expected = (run_together(spark, [side.read(n).collect for n in T.CORE]) for side in (warehouse, rebuilt))
     for stored_rows, expected_rows in zip(stored, expected, strict=True):
         assert_same_rows(stored_rows, expected_rows)
+    assert_matches_sql(warehouse.read(T.STRICT_PROFILE), odd_dir, statement("customer_profile_coded"))
 
     assert deliveries.apply_delivery(warehouse, later, "june, resent", REPORT_DATE)
     assert_same_rows(warehouse.read(T.PROFILE), expected[-1])
@@ -77,7 +80,7 @@ def test_only_touched_and_aged_customers_are_rewritten(spark, warehouse, tmp_pat
     deliveries.apply_delivery(warehouse, earlier, "first", ago(7))
     deliveries.apply_delivery(warehouse, later, "second", REPORT_DATE)
     (folder,) = warehouse.snapshot().tables[T.PROFILE].upserts
-    rewritten = spark.read.parquet(f"{warehouse.root}/{T.PROFILE}/{folder}")
+    rewritten = spark.read.parquet(f"{warehouse.versions_of(T.PROFILE)}/{folder}")
     assert_same_rows(
         rewritten["customer_id", "customer_activity_status"], [("ageing", "DORMANT"), ("returning", "ACTIVE")]
     )
@@ -97,3 +100,48 @@ def test_one_snapshot_can_be_rebuilt_alone(spark, warehouse, odd_dir):
     folders = warehouse.snapshot().tables[snapshots.PROFILE_HISTORY].folders
     assert april in folders and may not in folders
     assert_same_rows(warehouse.read(snapshots.PROFILE_HISTORY), both)
+
+
+def rows_read_by(spark, job) -> int:
+    """The rows that all scans of a job return, from Spark's record of its stages."""
+    context, group = spark.sparkContext, f"measured-{id(job)}"
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
+def test_a_small_batch_reads_a_small_part_of_clustered_tables(spark, tmp_path):
+    session = session_with(spark, {"parquet.page.row.count.limit": "100"})
+    warehouse = Warehouse(session, str(tmp_path))
+    orders = session.range(200_000).selectExpr(
+        "format_string('O%06d', id) AS order_id",
+        "format_string('C%05d', id * 7919 % 50000) AS customer_id",
+        "DATE '2026-01-01' AS order_date",
+        "CAST(100 AS decimal(18, 2)) AS order_amount",
+        "'COMPLETED' AS order_status",
+    )
+    tables = {T.SILVER_ORDERS: orders, T.SILVER_ORDERS_ACTIVE: orders, T.GOLD_ORDERS: gold.order_metrics(orders)}
+    for name, rows in tables.items():
+        warehouse.replace(name, rows, merges.LOOKUP_COLUMNS[name])
+    day = [order(f"O2000{number:02d}", customer_id=f"C{number * 2500:05d}") for number in range(20)]
+    day += [order("O000007", order_status="CANCELLED"), order("O150000", "70", customer_id="C00000")]
+
+    def merge():
+        with warehouse.change() as change:
+            merges.merge_order_metrics(change, feed_frame(session, ORDERS, day))
+
+    assert 0 < rows_read_by(session, merge) < 0.03 * 450_000
+    assert_same_rows(warehouse.read(T.GOLD_ORDERS), gold.order_metrics(warehouse.read(T.SILVER_ORDERS_ACTIVE)))
+
+
+@pytest.mark.parametrize("step", [7, 700])
+def test_narrowing_keeps_every_key_of_the_batch_and_few_others(spark, step):
+    stored = spark.range(7000).selectExpr("string(nullif(id, 0)) AS key")
+    batch = stored.where(f"zeroifnull(int(key)) % {step} = 0")
+    assert_same_rows(narrowing(batch, "key")(stored), batch)

@@ -55,6 +55,11 @@ def test_query_returns_what_its_sql_states(request, results, name, archive):
 @pytest.mark.parametrize("archive", ["empty_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if not has_statement(name)])
 def test_query_without_sql_copes_with_empty_feeds(results, name, archive):
-    describes_tables = {"approx_column_cardinality": 28, "warehouse_catalog": 111, "table_lineage": 16}
+    describes_tables = {
+        "approx_column_cardinality": 28,
+        "warehouse_catalog": 111,
+        "table_lineage": 16,
+        "erase_customers": 16,
+    }
     _, rows = results[name, archive].result()
     assert len(rows) == describes_tables.get(name, 0)

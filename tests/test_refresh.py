@@ -7,8 +7,9 @@ import pytest
 
 from patronlake import tables as T
 from patronlake.explorer import catalog
+from patronlake.incremental.deliveries import apply_delivery
 from patronlake.period import REPORT_DATE
-from patronlake.plans import refresh
+from patronlake.plans import consumers, refresh
 from patronlake.plans.lineage import PlannedTables
 from patronlake.quality import gate, quarantine, suite
 from patronlake.sources.archive import Archive
@@ -110,6 +111,38 @@ def test_the_gate_releases_a_sound_version_and_keeps_it_after_a_refusal(warehous
     assert len(listed) == 16 and (T.GOLD_ORDERS, "gold", [T.SILVER_ORDERS_ACTIVE], 1, 6) in listed
 
 
+def test_a_bad_source_file_fails_only_the_count_check_of_its_feed(spark, warehouse, tmp_path):
+    _, source = delivery(spark, tmp_path / "feeds")
+    refresh.full_refresh(warehouse, source, REPORT_DATE)
+    (Path(source.folder) / "orders" / "reordered.csv").write_text('customer_id,order_id\nC1,"O\n9"\n')
+    report = suite.write_quality_report(warehouse, source).collect()
+    assert len(report) == 41
+    assert [row[1:4] for row in report if not row.passed] == [("bronze_orders", "row_count_matches_source", 2)]
+
+
+def test_outside_readers_get_only_the_current_tables(spark, warehouse, sound, flawed, tmp_path):
+    def assert_current():
+        assert {view.name for view in spark.catalog.listTables("shop")} == {*T.CORE, T.STRICT_PROFILE}
+        for name in (*T.PRODUCTS, T.SILVER_ORDERS_ACTIVE, T.SILVER_WEB_EVENTS):
+            assert_same_rows(spark.table(f"shop.{name}"), warehouse.read(name))
+        for name in T.PRODUCTS:
+            assert_same_rows(spark.read.parquet(f"{warehouse.root}/{name}"), warehouse.read(name))
+
+    refresh.full_refresh(warehouse, sound[1], ago(30))
+    refresh.build_strict_product(warehouse, ago(30))
+    consumers.open_to_consumers(warehouse, "shop")
+    refresh.full_refresh(warehouse, flawed[1], REPORT_DATE)
+    assert_current()
+    assert spark.table("shop.customer_profile_coded").count() == 3
+    described = spark.sql("DESCRIBE shop.customer_profile").collect()
+    assert {row.col_name: row.comment for row in described} == T.PROFILE_DICTIONARY
+
+    cancelled = write_archive(tmp_path / "late", orders=[order(order_date=ago(0), order_status="CANCELLED")])
+    apply_delivery(warehouse, Archive(spark, cancelled), "late", REPORT_DATE)
+    assert_current()
+    assert spark.sql("SELECT sum(total_spend) FROM shop.customer_profile_coded").first()[0] == 100.0
+
+
 def test_quarantine_accounts_for_every_row_and_passes_the_gate(warehouse, flawed):
     assert quarantine.quarantine_and_release(warehouse, flawed[0], REPORT_DATE).published
     shown = ("customer_id", "total_spend", "open_tickets_count", "closed_tickets_count", "web_events")

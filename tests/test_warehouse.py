@@ -7,6 +7,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from patronlake.operators.frames import literal_frame
 from patronlake.session import session_with
@@ -81,6 +82,29 @@ def test_upserts_behave_like_a_dictionary(spark, warehouse, pairs, monkeypatch,
     assert (warehouse.snapshot().tables["table"].folders != first_folders) == is_rewritten
 
 
+def test_many_appends_leave_few_folders_and_spare_the_large_one(warehouse, pairs, monkeypatch):
+    monkeypatch.setattr(storage, "MOST_FOLDERS", 4)
+    rows = [(str(number), number) for number in range(5012)]
+    warehouse.replace("table", pairs(*rows[12:]))
+    (large,) = warehouse.snapshot().tables["table"].folders
+    for row in rows[:12]:
+        with warehouse.change() as change:
+            change.append("table", pairs(row))
+        assert large in change.tables["table"].folders and len(change.tables["table"].folders) <= 4
+    assert_same_rows(warehouse.read("table"), rows)
+
+
+def test_the_files_of_a_clustered_table_hold_separate_ranges_also_after_compaction(spread_spark, tmp_path):
+    warehouse = Warehouse(spread_spark, str(tmp_path))
+    warehouse.replace("table", spread_spark.range(1000).repartition(5), cluster_by="id")
+    with warehouse.change() as change:
+        change.upsert("table", spread_spark.range(-50, 1050, 25), ["id"])
+        change.compact("table")
+    per_file = warehouse.read("table").groupBy("_metadata.file_path").agg(F.min("id"), F.max("id")).collect()
+    ends = [end for span in sorted(row[1:] for row in per_file) for end in span]
+    assert len(per_file) > 4 and ends == sorted(ends)
+
+
 def test_rows_of_another_shape_are_refused(spark, warehouse, pairs):
     warehouse.replace("table", pairs())
     with pytest.raises(ValueError, match="columns"), warehouse.change() as change:
