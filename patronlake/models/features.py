@@ -6,15 +6,18 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlake.feeds import CUSTOMERS, LOAD_DATE, ORDERS, TICKETS, WEB_EVENTS, Feed
+from patronlake.feeds import CUSTOMERS, ORDERS, TICKETS, WEB_EVENTS, Feed
 from patronlake.functions import money
+from patronlake.functions.dates import days_before
 from patronlake.operators.frames import union_all
 from patronlake.plans import silver
-from patronlake.sources.archive import Archive
+from patronlake.sources import Source
 from patronlake.sources.scratch import materialize
 
 HORIZON_DAYS = 90
 
+_ACTIVITY_FEEDS = (ORDERS, TICKETS, WEB_EVENTS)
+
 
 @dataclass(frozen=True)
 class Examples:
@@ -24,18 +27,18 @@ class Examples:
     scoring: DataFrame
 
 
-def examples(archive: Archive, cutoff: date) -> Examples:
+def examples(source: Source, cutoff: date) -> Examples:
     """Training and scoring rows from nothing that is dated after `cutoff`.
 
     Rows are cut off before they are cleaned, so not even a later cancellation can leak in.
     """
 
     def known(feed: Feed) -> DataFrame:
-        return archive.rows(feed).where(F.coalesce(F.col(feed.date_column) <= cutoff, F.lit(True)))
+        return source.rows(feed).where(F.coalesce(F.col(feed.date_column) <= cutoff, F.lit(True)))
 
     orders = silver.active_orders(silver.dedup_orders(known(ORDERS)))
     daily = daily_activity(orders, known(TICKETS), silver.clean_events(known(WEB_EVENTS)))
-    rows = materialize(behaviour(daily, [*training_cutoffs(archive, cutoff), cutoff]))
+    rows = materialize(behaviour(daily, [*training_cutoffs(source, cutoff), cutoff]))
     accounts = silver.clean_customers(known(CUSTOMERS)).select("customer_id").distinct()
     return Examples(
         training=rows.where(F.col("cutoff") < cutoff).join(accounts, "customer_id"),
@@ -43,14 +46,16 @@ def examples(archive: Archive, cutoff: date) -> Examples:
     )
 
 
-def training_cutoffs(archive: Archive, cutoff: date) -> list[date]:
-    """The days one horizon apart that lead back from `cutoff` to the first delivery of any activity.
+def training_cutoffs(source: Source, cutoff: date) -> list[date]:
+    """All days a whole number of horizons before `cutoff` with some activity in the horizon on either side.
 
-    What happened before that delivery was not recorded, so an earlier cut-off would teach nothing true.
+    That is the whole recorded history, without the surroundings of stray dates such as 1970-01-01.
     """
-    loaded = union_all(archive.deliveries(feed).select(LOAD_DATE) for feed in (ORDERS, TICKETS, WEB_EVENTS))
-    first = loaded.agg(F.min(LOAD_DATE)).first()[0] or cutoff
-    return [cutoff - timedelta(days=back) for back in range(HORIZON_DAYS, (cutoff - first).days + 1, HORIZON_DAYS)]
+    ages = (source.rows(feed).select(days_before(cutoff, feed.date_column).alias("age")) for feed in _ACTIVITY_FEEDS)
+    # The calendar bounds the number of horizons.
+    horizons = union_all(ages).where(F.col("age") >= 0).select(F.floor(F.col("age") / HORIZON_DAYS)).distinct()
+    active = {back for (back,) in horizons.collect()}
+    return [cutoff - timedelta(days=HORIZON_DAYS * back) for back in sorted(active) if back - 1 in active]
 
 
 def daily_activity(active_orders: DataFrame, tickets: DataFrame, events: DataFrame) -> DataFrame:

@@ -78,9 +78,9 @@ def test_examples_ignore_later_rows_resends_and_the_account_status(spark, tmp_pa
     assert not churn.train(plain.training).weights and spend.train(plain.training) == LinearModel(100.0)
 
 
-def test_training_goes_back_to_the_first_delivery(spark, tmp_path):
-    tables = {"orders": [order(order_date=ago(9000), load_date=ago(300))], "tickets": [ticket(load_date=ago(630))]}
-    archive = Archive(spark, write_archive(tmp_path, **tables))
+def test_training_uses_the_whole_history_but_no_stray_date(spark, tmp_path):
+    tickets = [ticket(ticket_date=ago(days)) for days in range(90, 631, 90)]
+    archive = Archive(spark, write_archive(tmp_path, orders=[order(order_date=ago(9000))], tickets=tickets))
     assert training_cutoffs(archive, ago(90)) == [ago(days) for days in (180, 270, 360, 450, 540, 630)]
     assert training_cutoffs(archive, ago(541)) == []
 
