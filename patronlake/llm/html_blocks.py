@@ -12,12 +12,12 @@ FEATURES = (
     "previous_link_density",
     "next_words",
     "next_link_density",
-    "is_heading",
+    "heading_level",
     "in_furniture",
     "content_mark",
     "mark_shortfall",
     "group_weight",
-    "group_share_of_blocks",
+    "boxed_group_weight",
     "groups_after_title",
 )
 
@@ -29,7 +29,8 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q rp rt ruby "
     "s samp small source span strike strong sub sup time tt u var wbr".split()
 )
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
+_NO_HEADING = 7
 _CONTAINERS = frozenset("article aside body center div footer form header main nav section td".split())
 _FURNITURE = frozenset("aside dialog footer form menu nav".split())
 
@@ -55,6 +56,8 @@ _ARTICLE_NAMES = frozenset("article entry post story".split())
 _MAIN_NAMES = frozenset("content main".split())
 
 _NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Names such as has-comments or tag-social tell what an element has or is about, not what it is.
+_QUALIFIER = re.compile(r"\b(?:has|with|without|no|category|tag)[-_]\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Scripts that are written without spaces: Thai, kana and CJK ideographs. Two characters count as a word.
 _UNSPACED = re.compile(r"[\u0e00-\u0e7f\u3040-\u30ff\u3400-\u9fff]{2}")
@@ -68,7 +71,7 @@ class _Element:
     linked: bool = False
     furniture: bool = False
     mark: int = 0
-    heading: str = ""
+    heading_level: int = _NO_HEADING
     holds_title: bool = False
     blocks: int = 0
     words: float = 0
@@ -88,7 +91,7 @@ def describe_blocks(html: str | None) -> tuple[list[str], list[tuple[float, ...]
 
     Beside the word counts and link densities of a block and its neighbours (Kohlschütter, Fankhauser and Nejdl,
     2010), the features tell what the markup around it says, and how its group of sibling blocks compares with
-    the page's largest group and lies to its title.
+    the page's largest group and lies to its title. A group is boxed if its element does not span the whole page.
     """
     reader = _BlockReader()
     reader.feed(html or "")
@@ -98,7 +101,7 @@ def describe_blocks(html: str | None) -> tuple[list[str], list[tuple[float, ...]
 
     plain = [block for block in blocks if not block.element.furniture and block.link_density < 0.5]
     best_mark = max((block.element.mark for block in plain), default=0)
-    group_words, group_blocks = Counter(), Counter(block.element.group for block in blocks)
+    group_words = Counter()
     for block in plain:
         group_words[block.element.group] += block.words
     largest = max(group_words.values(), default=1)
@@ -110,12 +113,12 @@ def describe_blocks(html: str | None) -> tuple[list[str], list[tuple[float, ...]
             *shallow[place + 1],
             *shallow[place],
             *shallow[place + 2],
-            bool(element.heading),
+            element.heading_level,
             element.furniture,
             element.mark,
             best_mark - element.mark,
             group_words[element.group] / largest,
-            group_blocks[element.group] / len(blocks),
+            group_words[element.group] / largest if element.group.blocks < len(blocks) else 0.0,
             after_title.get(element.group, -1),
         )
         for place, element in enumerate(block.element for block in blocks)
@@ -203,11 +206,11 @@ class _BlockReader(HTMLParser):
 
 def _open_element(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
     element = _Element(tag, parent, parent.unread or tag in _UNREAD, parent.linked, tag in _FURNITURE, parent.mark)
-    element.heading = tag if tag in _HEADINGS else parent.heading
+    element.heading_level = _HEADING_LEVELS.get(tag, parent.heading_level)
     names = {tag}
     if attributes:
         described = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-        names.update(name.lower() for name in _NAME.findall(described))
+        names.update(name.lower() for name in _NAME.findall(_QUALIFIER.sub("", described)))
         element.linked |= tag == "a" and "href" in attributes
         element.furniture |= tag not in ("html", "body") and not names.isdisjoint(_FURNITURE_NAMES)
         element.unread |= "hidden" in attributes or attributes.get("aria-hidden") == "true"
@@ -224,7 +227,7 @@ def _settle(elements: list[_Element], blocks: list[_Block]) -> None:
     for block in blocks:
         block.element.blocks += 1
         block.element.words += block.words * (1 - block.link_density)
-        block.element.holds_title |= block.element.heading == "h1"
+        block.element.holds_title |= block.element.heading_level == 1
     root, *others = elements
     for element in reversed(others):
         element.parent.blocks += element.blocks
@@ -232,7 +235,7 @@ def _settle(elements: list[_Element], blocks: list[_Block]) -> None:
         element.parent.holds_title |= element.holds_title or element.tag == "main"
     root.group = root
     for element in others:
-        # A form or a "with-sidebar" wrapper around the title and most of the text is the page itself.
+        # A form or a "sidebar-layout" wrapper around the title and most of the text is the page itself.
         wraps_page = element.holds_title and element.blocks > 2 and 2 * element.words > root.words
         element.furniture = element.parent.furniture or (element.furniture and not wraps_page)
         element.group = element if element.tag in _CONTAINERS and element.blocks > 1 else element.parent.group
@@ -244,6 +247,6 @@ def _groups_after_title(plain: list[_Block], group_words: Counter) -> dict[_Elem
         return {}
     largest = max(group_words, key=group_words.get)
     body = next(place for place, block in enumerate(plain) if block.element.group is largest)
-    headings = [place for place in range(body, -1, -1) if plain[place].element.heading == "h1"]
+    headings = [place for place in range(body, -1, -1) if plain[place].element.heading_level == 1]
     groups = dict.fromkeys(block.element.group for block in plain[headings[0] if headings else body :])
     return {group: number for number, group in enumerate(groups)}

@@ -31,7 +31,11 @@ class _Page:
 
     def build(self) -> tuple[str, str]:
         """The page and its main text."""
-        top = self._some((self._top, 0.75))
+        body = self._article() if self._draw.random() < 0.2 else self._furnished_article()
+        return f"<html><body>{body}</body></html>", "\n\n".join(self._main)
+
+    def _furnished_article(self) -> str:
+        top = self._some((self._top, 0.85))
         middle = self._article() + self._some((self._related, 0.25), (self._comments, 0.4), (self._form, 0.15))
         if self._draw.random() < 0.5:
             middle = self._box("main", "content", middle)
@@ -39,8 +43,8 @@ class _Page:
         self._draw.shuffle(columns)
         if self._style != "flat" and self._draw.random() < 0.15:
             columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
-        bottom = self._some((self._bottom, 0.65))
-        return f"<html><body>{top}{''.join(columns)}{bottom}</body></html>", "\n\n".join(self._main)
+        bottom = self._some((self._bottom, 0.75))
+        return "".join([top, *columns, bottom])
 
     def _top(self) -> str:
         return self._some((self._notice, 0.3), (self._masthead, 0.6), (self._menu, 0.9), (self._advert, 0.5))
@@ -49,7 +53,7 @@ class _Page:
         return self._some((self._advert, 0.2), (self._footer, 0.9), (self._notice, 0.15))
 
     def _article(self) -> str:
-        title = f"<h1>{self._content(1, 14)}</h1>" if self._draw.random() < 0.8 else ""
+        title = self._heading(self._content(1, 14), 1, 1, 1, 1, 2) if self._draw.random() < 0.8 else ""
         title += self._some((self._insert, 0.2))
         if self._is_marked:
             title = self._draw.choice([title, f"<header>{title}</header>"])
@@ -74,7 +78,11 @@ class _Page:
         return f"<p>{' '.join(words)}</p>"
 
     def _subheading(self) -> str:
-        return f"<h2>{self._content(1, 9)}</h2>"
+        return self._heading(self._content(1, 9), 2, 3, 4)
+
+    def _heading(self, text: str, *levels: int) -> str:
+        level = self._draw.choice(levels)
+        return f"<h{level}>{text}</h{level}>"
 
     def _list(self) -> str:
         return f"<ul>{self._times(2, 4, lambda: f'<li>{self._content(1, 15)}</li>')}</ul>"
@@ -85,7 +93,8 @@ class _Page:
         return self._link(3, 12, "div")
 
     def _masthead(self) -> str:
-        return self._box("header", "masthead", f"{self._link(1, 3, 'div')}<p>{self._words(2, 10)}</p>")
+        name = self._draw.choice([self._link(1, 3, "div"), self._link(1, 3, "h1"), f"<h1>{self._words(1, 6)}</h1>"])
+        return self._box("header", "masthead", f"{name}<p>{self._words(2, 10)}</p>")
 
     def _menu(self) -> str:
         return self._box("nav", "menu", f"<ul>{self._times(2, 6, lambda: self._link(1, 3))}</ul>")
@@ -102,14 +111,14 @@ class _Page:
     def _sidebar(self) -> str:
         links = self._times(0, 4, lambda: self._link(1, 9))
         teasers = self._times(0, 2, lambda: f"<p>{self._words(8, 50)}</p>")
-        return self._box("aside", "sidebar", f"<h3>{self._words(1, 3)}</h3><ul>{links}</ul>{teasers}")
+        return self._box("aside", "sidebar", f"{self._heading(self._words(1, 3), 2, 3, 4)}<ul>{links}</ul>{teasers}")
 
     def _comments(self) -> str:
         def comment() -> str:
             author = self._draw.choice([self._link(1, 2, "div"), f"<div>{self._words(1, 5)}</div>", ""])
             return f"<div>{author}<p>{self._words(3, 70)}</p></div>"
 
-        return self._box("section", "comments", f"<h3>{self._words(1, 3)}</h3>{self._times(1, 4, comment)}")
+        return self._box("section", "comments", self._heading(self._words(1, 3), 2, 3, 4) + self._times(1, 4, comment))
 
     def _form(self) -> str:
         return f"<form><p>{self._words(3, 20)}</p><input><button>{self._words(1, 2)}</button></form>"

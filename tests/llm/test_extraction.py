@@ -31,7 +31,7 @@ PAGES = {
     ),
     "named": (
         f"<body class=has-sidebar><div id=cookieBanner>{CHATTER}</div><div class=top-menu><ul>{LINKS}</ul></div>"
-        f"<div class='entry-content'>{BODY}<div class=sponsored>{CHATTER}</div></div>"
+        f"<div class='entry-content has-comments'>{BODY}<div class=sponsored>{CHATTER}</div></div>"
         f"<div class=reader_comments><p>{CHATTER}</p><p>{CHATTER}</p></div></body>"
     ),
     "bare": (
@@ -41,7 +41,7 @@ PAGES = {
     ),
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td>All rights reserved by the owner</table>",
     "wrapped in a form": (
-        f"<form><div class=with-sidebar><nav><ul>{LINKS}</ul></nav><article>{BODY}</article></div></form>"
+        f"<form><div class=sidebar-left><nav><ul>{LINKS}</ul></nav><article>{BODY}</article></div></form>"
     ),
     "header in the article": f"<article><header>{BODY.replace('</h1>', '</h1></header>')}</article>",
 }
@@ -104,7 +104,7 @@ def test_odd_pages_have_defined_results(spark, extract):
     long, deep = "<article><p>" + "<p>".join(paragraphs), "<article>" + "<div>" * 20_000 + FIRST
     found = extract(None, "", "<", f"<nav>{LINKS}</nav>", long, long, deep)
     assert found[3:] == ["", *["\n\n".join(paragraphs)] * 2, FIRST]
-    assert extract(None, "", " \n") == ["", "", ""] and extract() == []
+    assert extract(None, "", " \n", FIRST) == ["", "", "", FIRST] and extract() == []
     assert train_block_classifier(layout_examples(spark, 0)) == DecisionTree(True)
 
 
