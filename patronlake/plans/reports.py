@@ -106,7 +106,8 @@ def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def consumer_report(spark: SparkSession, root: str, database: str) -> DataFrame:
     """The totals of what a reader gets who knows only the database's name and the warehouse's folder."""
-    by_name = {view.name: spark.table(f"`{database}`.{view.name}") for view in spark.catalog.listTables(database)}
+    listed = [view.name for view in spark.catalog.listTables(database) if not view.isTemporary]
+    by_name = {name: spark.table(f"`{database}`.{name}") for name in listed}
     by_path = {name: spark.read.parquet(f"{root}/{name}") for name in T.PRODUCTS if name in by_name}
     return labelled("read_by", {"NAME": table_totals(by_name), "PATH": table_totals(by_path)}).drop("layer")
 
