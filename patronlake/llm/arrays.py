@@ -6,12 +6,24 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SLAB_BYTES = 1 << 20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python 8 MB at a time, unless it has a value of its own.
+
+    Spark's default of 10,000 documents is held several times over, outside the heap, in every task.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths begin, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

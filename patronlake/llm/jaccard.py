@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlake.llm.arrays import as_binaries, flat_bytes, offsets_of, row_slabs
+from patronlake.llm.arrays import as_binaries, flat_bytes, offsets_of, row_slabs, use_small_batches
 from patronlake.llm.probes import find_probes
 from patronlake.llm.selection import without_documents
 from patronlake.llm.shingles import overlap_counts, set_digests, shingle_sets
@@ -47,6 +47,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 75, block
     """
     if not 0 < percent <= 100 or width < 1:
         raise ValueError("percent must be from 1 to 100, and width at least 1.")
+    use_small_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
     profiles = materialize(find_probes(docs, width, percent))
     has_probes = F.size("probes") > 0

@@ -12,11 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlake.llm.arrays import as_binaries, offsets_of, ranges, row_slabs
-from patronlake.llm.tokens import ENCODED_AT_ONCE, DocumentEncoder
+from patronlake.llm.arrays import as_binaries, offsets_of, ranges, row_slabs, use_small_batches
+from patronlake.llm.tokens import DocumentEncoder
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 
+# The pieces of this much text are sorted together.
+_SORTED_BYTES = 4 << 20
+
 # The upper bits of a sequence id name the partition that filled the sequence.
 _SEQUENCE_BITS = 36
 
@@ -74,7 +77,7 @@ def pack_documents(docs: DataFrame, encoder: DocumentEncoder, capacity: int = 20
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins = OpenBins(capacity, open_bins)
-        for slab in row_slabs(batches, ENCODED_AT_ONCE):
+        for slab in row_slabs(batches, _SORTED_BYTES):
             ids, token_counts = encoder.encode(slab["text"])
             piece_counts = -(-token_counts // capacity)
             rows = np.repeat(np.arange(slab.num_rows), piece_counts)
@@ -96,6 +99,7 @@ def pack_documents(docs: DataFrame, encoder: DocumentEncoder, capacity: int = 20
                 }
             )
 
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("partition"))
     return texts.mapInArrow(pack, _PIECES)
 

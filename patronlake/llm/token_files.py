@@ -25,10 +25,10 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlake.llm.arrays import as_binaries, offsets_of, row_slabs, stretches
+from patronlake.llm.arrays import as_binaries, offsets_of, row_slabs, stretches, use_small_batches
 from patronlake.llm.elias_fano import EliasFano
 from patronlake.llm.selection import id_slice, id_slice_bounds
-from patronlake.llm.tokens import ENCODED_AT_ONCE, ID_TYPE, DocumentEncoder
+from patronlake.llm.tokens import ID_TYPE, DocumentEncoder
 from patronlake.operators.frames import literal_frame
 from patronlake.session import shuffle_partitions
 from patronlake.sources.files import hadoop_path
@@ -87,6 +87,7 @@ def write_token_files(docs: DataFrame, encoder: DocumentEncoder, folder: str, sh
     columns are ignored, and no rows give an empty manifest.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     docs = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
     bounds = id_slice_bounds(docs, shards or shuffle_partitions(spark))
     (
@@ -112,7 +113,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write_shard(batches: Iterator[pa.RecordBatch], encoder: DocumentEncoder, folder: str) -> Iterator[pa.RecordBatch]:
-    slabs = row_slabs(batches, ENCODED_AT_ONCE)
+    slabs = row_slabs(batches)
     if (first := next(slabs, None)) is None:
         return
     system, path = FileSystem.from_uri(folder)

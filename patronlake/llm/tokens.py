@@ -6,6 +6,7 @@ again. The ids are the library's own, at a fraction of the cost.
 """
 
 import os
+from array import array
 from functools import cached_property
 from pathlib import Path
 from string import ascii_letters
@@ -15,14 +16,16 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
-from patronlake.llm.arrays import flat_bytes, stretches
+from patronlake.llm.arrays import first_bytes, flat_bytes, offsets_of, ranges, scramble, stretches, text_slabs
 
 ID_TYPE = np.dtype("<u4")
-ENCODED_AT_ONCE = 4 << 20
 
-_MOST_KNOWN_WORDS = 750_000
-_LONGEST_KNOWN_WORD = 32
-_CHARS_PER_CALL = 2048
+# A worker remembers this many words, in 64 bytes each. Longer words, or ones of more ids, are encoded anew.
+_MOST_KNOWN_WORDS = 1 << 20
+_LONGEST_KNOWN_WORD = 23
+_MOST_IDS_PER_WORD = 9
+
+_BYTES_PER_CALL = 2048
 
 # A Unicode non-character, which parts new words within one call of the library.
 _SEPARATOR = "\uffff"
@@ -67,16 +70,22 @@ class DocumentEncoder:
         shared = self._shared.value
         if "cache" not in shared:
             shared["cache"] = _WordCache(*shared["settings"])
-        ids, offsets = shared["cache"].encode(texts)
-        return np.insert(ids, offsets[1:], self.end_id), np.diff(offsets) + 1
+        all_ids, counts = [np.empty(0, ID_TYPE)], [np.empty(0, np.int64)]
+        for ids, offsets in map(shared["cache"].encode, text_slabs(texts)):
+            all_ids.append(np.insert(ids, offsets[1:], self.end_id))
+            counts.append(np.diff(offsets) + 1)
+        return np.concatenate(all_ids), np.concatenate(counts)
 
 
 class _WordCache:
+    """A tokenizer behind a table of fixed size. Each word has one slot, which it takes over when it is missed."""
+
     def __init__(self, definition: str, plain_specials: bool, cuts_words: bool):
         # Spark runs one task per core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._definition, self._plain_specials, self._cuts_words = definition, plain_specials, cuts_words
-        self._known: dict[str, bytes] = {}
+        self._known_words = np.zeros((_MOST_KNOWN_WORDS, 3), np.uint64)
+        self._known_ids = np.zeros((_MOST_KNOWN_WORDS, 1 + _MOST_IDS_PER_WORD), ID_TYPE)
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -87,7 +96,7 @@ class _WordCache:
         """Whether the tokenizer respects the cuts. One that adds a leading space, say, gets whole texts."""
         specials = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
         probe = _PROBE + "".join(f"a{special}b {special} " for special in specials)
-        return self.encode(pa.array([probe]))[0].tobytes() == self._encode_alone(probe)
+        return self.encode(pa.array([probe]))[0].tolist() == self._encode_alone(probe)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts among them."""
@@ -95,9 +104,8 @@ class _WordCache:
         cuts = self._find_cuts(data, offsets)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         words = words.dictionary_encode()
-        encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        id_bytes, word_offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
-        return id_bytes.view(ID_TYPE), word_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
+        encoded = self._look_up(words.dictionary).take(words.indices)
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
     def _find_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Cut between texts, before the space that leads a word, and between a letter and punctuation."""
@@ -109,30 +117,47 @@ class _WordCache:
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        places = [place for place, ids in enumerate(encoded) if ids is None]
-        new_words = [words[place] for place in places]
-        if len(self._known) + len(places) > _MOST_KNOWN_WORDS:
-            self._known = {word: ids for word, ids in zip(words, encoded) if ids is not None}
-        for start, stop in stretches(np.fromiter(map(len, new_words), np.int64), _CHARS_PER_CALL):
-            for place, ids in zip(places[start:stop], self._encode_together(new_words[start:stop]), strict=True):
-                encoded[place] = ids
-                if len(words[place]) <= _LONGEST_KNOWN_WORD:
-                    self._known[words[place]] = ids
-        return encoded
-
-    def _encode_together(self, words: list[str]) -> list[bytes]:
-        joined = _SEPARATOR.join(words)
-        if joined.count(_SEPARATOR) >= len(words):
-            return [self._encode_alone(word) for word in words]
-        ids = np.array(self._parting.encode_batch_fast([joined], add_special_tokens=False)[0].ids, ID_TYPE)
-        ends = [*(np.flatnonzero(ids == self._parting.token_to_id(_SEPARATOR)) * ids.itemsize).tolist(), ids.nbytes]
-        id_bytes = ids.tobytes()
-        return [id_bytes[before + ids.itemsize : end] for before, end in zip([-ids.itemsize, *ends], ends)]
-
-    def _encode_alone(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The list of ids of each of some different words."""
+        data, offsets = flat_bytes(words)
+        starts, lengths = offsets[:-1], np.diff(offsets)
+        # A key is the word's bytes themselves, with its length in the last byte.
+        parts = [first_bytes(data, (starts + at).clip(max=len(data)), (lengths - at).clip(0)) for at in (0, 8, 16)]
+        parts[2] |= lengths.astype(np.uint64) << 56
+        keys, fits = np.stack(parts, axis=1), lengths <= _LONGEST_KNOWN_WORD
+        slots = (scramble(parts[0] + scramble(parts[1] + scramble(parts[2]))) % _MOST_KNOWN_WORDS).view(np.int64)
+
+        is_known = fits & (self._known_words[slots] == keys).all(axis=1)
+        known, new = self._known_ids[slots[is_known]], np.flatnonzero(~is_known)
+        new_ids, new_counts = self._encode_together(words.take(new).to_pylist(), lengths[new])
+        counts = np.empty(len(words), np.int64)
+        counts[is_known], counts[new] = known[:, 0], new_counts
+        id_offsets = offsets_of(counts)
+        ids = np.empty(id_offsets[-1], ID_TYPE)
+        ids[np.repeat(is_known, counts)] = known[:, 1:][np.arange(_MOST_IDS_PER_WORD) < known[:, :1]]
+        ids[np.repeat(~is_known, counts)] = new_ids
+
+        keepable = new[fits[new] & (new_counts <= _MOST_IDS_PER_WORD)]
+        kept = keepable[np.unique(slots[keepable], return_index=True)[1]]
+        self._known_words[slots[kept]], self._known_ids[slots[kept], 0] = keys[kept], counts[kept]
+        cells = ranges(slots[kept] * self._known_ids.shape[1] + 1, counts[kept])
+        self._known_ids.put(cells, ids[ranges(id_offsets[kept], counts[kept])])
+        return pa.LargeListArray.from_arrays(id_offsets, ids)
+
+    def _encode_together(self, words: list[str], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The library's ids for some words, end to end, and their number per word."""
+        separator, ids = self._parting.token_to_id(_SEPARATOR), array("I")
+        for start, stop in stretches(lengths, _BYTES_PER_CALL):
+            joined = _SEPARATOR.join([*words[start:stop], ""])
+            if joined.count(_SEPARATOR) == stop - start:
+                ids.fromlist(self._parting.encode_batch_fast([joined], add_special_tokens=False)[0].ids)
+            else:
+                ids.extend(token for word in words[start:stop] for token in (*self._encode_alone(word), separator))
+        ends = np.flatnonzero(np.asarray(ids) == separator)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
+    def _encode_alone(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     @cached_property
     def _parting(self) -> Tokenizer:

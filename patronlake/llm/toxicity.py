@@ -30,6 +30,7 @@ from patronlake.llm.arrays import (
     scramble,
     sorted_sets,
     text_slabs,
+    use_small_batches,
     word_spans,
 )
 from patronlake.llm.identity_terms import IDENTITY_TERMS, IdentitySwapper
@@ -96,6 +97,7 @@ def train_toxicity_model(
     Null labels and ids are passed over. Equal texts are one example, which is toxic if any label says so. With
     labels of one kind only, every text gets the same score, and without labels that score is below `THRESHOLD`.
     """
+    use_small_batches(docs.sparkSession)
     examples = materialize(_examples(docs, labels, most_examples))
     total, toxic = examples.select(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     prior = float(np.log((toxic + 1) / (total - toxic + 1.5)))
@@ -111,6 +113,7 @@ def train_toxicity_model(
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of `docs`, with all their columns and repeats, whose text scores below `threshold`."""
+    use_small_batches(docs.sparkSession)
     return docs.where(model.score(F.col("text")) < threshold)
 
 
