@@ -13,8 +13,7 @@ from patronlake.operators.typos import within_one_edit
 from tests.compare import assert_same_rows
 
 
-def test_components_of_a_chain_a_hub_and_stray_links(spark, monkeypatch):
-    monkeypatch.setattr(components, "_FEW_LINKS", 1000)
+def test_components_of_a_chain_a_hub_and_stray_links(spark):
     chain, star = range(40), range(100, 4000)
     strays = [(5000, 5001), (5001, 5000), (5002, 5002), (5003, None)]
     edges = [*pairwise(chain), *((star[-1], leaf) for leaf in star[:-1]), *strays]
