@@ -1,5 +1,6 @@
 """NumPy helpers with which a task handles many texts at once, in bounded memory."""
 
+import gc
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -24,6 +25,13 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Give back what earlier tasks left in this worker, which otherwise grows from job to job."""
+    gc.collect()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths begin, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
@@ -50,6 +58,7 @@ def text_slabs(texts: pa.Array, size: int = SLAB_BYTES) -> Iterator[pa.Array]:
 
 def row_slabs(batches: Iterable[pa.RecordBatch], size: int = SLAB_BYTES) -> Iterator[pa.RecordBatch]:
     """Consecutive rows, about `size` bytes of their `text` at a time."""
+    release_memory()
     for batch in batches:
         for start, stop in stretches(_byte_lengths(batch["text"]), size):
             yield batch[start:stop]
@@ -123,7 +132,7 @@ def sorted_sets(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.
 
 
 class HashIndex:
-    """Finds a few known hashes among very many. A table of their top bits turns most others away."""
+    """Finds a few known unsigned hashes among very many. A table of their top bits turns most others away."""
 
     _TOP_BITS = 20
 
@@ -141,7 +150,7 @@ class HashIndex:
         return places[found], self._order[nearest[found]]
 
     def _top(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> (64 - self._TOP_BITS)).view(np.int64)
+        return (hashes >> (8 * hashes.itemsize - self._TOP_BITS)).view(f"i{hashes.itemsize}")
 
 
 def _byte_lengths(texts: pa.Array) -> np.ndarray:

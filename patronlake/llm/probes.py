@@ -14,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from patronlake.sources.scratch import materialize
 
 # A task counts the n-grams of about this much text.
 _TEXT_BYTES_PER_PART = 16 << 20
-_SLAB_BYTES = 4 << 20
+_SLAB_BYTES = 2 << 20
 
 # The sample only sizes the parts and finds the n-grams that would swamp one. No result depends on it.
 _SAMPLED_DOCUMENTS = 2048
@@ -129,11 +130,12 @@ def _count_holders(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa
     yield from profiles.to_batches()
     if packs.num_rows:
         grams = _unpack(packs["grams"], np.uint32)
-        _, columns, counts = np.unique(grams, return_inverse=True, return_counts=True)
-        holders = counts.astype(np.uint32)[columns]
-        shared = holders > 1
+        ascending = np.sort(grams)
+        repeated, repeats = np.unique(ascending[1:][ascending[1:] == ascending[:-1]], return_counts=True)
+        shared, columns = HashIndex(repeated).find(grams)
+        holders = (repeats + 1).astype(np.uint32)[columns]
         owners = _unpack(packs["owners"], np.int64)[shared]
-        replies = _pack(_home(owners, parts), owners=owners, grams=grams[shared], holders=holders[shared])
+        replies = _pack(_home(owners, parts), owners=owners, grams=grams[shared], holders=holders)
         yield _messages(gram_part=np.full(len(replies["part"]), packs["gram_part"][0].as_py()), **replies)
 
 
@@ -143,7 +145,7 @@ def _choose_probes(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[
     if not profiles.num_rows:
         return
     owners = _unpack(packs["owners"], np.int64)
-    pack_lengths = np.diff(flat_bytes(packs["grams"].combine_chunks())[1]) // 4
+    pack_lengths = pc.binary_length(packs["grams"]).to_numpy() // 4
     grams = np.repeat(packs["gram_part"].to_numpy() << 32, pack_lengths) | _unpack(packs["grams"], np.uint32)
     order = np.lexsort((grams, _unpack(packs["holders"], np.uint32), owners))
     owners, grams = owners[order], grams[order]
@@ -180,8 +182,11 @@ def _messages(**columns) -> pa.RecordBatch:
 
 def _receive(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Table, pa.Table]:
     """The profiles and the packs among a part's messages."""
-    messages = pa.concat_tables([_MESSAGES.empty_table(), *(pa.table(batch).cast(_MESSAGES) for batch in batches)])
-    return messages.filter(messages["doc_id"].is_valid()), messages.filter(messages["doc_id"].is_null())
+    profiles, packs = [], []
+    for batch in (batch.cast(_MESSAGES) for batch in batches):
+        profiles.append(batch.filter(batch["doc_id"].is_valid()))
+        packs.append(batch.filter(batch["doc_id"].is_null()))
+    return pa.Table.from_batches(profiles, _MESSAGES), pa.Table.from_batches(packs, _MESSAGES)
 
 
 def _pack(parts: np.ndarray, **columns: np.ndarray) -> dict:
@@ -195,4 +200,4 @@ def _pack(parts: np.ndarray, **columns: np.ndarray) -> dict:
 
 
 def _unpack(packed: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return flat_bytes(packed.combine_chunks())[0].view(kind)
+    return np.concatenate([np.empty(0, np.uint8), *(flat_bytes(chunk)[0] for chunk in packed.chunks)]).view(kind)
