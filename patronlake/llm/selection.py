@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Tables of a few numbers per row are broadcast up to this many rows.
-_BROADCAST_ROWS = 1_000_000
+# Tables of a few numbers per row are broadcast up to this many rows, which is about 50 MB.
+_BROADCAST_ROWS = 400_000
 
 _SAMPLED_PER_SLICE = 64
 
