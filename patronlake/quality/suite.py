@@ -12,6 +12,7 @@ from patronlake.plans.gold import EVENT_TYPE_COUNTS, TICKET_TALLY
 from patronlake.quality import checks as kinds
 from patronlake.quality.checks import Check, run_checks
 from patronlake.rules import DOMAINS, SEGMENTS, STANDARD_ACTIVITY
+from patronlake.session import run_together
 from patronlake.sources import Source
 from patronlake.sources.warehouse import MissingTableError, Warehouse
 
@@ -123,7 +124,8 @@ def check_warehouse(warehouse: Warehouse, checks: Sequence[Check], source: Sourc
     if not stored.tables:
         raise MissingTableError(f"There is no warehouse at {warehouse.root}. Run a refresh first.")
     wanted = {table for check in checks for table in check.tables}
-    tables = {name: stored.read(name) for name in wanted if name in stored}
+    names = [name for name in stored.tables if name in wanted]
+    tables = dict(zip(names, run_together(warehouse.spark, (partial(stored.read, name) for name in names))))
     delivered = [feed for feed in FEEDS if source and feed.source_table in wanted and source.has(feed)]
     sizes = {feed.source_table: partial(source.count_records, feed) for feed in delivered}
     return run_checks(warehouse.spark, checks, tables, sizes)
