@@ -90,7 +90,7 @@ def lookup_customer(
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """One customer's full row from the stored product."""
-    return views.lookup_customer(_product(spark, data_dir, as_of, warehouse_dir), customer_id)
+    return views.lookup_customer(_product(spark, data_dir, as_of, warehouse_dir, for_lookups=True), customer_id)
 
 
 def preview_rows(
@@ -148,8 +148,12 @@ def sql_revenue_rollup(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return adhoc.revenue_rollup(tables.read(T.SILVER_CUSTOMERS_DEDUP), tables.read(T.SILVER_ORDERS_ACTIVE))
 
 
-def _product(spark: SparkSession, data_dir: str, as_of: date, warehouse_dir: str | None) -> DataFrame:
-    return Warehouse(spark, warehouse_dir).read(T.PROFILE) if warehouse_dir else stored_profile(spark, data_dir, as_of)
+def _product(
+    spark: SparkSession, data_dir: str, as_of: date, warehouse_dir: str | None, for_lookups: bool = False
+) -> DataFrame:
+    if warehouse_dir:
+        return Warehouse(spark, warehouse_dir).read(T.PROFILE)
+    return stored_profile(spark, data_dir, as_of, for_lookups)
 
 
 def _tables(spark: SparkSession, data_dir: str, as_of: date, warehouse_dir: str | None) -> Snapshot | PlannedTables:

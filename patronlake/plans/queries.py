@@ -86,7 +86,8 @@ def customer_profile_coded(
 ) -> DataFrame:
     """The 16-column product, with a 30/90-day activity label in place of the account status."""
     strict = profile.strict_profile(*map(planned(spark, data_dir).read, PROFILE_INPUTS), as_of)
-    return open_warehouse(spark, warehouse_dir).replace(T.STRICT_PROFILE, strict, cluster_by="customer_id")
+    cluster_by = "customer_id" if warehouse_dir else None
+    return open_warehouse(spark, warehouse_dir).replace(T.STRICT_PROFILE, strict, cluster_by)
 
 
 def activity_recency(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -162,5 +163,5 @@ def _stored(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None, name: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
     warehouse = open_warehouse(spark, warehouse_dir)
-    refresh.store_planned(warehouse, planned(spark, data_dir, as_of), [name])
+    refresh.store_planned(warehouse, planned(spark, data_dir, as_of), [name], for_lookups=bool(warehouse_dir))
     return warehouse.read(name)

@@ -64,12 +64,17 @@ def build_tables(
     consumers.renew(warehouse)
 
 
-def store_planned(warehouse: Warehouse, tables: lineage.PlannedTables, names: Collection[str]) -> None:
-    """Replace some core tables straight from an archive. The tables in between are not stored."""
+def store_planned(
+    warehouse: Warehouse, tables: lineage.PlannedTables, names: Collection[str], for_lookups: bool = True
+) -> None:
+    """Replace some core tables straight from an archive. The tables in between are not stored.
+
+    A product that is only going to be scanned is not `for_lookups`, which saves clustering it by id.
+    """
     with warehouse.change() as change:
 
         def store(name: str) -> None:
-            tables.keep(name, lambda rows: _replace(change, name, rows, tables.as_of))
+            tables.keep(name, lambda rows: _replace(change, name, rows, tables.as_of, for_lookups))
 
         _in_build_order(warehouse.spark, names, store)
         if T.PROFILE in names and T.STRICT_PROFILE in change:
@@ -136,11 +141,11 @@ def _store(change: Change, name: str, source: Source | None, as_of: date) -> Non
     log.info("Stored %s", name)
 
 
-def _replace(change: Change, name: str, rows: DataFrame, as_of: date) -> DataFrame:
+def _replace(change: Change, name: str, rows: DataFrame, as_of: date, for_lookups: bool = True) -> DataFrame:
     if name != T.PROFILE:
         return change.replace(name, rows)
     change.marks[AS_OF] = as_of.isoformat()
-    return change.replace(name, rows, cluster_by="customer_id")
+    return change.replace(name, rows, cluster_by="customer_id" if for_lookups else None)
 
 
 def _replace_strict(change: Change, read: Callable[[str], DataFrame], as_of: date | None) -> None:

@@ -29,17 +29,19 @@ def refreshed_warehouse(archive: Archive, as_of: date) -> tuple[Warehouse, CsvFe
 def warehouse_with(spark: SparkSession, data_dir: str, names: Collection[str]) -> Warehouse:
     """A warehouse that holds just the named core tables."""
     warehouse = open_warehouse(spark)
-    refresh.store_planned(warehouse, planned(spark, data_dir), names)
+    refresh.store_planned(warehouse, planned(spark, data_dir), names, for_lookups=False)
     return warehouse
 
 
-def product_warehouse(archive: Archive, as_of: date | None = None) -> Warehouse:
+def product_warehouse(archive: Archive, as_of: date | None = None, for_lookups: bool = False) -> Warehouse:
     """A warehouse that holds just the product, computed in one pass over the archive."""
     warehouse = open_warehouse(archive.spark)
-    refresh.store_planned(warehouse, PlannedTables(archive, as_of), [T.PROFILE])
+    refresh.store_planned(warehouse, PlannedTables(archive, as_of), [T.PROFILE], for_lookups)
     return warehouse
 
 
-def stored_profile(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+def stored_profile(
+    spark: SparkSession, data_dir: str, as_of: date | None = None, for_lookups: bool = False
+) -> DataFrame:
     """The product over the whole archive in `data_dir`, read from its stored table."""
-    return product_warehouse(Archive(spark, data_dir), as_of).read(T.PROFILE)
+    return product_warehouse(Archive(spark, data_dir), as_of, for_lookups).read(T.PROFILE)

@@ -89,8 +89,7 @@ class CsvFeeds:
     def counted_rows(self, feed: Feed) -> tuple[DataFrame, int]:
         """Both of these, from a single look over the lines."""
         scan = self.scan(feed)
-        rows, records = run_together(self.spark, [scan.rows, scan.count_records])
-        return rows.drop(FILE), records.total()
+        return scan.rows().drop(FILE), scan.count_records().total()
 
     def fingerprint(self) -> str:
         """A text that changes when a file is added, removed or rewritten. No content is read."""

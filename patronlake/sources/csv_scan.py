@@ -7,6 +7,7 @@ joined into records by the running count of their quotes, which must then follow
 
 from collections import Counter
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,12 +16,14 @@ from pyspark.sql.types import StructField, StructType
 from patronlake.feeds import DATE, MONEY, TEXT
 from patronlake.functions.fields import read_amount, read_date, split_line
 from patronlake.operators.frames import literal_frame, union_all
-from patronlake.operators.ordering import preceding_sum, running_totals
 
 DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
 FILE = "_file"
 
+_SPLIT = (FILE, "block", "block_length")
+_SPLITS = f"{FILE} string, block long, block_length long, flips_before long, records_before long, records long"
+
 _OPENED = r'"(?:[^"]++|"")*+'
 _ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'
 
@@ -52,39 +55,49 @@ class CsvScan:
     def count_records(self) -> Counter[str]:
         """The records of each file, whatever they hold. A first line that is not the header counts as one."""
         records = Counter({file: lines for file, lines in self.lines.items() if file not in self.with_line_breaks})
-        if self.with_line_breaks:
-            earlier = Window.partitionBy(FILE, "block").orderBy("serial").rowsBetween(Window.unboundedPreceding, -1)
-            # One row per input split, with its records if it begins outside quotes and if it begins inside.
-            splits = (
-                self._quoted_lines()
-                .withColumn("is_filled", _is_filled("line"))
-                .withColumn("parity", F.zeroifnull(F.sum("flips").over(earlier)) % 2)
-                .groupBy(FILE, "block")
-                .agg(F.sum("flips"), *(F.count_if(F.col("is_filled") & (F.col("parity") == side)) for side in (0, 1)))
-            )
-            flipped = Counter()
-            for file, _, flips, *starts in sorted(splits.collect()):
-                records[file] += starts[flipped[file] % 2]
-                flipped[file] += flips
+        for file, *_, starting_here in self._splits:
+            records[file] += starting_here
         records.subtract(self.lines.keys() - self.with_wrong_header)
         return records
 
+    @cached_property
+    def _splits(self) -> list[tuple]:
+        """One row of `_SPLITS` per input split of the files with line breaks."""
+        if not self.with_line_breaks:
+            return []
+        # A task cannot know whether its split begins inside quotes, so it counts the records for both cases.
+        counted = (
+            self._quoted_lines()
+            .withColumn("parity", _earlier_in_split(F.sum("flips")) % 2)
+            .groupBy(*_SPLIT)
+            .agg(F.sum("flips"), *(F.count_if(F.col("is_filled") & (F.col("parity") == side)) for side in (0, 1)))
+        )
+        splits, flipped, begun = [], Counter(), Counter()
+        for file, block, length, flips, *starts in sorted(counted.collect()):
+            records = starts[flipped[file] % 2]
+            splits.append((file, block, length, flipped[file], begun[file], records))
+            flipped[file] += flips
+            begun[file] += records
+        return splits
+
     def _quoted_lines(self) -> DataFrame:
         """The lines of the files with line breaks. One with an odd number of quotes `flips` in or out of a field."""
         lines = self.spark.read.text(self.path, lineSep="\n", recursiveFileLookup=True)
         if len(self.lines) > len(self.with_line_breaks):
             lines = lines.where(F.col("_metadata.file_path").isin(*self.with_line_breaks))
         quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-        return _with_places(lines).withColumn("flips", quotes % 2)
+        return _with_places(lines).withColumns({"flips": quotes % 2, "is_filled": _is_filled("line")})
 
     def _joined_records(self) -> DataFrame:
-        lines = running_totals(
-            self._quoted_lines(),
-            [FILE],
-            [F.asc("block"), F.asc("serial")],
-            flipped=preceding_sum(F.col("flips")),
-            filled_before=preceding_sum(_is_filled("line").cast("int")),
-        ).where(F.col("filled_before") > 0)
+        carried = F.broadcast(literal_frame(self.spark, self._splits, _SPLITS))
+        changed = F.raise_error(F.concat(FILE, F.lit(" was split differently when it was counted. Load it again.")))
+        lines = (
+            self._quoted_lines()
+            .join(carried, list(_SPLIT), "left")
+            .withColumn("flipped", F.col("flips_before") + _earlier_in_split(F.sum("flips")))
+            .withColumn("is_past_header", F.col("records_before") + _earlier_in_split(F.count_if("is_filled")) > 0)
+            .where(F.coalesce("is_past_header", changed))
+        )
         is_whole = (F.col("flipped") % 2 == 0) & (F.col("flips") == 0)
         in_order = F.sort_array(F.collect_list(F.struct("block", "serial", "line")))["line"]
         fragments = lines.where(~is_whole).groupBy(FILE, F.floor(F.col("flipped") / 2))
@@ -127,11 +140,17 @@ def _with_places(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("_metadata.file_path").alias(FILE),
         F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_block_length").alias("block_length"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
     )
 
 
+def _earlier_in_split(total: Column) -> Column:
+    earlier = Window.partitionBy(*_SPLIT).orderBy("serial").rowsBetween(Window.unboundedPreceding, -1)
+    return F.zeroifnull(total.over(earlier))
+
+
 def _is_filled(line: str) -> Column:
     return F.col(line).contains(",") | F.col(line).rlike(r"[^\x00-\x20]")
 
