@@ -7,7 +7,7 @@ from itertools import cycle
 import pytest
 from pyspark.sql import functions as F
 
-from patronlake.llm import queries
+from patronlake.llm import queries, selection
 from patronlake.llm.mixing import Recipe, mix_documents, plan_mix
 from patronlake.llm.queries import STANDARD_MIX
 from tests.compare import assert_same_rows
@@ -62,7 +62,9 @@ def test_named_weights_and_a_budget_beyond_all_limits(session):
         Recipe([1, -1])
 
 
-def test_the_mix_holds_exactly_the_planned_words(session):
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_the_mix_holds_exactly_the_planned_words(session, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(selection, "_BROADCAST_ROWS", broadcast_rows)
     docs = with_clashing_columns(documents(session, [*ROWS, *ROWS[100:110], (None, "no id", "a")]))
     mixed = mix_documents(docs, STANDARD_MIX)
     originals, taken = {doc_id: text for doc_id, text, _ in ROWS}, Counter()
