@@ -1,5 +1,6 @@
 """Profiles of any table. Each reads the table once, unless it says otherwise."""
 
+import math
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -125,12 +126,24 @@ def estimate_cardinality(rows: DataFrame) -> DataFrame:
 def heavy_hitters(rows: DataFrame, key: str, share: float) -> DataFrame:
     """The non-null keys that hold at least `share` of the rows with a key.
 
-    A first pass keeps 2 / share counters per task, which cannot miss such a key. A second counts
-    just those candidates. Neither shuffles the keys themselves.
+    A first pass sketches the frequent keys, and cannot miss such a key. A second counts just those
+    candidates. Neither shuffles the keys themselves.
     """
     keys = rows.select(key).dropna()
-    (candidates,) = keys.freqItems([key], share / 2).first()
+    candidates = _frequent_candidates(keys.toDF("key"), math.ceil(4 / share))
     candidate_or_null = F.when(F.col(key).isin(candidates), F.col(key)).alias(key)
     counts = keys.groupBy(candidate_or_null).agg(F.count("*").alias("approx_rows"))
     shares = counts.dropna().withColumn("total_rows", counts.agg(F.sum("approx_rows")).scalar())
     return shares.where(F.col("approx_rows") / F.col("total_rows") >= share)
+
+
+def _frequent_candidates(keys: DataFrame, most: int) -> list:
+    """At most `most` keys, among them every one that holds 4 / `most` of the rows.
+
+    Each group of tasks merges its own sketches and lists its top keys. A key that is missing from a list holds
+    under 2 / `most` of that group's rows, so the lists together still credit a frequent key with half of its own.
+    """
+    top = F.call_function("approx_top_k", F.col("key"), F.lit(most), F.lit(4 * most))
+    listed = keys.withColumn("group", merge_group()).groupBy("group").agg(top.alias("top")).select(F.inline("top"))
+    ranked = listed.groupBy("item").agg(F.sum("count").alias("rows")).orderBy(F.desc("rows"), "item")
+    return [row.item for row in ranked.limit(most).collect()]

@@ -67,6 +67,15 @@ def test_a_heavy_hitter_is_found_though_it_comes_first_among_unique_keys(spark):
     assert_same_rows(measures.heavy_hitters(rows, "key", 0.005), [(-1, 500, 100_000)])
 
 
+def test_a_heavy_hitter_is_found_though_other_keys_lead_in_every_task(spark, monkeypatch):
+    monkeypatch.setattr(measures, "_MERGE_GROUPS", 8)
+    local_leader = F.floor(F.col("id") / 10_000) * 100 + F.col("id") % 40
+    key = F.when(F.col("id") % 200 == 0, -1).when(F.col("id") % 2 == 0, local_leader).otherwise(-2 - F.col("id"))
+    rows = spark.range(0, 400_000, 1, 40).select(key.cast("string").alias("group"))
+    assert_same_rows(measures.heavy_hitters(rows, "group", 0.005), [("-1", 2_000, 400_000)])
+    assert measures.heavy_hitters(rows.limit(0), "group", 0.005).collect() == []
+
+
 def test_a_profile_counts_nan_as_null_and_null_rows_as_equal(spark):
     rows = literal_frame(spark, [(None, float("nan")), (None, float("nan")), ("", None)], "a string, b double")
     assert_same_rows(measures.profile_columns(rows), [("a", 1, "string", 2, 3, 2, 1), ("b", 2, "double", 3, 3, 2, 1)])
