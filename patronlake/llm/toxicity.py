@@ -28,7 +28,6 @@ from patronlake.llm.arrays import (
     ranges,
     row_slabs,
     scramble,
-    sorted_sets,
     text_slabs,
     use_small_batches,
     word_spans,
@@ -45,12 +44,18 @@ _STEM_BYTES = (4, 5, 6, 7, 8)
 _SHORT_TEXT_WORDS = 100
 _LARGEST_VALUE = 4.0
 
-# The G statistic that a feature needs, which chance gives one feature in a thousand.
-_LEAST_EVIDENCE = 10.8
+# As evidence for a feature, a text is this many trials, of which the feature's value are hits. A word that a
+# short text dwells on then says more than one that a long text happens to contain.
+_TRIALS_PER_TEXT = 2
+# Hits are summed in whole steps, so that the order of the tasks does not matter.
+_STEPS_PER_HIT = 64
+
+# The G statistic that a feature needs.
+_LEAST_EVIDENCE = 6.0
 
 # The L1 penalty is 1 at this G statistic and falls steeply above it, so that chance features explain nothing
 # that well attested ones can.
-_DOUBTED_EVIDENCE = 12.0
+_DOUBTED_EVIDENCE = 8.0
 _RIDGE = 0.01
 _MOST_SWEEPS = 200
 _SETTLED = 2e-3
@@ -130,19 +135,20 @@ def _examples(docs: DataFrame, labels: DataFrame, most_examples: int) -> DataFra
 
 
 def _telling_features(examples: DataFrame, toxic: int, clean: int, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features that occur in more toxic texts than chance explains, and their G statistics, largest first."""
+    """The features that weigh more in toxic texts than chance explains, and their G statistics, largest first."""
 
     def log_likelihood(hits: Column, trials: int) -> Column:
         return sum(F.when(count > 0, count * F.log(count / trials)).otherwise(0.0) for count in (hits, trials - hits))
 
-    in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
+    toxic, clean = toxic * _TRIALS_PER_TEXT, clean * _TRIALS_PER_TEXT
+    in_toxic, in_clean = F.col("in_toxic") / _STEPS_PER_HIT, F.col("in_clean") / _STEPS_PER_HIT
     apart = log_likelihood(in_toxic, toxic) + log_likelihood(in_clean, clean)
     best = (
-        examples.mapInArrow(_count_features, "feature long, toxic int, texts long")
+        examples.mapInArrow(_count_features, "feature long, toxic int, steps long")
         .groupBy("feature")
         .agg(
-            F.sum(F.col("texts") * F.col("toxic")).alias("in_toxic"),
-            F.sum(F.col("texts") * (1 - F.col("toxic"))).alias("in_clean"),
+            F.sum(F.col("steps") * F.col("toxic")).alias("in_toxic"),
+            F.sum(F.col("steps") * (1 - F.col("toxic"))).alias("in_clean"),
         )
         .where(in_toxic * clean > in_clean * toxic)
         .select("feature", (2 * (apart - log_likelihood(in_toxic + in_clean, toxic + clean))).alias("evidence"))
@@ -179,7 +185,12 @@ def _feature_values(texts: pa.Array, index: HashIndex) -> tuple[np.ndarray, np.n
     """The rows, columns and values of the texts' sparse matrix over the indexed features, row after row."""
     hashes, owners, word_counts = _features(texts)
     places, columns = index.find(hashes)
-    cells, counts = np.unique(owners[places].astype(np.int64) << 32 | columns, return_counts=True)
+    return _cells(owners[places], columns, word_counts)
+
+
+def _cells(rows: np.ndarray, columns: np.ndarray, word_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Single occurrences added up to the rows, columns and values of matrix cells."""
+    cells, counts = np.unique(rows.astype(np.int64) << 32 | columns, return_counts=True)
     rows = cells >> 32
     values = counts / np.sqrt(1 + word_counts[rows] / _SHORT_TEXT_WORDS)
     return rows, cells & 0xFFFFFFFF, np.minimum(values, _LARGEST_VALUE)
@@ -189,11 +200,12 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for slab in row_slabs(batches, 2 << 20):
         for toxic in (0, 1):
             texts = slab["text"].filter(pc.equal(slab["toxic"], toxic))
-            hashes, owners, _ = _features(texts)
-            once_per_text, _ = sorted_sets(hashes[np.argsort(owners, kind="stable")], np.bincount(owners))
-            features, counts = np.unique(once_per_text.view(np.int64), return_counts=True)
-            labels = np.full(len(counts), toxic, np.int32)
-            yield pa.record_batch({"feature": features, "toxic": labels, "texts": counts})
+            hashes, owners, word_counts = _features(texts)
+            numbered = pa.array(hashes.view(np.int64)).dictionary_encode()
+            _, columns, values = _cells(owners, numbered.indices.to_numpy(), word_counts)
+            steps = np.bincount(columns, np.ceil(values.clip(max=_TRIALS_PER_TEXT) * _STEPS_PER_HIT)).astype(np.int64)
+            labels = np.full(len(steps), toxic, np.int32)
+            yield pa.record_batch({"feature": numbered.dictionary, "toxic": labels, "steps": steps})
 
 
 def _encode_examples(

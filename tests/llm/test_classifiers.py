@@ -130,6 +130,16 @@ def test_toxicity_of_held_out_documents(spark, samples):
     assert outcomes[1, 1] >= 0.97 * (outcomes[1, 1] + outcomes[0, 1])
 
 
+def test_a_few_hundred_labels_teach_most_of_the_toxicity(spark, samples):
+    docs, labels = read_documents(spark, str(samples / "sf0.1")), read_labels(spark, str(samples / "sf0.1"))
+    is_taught = F.crc32(F.col("doc_id").cast("string")) % 10 == 1
+    model = train_toxicity_model(docs, labels.where(is_taught))
+    scored = docs.join(labels.where(~is_taught), "doc_id").select("toxic", model.score(F.col("text")) >= 0.5)
+    outcomes = Counter(map(tuple, scored.collect()))
+    assert outcomes[1, True] >= 0.8 * (outcomes[1, True] + outcomes[1, False])
+    assert outcomes[1, True] >= 0.97 * (outcomes[1, True] + outcomes[0, True])
+
+
 def test_held_out_labels_have_no_effect(spark, small_dir, tmp_path):
     def is_in_fold(folds: int, remainder: int):
         return F.crc32(F.col("doc_id").cast("string")) % folds == remainder
