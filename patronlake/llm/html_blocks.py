@@ -72,6 +72,7 @@ class _Element:
     furniture: bool = False
     mark: int = 0
     heading_level: int = _NO_HEADING
+    opening_level: int | None = None
     holds_title: bool = False
     blocks: int = 0
     words: float = 0
@@ -228,6 +229,9 @@ def _settle(elements: list[_Element], blocks: list[_Block]) -> None:
         block.element.blocks += 1
         block.element.words += block.words * (1 - block.link_density)
         block.element.holds_title |= block.element.heading_level == 1
+        opened = block.element
+        while opened and opened.opening_level is None:
+            opened.opening_level, opened = block.element.heading_level, opened.parent
     root, *others = elements
     for element in reversed(others):
         element.parent.blocks += element.blocks
@@ -238,7 +242,32 @@ def _settle(elements: list[_Element], blocks: list[_Block]) -> None:
         # A form or a "sidebar-layout" wrapper around the title and most of the text is the page itself.
         wraps_page = element.holds_title and element.blocks > 2 and 2 * element.words > root.words
         element.furniture = element.parent.furniture or (element.furniture and not wraps_page)
-        element.group = element if element.tag in _CONTAINERS and element.blocks > 1 else element.parent.group
+    chapters = _chapters(others, root)
+    for element in others:
+        stands_apart = element.tag in _CONTAINERS and element.blocks > 1 and element not in chapters
+        element.group = element if stands_apart else element.parent.group
+
+
+def _chapters(elements: list[_Element], root: _Element) -> set[_Element]:
+    """The containers that only divide one text, so that their blocks belong to the group around them.
+
+    These are sections in a row or within such a section, and boxes in a row that open with the same kind of
+    subheading or lie beside a lone title, unless they are the columns of the page itself.
+    """
+    parts = [part for part in elements if part.tag in ("section", "div") and part.blocks and not part.furniture]
+    alike = Counter((part.parent, part.tag, part.opening_level) for part in parts)
+    titled = {title.parent for title in elements if title.opening_level == 1 and title.blocks == 1}
+    chapters = set()
+    for part in parts:
+        is_in_row = alike[part.parent, part.tag, part.opening_level] > 1
+        if part.tag == "section":
+            is_chapter = is_in_row or part.parent in chapters
+        else:
+            is_headed = 1 < part.opening_level < _NO_HEADING or part.parent in titled
+            is_chapter = is_in_row and is_headed and part.parent.blocks < root.blocks
+        if is_chapter:
+            chapters.add(part)
+    return chapters
 
 
 def _groups_after_title(plain: list[_Block], group_words: Counter) -> dict[_Element, int]:

@@ -57,7 +57,7 @@ class _Page:
         title += self._some((self._insert, 0.2))
         if self._is_marked:
             title = self._draw.choice([title, f"<header>{title}</header>"])
-        sections = self._draw.choice([0, 0, 0, 1, 1, 2, 3] if self._is_marked else [0, 0, 1])
+        sections = self._draw.choice([0, 0, 0, 0, 1, 1, 2, 3, 7] if self._is_marked else [0, 0, 1])
         body = self._times(sections, sections, lambda: f"<div>{self._passage()}</div>") or self._passage()
         body += self._some((self._related, 0.15), (self._insert, 0.1))
         if self._is_marked:

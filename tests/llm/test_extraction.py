@@ -2,6 +2,7 @@
 
 import html
 import re
+from itertools import chain
 
 import numpy as np
 import pytest
@@ -93,6 +94,17 @@ def test_the_article_is_found_in_every_layout(extract):
     assert dict(zip(PAGES, extract(*PAGES.values()))) == dict.fromkeys(PAGES, ARTICLE)
 
 
+@pytest.mark.parametrize("tag", ["section", "div"])
+@pytest.mark.parametrize("opening", ["h2", "p"])
+def test_every_chapter_of_an_article_stays(extract, tag, opening):
+    chapters = [(prose(size, 4), prose(size + 1, size), prose(size + 2, size)) for size in (10, 90, 20, 15, 40)]
+    body = "".join(f"<{tag}><{opening}>{a}</{opening}><p>{b}</p><p>{c}</p></{tag}>" for a, b, c in chapters)
+    after = f"<section class=comments><h2>Replies</h2><p>{CHATTER}</p></section><footer>{CHATTER}</footer>"
+    boxes = ("article", "main", "div")
+    pages = [f"<nav>{LINKS}</nav><{box}><h1>Harbour reopens</h1>{body}</{box}>{after}" for box in boxes]
+    assert extract(*pages) == ["\n\n".join(["Harbour reopens", *chain(*chapters)])] * len(boxes)
+
+
 @pytest.mark.parametrize("styles, accuracy", [(BOXED_STYLES, 0.98), (["flat"], 0.88)])
 def test_held_out_blocks_are_classified_well(spark, classifier, styles, accuracy):
     features, labels = map(np.array, zip(*label_blocks(layout_examples(spark, 300, 1, styles)).collect()))
