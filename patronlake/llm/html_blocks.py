@@ -72,6 +72,9 @@ class _Element:
     furniture: bool = False
     mark: int = 0
     heading_level: int = _NO_HEADING
+    own_mark: int = 0
+    article: "_Element | None" = None
+    inline_furniture: "_Element | None" = None
     opening_level: int | None = None
     holds_title: bool = False
     blocks: int = 0
@@ -138,6 +141,7 @@ class _BlockReader(HTMLParser):
         self._open_blocks = self.elements[:]
         self._open_tags = Counter()
         self._pieces: list[str] = []
+        self._inline_furniture: set[_Element | None] = set()
         self._linked_chars = 0
         self._after_break = False
 
@@ -179,7 +183,9 @@ class _BlockReader(HTMLParser):
         element = self._open[-1]
         if not element.unread:
             self._pieces.append(data)
-            self._after_break &= data.isspace()
+            if not data.isspace():
+                self._after_break = False
+                self._inline_furniture.add(element.inline_furniture)
             if element.linked:
                 self._linked_chars += len("".join(data.split()))
 
@@ -201,30 +207,37 @@ class _BlockReader(HTMLParser):
             text = " ".join(words)
             count = len(words) if text.isascii() else len(words) + len(_UNSPACED.findall(text))
             density = self._linked_chars / (len(text) - len(words) + 1)
-            self.blocks.append(_Block(text, count, density, self._open_blocks[-1]))
+            # Inline furniture, such as an advert in a span, counts as such only where it is the whole block.
+            holder = self._inline_furniture.pop() if len(self._inline_furniture) == 1 else None
+            self.blocks.append(_Block(text, count, density, holder or self._open_blocks[-1]))
+        self._inline_furniture.clear()
         self._pieces, self._linked_chars, self._after_break = [], 0, False
 
 
 def _open_element(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
     element = _Element(tag, parent, parent.unread or tag in _UNREAD, parent.linked, tag in _FURNITURE, parent.mark)
     element.heading_level = _HEADING_LEVELS.get(tag, parent.heading_level)
+    element.article = element if tag == "article" else parent.article
     names = {tag}
     if attributes:
         described = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
         names.update(name.lower() for name in _NAME.findall(_QUALIFIER.sub("", described)))
-        element.linked |= tag == "a" and "href" in attributes
+        is_own_anchor = element.heading_level < _NO_HEADING and (attributes.get("href") or "").startswith("#")
+        element.linked |= tag == "a" and "href" in attributes and not is_own_anchor
         element.furniture |= tag not in ("html", "body") and not names.isdisjoint(_FURNITURE_NAMES)
         element.unread |= "hidden" in attributes or attributes.get("aria-hidden") == "true"
         element.unread |= bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-    if tag not in ("html", "body") and tag not in _INLINE:
+    if tag in _INLINE:
+        element.inline_furniture = parent.inline_furniture or (element if element.furniture else None)
+    elif tag not in ("html", "body"):
         element.furniture |= "header" in names and not parent.mark and names.isdisjoint(_ARTICLE_NAMES)
-        own_mark = 2 if not names.isdisjoint(_ARTICLE_NAMES) else int(not names.isdisjoint(_MAIN_NAMES))
-        element.mark = max(parent.mark, own_mark)
+        element.own_mark = 2 if not names.isdisjoint(_ARTICLE_NAMES) else int(not names.isdisjoint(_MAIN_NAMES))
+        element.mark = max(parent.mark, element.own_mark)
     return element
 
 
 def _settle(elements: list[_Element], blocks: list[_Block]) -> None:
-    """Sum the blocks up the tree, then pass furniture marks and groups down it."""
+    """Sum the blocks up the tree, then pass marks and groups down it."""
     for block in blocks:
         block.element.blocks += 1
         block.element.words += block.words * (1 - block.link_density)
@@ -238,7 +251,11 @@ def _settle(elements: list[_Element], blocks: list[_Block]) -> None:
         element.parent.words += element.words
         element.parent.holds_title |= element.holds_title or element.tag == "main"
     root.group = root
+    has_lead = _has_lead_article(blocks)
     for element in others:
+        # Beside the article with the page's title, other articles are comments or teasers.
+        element.furniture |= has_lead and element.tag == "article" and not element.holds_title
+        element.mark = max(element.parent.mark, element.own_mark if _can_be_content(element, root) else 0)
         # A form or a "sidebar-layout" wrapper around the title and most of the text is the page itself.
         wraps_page = element.holds_title and element.blocks > 2 and 2 * element.words > root.words
         element.furniture = element.parent.furniture or (element.furniture and not wraps_page)
@@ -248,6 +265,22 @@ def _settle(elements: list[_Element], blocks: list[_Block]) -> None:
         element.group = element if stands_apart else element.parent.group
 
 
+def _has_lead_article(blocks: list[_Block]) -> bool:
+    """Whether an article element has both a top heading and text of its own."""
+    titled = {block.element.article for block in blocks if block.element.heading_level == 1}
+    with_text = {block.element.article for block in blocks if block.element.heading_level == _NO_HEADING}
+    return any(titled & with_text)
+
+
+def _can_be_content(element: _Element, root: _Element) -> bool:
+    """A class name alone does not make an article of a title, or of a scrap of text that lies apart from it."""
+    if element.tag in ("article", "main") or not root.holds_title:
+        return True
+    if element.holds_title:
+        return element.blocks > 1
+    return element.blocks > 2 or 4 * element.words > root.words
+
+
 def _chapters(elements: list[_Element], root: _Element) -> set[_Element]:
     """The containers that only divide one text, so that their blocks belong to the group around them.
 

@@ -53,8 +53,7 @@ class _Page:
         return self._some((self._advert, 0.2), (self._footer, 0.9), (self._notice, 0.15))
 
     def _article(self) -> str:
-        title = self._heading(self._content(1, 14), 1, 1, 1, 1, 2) if self._draw.random() < 0.8 else ""
-        title += self._some((self._insert, 0.2))
+        title = self._some((self._title, 0.8), (self._insert, 0.2))
         if self._is_marked:
             title = self._draw.choice([title, f"<header>{title}</header>"])
         sections = self._draw.choice([0, 0, 0, 0, 1, 1, 2, 3, 7] if self._is_marked else [0, 0, 1])
@@ -64,6 +63,12 @@ class _Page:
             body += self._some((lambda: f'<div class="comments">{self._comments()}</div>', 0.15))
         return self._box("article", "post", title + body)
 
+    def _title(self) -> str:
+        text = self._content(1, 14)
+        if self._is_marked and self._draw.random() < 0.15:
+            return f'<h1><a href="/">{text}</a></h1>'
+        return self._heading(text, 1, 1, 1, 1, 2)
+
     def _passage(self) -> str:
         passage = self._paragraph()
         for _ in range(self._draw.choice([0, 1, 2, 3, 5, 8])):

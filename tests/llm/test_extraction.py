@@ -45,6 +45,15 @@ PAGES = {
         f"<form><div class=sidebar-left><nav><ul>{LINKS}</ul></nav><article>{BODY}</article></div></form>"
     ),
     "header in the article": f"<article><header>{BODY.replace('</h1>', '</h1></header>')}</article>",
+    "comments as articles": (
+        f"<article>{BODY}<section><article><p>{CHATTER}</p></article></section></article><article>{CHATTER}</article>"
+    ),
+    "advert in a span": f"<article>{BODY}<span class=ad><b>Buy</b> {CHATTER}</span></article>",
+    "only the title named": f"<nav>{LINKS}</nav><main>{BODY.replace('<h1>', '<h1 class=entry-title>')}</main>",
+    "only a teaser named": f"<nav>{LINKS}</nav><main>{BODY}</main><div class=recent-post>{CHATTER[:60]}</div>",
+    "linked title": (
+        f"<nav>{LINKS}</nav><article>{BODY.replace('<h1>', '<h1><a href=/>').replace('</h1>', '</a></h1>')}</article>"
+    ),
 }
 
 
