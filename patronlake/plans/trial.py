@@ -15,8 +15,8 @@ from patronlake.sources.warehouse import Warehouse, open_warehouse
 
 
 def csv_delivery(archive: Archive) -> CsvFeeds:
-    """The archive's feeds as CSV files in scratch space."""
-    return deliver_as_csv(archive, scratch_folder(archive.spark, "delivery"))
+    """The archive's feeds as gzipped CSV files in scratch space."""
+    return deliver_as_csv(archive, scratch_folder(archive.spark, "delivery"), gzipped=True)
 
 
 def refreshed_warehouse(archive: Archive, as_of: date) -> tuple[Warehouse, CsvFeeds]:

@@ -19,11 +19,14 @@ from patronlake.sources.csv_scan import DIALECT, FILE, CsvScan, scan_csv
 
 _EXPORT_PREFIX = "export-"
 
+# A gzip file cannot be split, so each is kept small enough for one task.
+_GZIPPED = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 500_000}
 
-def write_csv(rows: DataFrame, folder: str, *partition_by: str) -> None:
+
+def write_csv(rows: DataFrame, folder: str, *partition_by: str, gzipped: bool = False) -> None:
     """Write a new folder of CSV files, each with a header, in subfolders by any given columns."""
     options = {"emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    rows.write.options(**DIALECT, **options).partitionBy(*partition_by).csv(folder)
+    rows.write.options(**DIALECT, **options, **(_GZIPPED if gzipped else {})).partitionBy(*partition_by).csv(folder)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -101,9 +104,10 @@ class CsvFeeds:
         return [self.locations[feed.name]] if feed.name in self.locations else [feed.name, f"{feed.name}.csv"]
 
 
-def deliver_as_csv(archive: Archive, folder: str) -> CsvFeeds:
+def deliver_as_csv(archive: Archive, folder: str, gzipped: bool = False) -> CsvFeeds:
     """Write the archive's feeds back out in the form in which the source systems deliver them."""
-    run_together(archive.spark, (partial(write_csv, archive.rows(feed), f"{folder}/{feed.name}") for feed in FEEDS))
+    write = partial(write_csv, gzipped=gzipped)
+    run_together(archive.spark, (partial(write, archive.rows(feed), f"{folder}/{feed.name}") for feed in FEEDS))
     return CsvFeeds(archive.spark, folder)
 
 
