@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from patronlake import tables as T
 from patronlake.feeds import ORDERS
 from patronlake.functions.text import empty_as_null, upper_trimmed
+from patronlake.operators.bloom import flag_possible_matches
 from patronlake.operators.frames import labelled
-from patronlake.operators.joins import lookup
+from patronlake.operators.joins import hot_keys, lookup
 from patronlake.plans import refresh, reports
 from patronlake.plans.consumers import CONSUMERS_AREA
 from patronlake.profiling.measures import row_counts
@@ -50,22 +51,25 @@ def erase_customers(warehouse: Warehouse, requests: DataFrame, as_of: date | Non
     spark, before = warehouse.spark, warehouse.snapshot()
     is_due = F.coalesce(F.col("request_date") <= (as_of or date.today()), F.lit(True))
     due = materialize(_keys(requests.where(is_due), "customer_id"))
-    current_orders = _naming(before.read(T.SILVER_ORDERS), "customer_id", due, "left_semi")
-    their_orders = materialize(_keys(current_orders, "order_id"))
+    current_orders = before.read(T.SILVER_ORDERS)
+    suspects, _ = _divided(current_orders, {"customer_id": due})
+    their_orders = materialize(_keys(_naming(suspects, "customer_id", due, "left_semi", current_orders), "order_id"))
     sizes = materialize(row_counts({name: before.read(name) for name in T.CORE}).select("table_name", "row_count"))
 
     draft = warehouse.draft(f"erasure-{uuid4().hex}")
     with draft.change() as change:
         orders = before.read(ORDERS.bronze_table)
-        others = _naming(_naming(orders, "customer_id", due, "left_anti"), "order_id", their_orders, "left_anti")
-        kept_orders = change.replace(ORDERS.bronze_table, others)
-        gone_orders = materialize(_keys(orders, "order_id").subtract(_keys(kept_orders, "order_id")))
+        unwanted = {"customer_id": due, "order_id": their_orders}
+        kept_orders = change.replace(ORDERS.bronze_table, _without(orders, unwanted))
+        touched = materialize(_keys(_divided(orders, unwanted)[0], "order_id"))
+        surviving, _ = _divided(kept_orders, {"order_id": touched})
+        gone_orders = materialize(touched.subtract(_keys(surviving, "order_id")))
         erased = {"customer_id": due, "order_id": gone_orders}
 
         def thin_out(name: str) -> None:
             rows = before.read(name)
             column = next(column for column in erased if column in rows.columns)
-            change.replace(name, _naming(rows, column, erased[column], "left_anti"))
+            change.replace(name, _without(rows, {column: erased[column]}))
 
         run_together(spark, (partial(thin_out, name) for name in T.BRONZE if name != ORDERS.bronze_table))
 
@@ -89,10 +93,12 @@ def erase_customers(warehouse: Warehouse, requests: DataFrame, as_of: date | Non
 def _report(stored: Snapshot, sizes_before: DataFrame, erased: dict[str, DataFrame]) -> DataFrame:
     def references(name: str) -> DataFrame:
         rows = stored.read(name)
-        return rows.select(*(_normalized(column).alias(column) for column in erased if column in rows.columns))
+        return rows.select(*(column for column in erased if column in rows.columns))
 
     named = labelled("table_name", {name: references(name) for name in T.CORE})
-    flagged = materialize(named.groupBy("table_name", *erased).count())
+    suspects, _ = _divided(named, erased)
+    normalized = suspects.withColumns({column: _normalized(column) for column in erased})
+    flagged = materialize(normalized.groupBy("table_name", *erased).count())
     for column, keys in erased.items():
         marked = keys.select(F.col(_KEY).alias(column), F.lit(True).alias(f"erased_{column}"))
         flagged = lookup(flagged, marked, [column])
@@ -118,5 +124,24 @@ def _keys(rows: DataFrame, column: str) -> DataFrame:
     return rows.select(_normalized(column).alias(_KEY)).dropna().distinct()
 
 
-def _naming(rows: DataFrame, column: str, keys: DataFrame, how: str) -> DataFrame:
-    return lookup(rows.withColumn(_KEY, _normalized(column)), keys, [_KEY], how).select(*rows.columns)
+def _divided(rows: DataFrame, keys: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The few rows that may name one of a column's keys, and those that surely name none. Neither are shuffled."""
+    flagged, is_suspect = rows, F.lit(False)
+    for column, wanted in keys.items():
+        flagged = flag_possible_matches(flagged.withColumn(_KEY, upper_trimmed(column)), wanted, [_KEY], f"_{column}")
+        is_suspect |= F.col(f"_{column}")
+    return flagged.where(is_suspect).select(*rows.columns), flagged.where(~is_suspect).select(*rows.columns)
+
+
+def _without(rows: DataFrame, keys: dict[str, DataFrame]) -> DataFrame:
+    """The rows that name none of the keys of any column."""
+    suspects, others = _divided(rows, keys)
+    for column, unwanted in keys.items():
+        suspects = _naming(suspects, column, unwanted, "left_anti", rows)
+    return others.union(suspects)
+
+
+def _naming(suspects: DataFrame, column: str, keys: DataFrame, how: str, table: DataFrame) -> DataFrame:
+    """Join some of a table's rows to keys. Hot keys are sought in the whole table, which is cheaper to read."""
+    hot = hot_keys(table.select(_normalized(column).alias(_KEY)), [_KEY])
+    return lookup(suspects.withColumn(_KEY, _normalized(column)), keys, [_KEY], how, hot=hot).select(*suspects.columns)

@@ -6,9 +6,10 @@ import pyarrow.parquet as pq
 
 from patronlake import tables as T
 from patronlake.functions.text import SPACE_SEPARATORS
+from patronlake.operators.joins import lookup
 from patronlake.period import REPORT_DATE
 from patronlake.plans import consumers, refresh
-from patronlake.plans.erasure import erase_customers
+from patronlake.plans.erasure import _without, erase_customers
 from patronlake.plans.lineage import PlannedTables
 from patronlake.plans.trial import refreshed_warehouse
 from patronlake.sources import warehouse as storage
@@ -76,3 +77,17 @@ def test_moved_orders_follow_their_current_owner_and_older_runs_are_left_to_the_
     assert_same_rows(warehouse.read("bronze_orders")["order_id", "customer_id"], [("handed on", "C2")])
     assert_same_rows(warehouse.read(T.SILVER_PAYMENTS).select("order_id"), [("handed on",), ("unknown",)])
     assert len(erasure.old_folders) == 16 and all(Path(folder).exists() for folder in erasure.old_folders)
+
+
+def test_only_rows_that_may_be_erased_are_joined(spread_spark, monkeypatch):
+    joined = []
+
+    def counting_lookup(facts, *arguments, **options):
+        joined.append(facts.count())
+        return lookup(facts, *arguments, **options)
+
+    monkeypatch.setattr("patronlake.plans.erasure.lookup", counting_lookup)
+    rows = spread_spark.range(5000).selectExpr("id", "concat(' c', nullif(id % 500, 0)) AS customer_id")
+    due = spread_spark.range(1, 4).selectExpr("concat('C', id) AS _key")
+    assert_same_rows(_without(rows, {"customer_id": due}), rows.where("id % 500 NOT IN (1, 2, 3)"))
+    assert joined == [30]
