@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from patronlake import tables as T
 from patronlake.feeds import LOAD_DATE, TICKETS, WEB_EVENTS
 from patronlake.functions.dates import newest_first
+from patronlake.operators.bloom import flag_possible_matches
 from patronlake.operators.dedup import flag_best
 from patronlake.operators.frames import labelled, union_all
 from patronlake.operators.joins import lookup
@@ -78,11 +79,23 @@ def screen_facts(facts: DataFrame, id_column: str, kept_customers: DataFrame) ->
 
 
 def screen_versions(facts: DataFrame, id_column: str, label: str, kept_customers: DataFrame) -> DataFrame:
-    """A ticket or event also needs a known label, and only its last delivered sound row is kept."""
+    """A ticket or event also needs a known label, and only its last delivered sound row is kept.
+
+    Most rows are the only one of their id and name a kept customer. Just the others are joined and ranked.
+    """
     unknown_label = F.isnull(label) | ~F.col(label).isin(*DOMAINS[label])
-    rows = _or_reason(screen_facts(facts, id_column, kept_customers), unknown_label, "UNKNOWN_LABEL")
+    repeated = materialize(facts.groupBy(id_column).count().where(F.col("count") > 1).select(id_column))
+    named = facts.select("customer_id").distinct()
+    strangers = materialize(named.join(kept_customers, "customer_id", "left_anti"))
+    flagged = flag_possible_matches(facts, repeated, [id_column], "_repeated")
+    flagged = flag_possible_matches(flagged, strangers, ["customer_id"], "_stranger")
+    is_suspect = F.col("_repeated") | F.col("_stranger") | F.isnull(id_column) | unknown_label
+    sound = flagged.where(~is_suspect).select(*facts.columns)
+    suspects = materialize(flagged.where(is_suspect).select(*facts.columns))
+
+    rows = _or_reason(screen_facts(suspects, id_column, kept_customers), unknown_label, "UNKNOWN_LABEL")
     rows = flag_best(rows, [id_column, "reason"], newest_first(LOAD_DATE), flag="_current")
-    return _or_reason(rows, ~F.col("_current"), "SUPERSEDED").drop("_current")
+    return union_all([_or_reason(rows, ~F.col("_current"), "SUPERSEDED").drop("_current"), sound])
 
 
 def _screen(stored: Snapshot, archive: Archive) -> Mapping[str, DataFrame]:
