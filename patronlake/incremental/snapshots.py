@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronlake.feeds import CUSTOMERS, LOAD_DATE, ORDERS, TICKETS, WEB_EVENTS, Feed
+from patronlake.feeds import CUSTOMERS, LOAD_DATE, ORDERS, PROFILE_FEEDS, TICKETS, WEB_EVENTS, Feed
 from patronlake.functions import money
 from patronlake.functions.dates import newest_first
 from patronlake.functions.labels import activity_status, spend_segment
@@ -27,6 +27,9 @@ LABEL_KINDS = {"SEGMENT": "customer_segment", "ACTIVITY": "customer_activity_sta
 
 _ADDED = ("accounts", "total_orders", "spend", "open_tickets_count", "web_events")
 
+# Feed rows times snapshots. Spark would size these tasks by the rows as shuffled, before they multiply.
+_ROW_SNAPSHOTS_PER_TASK = 10_000_000
+
 
 def backfill(warehouse: Warehouse, archive: Archive, days: Sequence[date]) -> DataFrame:
     """Store the snapshots of the given days, each a partition, and leave all others as they are."""
@@ -55,12 +58,14 @@ def profile_snapshots(archive: Archive, days: Sequence[date]) -> DataFrame:
     accounts = silver.clean_customers(arrivals(CUSTOMERS)).select("customer_id", "first", F.lit(1).alias("accounts"))
     spend = money.published(F.col("spend"))
     snapshot_date = F.lit(days)[F.col("snapshot")]
+    feed_rows = union_all(arrivals(feed).select("first") for feed in PROFILE_FEEDS).count()
+    tasks = max(feed_rows * len(days) // _ROW_SNAPSHOTS_PER_TASK, 2)
     return (
         union_all([accounts, facts.where(F.isnotnull("customer_id"))])
         .groupBy("customer_id", "first", F.coalesce("last", F.lit(len(days) - 1)).alias("last"))
         .agg(*_totals())
         # Shuffling by customer before the rows multiply lets each snapshot be added up in place.
-        .repartition("customer_id")
+        .repartition(tasks, "customer_id")
         .withColumn("snapshot", F.explode(F.sequence("first", "last")))
         .groupBy("customer_id", "snapshot")
         .agg(*_totals())
