@@ -6,6 +6,7 @@ from patronlake.feeds import WEB_EVENTS
 from patronlake.incremental import snapshots
 from patronlake.period import REPORT_DATE, month_ends
 from patronlake.sources.archive import Archive
+from patronlake.sources.warehouse import Warehouse
 from tests.archives import customer, write_archive
 
 
@@ -34,3 +35,8 @@ def test_more_snapshots_are_added_up_in_more_tasks(spark, tmp_path, monkeypatch)
     for months in (6, 12):
         history = snapshots.profile_snapshots(archive, month_ends(REPORT_DATE, months))
         assert history.rdd.getNumPartitions() == months / 2
+
+
+def test_a_stored_table_is_read_in_small_tasks(session, sixteen_files, warehouse):
+    warehouse.replace("events", sixteen_files)
+    assert Warehouse(session, warehouse.root).read("events").rdd.getNumPartitions() == 4
