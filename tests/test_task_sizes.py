@@ -7,6 +7,7 @@ from patronlake.incremental import snapshots
 from patronlake.period import REPORT_DATE, month_ends
 from patronlake.sources.archive import Archive
 from patronlake.sources.warehouse import Warehouse
+from patronlake.streaming.inbox import Inbox
 from tests.archives import customer, write_archive
 
 
@@ -40,3 +41,11 @@ def test_more_snapshots_are_added_up_in_more_tasks(spark, tmp_path, monkeypatch)
 def test_a_stored_table_is_read_in_small_tasks(session, sixteen_files, warehouse):
     warehouse.replace("events", sixteen_files)
     assert Warehouse(session, warehouse.root).read("events").rdd.getNumPartitions() == 4
+
+
+def test_a_backlog_is_read_in_small_tasks(session, sixteen_files, tmp_path):
+    inbox, tasks = Inbox(session, str(tmp_path)), []
+    inbox.deliver(WEB_EVENTS, sixteen_files)
+    writer = inbox.rows(WEB_EVENTS).writeStream.foreachBatch(lambda rows, _: tasks.append(rows.rdd.getNumPartitions()))
+    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert tasks == [4]
