@@ -9,22 +9,37 @@ from patronlake.operators.bloom import possible_matches
 
 _MOST_NAMED_KEYS = 128
 
+# So many rows mostly show that a batch has too many keys to name, without a shuffle of them all.
+_FIRST_ROWS = 2048
+
+# Building a Bloom filter shuffles the batch's keys, which only pays against this many times as many stored rows.
+_LEAST_STORED_RATIO = 2
+
 
 def narrowing(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """A filter that keeps all rows whose `key`, null included, occurs in the batch, and few others.
 
     A few keys are named one by one, since Parquet skips pages for equalities but not for the members of a list.
     In a table that is clustered by the key, just their pages are then read. Of more keys only the range reaches
-    the scan, and a Bloom filter keeps the other rows out of any shuffle.
+    the scan, and a Bloom filter keeps the other rows out of any shuffle, unless they are hardly more than the
+    batch's own.
     """
     keys = batch.select(key)
-    named = [value for (value,) in keys.distinct().limit(_MOST_NAMED_KEYS + 1).collect()]
+    first_rows = keys.take(_FIRST_ROWS)
+    named = [value for (value,) in dict.fromkeys(first_rows)]
+    if len(named) <= _MOST_NAMED_KEYS and len(first_rows) == _FIRST_ROWS:
+        named = [value for (value,) in keys.distinct().limit(_MOST_NAMED_KEYS + 1).collect()]
     if len(named) <= _MOST_NAMED_KEYS:
         is_named = _any([F.isnull(key) if value is None else F.col(key) == value for value in named])
         return lambda stored: stored.where(is_named)
-    lowest, highest, has_null = keys.agg(F.min(key), F.max(key), F.bool_or(F.isnull(key))).first()
+    size, lowest, highest, has_null = keys.agg(F.count("*"), F.min(key), F.max(key), F.bool_or(F.isnull(key))).first()
     in_range = F.col(key).between(lowest, highest) | (F.isnull(key) & F.lit(has_null))
-    return lambda stored: possible_matches(stored.where(in_range), keys, [key])
+
+    def narrow(stored: DataFrame) -> DataFrame:
+        nearby = stored.where(in_range)
+        return possible_matches(nearby, keys, [key]) if nearby.count() > _LEAST_STORED_RATIO * size else nearby
+
+    return narrow
 
 
 def _any(conditions: Sequence[Column]) -> Column:

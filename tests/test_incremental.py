@@ -145,3 +145,13 @@ def test_narrowing_keeps_every_key_of_the_batch_and_few_others(spark, step):
     stored = spark.range(7000).selectExpr("string(nullif(id, 0)) AS key")
     batch = stored.where(f"zeroifnull(int(key)) % {step} = 0")
     assert_same_rows(narrowing(batch, "key")(stored), batch)
+
+
+def test_narrowing_builds_no_filter_from_a_batch_as_large_as_the_table(spark, capsys):
+    stored = spark.range(3000).selectExpr("id AS key")
+    # The batch begins with more copies of one key than narrowing looks at first.
+    batch = spark.range(-3000, 2000, 1, 1).selectExpr("greatest(id, 0) AS key")
+    narrowed = narrowing(batch, "key")(stored)
+    narrowed.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert_same_rows(narrowed, batch.distinct())
