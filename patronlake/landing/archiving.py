@@ -42,8 +42,11 @@ def add_deliveries(archive: Archive, source: CsvFeeds, load_date: date | None =
 
 def deliver_by_day(archive: Archive, folder: str) -> CsvFeeds:
     """Write an archive's deliveries back out as CSV files, in one folder per feed and load date."""
-    writes = (partial(write_csv, archive.deliveries(feed), f"{folder}/{feed.name}", LOAD_DATE) for feed in FEEDS)
-    run_together(archive.spark, writes)
+
+    def write(feed: Feed) -> None:
+        write_csv(_days_together(archive.deliveries(feed)), f"{folder}/{feed.name}", LOAD_DATE)
+
+    run_together(archive.spark, (partial(write, feed) for feed in FEEDS))
     return CsvFeeds(archive.spark, folder)
 
 
@@ -74,6 +77,13 @@ def delivery_sizes(archive: Archive) -> DataFrame:
     return labelled("table_name", {feed.source_table: frame for feed, frame in zip(FEEDS, measured)})
 
 
+def _days_together(rows: DataFrame) -> DataFrame:
+    """Each task writes a file for each of its days, so rows whose days are scattered over the tasks are regrouped."""
+    pieces = rows.select(LOAD_DATE, F.spark_partition_id().alias("task")).distinct()
+    written, days, tasks = pieces.agg(F.count("*"), F.count_distinct(LOAD_DATE), F.count_distinct("task")).first()
+    return rows.hint("rebalance", LOAD_DATE) if written > 2 * (days + tasks) else rows
+
+
 def _stage(archive: Archive, source: CsvFeeds, feed: Feed, load_date: date | None, attempt: str) -> Mapping[date, int]:
     """Write a feed's stamped rows beside the archive's tables, and return the verified records of each day."""
     spark, scan = archive.spark, source.scan(feed)
@@ -87,7 +97,9 @@ def _stage(archive: Archive, source: CsvFeeds, feed: Feed, load_date: date | Non
             raise ValueError(f"{file} does not lie in a folder {LOAD_DATE}=YYYY-MM-DD. Give the load date.")
         delivered[load_date or date.fromisoformat(folder[1])] += records
 
-    day = F.lit(load_date) if load_date else F.regexp_extract(FILE, _DATED_FOLDER, 1).cast("date")
+    # Every path has matched the pattern by now, which is too slow to be matched again for each row.
+    dated_folder = F.substring_index(FILE, "/", -2)
+    day = F.lit(load_date) if load_date else F.substring(dated_folder, len(f"{LOAD_DATE}=") + 1, 10).cast("date")
     staging = _area(archive, "_incoming", attempt)
     stamped = scan.rows().select(*feed.columns, day.alias(LOAD_DATE))
     stamped.write.partitionBy(LOAD_DATE).parquet(staging.path(feed.source_table))

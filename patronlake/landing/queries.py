@@ -31,7 +31,8 @@ def archive_deliveries(spark: SparkSession, data_dir: str, as_of: date = REPORT_
     """The sizes of all deliveries after they were archived from CSV files, those from `as_of` on twice."""
     # There is a folder per feed and day, and by default Spark would start a task to list each.
     listers = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    session = session_with(spark, listers)
+    # By default a file counts as 4 MB at least, which would leave a task only four days to read.
+    session = session_with(spark, listers | {"spark.sql.files.openCostInBytes": "512k"})
     earlier, latest = (
         archiving.deliver_by_day(span, scratch_folder(spark, "deliveries"))
         for span in Archive(session, data_dir).split([as_of - timedelta(days=1)])

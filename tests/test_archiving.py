@@ -2,8 +2,8 @@
 
 import pytest
 
-from patronlake.feeds import ORDERS, TICKETS
-from patronlake.landing.archiving import add_deliveries
+from patronlake.feeds import FEEDS, ORDERS, TICKETS
+from patronlake.landing.archiving import add_deliveries, deliver_by_day
 from patronlake.sources.archive import Archive
 from patronlake.sources.csv_files import CsvFeeds
 from tests.archives import ago
@@ -54,3 +54,14 @@ def test_undated_files_and_an_unpartitioned_archive_are_refused(spark, archive,
         add_deliveries(archive, delivery("O1"))
     with pytest.raises(ValueError, match="not partitioned"):
         add_deliveries(Archive(spark, empty_dir), delivery("O1"), ago(1))
+
+
+def test_days_scattered_over_many_tasks_are_delivered_as_one_file_each(spark, empty_dir, tmp_path):
+    scattered = Archive(spark, str(tmp_path / "scattered"))
+    orders = spark.range(0, 160, 1, 8).selectExpr("string(id) AS order_id", "date_from_unix_date(id % 20) AS load_date")
+    for feed in FEEDS:
+        rows = orders if feed == ORDERS else Archive(spark, empty_dir).deliveries(feed)
+        rows.write.parquet(scattered.path(feed.source_table))
+    source = deliver_by_day(scattered, str(tmp_path / "days"))
+    assert len(list((tmp_path / "days" / "orders").rglob("*.csv"))) == 20
+    assert_same_rows(source.rows(ORDERS), scattered.rows(ORDERS))
