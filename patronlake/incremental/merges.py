@@ -20,7 +20,7 @@ from patronlake.functions.labels import activity_status
 from patronlake.functions.text import upper_trimmed
 from patronlake.operators.changes import DELETE, change_log, classify_changes
 from patronlake.operators.frames import union_all
-from patronlake.operators.joins import lookup, with_keys
+from patronlake.operators.joins import with_keys
 from patronlake.operators.narrowing import narrowing
 from patronlake.operators.tally import Tally
 from patronlake.plans import gold, profile, silver
@@ -178,14 +178,12 @@ def _average(spend: Column, orders: Column) -> Column:
 def _merge_tally(change: Change, facts: str, metrics: str, tally: Tally, cleaned: DataFrame) -> DataFrame:
     """Append rows to their silver table, and add what is new in them to the stored counts.
 
-    Only the stored rows of the same items are looked at, to tell a resent item from a new one.
+    Only the stored rows that may be of the same items are looked at, to tell a resent item from a new one.
     """
     _require_all_or_none(change, [facts, metrics])
     stored = change.read_or_empty(facts, cleaned)
     arrived = change.append(facts, cleaned)
-    item = [tally.key, tally.item]
-    named_items = arrived.select(*item).dropna()
-    earlier = lookup(narrowing(named_items, tally.item)(stored), named_items.distinct(), item, "left_semi")
+    earlier = narrowing(arrived.select(tally.key, tally.item).dropna(), tally.item)(stored)
     with staged(change.spark, tally.gains(arrived, earlier)) as gains:
         so_far = narrowing(gains, tally.key)(change.read_or_empty(metrics, gains)).join(gains, tally.key, "left_semi")
         return change.upsert(metrics, tally.add(so_far, gains), [tally.key]).select(tally.key)

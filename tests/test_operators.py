@@ -173,3 +173,11 @@ def test_pivot_fails_rather_than_leave_values_out(spark):
     frame = narrow.range(3).selectExpr("1 AS key", "id AS item", "string(id) AS kind")
     with pytest.raises(ValueError, match="more than 2 values"):
         pivot_distinct(frame, "key", "item", ["kind"])
+
+
+def test_gains_ignore_earlier_rows_of_other_keys_and_items(spark):
+    tally = Tally("key", "item", "day", "total", "first", "last", {"xs": ("label", "x")})
+    schema = "key string, item int, day date, label string"
+    earlier = literal_frame(spark, [("a", 1, day(5), "y"), ("a", 2, day(1), "x"), ("b", 3, day(1), "x")], schema)
+    new = literal_frame(spark, [("a", 1, day(5), "x"), ("a", 3, day(6), "x")], schema)
+    assert_same_rows(tally.gains(new, earlier), [("a", 1, day(5), day(6), 2)])
