@@ -1,16 +1,18 @@
 """Pivoting over whatever values the data holds."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlake.operators.frames import literal_frame
-from patronlake.sources.scratch import materialize
+from patronlake.operators.frames import as_rows, literal_frame
+from patronlake.operators.joins import SALT, gather_items
 
 _VALUE = ["source_column", "pivot_value"]
 
+_BITS_PER_WORD = 63
+
 
 def pivot_distinct(rows: DataFrame, key: str, item: str, labels: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """A wide table of distinct items per key and label value, and a legend of its columns.
@@ -19,14 +21,9 @@ def pivot_distinct(rows: DataFrame, key: str, item: str, labels: Sequence[str])
     in case or punctuation stay apart. More values than spark.sql.pivotMaxValues are an error.
     """
     spark = rows.sparkSession
-    cells = materialize(
-        rows.where(F.isnotnull(key))
-        .unpivot([key, item], list(labels), *_VALUE)
-        .groupBy(key, *_VALUE)
-        .agg(F.count_distinct(item).alias("items"))
-    )
+    rows = rows.where(F.isnotnull(key)).select(key, item, *labels)
     most = int(spark.conf.get("spark.sql.pivotMaxValues"))
-    values = sorted(cells.select(*_VALUE).dropna().distinct().limit(most + 1).collect())
+    values = sorted(rows.unpivot([], list(labels), *_VALUE).dropna().distinct().limit(most + 1).collect())
     if len(values) > most:
         raise ValueError(f"{', '.join(labels)} hold more than {most} values; raise spark.sql.pivotMaxValues.")
 
@@ -36,8 +33,9 @@ def pivot_distinct(rows: DataFrame, key: str, item: str, labels: Sequence[str])
         [(name, *value) for name, value in zip(names, values, strict=True)],
         "column_name string, source_column string, pivot_value string",
     )
-    wide = cells.join(F.broadcast(legend), _VALUE, "left").groupBy(key).pivot("column_name", names).sum("items")
-    return wide.fillna(0), legend
+    if not values:
+        return rows.select(key).distinct(), legend
+    return _count_by_value(rows, key, item, labels, dict(zip(names, values, strict=True))), legend
 
 
 def pivot_cells(wide: DataFrame, legend: DataFrame, count: str) -> DataFrame:
@@ -51,6 +49,35 @@ def pivot_cells(wide: DataFrame, legend: DataFrame, count: str) -> DataFrame:
     return cells.join(F.broadcast(legend), "column_name").select(key, *_VALUE, count)
 
 
+def _count_by_value(
+    rows: DataFrame, key: str, item: str, labels: Sequence[str], columns: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Each value is one bit of a word. So an item is shuffled once, and held once per word instead of per value."""
+    places = {name: divmod(number, _BITS_PER_WORD) for number, name in enumerate(columns)}
+    marks = literal_frame(
+        rows.sparkSession,
+        [(*columns[name], word, 1 << bit) for name, (word, bit) in places.items()],
+        "source_column string, pivot_value string, _word int, _bits long",
+    )
+    bits = range(min(len(columns), _BITS_PER_WORD))
+    by_bit = (F.count(F.when(F.getbit("_bits", F.lit(bit)) == 1, F.col(item))).alias(f"_{bit}") for bit in bits)
+    by_column = (
+        F.zeroifnull(F.max(F.when(F.col("_word") == word, F.col(f"_{bit}")))).alias(name)
+        for name, (word, bit) in places.items()
+    )
+    return (
+        gather_items(rows, key, item)
+        .select(key, SALT, item, as_rows({"source_column": label, "pivot_value": F.col(label)} for label in labels))
+        .join(F.broadcast(marks), _VALUE, "left")
+        .groupBy(key, SALT, item, "_word")
+        .agg(F.bit_or("_bits").alias("_bits"))
+        .groupBy(key, "_word")
+        .agg(*by_bit)
+        .groupBy(key)
+        .agg(*by_column)
+    )
+
+
 def _column_name(label: str, number: int, value: str) -> str:
     hint = re.sub("[^a-z0-9]+", "_", value.lower()).strip("_")
     return f"{label}_{number}_{hint}" if 0 < len(hint) <= 30 else f"{label}_{number}"

@@ -181,3 +181,18 @@ def test_gains_ignore_earlier_rows_of_other_keys_and_items(spark):
     earlier = literal_frame(spark, [("a", 1, day(5), "y"), ("a", 2, day(1), "x"), ("b", 3, day(1), "x")], schema)
     new = literal_frame(spark, [("a", 1, day(5), "x"), ("a", 3, day(6), "x")], schema)
     assert_same_rows(tally.gains(new, earlier), [("a", 1, day(5), day(6), 2)])
+
+
+def test_pivot_shuffles_rows_before_they_multiply_and_counts_many_values(spread_spark, capsys):
+    rows = draws(7, 900, [*"abc"], [*range(40), None], [*map(str, range(70)), None], [*"xy", None])
+    frame = literal_frame(spread_spark, rows, "key string, item int, kind string, channel string")
+    wide, legend = pivot_distinct(frame, "key", "item", ["kind", "channel"])
+    wide.explain()
+    assert "Exchange hashpartitioning" in capsys.readouterr().out.partition("Generate")[2]
+    expected = [
+        (key, label, value, len({row[1] for row in rows if (row[0], row[place]) == (key, value)} - {None}))
+        for key in "abc"
+        for place, label in ((2, "kind"), (3, "channel"))
+        for value in {row[place] for row in rows} - {None}
+    ]
+    assert_same_rows(pivot_cells(wide, legend, "n"), expected)
