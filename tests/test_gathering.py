@@ -12,7 +12,10 @@ from tests.compare import assert_same_rows
 def test_a_tally_shuffles_by_key_yet_spreads_hot_keys_and_folds_hot_rows(spread_spark, capsys):
     # A third of the rows are copies of one without an item, and another third belong to the same key.
     rows = spread_spark.range(0, 60_000, 1, 8).selectExpr(
-        "if(id % 3 < 2, -1, id % 500) AS key", "if(id % 3 = 0, NULL, id) AS item", "id % 3 AS day", "'x' AS label"
+        "if(id % 3 < 2, -1, id % 500) AS key",
+        "if(id % 3 = 0, NULL, id) AS item",
+        "id % 3 AS day",
+        "if(id % 3 = 2, 'y', 'x') AS label",
     )
     pieces = gather_items(rows, "key", "item").groupBy("key", SALT).count().collect()
     assert len(pieces) < 540 and max(piece["count"] for piece in pieces) < 60_000 / 8
@@ -21,5 +24,5 @@ def test_a_tally_shuffles_by_key_yet_spreads_hot_keys_and_folds_hot_rows(spread_
     counts.explain()
     shuffles = re.findall(r"hashpartitioning\((.*), \d+\)", re.sub(r"#\w+", "", capsys.readouterr().out))
     assert shuffles == ["key", f"key, {SALT}", "key, item, day, _bits"]
-    items = F.count_distinct("item")
-    assert_same_rows(counts, rows.groupBy("key").agg(items, F.min("day"), F.max("day"), items))
+    items, xs = F.count_distinct("item"), F.count_distinct(F.when(F.col("label") == "x", F.col("item")))
+    assert_same_rows(counts, rows.groupBy("key").agg(items, F.min("day"), F.max("day"), xs))
