@@ -16,11 +16,21 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
-from patronlake.llm.arrays import first_bytes, flat_bytes, offsets_of, ranges, scramble, stretches, text_slabs
+from patronlake.llm.arrays import (
+    first_bytes,
+    flat_bytes,
+    offsets_of,
+    ranges,
+    release_memory,
+    scramble,
+    stretches,
+    text_slabs,
+)
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers this many words, in 64 bytes each. Longer words, or ones of more ids, are encoded anew.
+# A worker remembers this many words, in 44 bytes each if the ids fit 16 bits and else in 64. Longer words, or ones
+# of more ids, are encoded anew.
 _MOST_KNOWN_WORDS = 1 << 20
 _LONGEST_KNOWN_WORD = 23
 _MOST_IDS_PER_WORD = 9
@@ -62,7 +72,8 @@ class DocumentEncoder:
         trial = _WordCache(definition, plain_specials, cuts_words=True)
         self.end_id = end_id
         self.largest_id = max(end_id, *trial.tokenizer.get_vocab().values())
-        self._shared = spark.sparkContext.broadcast({"settings": (definition, plain_specials, trial.is_faithful())})
+        settings = (definition, plain_specials, trial.is_faithful(), np.min_scalar_type(self.largest_id))
+        self._shared = spark.sparkContext.broadcast({"settings": settings})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their number per text. A null text is empty."""
@@ -80,12 +91,12 @@ class DocumentEncoder:
 class _WordCache:
     """A tokenizer behind a table of fixed size. Each word has one slot, which it takes over when it is missed."""
 
-    def __init__(self, definition: str, plain_specials: bool, cuts_words: bool):
+    def __init__(self, definition: str, plain_specials: bool, cuts_words: bool, id_type: np.dtype = ID_TYPE):
         # Spark runs one task per core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._definition, self._plain_specials, self._cuts_words = definition, plain_specials, cuts_words
         self._known_words = np.zeros((_MOST_KNOWN_WORDS, 3), np.uint64)
-        self._known_ids = np.zeros((_MOST_KNOWN_WORDS, 1 + _MOST_IDS_PER_WORD), ID_TYPE)
+        self._known_ids = np.zeros((_MOST_KNOWN_WORDS, 1 + _MOST_IDS_PER_WORD), id_type)
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -164,6 +175,7 @@ class _WordCache:
         """The tokenizer with the separator as an added token, at which it splits before anything else."""
         tokenizer = self._load()
         tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+        release_memory()
         return tokenizer
 
     def _load(self) -> Tokenizer:
