@@ -11,6 +11,7 @@ from patronlake.operators.frames import union_all
 from patronlake.operators.joins import with_keys
 from patronlake.plans import silver
 from patronlake.rules import ON_TIME_DAYS
+from patronlake.session import shuffles_for
 from patronlake.sources.warehouse import Change
 from patronlake.streaming.inbox import Inbox
 from patronlake.streaming.runner import Sink
@@ -66,9 +67,11 @@ def _append_unseen(change: Change, table: str, rows: DataFrame) -> DataFrame:
     A copy has the same event_date as its original and files are sorted by date, which lets the scan of the
     stored table skip all days that do not occur in the batch. The calendar bounds the list of days.
     """
-    days = [day for (day,) in rows.select(F.col("event_date").cast("string")).distinct().collect()]
-    same_day = F.col("event_date").isin([day for day in days if day])
-    if None in days:
+    rows_by_day = dict(rows.groupBy(F.col("event_date").cast("string")).count().collect())
+    same_day = F.col("event_date").isin([day for day in rows_by_day if day])
+    if None in rows_by_day:
         same_day |= F.isnull("event_date")
     stored = change.read_or_empty(table, rows).where(same_day)
-    return change.append(table, unseen_rows(rows, stored).sortWithinPartitions("event_date"))
+    compared = sum(rows_by_day.values()) + (stored.count() if table in change else 0)
+    with shuffles_for(rows.sparkSession, compared):
+        return change.append(table, unseen_rows(rows, stored).sortWithinPartitions("event_date"))
