@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from patronlake.feeds import CUSTOMERS, ORDERS, TICKETS, WEB_EVENTS, Feed
 from patronlake.functions import money
 from patronlake.functions.dates import days_before
-from patronlake.operators.frames import union_all
+from patronlake.operators.frames import total_rows, union_all
 from patronlake.plans import silver
+from patronlake.session import shuffles_for
 from patronlake.sources import Source
 from patronlake.sources.scratch import materialize
 
@@ -21,10 +22,14 @@ _ACTIVITY_FEEDS = (ORDERS, TICKETS, WEB_EVENTS)
 
 @dataclass(frozen=True)
 class Examples:
-    """Rows of `behaviour`: earlier cut-offs, whose outcomes are known, and the cut-off to predict from."""
+    """Rows of `behaviour`: earlier cut-offs, whose outcomes are known, and the cut-off to predict from.
+
+    `activity_rows` is the number of orders, tickets and events in their source, by which jobs size their shuffles.
+    """
 
     training: DataFrame
     scoring: DataFrame
+    activity_rows: int = 0
 
 
 def examples(source: Source, cutoff: date) -> Examples:
@@ -38,11 +43,14 @@ def examples(source: Source, cutoff: date) -> Examples:
 
     orders = silver.active_orders(silver.dedup_orders(known(ORDERS)))
     daily = daily_activity(orders, known(TICKETS), silver.clean_events(known(WEB_EVENTS)))
-    rows = materialize(behaviour(daily, [*training_cutoffs(source, cutoff), cutoff]))
+    cutoffs, activity_rows = [*training_cutoffs(source, cutoff), cutoff], total_rows(map(source.rows, _ACTIVITY_FEEDS))
+    with shuffles_for(source.spark, activity_rows):
+        rows = materialize(behaviour(daily, cutoffs))
     accounts = silver.clean_customers(known(CUSTOMERS)).select("customer_id").distinct()
     return Examples(
         training=rows.where(F.col("cutoff") < cutoff).join(accounts, "customer_id"),
         scoring=rows.where(F.col("cutoff") == cutoff).drop("next_active_days", "next_spend"),
+        activity_rows=activity_rows,
     )
 
 

@@ -10,6 +10,7 @@ from patronlake.models import churn, groups, lookalikes, spend
 from patronlake.models.features import HORIZON_DAYS, examples
 from patronlake.period import REPORT_DATE
 from patronlake.plans.lineage import planned
+from patronlake.session import shuffles_for
 from patronlake.sources.warehouse import open_warehouse
 
 # The latest cut-off whose outcomes are fully known on the reporting date.
@@ -39,7 +40,8 @@ def retention_priorities(spark: SparkSession, data_dir: str, as_of: date = REPOR
     tables = planned(spark, data_dir)
     known = examples(tables.archive, as_of)
     customers = tables.read(T.SILVER_CUSTOMERS_DEDUP)
-    return churn.retention_priorities(churn.train(known.training), known.scoring, customers)
+    with shuffles_for(spark, known.activity_rows):
+        return churn.retention_priorities(churn.train(known.training), known.scoring, customers)
 
 
 def behaviour_clusters(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

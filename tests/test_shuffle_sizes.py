@@ -3,6 +3,8 @@
 import pytest
 
 from patronlake.feeds import WEB_EVENTS
+from patronlake.models import queries as models
+from patronlake.models.features import examples
 from patronlake.session import session_with, shuffle_partitions, shuffles_for
 from patronlake.sources.archive import Archive
 from patronlake.sources.warehouse import open_warehouse
@@ -55,3 +57,8 @@ def test_a_batch_and_the_stored_ids_of_its_days_are_compared_in_enough_tasks(ses
         events.count_daily_traffic(inbox, Sink(warehouse)).awaitTermination()
         assert rows_and_files(warehouse.read(events.DAILY_TRAFFIC_IDS)) == expected
     assert warehouse.read(events.DAILY_TRAFFIC).collect() == [(ago(90), "WEB", 80, 40)]
+
+
+def test_features_and_priorities_are_computed_in_enough_tasks(session, archive):
+    assert rows_and_files(examples(archive, ago(0)).scoring) == (40, 4)
+    assert rows_and_files(models.retention_priorities(session, archive.folder)) == (40, 4)
