@@ -13,6 +13,7 @@ from patronlake.models.linear import LinearModel
 from patronlake.operators.frames import named
 from patronlake.operators.ordering import number_rows, preceding_sum, running_totals
 from patronlake.rules import STANDARD_ACTIVITY
+from patronlake.session import shuffles_for
 from patronlake.sources.scratch import materialize
 from patronlake.sources.warehouse import Warehouse
 
@@ -24,8 +25,8 @@ FEWEST_PER_OUTCOME = 30
 
 def backtest(warehouse: Warehouse, examples: Examples, activity_days: DataFrame, cutoff: date) -> DataFrame:
     """Learn from earlier cut-offs, predict from `cutoff`, and store the model, scores and quality."""
-    model = train(examples.training)
-    with warehouse.change() as change:
+    with shuffles_for(warehouse.spark, examples.activity_rows), warehouse.change() as change:
+        model = train(examples.training)
         change.replace(MODEL, model.as_frame(warehouse.spark))
         predicted = outcomes(activity_days, cutoff).join(predict(model, examples.scoring), "customer_id")
         scores = change.replace(SCORES, predicted)

@@ -62,3 +62,7 @@ def test_a_batch_and_the_stored_ids_of_its_days_are_compared_in_enough_tasks(ses
 def test_features_and_priorities_are_computed_in_enough_tasks(session, archive):
     assert rows_and_files(examples(archive, ago(0)).scoring) == (40, 4)
     assert rows_and_files(models.retention_priorities(session, archive.folder)) == (40, 4)
+
+
+def test_churn_outcomes_are_found_in_enough_tasks(session, archive):
+    assert rows_and_files(models.churn_model(session, archive.folder)) == (40, 4)
