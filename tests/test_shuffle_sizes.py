@@ -66,3 +66,7 @@ def test_features_and_priorities_are_computed_in_enough_tasks(session, archive):
 
 def test_churn_outcomes_are_found_in_enough_tasks(session, archive):
     assert rows_and_files(models.churn_model(session, archive.folder)) == (40, 4)
+
+
+def test_spend_outcomes_are_found_in_enough_tasks(session, archive):
+    assert rows_and_files(models.spend_forecast(session, archive.folder)) == (40, 4)
