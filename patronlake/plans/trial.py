@@ -6,8 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from patronlake import tables as T
+from patronlake.feeds import PROFILE_FEEDS
+from patronlake.operators.frames import total_rows
 from patronlake.plans import refresh
 from patronlake.plans.lineage import PlannedTables, planned
+from patronlake.session import shuffles_for
 from patronlake.sources.archive import Archive
 from patronlake.sources.csv_files import CsvFeeds, deliver_as_csv
 from patronlake.sources.scratch import scratch_folder
@@ -36,7 +39,8 @@ def warehouse_with(spark: SparkSession, data_dir: str, names: Collection[str]) -
 def product_warehouse(archive: Archive, as_of: date | None = None, for_lookups: bool = False) -> Warehouse:
     """A warehouse that holds just the product, computed in one pass over the archive."""
     warehouse = open_warehouse(archive.spark)
-    refresh.store_planned(warehouse, PlannedTables(archive, as_of), [T.PROFILE], for_lookups)
+    with shuffles_for(archive.spark, total_rows(map(archive.rows, PROFILE_FEEDS))):
+        refresh.store_planned(warehouse, PlannedTables(archive, as_of), [T.PROFILE], for_lookups)
     return warehouse
 
 

@@ -2,9 +2,11 @@
 
 import pytest
 
+from patronlake import tables as T
 from patronlake.feeds import WEB_EVENTS
 from patronlake.models import queries as models
 from patronlake.models.features import examples
+from patronlake.plans.trial import product_warehouse
 from patronlake.session import session_with, shuffle_partitions, shuffles_for
 from patronlake.sources.archive import Archive
 from patronlake.sources.warehouse import open_warehouse
@@ -70,3 +72,7 @@ def test_churn_outcomes_are_found_in_enough_tasks(session, archive):
 
 def test_spend_outcomes_are_found_in_enough_tasks(session, archive):
     assert rows_and_files(models.spend_forecast(session, archive.folder)) == (40, 4)
+
+
+def test_a_product_straight_from_the_archive_is_built_in_enough_tasks(archive):
+    assert rows_and_files(product_warehouse(archive).read(T.PROFILE)) == (40, 6)
