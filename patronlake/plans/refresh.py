@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronlake import tables as T
 from patronlake.feeds import FEEDS, Feed
+from patronlake.operators.frames import total_rows
 from patronlake.plans import consumers, lineage, profile
-from patronlake.session import run_together
+from patronlake.session import run_together, shuffles_for
 from patronlake.sources import Source
 from patronlake.sources.csv_files import CsvFeeds
 from patronlake.sources.warehouse import Change, Warehouse
@@ -137,7 +138,9 @@ def _store(change: Change, name: str, source: Source | None, as_of: date) -> Non
     if name in lineage.FEED_OF_BRONZE:
         _load_feed(change, source, lineage.FEED_OF_BRONZE[name])
     else:
-        _replace(change, name, lineage.derive(name, change.read, as_of), as_of)
+        shuffled = total_rows(map(change.read, lineage.inputs_of(name))) if name in lineage.SHUFFLED else 0
+        with shuffles_for(change.spark, shuffled):
+            _replace(change, name, lineage.derive(name, change.read, as_of), as_of)
     log.info("Stored %s", name)
 
 

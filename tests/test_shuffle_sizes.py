@@ -6,6 +6,7 @@ from patronlake import tables as T
 from patronlake.feeds import WEB_EVENTS
 from patronlake.models import queries as models
 from patronlake.models.features import examples
+from patronlake.plans import refresh
 from patronlake.plans.trial import product_warehouse
 from patronlake.session import session_with, shuffle_partitions, shuffles_for
 from patronlake.sources.archive import Archive
@@ -76,3 +77,9 @@ def test_spend_outcomes_are_found_in_enough_tasks(session, archive):
 
 def test_a_product_straight_from_the_archive_is_built_in_enough_tasks(archive):
     assert rows_and_files(product_warehouse(archive).read(T.PROFILE)) == (40, 6)
+
+
+def test_stored_events_are_tallied_in_enough_tasks(session, archive):
+    warehouse = open_warehouse(session)
+    refresh.build_tables(warehouse, [WEB_EVENTS.bronze_table, T.SILVER_WEB_EVENTS, T.GOLD_ENGAGEMENT], archive)
+    assert rows_and_files(warehouse.read(T.GOLD_ENGAGEMENT)) == (40, 2)
