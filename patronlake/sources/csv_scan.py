@@ -1,11 +1,13 @@
 """Reading CSV files of any size in many tasks, with or without line breaks inside quoted fields.
 
 Spark can split a file, or allow such line breaks, but not both. So one cheap pass over the lines first finds the
-files in which a line leaves a quote open. All others go through Spark's splitting reader. In these few, lines are
-joined into records by the running count of their quotes, which must then follow RFC 4180 strictly.
+files in which a line leaves a quote open. In these few, lines are joined into records by the running count of their
+quotes, which must then follow RFC 4180 strictly. Files without any quote are just cut at their commas, which takes
+half the time of parsing them. All others go through Spark's splitting reader.
 """
 
 from collections import Counter
+from collections.abc import Set
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,6 +17,7 @@ from pyspark.sql.types import StructField, StructType
 
 from patronlake.feeds import DATE, MONEY, TEXT
 from patronlake.functions.fields import read_amount, read_date, split_line
+from patronlake.functions.text import empty_as_null
 from patronlake.operators.frames import literal_frame, union_all
 
 DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
@@ -30,7 +33,10 @@ _ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'
 
 @dataclass(frozen=True)
 class CsvScan:
-    """The files under `path`: their lines that are not blank, and which have line breaks or a wrong header."""
+    """The files under `path`: their lines that are not blank, and which have line breaks or a wrong header.
+
+    A `plain` file holds no quote, and no record that looks like its header.
+    """
 
     spark: SparkSession
     path: str
@@ -38,6 +44,7 @@ class CsvScan:
     lines: dict[str, int]
     with_line_breaks: frozenset[str]
     with_wrong_header: frozenset[str]
+    plain: frozenset[str]
 
     def rows(self) -> DataFrame:
         """The records under the schema, each with its `FILE`. A wrong header, field count or value is an error."""
@@ -45,10 +52,11 @@ class CsvScan:
             raise ValueError(f"{min(self.with_wrong_header)} lacks the header {','.join(self.schema.names)}.")
         texts = StructType([StructField(name, TEXT) for name in self.schema.names])
         parts = [self._joined_records()] if self.with_line_breaks else []
-        if len(self.lines) > len(self.with_line_breaks):
+        if self.plain:
+            parts.append(self._plain_records())
+        if others := self.lines.keys() - self.with_line_breaks - self.plain:
             reader = self.spark.read.schema(texts).options(**DIALECT, mode="FAILFAST", recursiveFileLookup=True)
-            records = reader.csv(self.path).withColumn(FILE, F.col("_metadata.file_path"))
-            parts.append(records.where(~F.col(FILE).isin(*self.with_line_breaks)) if parts else records)
+            parts.append(self._only(others, reader.csv(self.path)).withColumn(FILE, F.col("_metadata.file_path")))
         rows = union_all(parts or [literal_frame(self.spark, [], texts.add(FILE, TEXT))])
         return rows.withColumns({column.name: _typed(column) for column in self.schema if column.dataType != TEXT})
 
@@ -80,11 +88,22 @@ class CsvScan:
             begun[file] += records
         return splits
 
+    def _only(self, wanted: Set[str], rows: DataFrame) -> DataFrame:
+        """Narrow a read of `path` to some of its files, naming them or the rest, whichever are fewer."""
+        file, rest = F.col("_metadata.file_path"), self.lines.keys() - wanted
+        if not rest:
+            return rows
+        return rows.where(file.isin(*wanted) if len(wanted) <= len(rest) else ~file.isin(*rest))
+
+    def _plain_records(self) -> DataFrame:
+        lines = _with_places(self._only(self.plain, self.spark.read.text(self.path, recursiveFileLookup=True)))
+        records = lines.where(_is_filled("line") & (F.col("line") != ",".join(self.schema.names)))
+        return self._as_columns(records, F.split("line", ","))
+
     def _quoted_lines(self) -> DataFrame:
         """The lines of the files with line breaks. One with an odd number of quotes `flips` in or out of a field."""
-        lines = self.spark.read.text(self.path, lineSep="\n", recursiveFileLookup=True)
-        if len(self.lines) > len(self.with_line_breaks):
-            lines = lines.where(F.col("_metadata.file_path").isin(*self.with_line_breaks))
+        text = self.spark.read.text(self.path, lineSep="\n", recursiveFileLookup=True)
+        lines = self._only(self.with_line_breaks, text)
         quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
         return _with_places(lines).withColumns({"flips": quotes % 2, "is_filled": _is_filled("line")})
 
@@ -103,25 +122,31 @@ class CsvScan:
         fragments = lines.where(~is_whole).groupBy(FILE, F.floor(F.col("flipped") / 2))
         joined = fragments.agg(F.array_join(in_order, "\n").alias("line")).select(FILE, "line")
         records = lines.where(is_whole).select(FILE, "line").union(joined).where(_is_filled("line"))
+        return self._as_columns(records, split_line(F.rtrim("line", F.lit("\r"))))
 
-        split = records.withColumn("fields", split_line(F.rtrim("line", F.lit("\r"))))
+    def _as_columns(self, records: DataFrame, split: Column) -> DataFrame:
+        """The fields that `split` finds in each record's line as the schema's columns, empty ones as null."""
         complaint = F.raise_error(F.format_string("MALFORMED record in %s: %.200s", FILE, "line"))
         fields = F.when(F.size("fields") == len(self.schema), F.col("fields")).otherwise(complaint)
-        return split.select(*(fields[place].alias(name) for place, name in enumerate(self.schema.names)), FILE)
+        columns = (empty_as_null(fields[place]).alias(name) for place, name in enumerate(self.schema.names))
+        return records.withColumn("fields", split).select(*columns, FILE)
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType) -> CsvScan:
     """Look over the lines of a file, or of all files below a folder, without parsing their fields."""
-    line = F.col("line")
-    is_header = line.contains(schema.names[0]) & (F.replace(line, F.lit('"')) == ",".join(schema.names))
-    early = F.when((F.col("block") == 0) & _is_filled("line"), F.col("serial"))
+    line, has_quotes, header = F.col("line"), F.col("has_quotes"), ",".join(schema.names)
+    is_quoted_header = has_quotes & line.contains(schema.names[0]) & (F.replace(line, F.lit('"')) == header)
+    early = F.when((F.col("block") == 0) & F.col("is_filled"), F.col("serial"))
     found = (
         _with_places(spark.read.text(path, recursiveFileLookup=True))
+        .withColumns({"is_filled": _is_filled("line"), "has_quotes": line.contains('"')})
+        .withColumn("is_header", (line == header) | is_quoted_header)
         .groupBy(FILE)
         .agg(
-            F.count_if(_is_filled("line")).alias("lines"),
-            F.bool_or(line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)).alias("has_line_breaks"),
-            F.equal_null(F.min(early), F.min(F.when(is_header, early))).alias("has_header"),
+            F.count_if("is_filled").alias("lines"),
+            F.bool_or(has_quotes & line.rlike(_ENDS_INSIDE_QUOTES)).alias("has_line_breaks"),
+            F.equal_null(F.min(early), F.min(F.when(F.col("is_header"), early))).alias("has_header"),
+            (~F.bool_or(has_quotes) & (F.count_if("is_header") == 1)).alias("is_plain"),
         )
         .where(F.col("lines") > 0)
         .collect()
@@ -133,6 +158,7 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType) -> CsvScan:
         {row[FILE]: row.lines for row in found},
         frozenset(row[FILE] for row in found if row.has_line_breaks),
         frozenset(row[FILE] for row in found if not row.has_header),
+        frozenset(row[FILE] for row in found if row.is_plain),
     )
 
 

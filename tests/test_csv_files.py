@@ -4,16 +4,19 @@ import csv
 from collections import Counter
 from datetime import date
 from decimal import Decimal
+from itertools import cycle, product
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from patronlake.feeds import CUSTOMERS, ORDERS, TICKETS
 from patronlake.operators.frames import literal_frame
 from patronlake.plans.refresh import build_tables
 from patronlake.session import session_with
 from patronlake.sources.csv_files import CsvFeeds, current_export, export_csv, read_csv, write_csv
+from patronlake.sources.csv_scan import DIALECT, FILE, scan_csv
 from tests.compare import assert_same_rows
 
 HEADER = ",".join(ORDERS.columns)
@@ -44,6 +47,36 @@ def test_one_large_file_loads_in_several_tasks_with_or_without_line_breaks(sprea
     assert len(per_task) >= 8 and max(per_task.values()) < 1500
 
 
+def test_a_file_without_quotes_gives_the_rows_of_the_csv_parser_without_running_it(spark, tmp_path, capsys):
+    texts = [b"", b" ", b" a ", b"\t", b"#", b"\\", b"NULL", b"\x00", b"'", b"\xff\xc3", "\ufeff澪\u2028\uffff".encode()]
+    lines = [b"", b"a,b", b"", b" \t", *map(b",".join, product(texts, repeat=2))]
+    content = b"".join(line + end for line, end in zip(lines, cycle([b"\n", b"\r\n", b"\r"])))
+    (tmp_path / "plain.csv").write_bytes(content + b"last,")
+    session, schema = session_with(spark, {"spark.sql.files.maxPartitionBytes": "256"}), "a string, b string"
+    rows = read_csv(session, str(tmp_path), StructType.fromDDL(schema))
+    assert_same_rows(rows, spark.read.options(**DIALECT, mode="FAILFAST").csv(str(tmp_path), schema))
+    assert rows.count() == len(texts) ** 2 + 1 and rows.rdd.getNumPartitions() > 1
+    rows.explain()
+    assert "FileScan csv" not in capsys.readouterr().out
+
+
+def test_files_of_all_kinds_in_one_folder_give_each_record_once(spark, tmp_path):
+    contents = {
+        **{f"plain{number}.csv": ("x", str(number)) for number in range(4)},
+        "like_its_header.csv": ("a", "b"),
+        "quoted.csv": ("x,y", "z"),
+        "two_lines.csv": ("x\ny", "z"),
+    }
+    for name, record in contents.items():
+        with open(tmp_path / name, "w", newline="") as file:
+            csv.writer(file).writerows([("a", "b"), record])
+    (tmp_path / "blank.csv").write_text(" \n")
+    scan = scan_csv(spark, str(tmp_path), StructType.fromDDL("a string, b string"))
+    rows = scan.rows().select(F.substring_index(FILE, "/", -1), "a", "b")
+    assert_same_rows(rows, [(name, *record) for name, record in contents.items()])
+    assert (scan.count_records().total(), len(scan.plain)) == (7, 4)
+
+
 def test_single_files_with_other_names_and_windows_line_ends(spark, tmp_path):
     (tmp_path / "orders.csv").write_bytes(f"{HEADER}\r\nO1,,2026-01-02,1.5,PENDING\r\n".encode("utf-8-sig"))
     (tmp_path / "helpdesk.csv").write_text(",".join(TICKETS.columns))
